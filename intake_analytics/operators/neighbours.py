@@ -60,15 +60,15 @@ def _signature(cells: Column, ordering: Column) -> Column:
 
 def _best_within_stretches(vectors: DataFrame, neighbours: int, stretch: int) -> DataFrame:
     def compare(block: pa.RecordBatch) -> pa.RecordBatch:
-        keys, cells = block["key"], block["cells"]
+        # Where two orderings meet, a stretch may hold a key twice.
+        _, once = np.unique(block["key"].dictionary_encode().indices, return_index=True)
+        keys, cells = block.take(once).columns
         items, columns = np.unique(cells.flatten().field("item"), return_inverse=True)
         dense = np.zeros((len(keys), len(items)))
         dense[cells.value_parent_indices(), columns] = cells.flatten().field("weight")
         products = dense @ dense.T
         cosines = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
-        # Where two orderings meet, a stretch may hold a key twice.
-        identity = keys.dictionary_encode().indices.to_numpy()
-        cosines[identity[:, None] == identity] = 0
+        np.fill_diagonal(cosines, 0)
         kept = min(neighbours, len(keys))
         other = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept].ravel()
         own = np.repeat(np.arange(len(keys)), kept)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intake_analytics.operators.dedup import keep_latest
+from intake_analytics.sources.partitions import partitions_of
 from intake_analytics.sources.store import Store, Table
 
 # Part of the stored layout: existing tables must be rebuilt if this changes.
@@ -27,5 +28,5 @@ def upsert_latest(
         rows = stored.unionByName(changes.select(stored.columns))
         return keep_latest(rows, [key], version).hint("rebalance", bucket)
 
-    if touched := [value for (value,) in changes.select(bucket).distinct().collect()]:
+    if touched := partitions_of(changes, bucket):
         store.rewrite_partitions(table, touched, merge)

@@ -1,6 +1,6 @@
 """The food log across uploads: each entry once, each submission's latest version, daily totals."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,7 @@ from intake_analytics.schemas import (
     STRING,
     schema,
 )
+from intake_analytics.sources.partitions import Partitions, in_partitions, partitions_of
 from intake_analytics.sources.store import Store, Table
 from intake_analytics.sources.tables import read_table
 
@@ -73,16 +74,9 @@ def upload_dates(uploads: DataFrame) -> list[date]:
     return sorted(row.upload_date for row in uploads.select("upload_date").distinct().collect())
 
 
-def weeks_eaten(submissions: DataFrame) -> list[date | None]:
+def weeks_eaten(submissions: DataFrame) -> Partitions:
     """The calendar weeks that submissions fall in; ``None`` stands for undated ones."""
-    weeks = submissions.select(week_start(read_day("timestamp"))).distinct()
-    return [week for (week,) in weeks.collect()]
-
-
-def in_weeks(weeks: Collection[date | None]) -> Column:
-    """A partition filter on ``week_start`` for the result of ``weeks_eaten``."""
-    dated = F.col("week_start").isin([week for week in weeks if week])
-    return dated | F.isnull("week_start") if None in weeks else dated
+    return partitions_of(submissions, week_start(read_day("timestamp")))
 
 
 def merge_entries(uploads: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -101,13 +95,13 @@ def merge_entries(uploads: DataFrame, known: DataFrame | None = None) -> DataFra
 
 
 def insert_new_entries(
-    store: Store, uploads: DataFrame, weeks: Collection[date | None], history: Table = HISTORY
+    store: Store, uploads: DataFrame, weeks: Partitions, history: Table = HISTORY
 ) -> int:
     """Append the entries that the stored history lacks; ``weeks`` are the uploads' ``weeks_eaten``.
 
     Stored rows never change, so a repeated or a resumed call adds exactly what is still missing.
     """
-    known = store.read(history).where(in_weeks(weeks)) if store.exists(history) else None
+    known = store.read_or_empty(history).where(in_partitions("week_start", weeks))
     return store.append(history, merge_entries(uploads, known))
 
 

@@ -120,6 +120,6 @@ def synthetic_foodlog(
 ) -> DataFrame:
     """Write a stand-in week of food logs for the member list as CSV, and return it."""
     members, catalog = (read_table(spark, sf_dir, name) for name in ("members", "food_catalog"))
-    folder = scratch_folder(spark, "stand-ins")
-    FOODLOG_EXPORT.write(generate_foodlog(members, catalog, seed, week_start), folder)
-    return FOODLOG_EXPORT.read(spark, folder)
+    log = generate_foodlog(members, catalog, seed, week_start)
+    FOODLOG_EXPORT.write(log, scratch_folder(spark, "stand-ins"))
+    return log

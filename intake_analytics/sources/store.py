@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from intake_analytics.sources.filesystem import NewFolder, SharedPath
+from intake_analytics.sources.partitions import in_partitions
 from intake_analytics.sources.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
@@ -109,7 +110,7 @@ class Store:
         if not self.exists(table):
             self.replace(table, change(self._empty(table)))
             return
-        rows = change(self.read(table).where(F.col(table.partition_by).isin(list(values))))
+        rows = change(self.read(table).where(in_partitions(table.partition_by, values)))
         draft = NewFolder(self.spark, f"{self.root}/drafts", str(table))
         self._write(table, rows, draft.location, "append", "static")
         plan = {"draft": draft.location, "values": [str(value) for value in values]}

@@ -17,6 +17,7 @@ from intake_analytics.plans.history import foodlog
 from intake_analytics.plans.history.weekly_status import one_target_per_user
 from intake_analytics.plans.weekly.report import current_members
 from intake_analytics.schemas import DATE, DOUBLE, GRAMS, LONG, STRING, schema
+from intake_analytics.sources.partitions import in_partitions
 from intake_analytics.sources.scratch import materialize
 from intake_analytics.sources.store import Store, Table
 from intake_analytics.sources.tables import stream_table
@@ -128,8 +129,8 @@ def _follow_days(
             for upload_date, rows in arrived.items():
                 weeks = foodlog.weeks_eaten(rows)
                 foodlog.insert_new_entries(store, rows, weeks, history)
-                so_far = foodlog.in_weeks(weeks) & (F.col("upload_date") <= upload_date)
-                days = foodlog.sum_days(store.read(history).where(so_far), last_upload)
-                after_upload(upload_date, days)
+                touched = store.read(history).where(in_partitions("week_start", weeks))
+                so_far = touched.where(F.col("upload_date") <= upload_date)
+                after_upload(upload_date, foodlog.sum_days(so_far, last_upload))
 
     run_stream(uploads, store, output.name, handle, every=every)

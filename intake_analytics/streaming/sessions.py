@@ -5,13 +5,14 @@ to let go of state. Here submissions are reduced to half-hour slots first. A slo
 sessions, and the calendar bounds a user's slots.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from intake_analytics.functions.dates import epoch_seconds, read_timestamp, week_start
 from intake_analytics.schemas import DATE, LONG, STRING, TIMESTAMP, schema
+from intake_analytics.sources.partitions import Partitions, in_partitions, partitions_of
 from intake_analytics.sources.store import Store, Table
 from intake_analytics.sources.tables import stream_table
 from intake_analytics.streaming.runner import run_stream
@@ -93,7 +94,7 @@ def keep_sessions_current(store: Store, submissions: DataFrame, every: str | Non
         store.append(ACTIVITY, summarize_activity(batch), batch_id)
         time = read_timestamp("timestamp")
         reach = F.explode(F.array(_week_of(time - _gap()), _week_of(time + _gap())))
-        if weeks := _distinct_weeks(batch.select(reach.alias("week_start"))):
+        if weeks := partitions_of(batch, reach) - {None}:
             _refresh_sessions(store, weeks)
 
     run_stream(submissions, store, SESSIONS.name, handle, every=every)
@@ -106,13 +107,13 @@ def stream_eating_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.read_or_empty(SESSIONS).drop("week_start")
 
 
-def _refresh_sessions(store: Store, weeks: list[date]) -> None:
+def _refresh_sessions(store: Store, weeks: Partitions) -> None:
     """Work out again all sessions that overlap the weeks, from their activity in any week."""
     store.recover(SESSIONS)
     first, last = (F.unix_date(_week_of(F.col(end))) for end in ("session_start", "session_end"))
     spanned = F.transform(F.sequence(first, last, F.lit(7)), lambda day: F.date_from_unix_date(day))
-    overlaps = F.arrays_overlap(spanned, F.lit(weeks))
-    in_weeks = F.col("week_start").isin(weeks)
+    overlaps = F.arrays_overlap(spanned.cast("array<string>"), F.lit(sorted(weeks)))
+    in_weeks = in_partitions("week_start", weeks)
 
     overhangs = (
         store.read_or_empty(SESSIONS)
@@ -120,21 +121,17 @@ def _refresh_sessions(store: Store, weeks: list[date]) -> None:
         .select("user_id", F.explode(spanned).alias("week_start"))
         .where(~in_weeks)
     )
-    other_weeks = _distinct_weeks(overhangs)
+    other_weeks = partitions_of(overhangs, "week_start")
     activity = store.read(ACTIVITY)
-    overhanging = activity.where(F.col("week_start").isin(other_weeks)).join(
+    overhanging = activity.where(in_partitions("week_start", other_weeks)).join(
         overhangs, ["user_id", "week_start"], "left_semi"
     )
     fresh = find_sessions(activity.where(in_weeks).unionByName(overhanging)).where(overlaps)
     store.rewrite_partitions(
-        SESSIONS, weeks + other_weeks, lambda stored: stored.where(~overlaps).unionByName(fresh)
+        SESSIONS, weeks | other_weeks, lambda stored: stored.where(~overlaps).unionByName(fresh)
     )
 
 
-def _distinct_weeks(rows: DataFrame) -> list[date]:
-    return [week for (week,) in rows.select("week_start").dropna().distinct().collect()]
-
-
 def _week_of(time: Column) -> Column:
     return week_start(time.cast("date"))
 

@@ -35,11 +35,14 @@ ODD_TIMES = [
     "2024-3-5 12:00:00",
     "2024-03-05",
     "0000-01-01 00:00:00",
+    "0001-01-01 00:00:00",
     "0001-01-08 00:00:00",
+    "1582-10-10 12:00:00",
     "1969-12-31 23:59:00",
     "1970-01-01 00:00:30",
     "2024-03-10 02:30:00",
     "9999-12-20 23:59:59",
+    "9999-12-31 23:59:59",
 ]
 LONG_NAME = "slow stew, " + "stir and wait, " * 20
 CATALOG = [
