@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructField
 
 from intake_analytics.sources.scratch import runs_locally
-from intake_analytics.sources.store import Table
+from intake_analytics.sources.store import Table, UnfinishedWriteError
 
 SETTINGS_PREFIX = "spark.intake.database."
 _DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
+_LOAD_ATTEMPTS = 3
 
 
 class DatabaseUnreachableError(ConnectionError):
@@ -54,25 +55,42 @@ class Database:
         """A new in-memory Derby database for trials. Only this process sees it; it has no port."""
         if not runs_locally(spark):
             raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that executors can reach")
-        spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
+        # Otherwise Derby leaves a log file in the working directory.
+        no_log = "java.io.OutputStream.nullOutputStream"
+        spark._jvm.System.setProperty("derby.stream.error.method", no_log)
         return cls(spark, f"jdbc:derby:memory:intake{uuid.uuid4().hex};create=true")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace the table, creating its schema if absent. Fails early if nothing answers."""
+        """Replace the table, creating its schema if absent. Fails early if nothing answers.
+
+        Each task commits on its own, so one that is lost just after its commit inserts its rows
+        again on retry. The table is therefore counted, and loaded afresh if the count is off.
+        """
         self._create_schema(table.layer)
         rows = rows.select([_to_database(field) for field in table.schema])
         options = {**_DEFAULT_OPTIONS, "numPartitions": str(self._connections), **self._options}
-        rows.write.jdbc(self._url, str(table), "overwrite", options)
+        expected = rows.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            rows.write.jdbc(self._url, str(table), "overwrite", options)
+            if (stored := self.count(table)) == expected:
+                return
+        raise UnfinishedWriteError(f"The database holds {stored} rows of {table}, not {expected}")
+
+    def count(self, table: Table) -> int:
+        """The rows in the table, as counted by the database."""
+        with self._connect() as connection, closing(connection.createStatement()) as statement:
+            result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
+            result.next()
+            return result.getLong(1)
 
     def read(self, table: Table, split_on: str | None = None) -> DataFrame:
-        """The whole table with its declared types, read in ranges of an integer column if named."""
+        """The whole table with its declared types, read in parallel if an integer column is named.
+
+        Tasks share the rows by remainder; with ranges, one absurd value would leave all to one task.
+        """
+        parts = self._remainder_conditions(split_on) if split_on else None
         options = {**_DEFAULT_OPTIONS, **self._options}
-        rows = self.spark.read.jdbc(self._url, str(table), properties=options)
-        if split_on:
-            low, high = self._bounds(table, split_on)
-            rows = self.spark.read.jdbc(
-                self._url, str(table), split_on, low, high, self._connections, properties=options
-            )
+        rows = self.spark.read.jdbc(self._url, str(table), predicates=parts, properties=options)
         return rows.select([_from_database(field) for field in table.schema])
 
     @contextmanager
@@ -97,14 +115,11 @@ class Database:
             if name.lower() not in existing:
                 connection.createStatement().executeUpdate(f"CREATE SCHEMA {name}")
 
-    def _bounds(self, table: Table, column: str) -> tuple[int, int]:
+    def _remainder_conditions(self, column: str) -> list[str]:
         with self._connect() as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
-            name = f"{quote}{column}{quote}"
-            query = f"SELECT MIN({name}), MAX({name}) FROM {table}"
-            with closing(connection.createStatement().executeQuery(query)) as bounds:
-                bounds.next()
-                return bounds.getLong(1), bounds.getLong(2)
+        remainder = f"ABS(MOD(COALESCE({quote}{column}{quote}, 0), {self._connections}))"
+        return [f"{remainder} = {part}" for part in range(self._connections)]
 
 
 def _to_database(field: StructField) -> Column:
