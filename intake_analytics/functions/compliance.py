@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from intake_analytics.functions.columns import ColumnOrName, as_column
-from intake_analytics.functions.numeric import exact, rounded_percent
+from intake_analytics.functions.numeric import exact, round_half_away, rounded_percent
 
 ON_TRACK, SURPLUS, DEFICIT = "on_track", "surplus", "deficit"
 ON_TRACK_BAND_PCT = 10
@@ -38,7 +38,7 @@ def weekly_target(daily_target: ColumnOrName) -> Column:
 
 def calorie_delta(calories: ColumnOrName, target: ColumnOrName) -> Column:
     """Intake minus target, computed in decimals and rounded to one place."""
-    return F.round(exact(calories) - exact(target), 1).cast("double")
+    return round_half_away(exact(calories) - exact(target))
 
 
 def goal_status(

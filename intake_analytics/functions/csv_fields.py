@@ -14,23 +14,30 @@ from intake_analytics.functions.numeric import finite
 NULL_MARKS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null", "None")
 
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_BARE_TEXT = r'[^",]*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
+_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_TEXT_BEFORE_COMMA = f'"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?+,'
 _NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes; null if the quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED), quoted_fields
+    """The texts of a line's fields, inner quotes still doubled; null if the quoting is broken."""
+    unwrapped = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_TEXT_BEFORE_COMMA))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), unwrapped)
+
+
+def is_plainly_sound(line: Column, fields: Column) -> Column:
+    """A quick test that needs no split: the line has no quote and at most so many fields."""
+    return ~line.contains('"') & (
+        F.call_function("substring_index", line, F.lit(","), fields) == line
     )
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field without its wrapping quotes, doubled quotes made single."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unescape(field: Column) -> Column:
+    """A text from ``split_fields`` with its doubled quotes made single."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def is_null_mark(text: Column) -> Column:
@@ -46,8 +53,9 @@ def typed_value(text: Column, data_type: DataType) -> Column:
     """
     if not isinstance(data_type, DoubleType | LongType):
         return F.when(~is_null_mark(text), text.try_cast(data_type))
-    number = finite(text.try_cast("double"))
-    if isinstance(data_type, LongType):
-        whole = F.when(number == F.rint(number), number.try_cast("long"))
-        number = F.coalesce(text.try_cast("long"), whole)
-    return F.when(text.rlike(_NUMBER), number)
+    numeral = F.when(text.rlike(_NUMBER), text)
+    number = finite(numeral.try_cast("double"))
+    if isinstance(data_type, DoubleType):
+        return number
+    whole = F.when(number == F.rint(number), number.try_cast("long"))
+    return F.coalesce(numeral.try_cast("long"), whole)

@@ -39,6 +39,15 @@ def week_start(date: ColumnOrName) -> Column:
     return F.date_sub(date, F.weekday(date))
 
 
+def distinct_days(date: ColumnOrName) -> Column:
+    """Aggregate dates that lie in one calendar week into the number of different ones.
+
+    One bit per weekday spares the extra shuffle that ``count_distinct`` would take.
+    """
+    weekdays = F.bit_or(F.call_function("shiftleft", F.lit(1), F.weekday(date)))
+    return F.zeroifnull(F.bit_count(weekdays)).cast("long")
+
+
 def hour_start(timestamp: ColumnOrName) -> Column:
     """The first instant of the clock hour; ``date_trunc`` would go through the session's zone."""
     midnight = as_column(timestamp).cast("date").cast("timestamp_ntz")

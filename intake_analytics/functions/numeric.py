@@ -25,15 +25,15 @@ def exact(value: ColumnOrName) -> Column:
 
 
 def exact_sum(value: ColumnOrName) -> Column:
-    """Aggregate finite doubles, taken to six places, into their exact decimal sum.
+    """Aggregate finite doubles, taken to six places, into their exact decimal sum."""
+    wholes, millionths = _summed_parts(value)
+    return exact(wholes.try_cast("long") + millionths * _MILLIONTH)
 
-    Whole parts and millionths are summed apart as primitive numbers and meet once per group,
-    which is several times faster than making a decimal of every row.
-    """
-    value = as_column(value)
-    whole = F.rint(value)
-    millionths = F.rint((value - whole) * 1e6).try_cast("long")
-    return exact(F.sum(whole).try_cast("long") + F.sum(millionths) * _MILLIONTH)
+
+def exact_total(value: ColumnOrName) -> Column:
+    """``exact_sum`` as a double, for a sum that is neither rounded nor added to afterwards."""
+    wholes, millionths = _summed_parts(value)
+    return (wholes * 1e6 + millionths) / 1e6
 
 
 def exact_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
@@ -46,6 +46,11 @@ def exact_mean(value: ColumnOrName) -> Column:
     return exact_ratio(exact_sum(value), F.count(value))
 
 
+def round_half_away(decimal: ColumnOrName, places: int = 1) -> Column:
+    """Round an exact decimal to a double, with halves going away from zero."""
+    return F.round(decimal, places).cast("double")
+
+
 def round_half_even(value: ColumnOrName, places: int = 1) -> Column:
     """Round a double with halves going to the even neighbour, as NumPy does."""
     scale = 10.0**places
@@ -67,3 +72,14 @@ def clamp(value: ColumnOrName, low: float, high: float) -> Column:
     """The value limited to ``low``..``high``; null stays null."""
     value = as_column(value)
     return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def _summed_parts(value: ColumnOrName) -> tuple[Column, Column]:
+    """The sums of the whole parts and of the millionths.
+
+    Both are sums of primitive integers that meet once per group, which is several times faster
+    than making a decimal of every row.
+    """
+    value = as_column(value)
+    whole = F.rint(value)
+    return F.sum(whole), F.sum(F.rint((value - whole) * 1e6).try_cast("long"))

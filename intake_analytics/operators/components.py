@@ -7,6 +7,7 @@ chains take a logarithmic number of passes, and the edge list never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from intake_analytics.operators.joins import splittable
 from intake_analytics.sources.scratch import materialize
 
 
@@ -39,8 +40,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    # Rebalancing detaches the join from this aggregate, so that a hub's edges can be split.
-    return edges.groupBy("high").agg(F.min("low").alias("smallest")).hint("rebalance")
+    return splittable(edges.groupBy("high").agg(F.min("low").alias("smallest")))
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -1,30 +1,42 @@
 """Filling missing measurements from the rows around them."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from intake_analytics.functions.numeric import exact_mean, finite, round_half_even
 from intake_analytics.operators.joins import lookup
 
 
-def group_means(rows: DataFrame, column: str, by: str) -> DataFrame:
-    """Per group, the ``group_mean`` of a column's finite values and the ``group_gaps`` in it.
+@dataclass(frozen=True)
+class GroupMeans:
+    """The mean of a column's finite values per group, and whether the column ``had_gaps``.
 
     A few groups usually hold nearly all rows, so the means are joined back rather than computed
     over a window.
     """
-    value = finite(column)
-    means = rows.groupBy(by).agg(
-        exact_mean(value).cast("double").alias("group_mean"),
-        F.count_if(value.isNull()).alias("group_gaps"),
-    )
-    return lookup(means)
 
+    column: str
+    by: str
+    means: DataFrame
+    had_gaps: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str, by: str) -> "GroupMeans":
+        """Measure the rows in one pass."""
+        value, gaps = finite(column), Observation()
+        groups = rows.groupBy(by).agg(
+            exact_mean(value).cast("double").alias("_mean"), F.bool_or(value.isNull()).alias("_gap")
+        )
+        means = lookup(groups.observe(gaps, F.count_if("_gap").alias("groups")))
+        return cls(column, by, means, had_gaps=gaps.get["groups"] > 0)
 
-def fill_from_means(rows: DataFrame, means: DataFrame, column: str, by: str) -> DataFrame:
-    """Fill a column's gaps from ``group_means``. A null or unknown group leaves them open."""
-    filled = F.coalesce(finite(column), "group_mean")
-    return rows.join(means, by, "left").withColumn(column, filled).select(rows.columns)
+    def fill(self, rows: DataFrame) -> DataFrame:
+        """Fill the column's gaps in any rows. A null or unknown group leaves them open."""
+        filled = F.coalesce(finite(self.column), "_mean")
+        joined = rows.join(self.means, self.by, "left")
+        return joined.withColumn(self.column, filled).select(rows.columns)
 
 
 def fill_with_group_mean(rows: DataFrame, column: str, by: str, places: int = 1) -> DataFrame:
@@ -33,7 +45,6 @@ def fill_with_group_mean(rows: DataFrame, column: str, by: str, places: int = 1)
     If there was any gap, the whole column is then rounded to ``places``, so that filled and
     measured values have one precision.
     """
-    means = group_means(rows, column, by)
-    had_gaps = means.agg(F.sum("group_gaps") > 0).scalar()
-    rounded = F.when(had_gaps, round_half_even(column, places)).otherwise(F.col(column))
-    return fill_from_means(rows, means, column, by).withColumn(column, rounded)
+    means = GroupMeans.of(rows, column, by)
+    filled = means.fill(rows)
+    return filled.withColumn(column, round_half_even(column, places)) if means.had_gaps else filled

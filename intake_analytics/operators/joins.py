@@ -16,8 +16,7 @@ def lookup(rows: DataFrame) -> DataFrame:
     """Prepare the small side of a join whose other side may have hot keys.
 
     The rows are written once and measured. Within the limits they are broadcast. Beyond them the
-    join shuffles a plain table on this side, which lets adaptive execution split a hot partition;
-    it cannot do so when the side is an aggregate on the join key.
+    join shuffles a plain table on this side, which lets adaptive execution split a hot partition.
     """
     folder = scratch_folder(rows.sparkSession, "lookup")
     written = Observation()
@@ -27,6 +26,15 @@ def lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits else stored
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate that grows with the data for a join on its key with hot rows.
+
+    Left alone, the join would reuse the aggregate's partitions, and adaptive execution splits a hot
+    partition only if both sides are shuffled for the join itself.
+    """
+    return aggregate.hint("rebalance")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

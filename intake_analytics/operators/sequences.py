@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from intake_analytics.functions.dates import epoch_seconds
+
 _GAPS_PER_BUCKET = 30
 
 
@@ -34,15 +36,16 @@ def close_followers(
 def with_next_time(rows: DataFrame, key: str, time: str, name: str) -> DataFrame:
     """Add the key's next timestamp; a key's timestamps must differ, and null comes first.
 
-    The next time is looked for within the day. Only each day's first and last row then meet on the
-    key's whole timeline, which the calendar bounds.
+    The next time is looked for within the minute. Only each minute's first and last row then meet
+    on the key's whole timeline, so the clock bounds both windows however many rows a key has.
     """
-    day = F.col(time).cast("date")
-    same_day = Window.partitionBy(key, day).orderBy(time)
-    inside = F.lag(time).over(same_day).isNotNull() & F.lead(time).over(same_day).isNotNull()
-    across_days = Window.partitionBy(key, "_inside_day").orderBy(time)
+    minute = F.floor(epoch_seconds(time) / 60)
+    same_minute = Window.partitionBy(key, minute).orderBy(time)
+    before, after = F.lag(time).over(same_minute), F.lead(time).over(same_minute)
+    inside = F.when(before.isNotNull() & after.isNotNull(), minute)
+    across_minutes = Window.partitionBy(key, "_inside").orderBy(time)
     return (
-        rows.withColumns({name: F.lead(time).over(same_day), "_inside_day": F.when(inside, day)})
-        .withColumn(name, F.coalesce(name, F.lead(time).over(across_days)))
-        .drop("_inside_day")
+        rows.withColumns({name: after, "_inside": inside})
+        .withColumn(name, F.coalesce(name, F.lead(time).over(across_minutes)))
+        .drop("_inside")
     )

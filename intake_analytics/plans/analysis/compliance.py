@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from intake_analytics.functions import compliance
 from intake_analytics.functions.draws import DEFAULT_SEED, Draws
-from intake_analytics.functions.numeric import exact_sum, finite, percent, rounded_percent
-from intake_analytics.operators.joins import join_null_safe, lookup
+from intake_analytics.functions.numeric import (
+    exact_sum,
+    finite,
+    percent,
+    round_half_away,
+    rounded_percent,
+)
+from intake_analytics.operators.joins import join_null_safe, lookup, splittable
 from intake_analytics.operators.numbering import number_copies
 from intake_analytics.operators.ranking import exact_medians, value_ranks
 from intake_analytics.operators.sampling import draw_strata
@@ -77,11 +83,11 @@ def measure_cleaning(members: DataFrame, submissions: DataFrame) -> DataFrame:
     totals = (
         raw.unionByName(stages, allowMissingColumns=True)
         .groupBy("user_id")
-        .agg(*(F.round(exact_sum(name), 1).cast("double").alias(name) for name in sums))
+        .agg(*(round_half_away(exact_sum(name)).alias(name) for name in sums))
     )
     target = compliance.weekly_target("daily_calorie_target")
     return (
-        members.join(totals, "user_id", "left")
+        members.join(splittable(totals), "user_id", "left")
         .select(
             "user_id",
             target.alias("weekly_calorie_target"),

@@ -7,7 +7,7 @@ from intake_analytics.functions.text import plain_name
 from intake_analytics.operators.components import connected_components
 from intake_analytics.operators.dedup import keep_smallest
 from intake_analytics.operators.edit_distance import single_edit_links, within_distance
-from intake_analytics.operators.joins import lookup
+from intake_analytics.operators.joins import lookup, splittable
 from intake_analytics.sources.scratch import materialize
 from intake_analytics.sources.tables import read_table
 
@@ -26,7 +26,7 @@ def match_names(submissions: DataFrame, catalog: DataFrame, typos: int = MAX_TYP
     spellings = typed.select("plain_name").distinct()
     near = within_distance(spellings, "plain_name", listed, "plain_item", typos)
     nearest = keep_smallest(near.select("plain_name", "distance", "catalog_item"), ["plain_name"])
-    return typed.join(nearest, "plain_name", "left").select(
+    return typed.join(splittable(nearest), "plain_name", "left").select(
         "food_item", "row_count", "catalog_item", "distance"
     )
 

@@ -15,6 +15,15 @@ from intake_analytics.sources.tables import read_table
 ARCHIVE = Table("archive", "foodlog_uploads", FOODLOG_UPLOADS, partition_by="upload_date")
 
 
+def archive_uploads(store: Store, uploads: DataFrame) -> None:
+    """Copy each upload into the stored archive once, so that erased rows never come back."""
+    archived = store.marker("archived_uploads").child_names()
+    new = [day for day in upload_dates(uploads) if str(day) not in archived]
+    store.replace_partitions(ARCHIVE, uploads.where(F.col("upload_date").isin(new)))
+    for day in new:
+        store.marker(f"archived_uploads/{day}").write_text("archived")
+
+
 def closed_accounts(updates: DataFrame) -> DataFrame:
     """The users whose latest change is a closure; a reopened account is not among them."""
     changes = updates.select("user_id", *CHANGE_ORDER, "change_type")
@@ -29,7 +38,7 @@ def erase_users(store: Store, users: DataFrame) -> DataFrame:
     store.recover(ARCHIVE)
     doomed = lookup(users.select("user_id", F.lit(True).alias("erased")).distinct())
     before = materialize(
-        store.read(ARCHIVE)
+        store.read_or_empty(ARCHIVE)
         .groupBy("upload_date", "user_id")
         .agg(F.count("*").alias("rows"))
         .join(doomed, "user_id", "left")
@@ -44,15 +53,18 @@ def erase_users(store: Store, users: DataFrame) -> DataFrame:
         store.rewrite_partitions(
             ARCHIVE, affected, lambda rows: rows.join(doomed, "user_id", "left_anti")
         )
-    after = store.read(ARCHIVE).groupBy("upload_date").agg(F.count("*").alias("rows_after"))
-    receipt = before.join(after, "upload_date", "left").fillna({"rows_after": 0})
+    after = store.read_or_empty(ARCHIVE).groupBy("upload_date").count()
+    rows_after = F.zeroifnull("count").alias("rows_after")
+    receipt = before.join(after, "upload_date", "left")
     return materialize(
-        receipt.select("upload_date", "rows_before", "rows_erased", "rows_after", "users_erased")
+        receipt.select("upload_date", "rows_before", "rows_erased", rows_after, "users_erased")
     )
 
 
-def closed_account_erasure(spark: SparkSession, sf_dir: str) -> DataFrame:
+def closed_account_erasure(
+    spark: SparkSession, sf_dir: str, store: Store | None = None
+) -> DataFrame:
     """Erase closed accounts from a stored copy of the archive and give a receipt per upload."""
-    store = Store.scratch(spark)
-    store.replace(ARCHIVE, read_table(spark, sf_dir, "foodlog_uploads"))
+    store = store or Store.scratch(spark)
+    archive_uploads(store, read_table(spark, sf_dir, "foodlog_uploads"))
     return erase_users(store, closed_accounts(read_table(spark, sf_dir, "member_updates")))

@@ -3,12 +3,12 @@
 from collections.abc import Iterator
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from intake_analytics.functions.dates import read_day, week_start
-from intake_analytics.functions.numeric import exact_sum
+from intake_analytics.functions.numeric import exact_total
 from intake_analytics.operators.dedup import keep_smallest, keep_unseen
 from intake_analytics.plans.weekly.cleaning import finite_amounts, repair_calories
 from intake_analytics.schemas import (
@@ -57,11 +57,11 @@ SUBMISSIONS_WITHOUT_ID = Table(
     "quarantine", "submissions_without_id", FOODLOG_UPLOADS, partition_by="upload_date"
 )
 
-_DAILY_SUMS = dict(zip(("daily_calories", "daily_protein", "daily_carbs", "daily_fat"), AMOUNTS))
+DAILY_AMOUNTS = ("daily_calories", "daily_protein", "daily_carbs", "daily_fat")
 DAILY_TOTALS = Table(
     "history",
     "daily_totals",
-    schema(user_id=STRING, date=DATE, entries=LONG, **dict.fromkeys(_DAILY_SUMS, DOUBLE)),
+    schema(user_id=STRING, date=DATE, entries=LONG, **dict.fromkeys(DAILY_AMOUNTS, DOUBLE)),
 )
 
 # A backlog is worked off a few uploads at a time: a failure then loses one step at most, and
@@ -95,20 +95,23 @@ def merge_entries(uploads: DataFrame, known: DataFrame | None = None) -> DataFra
 
 
 def insert_new_entries(
-    store: Store, uploads: DataFrame, weeks: Partitions, history: Table = HISTORY
+    store: Store, uploads: DataFrame, history: Table = HISTORY, batch_id: int | None = None
 ) -> int:
-    """Append the entries that the stored history lacks; ``weeks`` are the uploads' ``weeks_eaten``.
+    """Append the entries that the stored history lacks, and return their number.
 
     Stored rows never change, so a repeated or a resumed call adds exactly what is still missing.
+    Repeated under one ``batch_id``, it writes that batch's entries again in place of the old ones.
     """
-    known = store.read_or_empty(history).where(in_partitions("week_start", weeks))
-    return store.append(history, merge_entries(uploads, known))
+    known = None
+    if store.exists(history):
+        touched = in_partitions("week_start", weeks_eaten(uploads))
+        known = store.read_other_batches(history, batch_id).where(touched)
+    return store.append(history, merge_entries(uploads, known), batch_id)
 
 
 def merge_uploads(store: Store, uploads: DataFrame, per_step: int = UPLOADS_PER_STEP) -> int:
     """Merge uploads into the stored history, oldest first, and return the entries added."""
-    steps = _oldest_first(uploads, per_step)
-    return sum(insert_new_entries(store, step, weeks_eaten(step)) for _, step in steps)
+    return sum(insert_new_entries(store, step) for _, step in _oldest_first(uploads, per_step))
 
 
 def upsert_submissions(store: Store, uploads: DataFrame, per_step: int = UPLOADS_PER_STEP) -> None:
@@ -131,12 +134,11 @@ def read_submissions(store: Store) -> DataFrame:
     )
 
 
-def sum_days(entries: DataFrame, *also: Column) -> DataFrame:
-    """Entries, calories and grams per user and date, plus the aggregates in ``also``."""
-    return entries.groupBy("user_id", "date").agg(
+def sum_days(entries: DataFrame, *also_by: str) -> DataFrame:
+    """Entries, calories and grams per user and date, and per the columns in ``also_by``."""
+    return entries.groupBy("user_id", "date", *also_by).agg(
         F.count("*").alias("entries"),
-        *(exact_sum(amount).cast("double").alias(name) for name, amount in _DAILY_SUMS.items()),
-        *also,
+        *(exact_total(amount).alias(name) for name, amount in zip(DAILY_AMOUNTS, AMOUNTS)),
     )
 
 
@@ -150,23 +152,25 @@ def archived_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sum_days(archived_entries(spark, sf_dir).dropna(subset=["user_id", "date"]))
 
 
-def foodlog_history_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
+def foodlog_history_merge(
+    spark: SparkSession, sf_dir: str, store: Store | None = None
+) -> DataFrame:
     """Merge the weekly uploads into one stored, cleaned history in which each entry stands once."""
-    store = Store.scratch(spark)
+    store = store or Store.scratch(spark)
     merge_uploads(store, read_table(spark, sf_dir, "foodlog_uploads"))
     return store.read_or_empty(HISTORY).drop("week_start")
 
 
-def foodlog_edit_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+def foodlog_edit_upsert(spark: SparkSession, sf_dir: str, store: Store | None = None) -> DataFrame:
     """Keep the latest version of every submission that later uploads send again under its id."""
-    store = Store.scratch(spark)
+    store = store or Store.scratch(spark)
     upsert_submissions(store, read_table(spark, sf_dir, "foodlog_uploads"))
     return read_submissions(store)
 
 
-def daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+def daily_totals(spark: SparkSession, sf_dir: str, store: Store | None = None) -> DataFrame:
     """Store each user's calories and grams per day over the whole cleaned history."""
-    store = Store.scratch(spark)
+    store = store or Store.scratch(spark)
     store.replace(DAILY_TOTALS, sum_days(archived_entries(spark, sf_dir)))
     return store.read(DAILY_TOTALS)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from intake_analytics.functions.compliance import calorie_delta
 from intake_analytics.functions.numeric import round_half_even
 from intake_analytics.operators.dedup import keep_latest, keep_smallest
-from intake_analytics.operators.imputation import fill_from_means, group_means
+from intake_analytics.operators.imputation import GroupMeans
 from intake_analytics.operators.joins import join_as_of
 from intake_analytics.operators.sequences import with_next_time
 from intake_analytics.operators.upsert import upsert_latest
@@ -79,15 +79,15 @@ def read_profiles(store: Store) -> DataFrame:
     )
 
 
-def mean_heights(members: DataFrame) -> DataFrame:
+def mean_heights(members: DataFrame) -> GroupMeans:
     """The heights that ``with_targets`` falls back on, per gender."""
-    return group_means(members, "height_cm", by="gender")
+    return GroupMeans.of(members, "height_cm", by="gender")
 
 
-def with_targets(profiles: DataFrame, heights: DataFrame) -> DataFrame:
+def with_targets(profiles: DataFrame, heights: GroupMeans) -> DataFrame:
     """Add ``daily_calorie_target`` to raw profiles, filling gaps from ``mean_heights``."""
     return (
-        fill_from_means(profiles, heights, "height_cm", by="gender")
+        heights.fill(profiles)
         .withColumn("height_cm", round_half_even("height_cm"))
         .withColumn("daily_calorie_target", profile_target())
     )
@@ -132,17 +132,21 @@ def judge_days(days: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def member_profile_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+def member_profile_upsert(
+    spark: SparkSession, sf_dir: str, store: Store | None = None
+) -> DataFrame:
     """Bring the member list up to date with registrations, profile changes and closures."""
-    store = Store.scratch(spark)
+    store = store or Store.scratch(spark)
     apply_updates(store, initial_profiles(read_table(spark, sf_dir, "members")))
     apply_updates(store, read_table(spark, sf_dir, "member_updates"))
     return read_profiles(store)
 
 
-def member_target_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+def member_target_history(
+    spark: SparkSession, sf_dir: str, store: Store | None = None
+) -> DataFrame:
     """Store every version of each member's goal and target with the period in which it held."""
-    store = Store.scratch(spark)
+    store = store or Store.scratch(spark)
     store.replace(TARGET_HISTORY, _source_versions(spark, sf_dir))
     return store.read(TARGET_HISTORY)
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from intake_analytics.functions import compliance
-from intake_analytics.functions.numeric import exact_sum, percent
+from intake_analytics.functions.dates import distinct_days
+from intake_analytics.functions.numeric import exact_sum, percent, round_half_away
 from intake_analytics.operators.dedup import keep_smallest
 from intake_analytics.plans.history.foodlog import archived_entries
 from intake_analytics.plans.weekly.report import current_members, weekly_standing
@@ -44,14 +45,12 @@ def judge_weeks(members: DataFrame, entries: DataFrame, *also: Column) -> DataFr
 
     ``also`` adds aggregates over the week's entries.
     """
-    # One bit per weekday counts the distinct days without a second shuffle.
-    weekdays = F.bit_or(F.expr("shiftleft(1, weekday(date))"))
     weeks = (
         entries.where(F.isnotnull("date"))
         .groupBy("user_id", "week_start")
         .agg(
-            F.bit_count(weekdays).cast("long").alias("days_logged"),
-            _total(F.col("calories")).alias("weekly_calories"),
+            distinct_days("date").alias("days_logged"),
+            round_half_away(exact_sum("calories")).alias("weekly_calories"),
             *also,
         )
     )
@@ -79,7 +78,7 @@ def restate_weeks(members: DataFrame, entries: DataFrame) -> DataFrame:
         entries,
         F.count_if(late).alias("late_entries"),
         F.max("upload_date").alias("last_upload_date"),
-        _total(F.when(~late, F.col("calories"))).alias("first_calories"),
+        round_half_away(exact_sum(F.when(~late, F.col("calories")))).alias("first_calories"),
     )
     first_status = compliance.goal_status("first_calories", "weekly_calorie_target")
     return weeks.where(F.col("late_entries") > 0).select(
@@ -126,10 +125,12 @@ def count_transitions(statuses: DataFrame, latest_upload: Column) -> DataFrame:
     )
 
 
-def weekly_status_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rebuild and store every member's intake and goal status for all past calendar weeks."""
-    store = Store.scratch(spark)
-    rebuild_weeks(store, current_members(spark, sf_dir), archived_entries(spark, sf_dir))
+def weekly_status_backfill(
+    spark: SparkSession, sf_dir: str, store: Store | None = None, week: date | None = None
+) -> DataFrame:
+    """Rebuild and store every member's intake and goal status for all past weeks, or for one."""
+    store = store or Store.scratch(spark)
+    rebuild_weeks(store, current_members(spark, sf_dir), archived_entries(spark, sf_dir), week)
     return store.read(WEEKLY_STATUS)
 
 
@@ -149,7 +150,3 @@ def status_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     statuses = judge_weeks(current_members(spark, sf_dir), archived_entries(spark, sf_dir))
     latest = read_table(spark, sf_dir, "foodlog_uploads").agg(F.max("upload_date")).scalar()
     return count_transitions(statuses, latest)
-
-
-def _total(calories: Column) -> Column:
-    return F.round(exact_sum(calories), 1).cast("double")

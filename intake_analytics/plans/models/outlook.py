@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from intake_analytics.functions.dates import read_day
-from intake_analytics.functions.numeric import clamp, exact_sum, finite
+from intake_analytics.functions.numeric import clamp, exact_total, finite
 from intake_analytics.operators.regression import fit_median, fit_probability
 from intake_analytics.plans.history.foodlog import merge_entries, upload_dates
 from intake_analytics.sources.scratch import materialize
@@ -25,7 +25,7 @@ def summarize_uploads(rows: DataFrame) -> DataFrame:
     idle = F.datediff("upload_date", "date") - 1
     return rows.where(F.isnotnull("user_id")).groupBy("user_id", "upload_date").agg(
         F.count("*").alias("entries"),
-        F.zeroifnull(exact_sum(finite("calories"))).cast("double").alias("calories"),
+        F.zeroifnull(exact_total(finite("calories"))).alias("calories"),
         F.least(F.min(F.when(idle >= 0, idle)), F.lit(_DAYS_PER_UPLOAD)).alias("idle_days"),
     )
 

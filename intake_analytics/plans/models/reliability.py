@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from intake_analytics.functions.dates import epoch_seconds, read_timestamp
-from intake_analytics.functions.numeric import clamp, exact_sum
+from intake_analytics.functions.numeric import clamp, exact_total
 from intake_analytics.plans.analysis.intake import daily_weigh_ins
 from intake_analytics.plans.history.foodlog import archived_entries
 from intake_analytics.plans.weekly.cleaning import profile_expenditure
@@ -76,7 +76,7 @@ def _logging_habits(entries: DataFrame) -> DataFrame:
         .groupBy("user_id", "date")
         .agg(
             F.count("*").alias("entries"),
-            exact_sum("calories").cast("double").alias("calories"),
+            exact_total("calories").alias("calories"),
             F.struct(F.min("clock"), F.max("clock"), F.sum("clock")).alias("times"),
         )
     )

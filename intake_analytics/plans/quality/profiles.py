@@ -21,6 +21,7 @@ from intake_analytics.plans.weekly.cleaning import (
     is_raw_mismatch,
 )
 from intake_analytics.plans.weekly.report import current_members
+from intake_analytics.plans.weekly.staging import require_readable_dates
 from intake_analytics.sources.tables import read_table
 
 
@@ -117,10 +118,12 @@ def raw_mismatch_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def unreadable_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
+def unreadable_dates(spark: SparkSession, sf_dir: str, strict: bool = False) -> DataFrame:
     """The date and time texts that cannot be read; a strict run stops on them before staging."""
-    members = read_table(spark, sf_dir, "members")
-    return find_unreadable_dates(members, read_table(spark, sf_dir, "foodlog_week"))
+    members, log = (read_table(spark, sf_dir, name) for name in ("members", "foodlog_week"))
+    if strict:
+        require_readable_dates(members, log)
+    return find_unreadable_dates(members, log)
 
 
 def _side_by_side(*summaries: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from intake_analytics.functions.dates import calendar_parts, read_date, read_tim
 from intake_analytics.functions.numeric import finite
 from intake_analytics.operators.dedup import keep_smallest
 from intake_analytics.operators.imputation import fill_with_group_mean
-from intake_analytics.schemas import AMOUNTS, ENTRY_KEY, FOODLOG, GRAMS, MEMBERS
+from intake_analytics.schemas import AMOUNTS, ENTRY_KEY, FOODLOG, GRAMS
 
 
 def clean_members(members: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def clean_members(members: DataFrame) -> DataFrame:
 
     Every row stays, and labels are taken as written: ``Male`` is not ``male``.
     """
-    members = members.select(MEMBERS.names).withColumn("weight_kg", finite("weight_kg"))
+    members = members.withColumn("weight_kg", finite("weight_kg"))
     return fill_activity_levels(fill_heights(members)).withColumns(
         {
             "join_date": read_date("join_date").cast("timestamp_ntz"),
@@ -55,8 +55,13 @@ def clean_foodlog(submissions: DataFrame) -> DataFrame:
 
     Entries with an unreadable time, an unknown user or a date in another week all stay.
     """
+    return complete_entries(drop_double_submissions(submissions))
+
+
+def complete_entries(kept: DataFrame) -> DataFrame:
+    """Repair the calories of the submissions that were kept, and read their times."""
     return (
-        repair_calories(drop_double_submissions(submissions))
+        repair_calories(kept)
         .withColumn("timestamp", read_timestamp("timestamp"))
         .withColumns(calendar_parts("timestamp"))
     )
@@ -67,9 +72,12 @@ def finite_amounts(submissions: DataFrame) -> DataFrame:
     return submissions.withColumns({name: finite(name) for name in AMOUNTS})
 
 
-def drop_double_submissions(submissions: DataFrame) -> DataFrame:
-    """Keep one copy of each entry: that with the lowest ``log_id``, since ids rise over time."""
-    return keep_smallest(finite_amounts(submissions.select(FOODLOG.names)), ENTRY_KEY)
+def drop_double_submissions(submissions: DataFrame, *also: Column) -> DataFrame:
+    """Keep one copy of each entry: that with the lowest ``log_id``, since ids rise over time.
+
+    ``also`` adds aggregates over all copies of the entry.
+    """
+    return keep_smallest(finite_amounts(submissions.select(FOODLOG.names)), ENTRY_KEY, also=also)
 
 
 def flag_mismatches(entries: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from intake_analytics.concurrency import run_together
 from intake_analytics.functions.csv_fields import is_null_mark, typed_value
 from intake_analytics.plans.weekly.progress import writing
 from intake_analytics.plans.weekly.tables import Feed
@@ -43,6 +44,13 @@ def check_headers(feed: Feed, delivery: Delivery, strict: bool = False) -> None:
     logger.warning(message)
 
 
+def open_delivery(spark: SparkSession, feed: Feed, path: str, strict: bool = False) -> Delivery:
+    """The CSV file or folder at ``path``, once it has passed ``check_headers``."""
+    delivery = Delivery.from_folder(spark, path, feed.schema)
+    check_headers(feed, delivery, strict)
+    return delivery
+
+
 def typed_rows(delivery: Delivery) -> DataFrame:
     """The delivery's usable lines as typed columns, with the ``texts`` that they came from."""
     values = [
@@ -61,16 +69,21 @@ def load_delivery(store: Store, feed: Feed, delivery: Delivery) -> IngestSummary
         .observe(nulls, *(F.count_if(F.isnull(name)).alias(name) for name in feed.schema.names))
         .observe(untyped, *(F.count_if(_failed(name)).alias(name) for name in feed.numeric_columns))
     )
+    written, quarantined = run_together(
+        store.spark,
+        lambda: store.replace(feed.table, rows),
+        lambda: store.replace(feed.quarantine, delivery.rejected_lines()),
+    )
     summary = IngestSummary(
-        rows=store.replace(feed.table, rows),
-        quarantined_lines=store.replace(feed.quarantine, delivery.rejected_lines()),
+        rows=written,
+        quarantined_lines=quarantined,
         null_values={name: count for name, count in nulls.get.items() if count},
         untyped_values={name: count for name, count in untyped.get.items() if count},
     )
     for name, count in summary.untyped_values.items():
         logger.warning("%s.%s: %d values are no numbers and became null", feed.table, name, count)
     for name, count in summary.null_values.items():
-        logger.info("%s.%s: %d null (%.1f%%)", feed.table, name, count, 100 * count / summary.rows)
+        logger.info("%s.%s: %d null (%.1f%%)", feed.table, name, count, 100 * count / written)
     return summary
 
 
@@ -79,8 +92,7 @@ def ingest(store: Store, feed: Feed, path: str, strict: bool = False) -> IngestS
 
     Fails before writing if there is no delivery or, with ``strict``, if a file is refused.
     """
-    delivery = Delivery.from_folder(store.spark, path, feed.schema)
-    check_headers(feed, delivery, strict)
+    delivery = open_delivery(store.spark, feed, path, strict)
     with writing(store, [feed.table], path):
         return load_delivery(store, feed, delivery)
 

@@ -6,16 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intake_analytics.functions import compliance
+from intake_analytics.functions.dates import distinct_days, week_start
 from intake_analytics.functions.numeric import (
     exact,
     exact_mean,
     exact_ratio,
     exact_sum,
+    round_half_away,
     rounded_percent,
 )
 from intake_analytics.functions.nutrition import macro_energies
+from intake_analytics.operators.joins import splittable
 from intake_analytics.plans.weekly.cleaning import clean_foodlog, clean_members
-from intake_analytics.plans.weekly.staging import write_staged_foodlog, write_staged_members
+from intake_analytics.plans.weekly.staging import write_staging
 from intake_analytics.plans.weekly.tables import INSIGHTS, REPORT, STAGED_FOODLOG, STAGED_MEMBERS
 from intake_analytics.schemas import AMOUNTS, GRAMS
 from intake_analytics.sources.store import Store
@@ -30,20 +33,23 @@ def run_stamp() -> str:
 def sum_weeks(entries: DataFrame) -> DataFrame:
     """Each user's totals, daily average, logged days and mismatch share over all their entries.
 
-    The average runs over logged days only, and undated entries form one more day. Flag counts
-    travel with the sums, so the log is scanned once.
+    The average runs over the days with calories, and undated entries form one more day. Days and
+    flags are counted along with the sums, so the log is scanned and shuffled once.
     """
-    days = entries.groupBy("user_id", "date").agg(
+    has_calories = F.isnotnull("calories")
+    undated_day = F.bool_or(has_calories & F.isnull("date")).cast("int")
+    weeks = entries.groupBy("user_id", week_start("date")).agg(
         *(exact_sum(name).alias(name) for name in AMOUNTS),
+        distinct_days("date").alias("days"),
+        (distinct_days(F.when(has_calories, F.col("date"))) + undated_day).alias("calorie_days"),
         F.count("*").alias("entries"),
         F.count_if("macro_mismatch").alias("mismatches"),
     )
-    return days.groupBy("user_id").agg(
-        *(_rounded(F.sum(name), 1).alias(f"weekly_{name}") for name in AMOUNTS),
-        _rounded(exact_ratio(F.sum("calories"), F.count("calories")), 1).alias(
-            "avg_daily_calories"
-        ),
-        F.count("date").alias("days_logged"),
+    daily_average = exact_ratio(F.sum("calories"), F.sum("calorie_days"))
+    return weeks.groupBy("user_id").agg(
+        *(round_half_away(F.sum(name)).alias(f"weekly_{name}") for name in AMOUNTS),
+        round_half_away(daily_average).alias("avg_daily_calories"),
+        F.sum("days").alias("days_logged"),
         rounded_percent(F.sum("mismatches"), F.sum("entries")).alias("data_quality_mismatch_pct"),
     )
 
@@ -78,7 +84,7 @@ def build_report(members: DataFrame, entries: DataFrame, stamp: str) -> DataFram
         "goal_status", "weekly_calorie_delta", "avg_daily_calories", "daily_calorie_target", "goal"
     )
     return (
-        members.join(sum_weeks(entries), "user_id", "left")
+        members.join(splittable(sum_weeks(entries)), "user_id", "left")
         .withColumns(weekly_standing() | macro_shares())
         .withColumns({"feedback_message": message, "week_processed": F.lit(stamp)})
         .select(REPORT.schema.names)
@@ -91,10 +97,10 @@ def build_insights(report: DataFrame, stamp: str) -> DataFrame:
         report.groupBy("goal")
         .agg(
             *compliance.status_counts("goal_status"),
-            _rounded(exact_mean("avg_daily_calories"), 0).alias("avg_daily_kcal"),
-            _rounded(exact_mean("daily_calorie_target"), 0).alias("avg_daily_target"),
-            _rounded(exact_mean("weekly_calorie_delta"), 0).alias("avg_weekly_delta"),
-            _rounded(exact_mean("days_logged"), 1).alias("avg_days_logged"),
+            round_half_away(exact_mean("avg_daily_calories"), 0).alias("avg_daily_kcal"),
+            round_half_away(exact_mean("daily_calorie_target"), 0).alias("avg_daily_target"),
+            round_half_away(exact_mean("weekly_calorie_delta"), 0).alias("avg_weekly_delta"),
+            round_half_away(exact_mean("days_logged"), 1).alias("avg_days_logged"),
             F.lit(stamp).alias("week_processed"),
         )
         .withColumns(compliance.compliance_rating("users_on_track", "total_users"))
@@ -136,8 +142,8 @@ def current_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def weekly_member_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each member's weekly intake, macro split, standing against their target and feedback."""
     store = Store.scratch(spark)
-    write_staged_members(store, read_table(spark, sf_dir, "members"))
-    write_staged_foodlog(store, read_table(spark, sf_dir, "foodlog_week"))
+    members = read_table(spark, sf_dir, "members")
+    write_staging(store, members, read_table(spark, sf_dir, "foodlog_week"))
     write_report(store, run_stamp())
     return store.read(REPORT).orderBy(F.asc_nulls_last("user_id"))
 
@@ -146,7 +152,3 @@ def feedback_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each member's weekly feedback in plain language."""
     report = current_report(spark, sf_dir)
     return report.select("user_id", "goal", "goal_status", "feedback_message")
-
-
-def _rounded(value: Column, places: int) -> Column:
-    return F.round(value, places).cast("double")

@@ -4,13 +4,13 @@ A file is refused whole if its header lacks a required column. In the other file
 malformed if its quoting is broken or it has more fields than the header.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from intake_analytics.functions.csv_fields import split_fields, unquote
+from intake_analytics.functions.csv_fields import is_plainly_sound, split_fields, unescape
 from intake_analytics.operators.joins import lookup
 from intake_analytics.sources.filesystem import SharedPath
 
@@ -34,8 +34,9 @@ class Delivery:
     @classmethod
     def from_folder(cls, spark: SparkSession, path: str, schema: StructType) -> "Delivery":
         """Read a CSV file, or all files below a folder. Large files are split among tasks."""
-        require_files(spark, path)
-        text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        text = _reader(spark, path).text(path, lineSep="\n")
+        if text.isEmpty():
+            raise DeliveryError(f"No delivery found in {path}")
         return cls.from_text(located_lines(text), schema)
 
     @classmethod
@@ -89,11 +90,11 @@ class Delivery:
     def texts(self) -> DataFrame:
         """Each usable line's ``file``, the text of every required column, and ``extra_columns``."""
         required = [
-            unquote(F.try_element_at("fields", F.col("positions")[index])).alias(name)
+            unescape(F.try_element_at("fields", F.col("positions")[index])).alias(name)
             for index, name in enumerate(self.schema.names)
         ]
         extras = F.transform_values(
-            "extra_positions", lambda _, position: unquote(F.try_element_at("fields", position))
+            "extra_positions", lambda _, position: unescape(F.try_element_at("fields", position))
         )
         usable = self.checked_lines().where(F.isnull("problem"))
         return usable.select("file", *required, extras.alias("extra_columns"))
@@ -101,18 +102,15 @@ class Delivery:
     def rejected_lines(self) -> DataFrame:
         """The ``file``, ``problem`` and ``line`` of malformed lines and of refused files."""
         refused = self.headers.where(~F.col("accepted")).withColumn("line", F.col("header"))
-        lines = self.lines.unionByName(refused, allowMissingColumns=True)
-        checked = Delivery(self.schema, self.headers, lines).checked_lines()
+        sound = F.col("accepted") & is_plainly_sound(F.col("line"), F.size("names"))
+        suspects = self.lines.where(~sound).unionByName(refused)
+        checked = replace(self, lines=suspects).checked_lines()
         return checked.where(F.isnotnull("problem")).select("file", "problem", "line")
 
 
-def require_files(spark: SparkSession, path: str) -> DataFrame:
-    """List a delivery's files without reading them; fail if there are none."""
-    if SharedPath(spark, path).exists():
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-        if files.inputFiles():
-            return files.select("path", "length", "modificationTime")
-    raise DeliveryError(f"No delivery found at {path}")
+def delivered_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of a delivery's files, which stay unread."""
+    return _reader(spark, path).format("binaryFile").load(path).drop("content")
 
 
 def located_lines(text: DataFrame) -> DataFrame:
@@ -126,12 +124,18 @@ def located_lines(text: DataFrame) -> DataFrame:
     )
 
 
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    if not SharedPath(spark, path).exists():
+        raise DeliveryError(f"No delivery found at {path}")
+    return spark.read.option("recursiveFileLookup", True)
+
+
 def _checked_headers(first_lines: DataFrame, schema: StructType) -> DataFrame:
     def position(name: Column) -> Column:
         return F.array_position("names", name).cast("int")
 
     required, header = F.lit(schema.names), F.col("header")
-    names = F.when(header != "", F.transform(split_fields(header), unquote))
+    names = F.when(header != "", F.transform(split_fields(header), unescape))
     extra_names = F.array_distinct("extra")
     headers = (
         first_lines.withColumn("names", F.coalesce(names, F.array()))

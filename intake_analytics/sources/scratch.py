@@ -7,6 +7,7 @@ the optimizer its true size.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from intake_analytics.sources.filesystem import NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[NewFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
@@ -32,25 +35,31 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that lasts as long as the Spark application."""
+    """A new, empty folder that lasts for the current ``scratch_scope``, else the application."""
+    if scope := _scope.get():
+        return NewFolder(spark, scope.location, label).location
     folder = NewFolder(spark, scratch_root(spark), label)
     folder.remove_on_exit()
     return folder.location
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A new, empty folder that lasts for the block, so that long-running jobs leave nothing."""
-    folder = NewFolder(spark, scratch_root(spark), label)
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made in the block at its end, so that a stream piles up none."""
+    folder = NewFolder(spark, scratch_root(spark), "scope")
+    token = _scope.set(folder)
     try:
-        yield folder.location
+        yield
     finally:
+        _scope.reset(token)
         folder.remove()
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, folder: str | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute the rows once, into an empty ``folder`` or a new one, and read them from there."""
     spark = rows.sparkSession
     folder = folder or scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
+    rows.write.parquet(folder, mode="append", partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from intake_analytics.schemas import STRING, schema
 from intake_analytics.sources.filesystem import NewFolder, SharedPath
 from intake_analytics.sources.partitions import in_partitions
 from intake_analytics.sources.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
+_BATCH = "batch"
+
 
 class UnfinishedWriteError(RuntimeError):
     """A table or layer was asked for while its last write is incomplete."""
@@ -72,6 +75,16 @@ class Store:
         """The stored rows of a table that is built up step by step, and so starts out absent."""
         return self.read(table) if self.exists(table) else self._empty(table)
 
+    def read_batch(self, table: Table, batch_id: int) -> DataFrame:
+        """The rows that were appended under ``batch_id``."""
+        return self._read(table, f"{self.path(table)}/{_BATCH}=b{batch_id}")
+
+    def read_other_batches(self, table: Table, batch_id: int | None) -> DataFrame:
+        """All appended rows but those of ``batch_id``, which a replayed batch must not see."""
+        rows = self.spark.read.schema(schema(table.schema, **{_BATCH: STRING}))
+        others = rows.parquet(self.path(table)).where(F.col(_BATCH) != f"b{batch_id}")
+        return others.select(table.schema.names)
+
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Replace the whole table and return the number of rows written."""
         return self._write(table, rows, self.path(table), "overwrite", "static")
@@ -83,7 +96,8 @@ class Store:
         whatever a crashed append had left behind. A repeated ``batch_id`` replaces its rows.
         """
         label = uuid.uuid4().hex if batch_id is None else batch_id
-        return self._write(table, rows, f"{self.path(table)}/batch=b{label}", "overwrite", "static")
+        folder = f"{self.path(table)}/{_BATCH}=b{label}"
+        return self._write(table, rows, folder, "overwrite", "static")
 
     def replace_partitions(self, table: Table, rows: DataFrame, values: Collection = ()) -> None:
         """Replace the partitions that the rows fall in, and those in ``values``; keep the rest.

@@ -4,6 +4,7 @@ That set grows without end, so it lives in a table partitioned by week and not i
 store. A batch reads only the weeks in which its rows were eaten.
 """
 
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
@@ -11,17 +12,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intake_analytics.functions.dates import week_start
-from intake_analytics.functions.numeric import exact
+from intake_analytics.functions.numeric import exact, exact_total
+from intake_analytics.operators.joins import lookup
 from intake_analytics.plans.history import foodlog
 from intake_analytics.plans.history.weekly_status import one_target_per_user
 from intake_analytics.plans.weekly.report import current_members
 from intake_analytics.schemas import DATE, DOUBLE, GRAMS, LONG, STRING, schema
-from intake_analytics.sources.partitions import in_partitions
-from intake_analytics.sources.scratch import materialize
+from intake_analytics.sources.partitions import Partitions, in_partitions
 from intake_analytics.sources.store import Store, Table
 from intake_analytics.sources.tables import stream_table
-from intake_analytics.streaming.runner import run_stream, split_uploads
+from intake_analytics.streaming.runner import run_stream
 
 CLEAN_ENTRIES = replace(foodlog.HISTORY, layer="live")
 LIVE_DAILY_TOTALS = Table(
@@ -44,93 +44,125 @@ ALERTS = Table(
 )
 ALERT_MARGIN_PCT = 10
 
+_DAILY_ADDITIONS = Table(
+    "live",
+    "additions",
+    schema(foodlog.DAILY_TOTALS.schema, upload_date=DATE, week_start=DATE),
+    partition_by="week_start",
+)
+
 
 def keep_entries_clean(store: Store, submissions: DataFrame, every: str | None = None) -> None:
     """Pass each entry of a stream on once, repaired, however much later its copies arrive."""
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        foodlog.insert_new_entries(store, batch, foodlog.weeks_eaten(batch), CLEAN_ENTRIES)
+        foodlog.insert_new_entries(store, batch, CLEAN_ENTRIES)
 
     run_stream(submissions, store, CLEAN_ENTRIES.name, handle, every=every)
 
 
 def keep_daily_totals(store: Store, uploads: DataFrame, every: str | None = None) -> None:
-    """After each upload of a stream, bring the totals of the weeks that it touches up to date."""
+    """After each upload of a stream, bring the totals of the weeks that it changed up to date."""
 
-    def refresh(_upload_date: date, days: DataFrame) -> None:
-        by_week = days.withColumn("week_start", week_start("date"))
-        store.replace_partitions(LIVE_DAILY_TOTALS, by_week)
+    def refresh(_upload_date: date, additions: DataFrame) -> None:
+        days = additions.groupBy("user_id", "date", "week_start").agg(
+            F.sum("entries").alias("entries"),
+            *(exact_total(name).alias(name) for name in foodlog.DAILY_AMOUNTS),
+            F.max("upload_date").alias("last_upload_date"),
+        )
+        store.replace_partitions(LIVE_DAILY_TOTALS, days)
 
-    _follow_days(store, uploads, LIVE_DAILY_TOTALS, refresh, every)
+    _follow_additions(store, uploads, LIVE_DAILY_TOTALS, refresh, every)
 
 
 def raise_alerts(
     store: Store, members: DataFrame, uploads: DataFrame, every: str | None = None
 ) -> None:
     """After each upload, add an alert for every day that has newly gone over a member's target."""
-    targets = materialize(one_target_per_user(members))
+    targets = lookup(one_target_per_user(members).drop("goal"))
     limit = exact("daily_calorie_target") * (100 + ALERT_MARGIN_PCT)
 
-    def alert(upload_date: date, days: DataFrame) -> None:
-        earlier = store.read_or_empty(ALERTS).where(F.col("upload_date") < upload_date)
+    def alert(upload_date: date, additions: DataFrame) -> None:
+        from_upload = F.col("upload_date") == upload_date
         alerts = (
-            days.where((F.col("last_upload_date") == upload_date) & F.isnotnull("date"))
-            .join(targets, "user_id")
-            .where(exact("daily_calories") * 100 > limit)
-            .join(earlier, ["user_id", "date"], "left_anti")
-            .withColumnsRenamed(
-                {"last_upload_date": "upload_date", "daily_calories": "calories_at_alert"}
+            additions.where(F.isnotnull("date"))
+            .groupBy("user_id", "date")
+            .agg(
+                exact_total("daily_calories").alias("calories_at_alert"),
+                F.bool_or(from_upload).alias("changed"),
             )
+            .where("changed")
+            .join(targets, "user_id")
+            .where(exact("calories_at_alert") * 100 > limit)
+            .join(store.read_or_empty(ALERTS).where(~from_upload), ["user_id", "date"], "left_anti")
         )
-        store.replace_partitions(ALERTS, alerts)
+        store.replace_partitions(ALERTS, alerts.withColumn("upload_date", F.lit(upload_date)))
 
-    _follow_days(store, uploads, ALERTS, alert, every)
+    _follow_additions(store, uploads, ALERTS, alert, every)
 
 
-def stream_clean_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_clean_entries(
+    spark: SparkSession, sf_dir: str, store: Store | None = None, every: str | None = None
+) -> DataFrame:
     """Clean the archived submissions as a stream and return the stored entries."""
-    store = Store.scratch(spark)
-    keep_entries_clean(store, stream_table(spark, sf_dir, "foodlog_uploads"))
+    store = store or Store.scratch(spark)
+    keep_entries_clean(store, stream_table(spark, sf_dir, "foodlog_uploads"), every)
     details = ("date", "log_id", "meal_type", "calories", *GRAMS, "macro_mismatch", "upload_date")
     return store.read_or_empty(CLEAN_ENTRIES).select(*foodlog.HISTORY_KEY, *details)
 
 
-def stream_daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_daily_totals(
+    spark: SparkSession, sf_dir: str, store: Store | None = None, every: str | None = None
+) -> DataFrame:
     """Keep daily totals current over the stream of uploads, correcting days as late rows come."""
-    store = Store.scratch(spark)
-    keep_daily_totals(store, stream_table(spark, sf_dir, "foodlog_uploads"))
+    store = store or Store.scratch(spark)
+    keep_daily_totals(store, stream_table(spark, sf_dir, "foodlog_uploads"), every)
     return store.read_or_empty(LIVE_DAILY_TOTALS).drop("week_start")
 
 
-def stream_over_target_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_over_target_alerts(
+    spark: SparkSession, sf_dir: str, store: Store | None = None, every: str | None = None
+) -> DataFrame:
     """Alert coaches once when a member's logged day goes more than 10% over their target."""
-    store = Store.scratch(spark)
+    store = store or Store.scratch(spark)
     uploads = stream_table(spark, sf_dir, "foodlog_uploads")
-    raise_alerts(store, current_members(spark, sf_dir), uploads)
+    raise_alerts(store, current_members(spark, sf_dir), uploads, every)
     return store.read_or_empty(ALERTS)
 
 
-def _follow_days(
+def _follow_additions(
     store: Store,
     uploads: DataFrame,
     output: Table,
     after_upload: Callable[[date, DataFrame], None],
     every: str | None,
 ) -> None:
-    """Merge a stream of whole uploads, oldest first, passing on the totals of the weeks touched.
+    """Record what each upload of a stream adds to each user's days, and call ``after_upload``.
 
-    Totals are summed afresh from the stored entries up to that upload, so a replay gives the same.
+    That function gets the uploads oldest first, each with all additions so far to the weeks that it
+    changed. The entries of a batch are merged and summed once, however many uploads it holds.
     """
-    history = replace(CLEAN_ENTRIES, name=f"entries_for_{output.name}")
-    last_upload = F.max("upload_date").alias("last_upload_date")
-
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        with split_uploads(store, batch) as arrived:
-            for upload_date, rows in arrived.items():
-                weeks = foodlog.weeks_eaten(rows)
-                foodlog.insert_new_entries(store, rows, weeks, history)
-                touched = store.read(history).where(in_partitions("week_start", weeks))
-                so_far = touched.where(F.col("upload_date") <= upload_date)
-                after_upload(upload_date, foodlog.sum_days(so_far, last_upload))
+    history, additions = (
+        replace(table, name=f"{table.name}_for_{output.name}")
+        for table in (CLEAN_ENTRIES, _DAILY_ADDITIONS)
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        foodlog.insert_new_entries(store, batch, history, batch_id)
+        sums = foodlog.sum_days(store.read_batch(history, batch_id), "upload_date", "week_start")
+        store.append(additions, sums.hint("rebalance", "week_start"), batch_id)
+        earlier = store.read_other_batches(additions, batch_id)
+        fresh = store.read_batch(additions, batch_id)
+        for upload_date, weeks in _weeks_by_upload(fresh):
+            so_far = earlier.union(fresh.where(F.col("upload_date") <= upload_date))
+            after_upload(upload_date, so_far.where(in_partitions("week_start", weeks)))
 
     run_stream(uploads, store, output.name, handle, every=every)
+
+
+def _weeks_by_upload(additions: DataFrame) -> list[tuple[date, Partitions]]:
+    pairs = additions.select("upload_date", F.col("week_start").cast("string")).distinct()
+    weeks = defaultdict(set)
+    for upload_date, week in pairs.collect():
+        weeks[upload_date].add(week)
+    return sorted(weeks.items())

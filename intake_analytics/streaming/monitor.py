@@ -55,8 +55,10 @@ def keep_hourly_quality(store: Store, submissions: DataFrame, every: str | None
     run_stream(hours, store, HOURLY_QUALITY.name, handle, every=every, output_mode="complete")
 
 
-def stream_mismatch_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_mismatch_monitor(
+    spark: SparkSession, sf_dir: str, store: Store | None = None, every: str | None = None
+) -> DataFrame:
     """Hourly calorie mismatches and missing amounts over the stream of the week's submissions."""
-    store = Store.scratch(spark)
-    keep_hourly_quality(store, stream_table(spark, sf_dir, "foodlog_week"))
+    store = store or Store.scratch(spark)
+    keep_hourly_quality(store, stream_table(spark, sf_dir, "foodlog_week"), every)
     return store.read_or_empty(HOURLY_QUALITY)

@@ -1,17 +1,10 @@
-"""Running a stream into a store, batch by batch or upload by upload.
+"""Running a stream into a store, batch by batch."""
 
-A batch that fails is replayed after a restart, so every handler must be safe to repeat.
-"""
-
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from datetime import date
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from intake_analytics.plans.history.foodlog import upload_dates
-from intake_analytics.sources.scratch import temporary_folder
+from intake_analytics.sources.scratch import scratch_scope
 from intake_analytics.sources.store import Store
 
 
@@ -26,12 +19,18 @@ def run_stream(
 ) -> None:
     """Pass each micro-batch to ``handle``, resuming from the store's checkpoint for ``name``.
 
-    Returns once all waiting input is processed. With ``every``, such as ``"10 minutes"``, it keeps
-    looking for input at that interval instead.
+    A batch that fails is replayed after a restart, so ``handle`` must be safe to repeat. Returns
+    once all waiting input is processed. With ``every``, such as ``"10 minutes"``, it keeps looking
+    for input at that interval instead.
     """
+
+    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(store.spark):
+            handle(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle_in_scope)
         .outputMode(output_mode)
         .option("checkpointLocation", store.checkpoint_path(name))
         .trigger(**trigger)
@@ -41,15 +40,3 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def split_uploads(store: Store, batch: DataFrame) -> Iterator[dict[date, DataFrame]]:
-    """The whole uploads in a micro-batch by their date, oldest first.
-
-    The batch is read once and set down by upload, so each upload's steps scan only its own rows.
-    """
-    with temporary_folder(store.spark, "uploads") as folder:
-        batch.write.mode("append").partitionBy("upload_date").parquet(folder)
-        rows = store.spark.read.schema(batch.schema).parquet(folder)
-        yield {day: rows.where(F.col("upload_date") == day) for day in upload_dates(rows)}

@@ -100,10 +100,12 @@ def keep_sessions_current(store: Store, submissions: DataFrame, every: str | Non
     run_stream(submissions, store, SESSIONS.name, handle, every=every)
 
 
-def stream_eating_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_eating_sessions(
+    spark: SparkSession, sf_dir: str, store: Store | None = None, every: str | None = None
+) -> DataFrame:
     """Group the stream of the week's submissions into eating occasions, whatever their labels."""
-    store = Store.scratch(spark)
-    keep_sessions_current(store, stream_table(spark, sf_dir, "foodlog_week"))
+    store = store or Store.scratch(spark)
+    keep_sessions_current(store, stream_table(spark, sf_dir, "foodlog_week"), every)
     return store.read_or_empty(SESSIONS).drop("week_start")
 
 

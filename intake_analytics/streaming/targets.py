@@ -51,9 +51,11 @@ def keep_targets_current(
     run_stream(updates, store, CURRENT_TARGETS.name, handle, every=every)
 
 
-def stream_current_targets(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_current_targets(
+    spark: SparkSession, sf_dir: str, store: Store | None = None, every: str | None = None
+) -> DataFrame:
     """Each user's latest goal and calorie target over the stream of member updates."""
-    store = Store.scratch(spark)
+    store = store or Store.scratch(spark)
     updates = stream_table(spark, sf_dir, "member_updates")
-    keep_targets_current(store, read_table(spark, sf_dir, "members"), updates)
+    keep_targets_current(store, read_table(spark, sf_dir, "members"), updates, every)
     return store.read_or_empty(CURRENT_TARGETS).drop("bucket")

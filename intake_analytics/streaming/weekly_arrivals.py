@@ -5,9 +5,11 @@ An upload is a folder ``upload_date=yyyy-MM-dd`` of Parquet files that is moved
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intake_analytics.concurrency import run_together
+from intake_analytics.plans.history.foodlog import upload_dates
 from intake_analytics.plans.weekly import run
 from intake_analytics.plans.weekly.cleaning import clean_foodlog, clean_members
 from intake_analytics.plans.weekly.progress import writing
@@ -17,7 +19,7 @@ from intake_analytics.schemas import DATE, FOODLOG, FOODLOG_UPLOADS, schema
 from intake_analytics.sources.deliveries import DeliveryError
 from intake_analytics.sources.store import Store, Table
 from intake_analytics.sources.tables import stream_parquet
-from intake_analytics.streaming.runner import run_stream, split_uploads
+from intake_analytics.streaming.runner import run_stream
 
 INSIGHTS_BY_UPLOAD = Table(
     "analytics",
@@ -35,20 +37,21 @@ def follow_uploads(store: Store, members: DataFrame, folder: str, every: str | N
     """
     staged_members = clean_members(members)
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(arrivals: DataFrame, _batch_id: int) -> None:
         finished = finished_uploads(store)
-        with split_uploads(store, batch) as uploads:
-            for day in sorted(uploads.keys() - finished):
-                _require_columns(store, f"{folder}/upload_date={day}")
-                if day == max([*uploads, *finished]):
-                    insights = _run_layers(store, members, uploads[day], f"upload {day}")
-                else:
-                    insights = _insights_only(staged_members, uploads[day])
-                dated = insights.withColumn("upload_date", F.lit(day))
-                store.replace_partitions(INSIGHTS_BY_UPLOAD, dated, [day])
-                store.marker(f"uploads/{day}").write_text("finished")
-
-    stream = stream_parquet(store.spark, folder, FOODLOG_UPLOADS)
+        waiting = set(upload_dates(arrivals)) - finished
+        for day in sorted(waiting):
+            upload = _read_upload(store.spark, f"{folder}/upload_date={day}")
+            if day == max(waiting | finished):
+                insights = _run_layers(store, members, upload, f"upload {day}")
+            else:
+                insights = _insights_only(staged_members, upload)
+            dated = insights.withColumn("upload_date", F.lit(day))
+            store.replace_partitions(INSIGHTS_BY_UPLOAD, dated, [day])
+            store.marker(f"uploads/{day}").write_text("finished")
+
+    # The stream only tells which uploads are new; each one's rows are read from its own folder.
+    stream = stream_parquet(store.spark, folder, FOODLOG_UPLOADS).select("upload_date")
     run_stream(stream, store, "weekly_arrivals", handle, every=every)
 
 
@@ -57,17 +60,21 @@ def finished_uploads(store: Store) -> set[date]:
     return {date.fromisoformat(name) for name in store.marker("uploads").child_names()}
 
 
-def _require_columns(store: Store, upload: str) -> None:
+def _read_upload(spark: SparkSession, path: str) -> DataFrame:
     # Under a declared schema, an absent column would pass for a column of nulls.
-    present = store.spark.read.parquet(upload).columns
+    present = spark.read.parquet(path).columns
     if missing := [name for name in FOODLOG.names if name not in present]:
-        raise DeliveryError(f"{upload} lacks {', '.join(missing)}")
+        raise DeliveryError(f"{path} lacks {', '.join(missing)}")
+    return spark.read.schema(FOODLOG).parquet(path)
 
 
 def _run_layers(store: Store, members: DataFrame, upload: DataFrame, origin: str) -> DataFrame:
     with writing(store, LAYERS["raw"], origin):
-        store.replace(RAW_MEMBERS, members.to(RAW_MEMBERS.schema))
-        store.replace(RAW_FOODLOG, upload.to(RAW_FOODLOG.schema))
+        run_together(
+            store.spark,
+            lambda: store.replace(RAW_MEMBERS, members.to(RAW_MEMBERS.schema)),
+            lambda: store.replace(RAW_FOODLOG, upload.to(RAW_FOODLOG.schema)),
+        )
     run.build_staging_layer(store)
     run.build_analytics_layer(store)
     return store.read(INSIGHTS)

@@ -147,10 +147,11 @@ def test_csv_lines_split_strictly(check):
     cases = [
         ("a,,b,", ["a", "", "b", ""]),
         ('"a,b","say ""hi""","",c', ["a,b", 'say "hi"', "", "c"]),
+        ('"""","",x,""",""",', ['"', "", "x", '","', ""]),
         ('"' + long_text.replace('"', '""') + '",z', [long_text, "z"]),
         *((broken, None) for broken in ('a,"b', 'a"b', '"a"b', ' "a"')),
     ]
-    fields = F.transform(csv_fields.split_fields(F.col("line")), csv_fields.unquote)
+    fields = F.transform(csv_fields.split_fields(F.col("line")), csv_fields.unescape)
     check(fields, "line string", cases)
 
 

@@ -26,6 +26,12 @@ from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.helpers import AS_ON_A_CLUSTER, frame, physical_plan, rows_of, settings
 
+# Adaptive execution's limits for a hot partition, scaled down to the size of a test.
+SMALL_SKEW_LIMITS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
+}
+
 
 @pytest.fixture(autouse=True)
 def many_tasks(spark):
@@ -71,6 +77,17 @@ def test_a_lookup_is_broadcast_only_within_its_limits(spark, monkeypatch, limit)
     assert joined.count() == 10
 
 
+@pytest.mark.parametrize("prepare", [joins.lookup, joins.splittable])
+def test_a_hot_key_is_split_when_the_other_side_is_not_broadcast(spark, monkeypatch, prepare):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
+    facts = spark.range(60_000, numPartitions=12).select(key, F.sha1(F.hex("id")).alias("payload"))
+    with settings(spark, SMALL_SKEW_LIMITS):
+        joined = facts.join(prepare(facts.groupBy("key").count()), "key", "left")
+        tasks = Counter(row[-1] for row in joined.select("*", F.spark_partition_id()).collect())
+    assert tasks.total() == 60_000 and max(tasks.values()) < 10_000
+
+
 def test_join_as_of_takes_the_latest_state_up_to_the_day(spark):
     first, second, third = (date(2024, 1, day) for day in (1, 2, 3))
     days = frame(spark, [("a", first), ("a", second), ("a", third), ("b", first)], "k string, d date")
@@ -172,10 +189,11 @@ def test_close_followers_are_found_across_buckets(spark, draw):
     assert_same_rows(found.collect(), expected)
 
 
-def test_the_next_time_is_found_within_and_across_days(spark, draw):
-    hours = sorted(draw.sample(range(24 * 60), 150))
-    times = [None, *(datetime(2024, 3, 1) + timedelta(hours=hour) for hour in hours)]
-    table = frame(spark, [("a", time) for time in times] + [("b", times[5])], "k string, t timestamp_ntz")
+def test_the_next_time_is_found_within_and_across_minutes(spark, draw):
+    seconds = {*draw.sample(range(-600, 600), 150), *draw.sample(range(60 * 86_400), 50)}
+    times = [None, *(datetime(1970, 1, 1) + timedelta(seconds=n / 2) for n in sorted(seconds))]
+    rows = [("a", time) for time in times] + [("b", times[5])]
+    table = frame(spark, rows, "k string, t timestamp_ntz")
     expected = [("a", *pair) for pair in pairwise([*times, None])] + [("b", times[5], None)]
     assert_same_rows(with_next_time(table, "k", "t", "next").collect(), expected)
 

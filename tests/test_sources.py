@@ -4,11 +4,14 @@ import csv
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from intake_analytics.concurrency import run_together
 from intake_analytics.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, schema
 from intake_analytics.sources import scratch
 from intake_analytics.sources.csv_export import CsvExport
@@ -49,6 +52,8 @@ def test_appending_a_batch_again_replaces_it(store, notes):
     for text, batch_id in [("a", None), ("a", None), ("first try", 4), ("second try", 4)]:
         store.append(NOTES, notes((text, 1)), batch_id)
     assert_same_rows(store.read(NOTES).collect(), [("a", 1), ("a", 1), ("second try", 1)])
+    assert rows_of(store.read_batch(NOTES, 4)) == [("second try", 1)]
+    assert rows_of(store.read_other_batches(NOTES, 4)) == [("a", 1), ("a", 1)]
 
 
 def shout(rows):
@@ -91,10 +96,22 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.scratch_root(session_like("yarn", None))
 
 
-def test_a_temporary_folder_is_gone_after_its_block(spark):
-    with scratch.temporary_folder(spark, "test") as folder:
-        assert scratch.materialize(spark.range(3), folder).count() == 3
-    assert not Path(folder.removeprefix("file:")).exists()
+def test_a_scope_removes_the_scratch_tables_of_all_its_threads_and_no_others(spark):
+    def stored_file():
+        return Path(urlparse(scratch.materialize(spark.range(3)).inputFiles()[0]).path)
+
+    before = stored_file()
+    with scratch.scratch_scope(spark):
+        inside = [stored_file(), *run_together(spark, stored_file, stored_file)]
+        assert all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert before.exists() and stored_file().exists()
+
+
+def test_steps_run_together_all_end_before_a_failure_is_raised(spark, store, notes):
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, lambda: 1 // 0, lambda: store.replace(NOTES, notes(("a", 1))))
+    assert rows_of(store.read(NOTES)) == [("a", 1)]
 
 
 def test_each_delivered_file_is_bound_by_its_own_header(spark, tmp_path):
@@ -170,6 +187,20 @@ def test_database_round_trip_keeps_values_and_types(spark):
         assert_same_rows(stored.collect(), rows)
 
 
+def test_rows_that_a_retried_task_inserted_twice_are_loaded_afresh(spark, notes, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, url, table, mode, options):
+        monkeypatch.undo()
+        write(writer, url, table, mode, options)
+        write(writer, url, table, "append", options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    database = Database.embedded(spark)
+    database.replace(NOTES, notes(("a", -1), ("b", 2)))
+    assert_same_rows(database.read(NOTES, split_on="part").collect(), [("a", -1), ("b", 2)])
+
+
 def test_an_unreachable_database_fails_before_any_write(spark, notes):
     with pytest.raises(DatabaseUnreachableError):
         Database(spark, "jdbc:derby:memory:absent").replace(NOTES, notes(("a", 1)))

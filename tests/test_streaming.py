@@ -67,6 +67,17 @@ def test_daily_totals(store, feed, uploads, awkward_dir):
     assert_matches_sql(stored, awkward_dir, sql.LIVE_DAILY_TOTALS)
 
 
+def test_daily_totals_take_an_upload_that_comes_late_or_twice(spark, store, feed):
+    def upload(day, food):
+        row = submission("L", "a", "2024-01-01 12:00:00", food, 100.1)
+        return frame(spark, [(*row, date(2024, 1, day))], FOODLOG_UPLOADS)
+
+    feed(entries.keep_daily_totals, [upload(15, "tea"), upload(8, "cake"), upload(15, "tea")])
+    stored = store.read(entries.LIVE_DAILY_TOTALS)
+    totals = stored.select("entries", "daily_calories", "last_upload_date")
+    assert rows_of(totals) == [(2, 200.2, date(2024, 1, 15))]
+
+
 def alerting(members):
     return lambda store, stream: entries.raise_alerts(store, members, stream)
 
