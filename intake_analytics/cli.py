@@ -1,14 +1,14 @@
 """The command line: the weekly run and its layers, reading the report, streams and any job."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import SUPPRESS, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from intake_analytics.functions.draws import DEFAULT_SEED
-from intake_analytics.jobs import describe, find_jobs
+from intake_analytics.jobs import Job, describe, find_jobs, parameters
 from intake_analytics.plans.synthetic.deliveries import sample_catalog, write_deliveries
 from intake_analytics.plans.synthetic.stand_ins import DEFAULT_WEEK
 from intake_analytics.plans.weekly import run, serving
@@ -41,7 +41,10 @@ _OPTIONS = {
     "--layers": {"nargs": "+", "choices": list(LAYERS), "default": ["analytics"]},
     "--every": {"help": "keep running and look for files at this interval, such as '10 minutes'"},
     "--size": {"type": int, "default": 40_000, "help": "number of members"},
-    "--seed": {"type": int, "default": DEFAULT_SEED},
+    "--seed": {"type": int, "default": DEFAULT_SEED, "help": "the same seed gives the same rows"},
+    "--fraction": {"type": float, "help": "share of the rows, from 0 to 1"},
+    "--min-users": {"type": int, "help": "how many users must have logged a food"},
+    "--week": {"type": date.fromisoformat, "help": "rebuild only the week of this Monday"},
     "--week-start": {"type": date.fromisoformat, "default": DEFAULT_WEEK, "help": "yyyy-MM-dd"},
     "--output": {"help": "new folder for the result as Parquet; without it, a few rows are shown"},
 }
@@ -91,15 +94,28 @@ def build_parser() -> ArgumentParser:
     add("watch", _watch, "--store", "--tables", "--inbox", "--every")
     add("land", _land, "--store", "--inbox", "--every")
     add("jobs", _jobs)
-    job = add("job", _job, "--tables", "--output")
-    job.add_argument("name", choices=sorted(find_jobs()), metavar="name")
+    names = add("job", _job).add_subparsers(required=True, metavar="name")
+    for name, job in sorted(find_jobs().items()):
+        _add_job_options(names.add_parser(name, description=describe(job)), job)
     return parser
 
 
+def _add_job_options(command: ArgumentParser, job: Job) -> None:
+    """Offer the job's parameters as options; one that is not given keeps the job's default."""
+    command.set_defaults(job=job)
+    for flag in ("--tables", "--output"):
+        command.add_argument(flag, **_OPTIONS[flag])
+    for flag in (f"--{name.replace('_', '-')}" for name in parameters(job)):
+        if flag in _OPTIONS:
+            command.add_argument(flag, **_OPTIONS[flag] | {"required": False, "default": SUPPRESS})
+
+
 def _generate(options: Namespace) -> None:
     """Write a seeded stand-in member list and week of food logs as CSV."""
     catalog = sample_catalog(build_session())
-    paths = write_deliveries(catalog, options.folder, options.size, options.seed, options.week_start)
+    paths = write_deliveries(
+        catalog, options.folder, options.size, options.seed, options.week_start
+    )
     logger.info("Wrote %s and %s", *paths)
 
 
@@ -173,7 +189,10 @@ def _jobs(_options: Namespace) -> None:
 
 def _job(options: Namespace) -> None:
     """Run one job over a folder of source tables."""
-    result = find_jobs()[options.name](build_session(), options.tables)
+    given = {name: getattr(options, name) for name in parameters(options.job) if name in options}
+    if "store" in given:
+        given["store"] = _store(options)
+    result = options.job(build_session(), options.tables, **given)
     if options.output:
         result.write.parquet(options.output)
     else:

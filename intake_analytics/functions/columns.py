@@ -21,3 +21,12 @@ def leading(first: Iterable[str], columns: Iterable[str]) -> list[str]:
 def nulls_last(names: Iterable[str]) -> list[Column]:
     """Ascending sort keys with nulls at the end; Spark's default puts them first."""
     return [F.asc_nulls_last(name) for name in names]
+
+
+def computed_once(value: ColumnOrName) -> Column:
+    """The value, for a costly column that is about to be filtered on.
+
+    Spark would copy the expression into the filter and so compute it twice, but it moves no filter
+    below a generator.
+    """
+    return F.explode(F.array(value))

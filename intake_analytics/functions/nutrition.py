@@ -39,7 +39,7 @@ def calories_from_macros(*grams: ColumnOrName) -> Column:
 
 
 def is_mismatch(
-    logged: ColumnOrName, derived: ColumnOrName, tolerance: float = MISMATCH_TOLERANCE_KCAL
+    logged: ColumnOrName, derived: ColumnOrName, tolerance: Column | float = MISMATCH_TOLERANCE_KCAL
 ) -> Column:
     """Whether two calorie figures are more than ``tolerance`` apart; false if one is null."""
     return F.coalesce(F.abs(as_column(logged) - as_column(derived)) > tolerance, F.lit(False))

@@ -31,3 +31,8 @@ def find_jobs() -> dict[str, Job]:
 def describe(job: Job) -> str:
     """The first line of the job's docstring."""
     return inspect.getdoc(job).splitlines()[0]
+
+
+def parameters(job: Job) -> list[str]:
+    """The names of the job's optional parameters."""
+    return list(inspect.signature(job).parameters)[2:]

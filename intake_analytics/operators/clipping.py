@@ -19,7 +19,7 @@ _RESULT = "key string, entries bigint, kept bigint, mean double, low double, hig
 def clip_outliers(
     rows: DataFrame, key: str, value: str, sigmas: float = 3, values_per_task: int = VALUES_PER_TASK
 ) -> DataFrame:
-    """Per text key, its ``entries`` and the number, ``mean``, ``low`` and ``high`` of those ``kept``.
+    """Per text key: ``entries``, how many are ``kept``, and their ``mean``, ``low`` and ``high``.
 
     Each pass drops the values more than ``sigmas`` sample standard deviations from the mean of
     those that remain. Rows are first reduced to a histogram. A key with up to ``values_per_task``
@@ -35,7 +35,8 @@ def clip_outliers(
     limit = sigmas * _ROUNDING_ALLOWANCE
     clipped = _clip_in_tasks(histogram.join(wide_keys, "key", "left_anti"), limit)
     if not wide_keys.isEmpty():
-        clipped = clipped.union(_clip_in_passes(histogram.join(wide_keys, "key", "left_semi"), limit))
+        wide = histogram.join(wide_keys, "key", "left_semi")
+        clipped = clipped.union(_clip_in_passes(wide, limit))
     return clipped.withColumnRenamed("key", key)
 
 

@@ -30,8 +30,8 @@ def k_means(
         segment = _nearest(axes, centres)
         means, _ = _group_means(points, axes, [segment])
         if len(means) == 0 or _settled(centres, means, tolerance):
-            table = F.lit(centres.tolist())
-            return points.withColumn("segment", segment).withColumn("center", F.get(table, "segment"))
+            centre = F.get(F.lit(centres.tolist()), "segment")
+            return points.withColumn("segment", segment).withColumn("center", centre)
         centres = means
 
 

@@ -3,82 +3,139 @@
 Vectors are sorted by a weighted min-hash signature, which brings those with the same dominant items
 together, and then compared exactly within short stretches of that order. Several signatures give
 several chances to meet. A stretch has a fixed length, so popular items make no hot bucket.
+
+The search measures itself: a few probes are compared with all vectors, and further signatures are
+tried until the probes' neighbours are nearly as similar as their true nearest ones.
 """
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from intake_analytics.functions.draws import unit_interval
 from intake_analytics.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
+STRETCH = 256
+_PROBES = 256
+# The signatures of each attempt; every attempt doubles the number tried so far.
+_ATTEMPTS = (range(4), range(4, 8), range(8, 16), range(16, 32), range(32, 64), range(64, 128))
 _SIGNATURE_ITEMS = 4
 # Cubing makes a vector's heaviest items, which dominate its cosines, decide its signature.
 _WEIGHT_POWER = 3
+_MATCHES = "key string, neighbor_id string, similarity double"
 
 
 def nearest_neighbours(
-    cells: DataFrame, key: str, neighbours: int, orderings: int = 6, stretch: int = 256
+    cells: DataFrame, key: str, neighbours: int, quality: float = 0.94
 ) -> DataFrame:
     """Up to ``neighbours`` other keys per key, with their true and positive ``similarity``.
 
     ``cells`` holds sparse vectors as rows of a text ``key``, a vocabulary's ``item`` and a positive
-    ``weight``. More ``orderings`` and a longer ``stretch`` find better neighbours at linear cost.
+    ``weight``. The similarities found add up to about ``quality`` of the best possible, or more.
     """
-    vectors = cells.groupBy(key).agg(F.collect_list(F.struct("item", "weight")).alias("cells"))
-    order = ["ordering", "signature", key]
-    candidates = (
-        materialize(vectors)
-        .withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
-        .withColumn("signature", _signature(F.col("cells"), F.col("ordering")))
+    vectors = materialize(
+        cells.groupBy(F.col(key).alias("key")).agg(
+            F.collect_list(F.struct("item", "weight")).alias("cells")
+        )
+    )
+    probes = vectors.orderBy(F.xxhash64("key")).limit(_PROBES).toArrow()
+    is_probe = F.col("key").isin(probes["key"].to_pylist())
+    best_possible = _total(_keep_best(_match_probes(vectors, probes, neighbours), neighbours))
+
+    found = None
+    for signatures in _ATTEMPTS:
+        matches = _match_in_stretches(vectors, signatures, neighbours)
+        if found is not None:
+            matches = matches.union(found.select(matches.columns))
+        found = materialize(_keep_best(matches, neighbours))
+        if (reached := _total(found.where(is_probe))) >= quality * best_possible:
+            break
+    else:
+        logger.warning("Neighbours reach only %.0f%% of the best", 100 * reached / best_possible)
+    return found.withColumnRenamed("key", key)
+
+
+def _match_probes(vectors: DataFrame, probes: pa.Table, neighbours: int) -> DataFrame:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (_best_matches(some, batch, neighbours) for some in probes.to_batches())
+
+    return vectors.mapInArrow(compare, _MATCHES)
+
+
+def _match_in_stretches(vectors: DataFrame, signatures: range, neighbours: int) -> DataFrame:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), STRETCH):
+                stretch = batch.slice(start, STRETCH)
+                # Where two orders meet, a stretch may hold a key twice.
+                stretch = stretch.take(pc.index_in(stretch["key"].unique(), stretch["key"]))
+                yield _best_matches(stretch, stretch, neighbours)
+
+    order = ["seed", "signature", "key"]
+    return (
+        vectors.withColumn("seed", F.explode(F.lit(list(signatures))))
+        .withColumn("signature", _signature(F.col("cells"), F.col("seed")))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select(F.col(key).alias("key"), "cells")
-        .transform(_best_within_stretches, neighbours, stretch)
-        .groupBy(F.col("key").alias(key), "neighbor_id")
-        .agg(F.max("similarity").alias("similarity"))
+        .select("key", "cells")
+        .mapInArrow(compare, _MATCHES)
     )
-    best_first = Window.partitionBy(key).orderBy(F.desc("similarity"), "neighbor_id")
-    return candidates.select(
-        key, F.row_number().over(best_first).alias("neighbor_rank"), "neighbor_id", "similarity"
-    ).where(F.col("neighbor_rank") <= neighbours)
 
 
-def _signature(cells: Column, ordering: Column) -> Column:
+def _signature(cells: Column, seed: Column) -> Column:
     """The first items to finish a race in which heavier items run faster."""
 
     def finish(cell: Column) -> Column:
-        wait = -F.log1p(-unit_interval(F.xxhash64(ordering, cell["item"])))
+        wait = -F.log1p(-unit_interval(F.xxhash64(seed, cell["item"])))
         time = wait / F.pow(cell["weight"], _WEIGHT_POWER)
         return F.struct(time.alias("time"), cell["item"].alias("item"))
 
     return F.slice(F.sort_array(F.transform(cells, finish)), 1, _SIGNATURE_ITEMS)["item"]
 
 
-def _best_within_stretches(vectors: DataFrame, neighbours: int, stretch: int) -> DataFrame:
-    def compare(block: pa.RecordBatch) -> pa.RecordBatch:
-        # Where two orderings meet, a stretch may hold a key twice.
-        _, once = np.unique(block["key"].dictionary_encode().indices, return_index=True)
-        keys, cells = block.take(once).columns
-        items, columns = np.unique(cells.flatten().field("item"), return_inverse=True)
-        dense = np.zeros((len(keys), len(items)))
-        dense[cells.value_parent_indices(), columns] = cells.flatten().field("weight")
-        products = dense @ dense.T
-        cosines = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
-        np.fill_diagonal(cosines, 0)
-        kept = min(neighbours, len(keys))
-        other = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept].ravel()
-        own = np.repeat(np.arange(len(keys)), kept)
-        similarity = cosines[own, other]
-        best = {"key": keys.take(own), "neighbor_id": keys.take(other), "similarity": similarity}
-        return pa.record_batch(best).filter(similarity > 0)
-
-    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), stretch):
-                yield compare(batch.slice(start, stretch))
+def _best_matches(own: pa.RecordBatch, others: pa.RecordBatch, neighbours: int) -> pa.RecordBatch:
+    """Each own vector's most similar ``others``; one more than asked, since it may meet itself."""
+    items = np.unique(own["cells"].flatten().field("item"))
+    cosines = _unit_vectors(own["cells"], items) @ _unit_vectors(others["cells"], items).T
+    kept = min(neighbours + 1, len(others))
+    rows = np.repeat(np.arange(len(own)), kept)
+    columns = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept].ravel()
+    # Rounding drops the matrix product's last bits, which vary with the shape of the batch.
+    similarity = cosines[rows, columns].round(14)
+    pairs = {"key": own["key"].take(rows), "neighbor_id": others["key"].take(columns)}
+    return pa.record_batch({**pairs, "similarity": similarity})
+
+
+def _unit_vectors(cells: pa.ListArray, items: np.ndarray) -> np.ndarray:
+    """The vectors scaled to length one, as a dense matrix with a column for each of ``items``."""
+    row = cells.value_parent_indices().to_numpy()
+    item, weight = (cells.flatten().field(name).to_numpy() for name in ("item", "weight"))
+    scaled = weight / np.sqrt(np.bincount(row, weight.astype(float) ** 2))[row]
+    listed = np.isin(item, items)
+    dense = np.zeros((len(cells), len(items)))
+    dense[row[listed], np.searchsorted(items, item[listed])] = scaled[listed]
+    return dense
+
+
+def _keep_best(matches: DataFrame, neighbours: int) -> DataFrame:
+    best_first = Window.partitionBy("key").orderBy(F.desc("similarity"), "neighbor_id")
+    rank = F.row_number().over(best_first).alias("neighbor_rank")
+    return (
+        matches.where((F.col("key") != F.col("neighbor_id")) & (F.col("similarity") > 0))
+        .groupBy("key", "neighbor_id")
+        .agg(F.max("similarity").alias("similarity"))
+        .select("key", rank, "neighbor_id", "similarity")
+        .where(F.col("neighbor_rank") <= neighbours)
+    )
+
 
-    return vectors.mapInArrow(compare_all, "key string, neighbor_id string, similarity double")
+def _total(matches: DataFrame) -> float:
+    return matches.agg(F.zeroifnull(F.sum("similarity"))).first()[0]

@@ -25,6 +25,7 @@ from intake_analytics.sources.tables import read_table
 
 SEGMENTS = ("goal", "gender", "activity_level")
 TRIAL_BANDS_PCT = (5, 10, 15, 20, 25)
+SAMPLE_FRACTION = 0.01
 
 
 def compliance_cube(report: DataFrame, segments: Sequence[str] = SEGMENTS) -> DataFrame:
@@ -114,7 +115,7 @@ def rank_among_peers(report: DataFrame) -> DataFrame:
 
 
 def sample_reports(
-    report: DataFrame, fraction: float = 0.01, seed: int = DEFAULT_SEED
+    report: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A repeatable share of each goal and status, weighted to stand for the whole report."""
     strata = ["goal", "goal_status"]
@@ -148,6 +149,8 @@ def peer_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rank_among_peers(current_report(spark, sf_dir))
 
 
-def stratified_report_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stratified_report_sample(
+    spark: SparkSession, sf_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """A repeatable, weighted sample of reports from every goal and status, for coaches to read."""
-    return sample_reports(current_report(spark, sf_dir))
+    return sample_reports(current_report(spark, sf_dir), fraction, seed)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from intake_analytics.functions.dates import read_date, read_day
+from intake_analytics.functions.dates import read_date
 from intake_analytics.functions.numeric import percent
+from intake_analytics.plans.weekly.cleaning import dated_submissions
 from intake_analytics.sources.tables import read_table
 
 ACTIVE_PERIODS_DAYS = (1, 7, 28)
@@ -19,7 +20,8 @@ def find_streaks(submissions: DataFrame) -> DataFrame:
     """
     by_date = Window.partitionBy("user_id").orderBy("date")
     streaks = (
-        _dated(submissions)
+        dated_submissions(submissions)
+        .select("user_id", "date")
         .distinct()
         .select(
             "*",
@@ -77,7 +79,7 @@ def estimate_active_users(submissions: DataFrame) -> DataFrame:
     """
     # The sketch ignores empty text, but not its hash.
     days = (
-        _dated(submissions)
+        dated_submissions(submissions)
         .groupBy("date")
         .agg(
             F.count("*").alias("rows"),
@@ -113,7 +115,3 @@ def cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_active_members(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated daily, weekly and four-weekly active users over the whole archive."""
     return estimate_active_users(read_table(spark, sf_dir, "foodlog_uploads"))
-
-
-def _dated(submissions: DataFrame) -> DataFrame:
-    return submissions.select("user_id", read_day("timestamp").alias("date")).dropna()

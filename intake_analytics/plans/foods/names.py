@@ -8,10 +8,13 @@ from intake_analytics.operators.components import connected_components
 from intake_analytics.operators.dedup import keep_smallest
 from intake_analytics.operators.edit_distance import single_edit_links, within_distance
 from intake_analytics.operators.joins import lookup, splittable
+from intake_analytics.plans.history.foodlog import merge_entries
+from intake_analytics.schemas import AMOUNTS, MEALS
 from intake_analytics.sources.scratch import materialize
 from intake_analytics.sources.tables import read_table
 
 MAX_TYPOS = 2
+MIN_USERS = 10
 
 
 def match_names(submissions: DataFrame, catalog: DataFrame, typos: int = MAX_TYPOS) -> DataFrame:
@@ -50,6 +53,27 @@ def cluster_names(submissions: DataFrame) -> DataFrame:
     )
 
 
+def propose_foods(uploads: DataFrame, catalog: DataFrame, min_users: int = MIN_USERS) -> DataFrame:
+    """The plain names that match no catalogue food and that at least ``min_users`` users logged.
+
+    Each comes as a draft catalogue row: the meal it is logged for most and its median amounts.
+    """
+    unlisted = match_names(uploads, catalog).where(F.isnull("catalog_item"))
+    spellings = lookup(unlisted.select("food_item", plain_name("food_item").alias("plain_name")))
+    entries = merge_entries(uploads.join(spellings, "food_item", "left_semi"))
+    named = materialize(entries.join(spellings, "food_item").where(F.col("plain_name") != ""))
+
+    meal_counts = F.array(*(F.count_if(F.col("meal_type") == meal) for meal in MEALS))
+    most_logged = F.array_position(meal_counts, F.nullifzero(F.array_max(meal_counts))).cast("int")
+    drafts = named.groupBy("plain_name").agg(
+        F.count("*").alias("entries"),
+        F.element_at(F.lit(list(MEALS)), most_logged).alias("meal_type"),
+        *(F.percentile_approx(name, 0.5).alias(name) for name in AMOUNTS),
+    )
+    reach = named.groupBy("plain_name").agg(F.count_distinct("user_id").alias("users"))
+    return reach.where(F.col("users") >= min_users).join(drafts, "plain_name")
+
+
 def food_name_matching(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Map each food name that members typed to the catalogue food it most likely means."""
     uploads = read_table(spark, sf_dir, "foodlog_uploads")
@@ -61,6 +85,12 @@ def food_name_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cluster_names(read_table(spark, sf_dir, "foodlog_uploads"))
 
 
+def catalog_candidates(spark: SparkSession, sf_dir: str, min_users: int = MIN_USERS) -> DataFrame:
+    """Foods that many members log and the catalogue lacks, with their usual meal and amounts."""
+    uploads = read_table(spark, sf_dir, "foodlog_uploads")
+    return propose_foods(uploads, read_table(spark, sf_dir, "food_catalog"), min_users)
+
+
 def _count_names(submissions: DataFrame) -> DataFrame:
     return (
         submissions.where(F.isnotnull("food_item"))

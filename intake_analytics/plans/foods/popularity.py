@@ -5,10 +5,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from intake_analytics.functions.dates import read_day
 from intake_analytics.functions.numeric import exact_sum
 from intake_analytics.operators.baskets import Vocabulary, frequent_sets
 from intake_analytics.operators.joins import lookup
+from intake_analytics.plans.weekly.cleaning import dated_submissions
 from intake_analytics.plans.weekly.report import (
     build_report,
     current_entries,
@@ -66,9 +66,8 @@ def estimate_frequent_names(uploads: DataFrame, min_share: float = 0.0045) -> Da
 def find_food_sets(submissions: DataFrame, catalog: DataFrame, one_in: int = 1000) -> DataFrame:
     """The pairs and triples of catalogue foods in at least one of ``one_in`` logged user-days."""
     foods = Vocabulary.of(catalog, "food_item")
-    eaten = submissions.select("user_id", read_day("timestamp").alias("date"), "food_item").dropna()
     baskets = (
-        foods.encode(eaten, "food_item")
+        foods.encode(dated_submissions(submissions), "food_item")
         .groupBy("user_id", "date")
         .agg(F.collect_set("item").alias("items"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from intake_analytics.functions.columns import computed_once
 from intake_analytics.functions.dates import read_day, week_start
 from intake_analytics.functions.numeric import exact_total
 from intake_analytics.operators.dedup import keep_smallest, keep_unseen
@@ -134,6 +135,11 @@ def read_submissions(store: Store) -> DataFrame:
     )
 
 
+def dated_entries(entries: DataFrame) -> DataFrame:
+    """The entries that have a user and a date."""
+    return entries.withColumn("date", computed_once("date")).dropna(subset=["user_id", "date"])
+
+
 def sum_days(entries: DataFrame, *also_by: str) -> DataFrame:
     """Entries, calories and grams per user and date, and per the columns in ``also_by``."""
     return entries.groupBy("user_id", "date", *also_by).agg(
@@ -149,7 +155,7 @@ def archived_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def archived_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily totals of those ``archived_entries`` that have a user and a date."""
-    return sum_days(archived_entries(spark, sf_dir).dropna(subset=["user_id", "date"]))
+    return sum_days(dated_entries(archived_entries(spark, sf_dir)))
 
 
 def foodlog_history_merge(

@@ -135,3 +135,12 @@ FROM (
       ON weeks.user_id = later.user_id AND later.week_start = weeks.week_start + 7
     WHERE weeks.week_start + 14 <= (SELECT max(upload_date) FROM foodlog_uploads)
     GROUP BY ALL)"""
+
+ARRIVALS_BY_DELAY = f"""
+SELECT *, 100 * sum(entries) OVER (PARTITION BY week_start ORDER BY weeks_late)
+    / sum(entries) OVER (PARTITION BY week_start) AS received_pct
+FROM (
+    SELECT date_trunc('week', date)::DATE AS week_start,
+        greatest(upload_date - date_trunc('week', date)::DATE - 1, 0) // 7 AS weeks_late,
+        count(*) AS entries, sum({exact("calories")})::DOUBLE AS calories
+    FROM ({ENTRY_HISTORY}) WHERE user_id IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2)"""

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from intake_analytics.functions import compliance
 from intake_analytics.functions.dates import distinct_days
-from intake_analytics.functions.numeric import exact_sum, percent, round_half_away
+from intake_analytics.functions.numeric import exact_sum, exact_total, percent, round_half_away
 from intake_analytics.operators.dedup import keep_smallest
-from intake_analytics.plans.history.foodlog import archived_entries
+from intake_analytics.plans.history.foodlog import archived_entries, dated_entries
 from intake_analytics.plans.weekly.report import current_members, weekly_standing
 from intake_analytics.schemas import DATE, DOUBLE, LONG, STRING, schema
 from intake_analytics.sources.store import Store, Table
@@ -46,7 +46,7 @@ def judge_weeks(members: DataFrame, entries: DataFrame, *also: Column) -> DataFr
     ``also`` adds aggregates over the week's entries.
     """
     weeks = (
-        entries.where(F.isnotnull("date"))
+        dated_entries(entries)
         .groupBy("user_id", "week_start")
         .agg(
             distinct_days("date").alias("days_logged"),
@@ -94,6 +94,23 @@ def restate_weeks(members: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def follow_arrivals(entries: DataFrame) -> DataFrame:
+    """Per week eaten and delay in uploads, the entries that came and the share received by then.
+
+    The upload of the Monday after a week has ``weeks_late`` 0, and so has any earlier one.
+    """
+    days_late = F.datediff("upload_date", "week_start") - 7
+    weeks_late = F.greatest(F.ceil(days_late / 7), F.lit(0))
+    week = Window.partitionBy("week_start")
+    so_far, in_all = (F.sum("entries").over(span) for span in (week.orderBy("weeks_late"), week))
+    return (
+        dated_entries(entries)
+        .groupBy("week_start", weeks_late.alias("weeks_late"))
+        .agg(F.count("*").alias("entries"), exact_total("calories").alias("calories"))
+        .withColumn("received_pct", percent(so_far, in_all))
+    )
+
+
 def follow_compliance(statuses: DataFrame) -> DataFrame:
     """Per goal and week, the compliance of those who logged and its change from the week before."""
     by_week = Window.partitionBy("goal").orderBy(F.unix_date("week_start"))
@@ -139,6 +156,11 @@ def late_row_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
     return restate_weeks(current_members(spark, sf_dir), archived_entries(spark, sf_dir))
 
 
+def late_arrival_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How complete each week was after its own upload and after each later one."""
+    return follow_arrivals(archived_entries(spark, sf_dir))
+
+
 def compliance_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each goal's compliance rate and rating from week to week."""
     statuses = judge_weeks(current_members(spark, sf_dir), archived_entries(spark, sf_dir))

@@ -23,7 +23,8 @@ _DAYS_PER_UPLOAD = 7
 def summarize_uploads(rows: DataFrame) -> DataFrame:
     """Per user and upload: ``entries``, ``calories`` and the ``idle_days`` that ended the week."""
     idle = F.datediff("upload_date", "date") - 1
-    return rows.where(F.isnotnull("user_id")).groupBy("user_id", "upload_date").agg(
+    identified = rows.where(F.isnotnull("user_id"))
+    return identified.groupBy("user_id", "upload_date").agg(
         F.count("*").alias("entries"),
         F.zeroifnull(exact_total(finite("calories"))).alias("calories"),
         F.least(F.min(F.when(idle >= 0, idle)), F.lit(_DAYS_PER_UPLOAD)).alias("idle_days"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from intake_analytics.functions.dates import epoch_seconds, read_timestamp
 from intake_analytics.functions.numeric import clamp, exact_total
 from intake_analytics.plans.analysis.intake import daily_weigh_ins
-from intake_analytics.plans.history.foodlog import archived_entries
+from intake_analytics.plans.history.foodlog import archived_entries, dated_entries
 from intake_analytics.plans.weekly.cleaning import profile_expenditure
 from intake_analytics.plans.weekly.report import current_members
 from intake_analytics.sources.tables import read_table
@@ -71,7 +71,7 @@ def unreliable_logger_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _logging_habits(entries: DataFrame) -> DataFrame:
     clock = F.pmod(epoch_seconds(read_timestamp("timestamp_text")), F.lit(24 * 60 * 60))
     days = (
-        entries.dropna(subset=["user_id", "date"])
+        dated_entries(entries)
         .withColumn("clock", clock)
         .groupBy("user_id", "date")
         .agg(

@@ -32,14 +32,11 @@ def fit_calorie_factors(uploads: DataFrame) -> DataFrame:
     protein, carbs, fat = (F.col(name) for name in GRAMS)
     determinant = _determinant(GRAMS)
     solvable = determinant > protein[0] * carbs[1] * fat[2] * _SINGULAR_BELOW
-    factors = sums.where(solvable).select(
-        "upload_date",
-        *(
-            (_determinant(["calories" if name == gram else name for name in GRAMS]) / determinant)
-            .alias(factor)
-            for gram, factor in zip(GRAMS, FACTORS)
-        ),
-    )
+    solution = {
+        factor: _determinant(["calories" if name == gram else name for name in GRAMS]) / determinant
+        for gram, factor in zip(GRAMS, FACTORS)
+    }
+    factors = sums.where(solvable).withColumns(solution).select("upload_date", *FACTORS)
     error = F.col("calories") - sum(F.col(gram) * F.col(name) for gram, name in zip(GRAMS, FACTORS))
     has_all = F.isnotnull(sum(F.col(name) for name in AMOUNTS))
     return (

@@ -17,6 +17,7 @@ from intake_analytics.operators.profiling import missing_values, value_ranges
 from intake_analytics.plans.weekly.cleaning import (
     clean_foodlog,
     clean_members,
+    dated_submissions,
     find_unreadable_dates,
     is_raw_mismatch,
 )
@@ -95,9 +96,7 @@ def range_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 def raw_daily_total_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean, lowest and highest calories per user and day before cleaning, as a realism check."""
     days = (
-        read_table(spark, sf_dir, "foodlog_week")
-        .withColumn("date", read_day("timestamp"))
-        .dropna(subset=["user_id", "date"])
+        dated_submissions(read_table(spark, sf_dir, "foodlog_week"))
         .groupBy("user_id", "date")
         .agg(F.zeroifnull(exact_sum(finite("calories"))).alias("calories"))
     )

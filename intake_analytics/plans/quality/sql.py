@@ -3,6 +3,7 @@
 from pyspark.sql.types import StructType
 
 from intake_analytics.plans.weekly.sql import (
+    CALORIE_REPAIRS,
     COMPANY_INSIGHTS,
     EATEN_AT,
     EATEN_ON,
@@ -11,9 +12,10 @@ from intake_analytics.plans.weekly.sql import (
     WEEKLY_REPORT,
     exact,
     finite,
+    goal_status,
     read_date,
 )
-from intake_analytics.schemas import FOODLOG, LONG, MEMBERS, STRING
+from intake_analytics.schemas import FOODLOG, LONG, MEMBERS, PROFILE, STRING
 
 _FEEDS = (("members", "member_csv", MEMBERS), ("foodlog", "foodlog_csv", FOODLOG))
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
@@ -92,7 +94,7 @@ CAST_CHECK = " UNION ALL ".join(
 
 
 def _value_sets(rows: str) -> str:
-    sets = ", ".join(f"list(DISTINCT {name} ORDER BY {name}) AS {name}" for name in MEMBERS.names[1:])
+    sets = ", ".join(f"list(DISTINCT {name} ORDER BY {name}) AS {name}" for name in PROFILE)
     return f"SELECT user_id, {sets} FROM ({rows}) WHERE user_id IS NOT NULL GROUP BY user_id"
 
 
@@ -101,7 +103,7 @@ SELECT * REPLACE ({finite("weight_kg")} AS weight_kg, {finite("height_cm")} AS h
 FROM members"""
 _DIFFERING = ", ".join(
     f"CASE WHEN old.{name} IS DISTINCT FROM new.{name} THEN '{name}' END"
-    for name in MEMBERS.names[1:]
+    for name in PROFILE
 )
 SNAPSHOT_DIFF = f"""
 SELECT coalesce(old.user_id, new.user_id) AS user_id,
@@ -224,3 +226,45 @@ WITH RECURSIVE links AS (
     UNION
     SELECT reach.log_id, links.linked FROM reach JOIN links ON reach.linked = links.log_id)
 SELECT log_id, min(linked) AS root_log_id, count(*) AS group_size FROM reach GROUP BY log_id"""
+
+UNCLAIMED_ENTRIES = f"""
+SELECT user_id,
+    CASE WHEN likely_member IS NOT NULL THEN 'mistyped_id'
+         WHEN user_id IN (SELECT user_id FROM member_updates) THEN 'not_yet_listed'
+         ELSE 'unknown' END AS cause,
+    likely_member, entries, calories
+FROM (
+    SELECT user_id, count(*) AS entries, sum({exact("calories")})::DOUBLE AS calories,
+        (SELECT min(members.user_id) FROM members
+         WHERE upper(trim(members.user_id, ' ')) = upper(trim(log.user_id, ' '))) AS likely_member
+    FROM ({STAGED_FOODLOG}) log ANTI JOIN members USING (user_id)
+    WHERE user_id IS NOT NULL GROUP BY user_id)"""
+
+TOLERANCE_TRIALS = f"""
+SELECT tolerance_kcal, count(*) AS entries,
+    count(*) FILTER (abs(change) > tolerance_kcal) AS repaired,
+    sum(if(change > tolerance_kcal, {exact("change")}, 0))::DOUBLE AS calories_added,
+    sum(if(-change > tolerance_kcal, {exact("-change")}, 0))::DOUBLE AS calories_removed,
+    100 * repaired / entries AS repaired_pct
+FROM (
+    SELECT calories_from_macros - logged_calories AS change,
+        unnest([5, 10, 20, 50, 100]) AS tolerance_kcal
+    FROM ({CALORIE_REPAIRS}))
+GROUP BY tolerance_kcal"""
+
+MISSING_CALORIES = f"""
+WITH completed AS (
+    SELECT user_id, log.calories,
+        coalesce(log.calories, calories_from_macros, {finite("food_catalog.calories")}) AS estimate
+    FROM ({STAGED_FOODLOG}) log LEFT JOIN food_catalog USING (food_item)
+), weeks AS (
+    SELECT user_id, count(*) - count(calories) AS entries_without_calories,
+        count(estimate) - count(calories) AS entries_estimated,
+        round(sum({exact("calories")}), 1)::DOUBLE AS reported_calories,
+        round(sum({exact("estimate")}), 1)::DOUBLE AS completed_calories
+    FROM completed GROUP BY user_id HAVING entries_without_calories > 0)
+SELECT weeks.*,
+    {goal_status("reported_calories", "7 * daily_calorie_target")} AS reported_status,
+    {goal_status("completed_calories", "7 * daily_calorie_target")} AS completed_status,
+    reported_status <> completed_status AS status_changed
+FROM weeks JOIN ({STAGED_MEMBERS}) USING (user_id)"""

@@ -72,7 +72,8 @@ def grade_uploads(members: DataFrame, uploads: DataFrame) -> DataFrame:
     """Per upload, its duplicate, resent and new entries and its misdated and memberless rows."""
     arrivals = group_by_text(uploads, ENTRY_KEY).agg(F.collect_set("upload_date").alias("dates"))
     entries = (
-        arrivals.select(F.explode("dates").alias("upload_date"), F.array_min("dates").alias("first"))
+        arrivals.withColumn("first", F.array_min("dates"))
+        .withColumn("upload_date", F.explode("dates"))
         .groupBy("upload_date")
         .agg(
             F.count_if(F.col("upload_date") > F.col("first")).alias("resent_entries"),

@@ -58,7 +58,7 @@ def distort_calories(
 def resubmit(
     submissions: DataFrame, fraction: float = DUPLICATE_FRACTION, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Append exactly ``fraction`` of the rows again, marked ``is_copy``, under the next free ids."""
+    """Append exactly ``fraction`` of the rows again, as ``is_copy``, under the next free ids."""
     highest = submissions.agg(F.zeroifnull(F.max(log_number("log_id")))).scalar()
     copies = (
         draw_rows(_with_tickets(submissions, ["resubmit"], seed), "resubmit", fraction)
@@ -74,19 +74,25 @@ def renumber(submissions: DataFrame, first: Sequence[str]) -> DataFrame:
     return numbered.withColumn("new_log_id", log_id("new_log_id"))
 
 
-def inject_nulls(spark: SparkSession, sf_dir: str) -> DataFrame:
+def inject_nulls(
+    spark: SparkSession, sf_dir: str, fraction: float = BLANK_FRACTION, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Blank an exact share of heights and activity levels, to test the filling of gaps."""
-    return blank_profiles(read_table(spark, sf_dir, "members"))
+    return blank_profiles(read_table(spark, sf_dir, "members"), fraction, seed)
 
 
-def inject_calorie_noise(spark: SparkSession, sf_dir: str) -> DataFrame:
+def inject_calorie_noise(
+    spark: SparkSession, sf_dir: str, fraction: float = NOISE_PROBABILITY, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Distort the calories of a random tenth of the log, to test the mismatch repair."""
-    return distort_calories(read_table(spark, sf_dir, "foodlog_week"))
+    return distort_calories(read_table(spark, sf_dir, "foodlog_week"), fraction, seed=seed)
 
 
-def inject_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+def inject_duplicates(
+    spark: SparkSession, sf_dir: str, fraction: float = DUPLICATE_FRACTION, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Append an exact share of the log again under new ids, to test the removal of duplicates."""
-    return resubmit(read_table(spark, sf_dir, "foodlog_week"))
+    return resubmit(read_table(spark, sf_dir, "foodlog_week"), fraction, seed)
 
 
 def assign_log_ids(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intake_analytics.functions import nutrition
-from intake_analytics.functions.dates import calendar_parts, read_date, read_timestamp
+from intake_analytics.functions.columns import computed_once
+from intake_analytics.functions.dates import calendar_parts, read_date, read_day, read_timestamp
 from intake_analytics.functions.numeric import finite
 from intake_analytics.operators.dedup import keep_smallest
 from intake_analytics.operators.imputation import fill_with_group_mean
@@ -93,6 +94,12 @@ def repair_calories(entries: DataFrame) -> DataFrame:
     return flag_mismatches(entries).withColumn("calories", repaired.otherwise(F.col("calories")))
 
 
+def dated_submissions(submissions: DataFrame) -> DataFrame:
+    """The uncleaned submissions that have a user and a readable time, with their ``date``."""
+    dated = submissions.withColumn("date", computed_once(read_day("timestamp")))
+    return dated.where(F.isnotnull("user_id") & F.isnotnull("date"))
+
+
 def is_raw_mismatch() -> Column:
     """Whether an uncleaned submission's calories disagree with its unrounded macro energy."""
     calories, *grams = (finite(name) for name in AMOUNTS)

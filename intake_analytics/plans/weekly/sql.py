@@ -14,7 +14,7 @@ def exact(value: str) -> str:
 
 def rounded_ratio(numerator: str, denominator: str, places: int) -> str:
     """A quotient rounded half away from zero, in integers because DuckDB divides in doubles."""
-    top, bottom = (f"CAST({exact(value)} * 1000000 AS HUGEINT)" for value in (numerator, denominator))
+    top, bottom = (f"({exact(value)} * 1000000)::HUGEINT" for value in (numerator, denominator))
     steps = f"(2 * abs({top}) * {10**places} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
     return f"(sign({top}) * sign({bottom}) * ({steps}) / 1e{places})"
 
@@ -26,7 +26,8 @@ def read_date(text: str) -> str:
 
 def read_timestamp(text: str) -> str:
     return rf"""(CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d[ T]\d\d:\d\d:\d\d')
-        AND {text} >= '0001' THEN try_strptime(replace({text}, 'T', ' '), '%Y-%m-%d %H:%M:%S') END)"""
+        AND {text} >= '0001'
+        THEN try_strptime(replace({text}, 'T', ' '), '%Y-%m-%d %H:%M:%S') END)"""
 
 
 def goal_status(calories: str, target: str, band_pct: str = "10") -> str:
@@ -212,7 +213,9 @@ CALORIE_REPAIRS = repaired(f"""
 SELECT log_id, user_id, protein_g, carbs_g, fat_g, calories AS logged_calories, calories
 FROM ({KEPT_SUBMISSIONS})""")
 
-PARSED_TIMES = with_calendar("SELECT log_id, timestamp AS timestamp_text, timestamp FROM foodlog_week")
+PARSED_TIMES = with_calendar(
+    "SELECT log_id, timestamp AS timestamp_text, timestamp FROM foodlog_week"
+)
 
 DAYS_OF_THE_WEEK = f"""
 SELECT user_id, date, {DAILY_SUMS} FROM ({STAGED_FOODLOG}) GROUP BY user_id, date"""

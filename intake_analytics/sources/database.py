@@ -86,7 +86,7 @@ class Database:
     def read(self, table: Table, split_on: str | None = None) -> DataFrame:
         """The whole table with its declared types, read in parallel if an integer column is named.
 
-        Tasks share the rows by remainder; with ranges, one absurd value would leave all to one task.
+        Tasks share the rows by remainder; with ranges, one absurd value would unbalance them.
         """
         parts = self._remainder_conditions(split_on) if split_on else None
         options = {**_DEFAULT_OPTIONS, **self._options}

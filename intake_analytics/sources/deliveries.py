@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from intake_analytics.functions.columns import computed_once
 from intake_analytics.functions.csv_fields import is_plainly_sound, split_fields, unescape
 from intake_analytics.operators.joins import lookup
 from intake_analytics.sources.filesystem import SharedPath
@@ -83,8 +84,7 @@ class Delivery:
             .when(F.isnull("fields"), "broken quoting")
             .when(F.size("fields") > F.size("names"), "more fields than the header")
         )
-        # As a generator, the split runs once: filters on its result are not pushed below it.
-        fields = F.explode(F.array(split_fields(F.col("line"))))
+        fields = computed_once(split_fields(F.col("line")))
         return self.lines.withColumn("fields", fields).withColumn("problem", problem)
 
     def texts(self) -> DataFrame:
@@ -109,7 +109,7 @@ class Delivery:
 
 
 def delivered_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path``, ``length`` and ``modificationTime`` of a delivery's files, which stay unread."""
+    """The ``path``, ``length`` and ``modificationTime`` of a delivery's files, none being read."""
     return _reader(spark, path).format("binaryFile").load(path).drop("content")
 
 

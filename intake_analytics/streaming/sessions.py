@@ -1,8 +1,8 @@
 """Eating occasions: a user's submissions with no pause of more than half an hour between them.
 
-Spark's ``session_window`` would send all rows of a shared account to one task, and needs a watermark
-to let go of state. Here submissions are reduced to half-hour slots first. A slot never spans two
-sessions, and the calendar bounds a user's slots.
+Spark's ``session_window`` would send all rows of a shared account to one task, and needs a
+watermark to let go of state. Here submissions are reduced to half-hour slots first. A slot never
+spans two sessions, and the calendar bounds a user's slots.
 """
 
 from datetime import timedelta
@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from intake_analytics.functions.columns import computed_once
 from intake_analytics.functions.dates import epoch_seconds, read_timestamp, week_start
 from intake_analytics.schemas import DATE, LONG, STRING, TIMESTAMP, schema
 from intake_analytics.sources.partitions import Partitions, in_partitions, partitions_of
@@ -53,7 +54,7 @@ def summarize_activity(submissions: DataFrame) -> DataFrame:
     time = F.col("time")
     slot = F.floor(epoch_seconds(time) / SESSION_GAP.total_seconds())
     return (
-        submissions.withColumn("time", read_timestamp("timestamp"))
+        submissions.withColumn("time", computed_once(read_timestamp("timestamp")))
         .dropna(subset=["user_id", "time"])
         .groupBy("user_id", slot.alias("slot"), "food_item")
         .agg(

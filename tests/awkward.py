@@ -20,6 +20,8 @@ FIRST_MONDAY = date(2024, 2, 19)
 UPLOADS = 5
 
 USERS = [f"U{number:08}" for number in range(1, 31)]
+LOGGING_USERS = USERS[:-8] + USERS[-2:]
+ODD_LOG_IDS = [None, "", "L1", "#7", "L99999999999"]
 ODD_USERS = [None, "", " U00000002", "u00000003", "U99999990", "Ｕ-wide", "\U0001f600"]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -12.5, 1234.56, 98765.4]
 ODD_TIMES = [
@@ -144,8 +146,8 @@ def _submission(draw: random.Random, monday: date) -> tuple:
     time = datetime.combine(monday, datetime.min.time()) + timedelta(seconds=seconds)
     time += timedelta(weeks=_mostly(draw, 0, [-2, -1, 1]))
     return (
-        _mostly(draw, f"L{draw.randrange(10**8):010}", [None, "", "L1", "#7", "L99999999999"], 0.03),
-        _mostly(draw, _mostly(draw, draw.choice(USERS[:-8] + USERS[-2:]), ODD_USERS), USERS[:1], 0.33),
+        _mostly(draw, f"L{draw.randrange(10**8):010}", ODD_LOG_IDS, 0.03),
+        _mostly(draw, _mostly(draw, draw.choice(LOGGING_USERS), ODD_USERS), USERS[:1], 0.33),
         _mostly(draw, time.isoformat(_mostly(draw, " ", ["T"])), ODD_TIMES, 0.06),
         _mostly(draw, meal, [None, "", " Breakfast ", "brunch", "LUNCH", *MEALS]),
         _mostly(draw, name, ODD_FOODS, 0.15),
@@ -178,7 +180,9 @@ def _updates(draw: random.Random) -> list[tuple]:
         user = _mostly(draw, draw.choice(USERS[3:] + [""]), USERS[1:2], 0.33)
         delay = timedelta(hours=4 * draw.randrange(6 * 35), microseconds=_mostly(draw, 0, [1]))
         kind = _mostly(draw, "update", ["close", "close", "register", "Close"], 0.3)
-        profile = _mostly(draw, (None,) * 7, [_profile(draw)]) if kind == "close" else _profile(draw)
+        profile = _profile(draw)
+        if kind == "close":
+            profile = _mostly(draw, (None,) * 7, [profile])
         rows.append((update_id, user, start + delay, kind, *profile))
     return rows + rows[::20]
 

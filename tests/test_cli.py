@@ -48,6 +48,23 @@ def test_jobs_are_listed_and_run_by_name(spark, sample_dir, tmp_path, capsys):
     assert spark.read.parquet(output).count() == 1
 
 
+def test_a_job_takes_its_parameters_as_options(spark, sample_dir, tmp_path):
+    output = str(tmp_path / "result")
+    options = ["--tables", sample_dir, "--output", output, "--limit", "2"]
+    assert main(["job", "report_page", *options]) == 0
+    assert {row.position for row in spark.read.parquet(output).collect()} == {26, 27}
+
+
+def test_a_job_builds_on_what_it_left_in_a_named_store(store, awkward_dir, tmp_path):
+    def rows_erased(run):
+        options = ["--tables", awkward_dir, "--store", store.root, "--output", str(tmp_path / run)]
+        assert main(["job", "closed_account_erasure", *options]) == 0
+        return sum(row.rows_erased for row in store.spark.read.parquet(options[-1]).collect())
+
+    assert rows_erased("first") > 0
+    assert rows_erased("second") == 0
+
+
 @pytest.mark.parametrize("name", sorted(find_jobs()))
 def test_every_job_copes_with_empty_tables(spark, empty_dir, name):
     assert len(find_jobs()[name](spark, empty_dir).collect()) == (name in ONE_ROW_JOBS)

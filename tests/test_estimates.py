@@ -59,7 +59,8 @@ def test_frequent_names_are_all_found_and_counted_closely(spark, folder):
     reported = {row[:2]: row[2:] for row in approx_frequent_foods(spark, folder).collect()}
     for upload, name, count, total in sql_rows(folder, counted):
         if found := reported.pop((upload, name), None):
-            assert count >= 0.004 * total and found == (pytest.approx(count, abs=total / 1000), total)
+            assert count >= 0.004 * total
+            assert found == (pytest.approx(count, abs=total / 1000), total)
         else:
             assert count < 0.005 * total
     assert not reported

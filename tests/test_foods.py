@@ -1,5 +1,6 @@
 """Food names, portions and calorie factors, against brute force."""
 
+import statistics
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import combinations
@@ -10,6 +11,7 @@ import pytest
 from intake_analytics.plans.foods import names, portions
 from intake_analytics.plans.history.sql import ENTRY_HISTORY
 from intake_analytics.plans.quality.calorie_factors import calorie_factor_fit
+from intake_analytics.schemas import MEALS
 from tests import brute_force
 from tests.compare import assert_same_rows, sql_rows
 
@@ -41,7 +43,8 @@ def test_spellings_cluster_along_chains_of_single_edits(spark, source_dir):
     for name, count in sql_rows(source_dir, NAME_COUNTS):
         counts[brute_force.plain(name)] += count
     del counts[""]
-    roots = brute_force.smallest_reachable(pair for pair in combinations(counts, 2) if near(*pair, 1))
+    links = [pair for pair in combinations(counts, 2) if near(*pair, 1)]
+    roots = brute_force.smallest_reachable(links)
     clusters = defaultdict(list)
     for name in sorted(counts, key=lambda name: (-counts[name], name)):
         clusters[roots.get(name, name)].append(name)
@@ -53,6 +56,26 @@ def test_spellings_cluster_along_chains_of_single_edits(spark, source_dir):
     assert_same_rows(names.food_name_clusters(spark, source_dir).collect(), expected)
 
 
+def test_widely_logged_unlisted_foods_are_proposed(spark, source_dir):
+    listed = sql_rows(source_dir, "SELECT food_item FROM food_catalog")
+    catalog = [brute_force.plain(item) for (item,) in listed]
+    logged = f"""
+        SELECT food_item, user_id, meal_type, calories, protein_g, carbs_g, fat_g
+        FROM ({ENTRY_HISTORY}) WHERE food_item NOTNULL"""
+    entries = defaultdict(list)
+    for name, *entry in sql_rows(source_dir, logged):
+        entries[brute_force.plain(name)].append(entry)
+    expected = []
+    for name, rows in entries.items():
+        users, meals, *amounts = ([v for v in column if v is not None] for column in zip(*rows))
+        if name and len(set(users)) >= 10 and all(near(name, item, 2) is None for item in catalog):
+            medians = map(statistics.median_low, amounts)
+            meal = max(MEALS, key=meals.count)
+            expected.append((name, len(set(users)), len(rows), meal, *medians))
+    assert expected
+    assert_same_rows(names.catalog_candidates(spark, source_dir).collect(), expected)
+
+
 def test_typical_calories(spark, source_dir):
     logged = f"""
         SELECT food_item, list(calories) FROM ({ENTRY_HISTORY})
@@ -91,7 +114,10 @@ def test_calorie_factors_are_the_least_squares_solution(spark, source_dir):
 @pytest.mark.parametrize(
     ("grams", "fit"),
     [
-        ([(10.1, 2.0, 3.3), (1.0, 50.7, 0.0), (4.0, 4.0, 9.9), (7.7, 1.0, 1.0)], (4.0, 4.0, 9.0, 0.0)),
+        (
+            [(10.1, 2.0, 3.3), (1.0, 50.7, 0.0), (4.0, 4.0, 9.9), (7.7, 1.0, 1.0)],
+            (4.0, 4.0, 9.0, 0.0),
+        ),
         ([(10.1, 2.0, 3.3), (1.0, 50.7, 0.0)], (None,) * 4),
         ([(0.1 * n, 0.7 * n * n, 0.1 * n + 0.7 * n * n) for n in range(50)], (None,) * 4),
         ([(1.0, 2.0, 0.0), (3.0, 1.0, 0.0), (5.0, 5.0, 0.0)], (None,) * 4),

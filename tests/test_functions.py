@@ -33,7 +33,9 @@ def test_finite_nulls_nan_and_infinities(check):
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_exact_sum_equals_decimal_arithmetic(spark, partitions):
     draw = random.Random(3)
-    values = [Decimal(draw.randint(-(10**12), 10**12)).scaleb(-draw.randint(3, 6)) for _ in range(5000)]
+    values = [
+        Decimal(draw.randint(-(10**12), 10**12)).scaleb(-draw.randint(3, 6)) for _ in range(5000)
+    ]
     rows = frame(spark, [(float(value),) for value in values] + [(None,)], "x double")
     assert rows.repartition(partitions).agg(numeric.exact_sum("x")).first()[0] == sum(values)
 
@@ -104,7 +106,8 @@ def test_calorie_targets(check):
         ("male", 80.0, 180.0, None, "moderate", "maintenance", None),
         ("male", math.nan, 180.0, 30, "moderate", "maintenance", None),
     ]
-    check(target, "gender string, kg double, cm double, age long, activity string, goal string", cases)
+    profile = "gender string, kg double, cm double, age long, activity string, goal string"
+    check(target, profile, cases)
 
 
 def test_the_on_track_band_includes_its_edges(check):

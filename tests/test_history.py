@@ -31,7 +31,8 @@ def test_a_stopped_merge_is_completed_and_a_repeated_one_adds_nothing(store, upl
         foodlog.merge_uploads(FailingStore(store, foodlog.HISTORY, nth=2), uploads, per_step=1)
     assert foodlog.merge_uploads(store, uploads, per_step=1) > 0
     assert foodlog.merge_uploads(store, uploads) == 0
-    assert_matches_sql(store.read(foodlog.HISTORY).drop("week_start"), awkward_dir, sql.ENTRY_HISTORY)
+    stored = store.read(foodlog.HISTORY).drop("week_start")
+    assert_matches_sql(stored, awkward_dir, sql.ENTRY_HISTORY)
 
 
 def test_uploads_can_be_upserted_in_any_order_and_again(store, uploads, awkward_dir):

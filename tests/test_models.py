@@ -124,7 +124,8 @@ def test_every_active_user_gets_an_outlook(spark, source_dir):
 
 
 @pytest.mark.parametrize(
-    "job", [outlook.lapse_prediction, outlook.next_week_intake_forecast, tastes.food_recommendations]
+    "job",
+    [outlook.lapse_prediction, outlook.next_week_intake_forecast, tastes.food_recommendations],
 )
 def test_the_held_out_upload_has_no_say(spark, sample_dir, tables, job):
     names = ("members", "food_catalog", "foodlog_uploads")
@@ -185,7 +186,8 @@ def test_meal_plans_meet_the_target_of_each_off_track_member(spark, source_dir):
     assert set(plan.user_id) <= set(off_track[off_track > 0].index)
     assert not plan.duplicated(["user_id", "day", "meal_type"]).any()
     assert set(plan.groupby("user_id").size()) == {7 * 4}
-    assert np.allclose(plan.groupby(["user_id", "day"]).calories.transform("sum"), plan.day_calories)
+    day_sums = plan.groupby(["user_id", "day"]).calories.transform("sum")
+    assert np.allclose(day_sums, plan.day_calories)
     assert np.allclose(plan.day_calories, plan.daily_calorie_target, rtol=0.07)
 
 
@@ -213,7 +215,8 @@ def test_planted_unreliable_accounts_are_told_from_honest_ones(spark, tables):
             jitter = 0 if user == "script" else day * 7 % 31
             for meal in range(meals):
                 time = str(start + timedelta(days=day, hours=meal, minutes=jitter))
-                log.append((*submission("L", user, time, "soup", kcal / meals + jitter), start.date()))
+                row = submission("L", user, time, "soup", kcal / meals + jitter)
+                log.append((*row, start.date()))
         for week in range(5):
             _, *profile = member(user, weight_kg=176.0 if week == 2 else 80.0 - loss * week)
             updates.append((len(updates), user, start + timedelta(weeks=week), "update", *profile))

@@ -12,13 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from intake_analytics.functions.draws import Draws
-from intake_analytics.operators import baskets, dedup, joins, numbering
+from intake_analytics.operators import baskets, dedup, joins, neighbours, numbering
 from intake_analytics.operators.clipping import clip_outliers
 from intake_analytics.operators.clustering import k_means
 from intake_analytics.operators.components import connected_components
 from intake_analytics.operators.edit_distance import single_edit_links, within_distance
 from intake_analytics.operators.imputation import fill_with_group_mean
-from intake_analytics.operators.neighbours import nearest_neighbours
 from intake_analytics.operators.ranking import exact_medians, value_ranks
 from intake_analytics.operators.sampling import draw_rows, draw_strata
 from intake_analytics.operators.sequences import close_followers, with_next_time
@@ -26,6 +25,7 @@ from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.helpers import AS_ON_A_CLUSTER, frame, physical_plan, rows_of, settings
 
+CELLS = "k string, item int, weight long"
 # Adaptive execution's limits for a hot partition, scaled down to the size of a test.
 SMALL_SKEW_LIMITS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
@@ -49,14 +49,21 @@ def largest_partition(rows):
 
 
 def test_keep_smallest_puts_nulls_last_and_matches_null_keys(spark):
-    rows = [("a", None, 1.0), ("a", "z", math.nan), ("a", "z", 9.0), (None, "y", None), (None, "y", 2.0)]
+    rows = [
+        ("a", None, 1.0),
+        ("a", "z", math.nan),
+        ("a", "z", 9.0),
+        (None, "y", None),
+        (None, "y", 2.0),
+    ]
     table = frame(spark, rows, "key string, name string, value double")
     assert_same_rows(dedup.keep_smallest(table, ["key"]).collect(), [rows[2], rows[4]])
     assert_same_rows(dedup.keep_smallest(table, ["key"], ["value"]).collect(), [rows[0], rows[4]])
 
 
 def test_keep_latest_takes_null_for_the_oldest_version(spark):
-    table = frame(spark, [("a", "x", None), ("a", "b", 1), ("c", "x", None)], "k string, v string, n int")
+    rows = [("a", "x", None), ("a", "b", 1), ("c", "x", None)]
+    table = frame(spark, rows, "k string, v string, n int")
     kept = dedup.keep_latest(table, ["k"], ["n"])
     assert_same_rows(kept.collect(), [("a", "b", 1), ("c", "x", None)])
 
@@ -90,8 +97,10 @@ def test_a_hot_key_is_split_when_the_other_side_is_not_broadcast(spark, monkeypa
 
 def test_join_as_of_takes_the_latest_state_up_to_the_day(spark):
     first, second, third = (date(2024, 1, day) for day in (1, 2, 3))
-    days = frame(spark, [("a", first), ("a", second), ("a", third), ("b", first)], "k string, d date")
-    states = frame(spark, [("a", None, 0), ("a", second, 1), ("b", third, 2)], "k string, s date, v int")
+    logged = [("a", first), ("a", second), ("a", third), ("b", first)]
+    changes = [("a", None, 0), ("a", second, 1), ("b", third, 2)]
+    days = frame(spark, logged, "k string, d date")
+    states = frame(spark, changes, "k string, s date, v int")
     joined = joins.join_as_of(days, states, "k", day="d", since="s").select("k", "d", "v")
     expected = [("a", first, 0), ("a", second, 1), ("a", third, 1), ("b", first, None)]
     assert_same_rows(joined.collect(), expected)
@@ -102,9 +111,10 @@ def test_filling_rounds_the_column_only_if_it_had_a_gap(spark):
         return fill_with_group_mean(frame(spark, rows, "g string, x double"), "x", "g").collect()
 
     assert_same_rows(filled(("a", 170.26)), [("a", 170.26)])
+    unfillable = [("b", None), (None, None), (None, 1.0)]
     assert_same_rows(
-        filled(("a", 170.26), ("a", 180.0), ("a", math.nan), ("b", None), (None, None), (None, 1.0)),
-        [("a", 170.3), ("a", 180.0), ("a", 175.1), ("b", None), (None, None), (None, 1.0)],
+        filled(("a", 170.26), ("a", 180.0), ("a", math.nan), *unfillable),
+        [("a", 170.3), ("a", 180.0), ("a", 175.1), *unfillable],
     )
 
 
@@ -175,7 +185,8 @@ def test_every_stratum_gives_its_share_rounded_up(spark):
     table = spark.range(10_000).select(stratum.alias("s"), Draws(1, ["id"]).ticket("t").alias("t"))
     drawn = draw_strata(table, ["s"], "t", 0.01).select("s", "draw_no")
     sizes = {"exact": 7, "large": 93, None: 1}
-    assert_same_rows(drawn.collect(), [(s, n + 1) for s, size in sizes.items() for n in range(size)])
+    expected = [(s, n + 1) for s, size in sizes.items() for n in range(size)]
+    assert_same_rows(drawn.collect(), expected)
 
 
 def test_close_followers_are_found_across_buckets(spark, draw):
@@ -228,13 +239,15 @@ def test_within_distance_finds_exactly_the_near_pairs(spark, draw, limit):
 def test_single_edit_links_connect_what_all_pairs_would(spark, draw, length):
     def edited(word):
         place = draw.choice([0, 63, 64, 65, len(word) - 1, len(word), draw.randrange(length)])
-        return word[:place] + draw.choice(["", "x", "\U0001f372"]) + word[place + draw.randrange(2) :]
+        inserted = draw.choice(["", "x", "\U0001f372"])
+        return word[:place] + inserted + word[place + draw.randrange(2) :]
 
     words = ["".join(draw.choices("abcé", k=length)) for _ in range(4)]
     for _ in range(36):
         words.append(edited(draw.choice([draw.choice(words), edited(draw.choice(words))])))
     words = sorted(set(words))
-    found = rows_of(single_edit_links(frame(spark, list(enumerate(words)), "k int, w string"), "k", "w"))
+    table = frame(spark, list(enumerate(words)), "k int, w string")
+    found = rows_of(single_edit_links(table, "k", "w"))
     expected = [
         (one, other)
         for one, other in combinations(range(len(words)), 2)
@@ -248,7 +261,10 @@ def test_single_edit_links_connect_what_all_pairs_would(spark, draw, length):
 def test_frequent_sets_count_large_baskets_in_full(spark, draw):
     held = [draw.sample(range(30), draw.randint(1, 5)) for _ in range(1500)] + [list(range(31))] * 3
     counts = Counter(
-        subset for items in held for size in (1, 2, 3) for subset in combinations(sorted(items), size)
+        subset
+        for items in held
+        for size in (1, 2, 3)
+        for subset in combinations(sorted(items), size)
     )
     share = {subset: count / len(held) for subset, count in counts.items()}
     expected = [
@@ -299,9 +315,18 @@ def test_k_means_with_fewer_points_than_segments(spark):
     assert_same_rows(k_means(points, ["x"], 5, 1, 0.01).collect(), expected)
 
 
+def test_the_neighbour_search_goes_on_until_it_is_good_enough(spark, draw, monkeypatch):
+    monkeypatch.setattr(neighbours, "STRETCH", 8)
+    vectors = np.array([draw.sample([0] * 90 + [1] * 10, 100) for _ in range(400)])
+    rows = [(str(key), int(item), 1) for key, item in np.argwhere(vectors)]
+    cosines = vectors @ vectors.T / 10 - np.eye(len(vectors))
+    found = neighbours.nearest_neighbours(frame(spark, rows, CELLS), "k", 3).collect()
+    assert sum(row.similarity for row in found) >= 0.9 * np.sort(cosines)[:, -3:].sum()
+
+
 def test_identical_vectors_get_neighbours_and_a_lone_one_gets_none(spark):
     rows = [(f"twin {number}", 1, 2) for number in range(600)] + [("lone", 2, 5)]
-    found = nearest_neighbours(frame(spark, rows, "k string, item int, weight long"), "k", 3)
+    found = neighbours.nearest_neighbours(frame(spark, rows, CELLS), "k", 3)
     per_key = found.groupBy("k").agg(F.count_distinct("neighbor_id"), F.min("similarity"))
     assert_same_rows(per_key.collect(), [(key, 3, 1.0) for key, *_ in rows[:-1]])
     assert found.where("k = neighbor_id").isEmpty()

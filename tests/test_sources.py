@@ -116,7 +116,8 @@ def test_steps_run_together_all_end_before_a_failure_is_raised(spark, store, not
 
 def test_each_delivered_file_is_bound_by_its_own_header(spark, tmp_path):
     write_lines(tmp_path / "a.csv", "id,name", "1,one", "", "2", "id,name", "3,x,y", '4,"open')
-    write_lines(tmp_path / "sub/b.csv", '"name",build,id,name', '"f,""ive",7.1,5,no', line_end="\r\n")
+    reordered = ['"name",build,id,name', '"f,""ive",7.1,5,no']
+    write_lines(tmp_path / "sub/b.csv", *reordered, line_end="\r\n")
     write_lines(tmp_path / "c.csv", "ID,other", "6,six")
     write_lines(tmp_path / "d.csv", "", "id,name")
     delivery = Delivery.from_folder(spark, str(tmp_path), PAIRS)
@@ -153,7 +154,8 @@ def test_a_missing_or_empty_delivery_fails(spark, tmp_path, name):
 
 @pytest.mark.parametrize("single_file", [False, True])
 def test_exports_are_sorted_standard_csv_and_read_back(spark, tmp_path, single_file):
-    names = [" padded ", 'a "quote"', "a,b", "two\nlines", "cr\rlf\r\n", "back\\", "#é\U0001f372", "NA"]
+    names = [" padded ", 'a "quote"', "a,b", "two\nlines", "cr\rlf\r\n", "back\\"]
+    names += ["#é\U0001f372", "NA"]
     rows = [*((f"{number:03}", name) for number, name in enumerate(names * 20)), (None, None)]
     export, neighbour = CsvExport("pairs", PAIRS), Path(write_lines(tmp_path / "keep.txt", "mine"))
     export.write(frame(spark, [("stale", "row")], PAIRS), str(tmp_path))

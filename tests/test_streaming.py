@@ -21,7 +21,7 @@ from tests.helpers import FailingStore, frame, member, rows_of, submission, writ
 
 @pytest.fixture
 def feed(spark, store, tmp_path):
-    """Land each wave and run the stream; on the last, first let it die after writing ``dies_at``."""
+    """Land each wave and run the stream; on the last, let it die once after writing ``dies_at``."""
 
     def run(follow, waves, dies_at=None):
         inbox = str(tmp_path / "inbox")
@@ -157,7 +157,8 @@ def test_files_land_once_and_a_refused_one_does_not_stop_the_stream(store, tmp_p
 
 
 def for_upload(query, upload_date):
-    upload = f"SELECT * EXCLUDE (upload_date) FROM foodlog_uploads WHERE upload_date = '{upload_date}'"
+    upload = f"""
+        SELECT * EXCLUDE (upload_date) FROM foodlog_uploads WHERE upload_date = '{upload_date}'"""
     return f"WITH foodlog_week AS ({upload}) SELECT * FROM ({query})"
 
 
@@ -175,7 +176,8 @@ def test_each_upload_is_reported_once_and_the_newest_stays_in_the_store(
     with pytest.raises(StreamingQueryException, match="PlannedFailure"):
         arrivals.follow_uploads(FailingStore(store, arrivals.INSIGHTS_BY_UPLOAD, 2), members, inbox)
     assert arrivals.finished_uploads(store) == {first}
-    reported = store.read(arrivals.INSIGHTS_BY_UPLOAD).where(F.col("upload_date") == first).collect()
+    of_first = F.col("upload_date") == first
+    reported = store.read(arrivals.INSIGHTS_BY_UPLOAD).where(of_first).collect()
     arrivals.follow_uploads(store, members, inbox)
     arrive(straggler)
     arrivals.follow_uploads(store, members, inbox)

@@ -52,7 +52,8 @@ def test_the_member_file_holds_as_many_stand_ins_as_the_real_list(spark, sample_
 def test_the_stand_in_week_is_complete_ordered_and_consistent(spark, source_dir):
     rows = sorted(stand_ins.synthetic_foodlog(spark, source_dir).collect())
     users = {row.user_id for row in read_table(spark, source_dir, "members").collect()} - {None}
-    catalog = {row.food_item: row for row in read_table(spark, source_dir, "food_catalog").collect()}
+    foods = read_table(spark, source_dir, "food_catalog").collect()
+    catalog = {row.food_item: row for row in foods}
 
     assert [row.log_id for row in rows] == [f"L{number + 1:010}" for number in range(len(rows))]
     slots = [(row.timestamp[:10], row.user_id, MEALS.index(row.meal_type)) for row in rows]
@@ -135,7 +136,9 @@ def test_new_ids_start_at_one_if_no_id_is_regular(spark):
         ("foodlog_week", defects.resubmit),
     ],
 )
-def test_a_seed_gives_the_same_defects_in_any_order_on_any_cluster(spark, awkward_dir, table, plant):
+def test_a_seed_gives_the_same_defects_in_any_order_on_any_cluster(
+    spark, awkward_dir, table, plant
+):
     rows = read_table(spark, awkward_dir, table)
     expected = plant(rows, 0.3).collect()
     with settings(spark, AS_ON_A_CLUSTER):
