@@ -96,7 +96,7 @@ def build_parser() -> ArgumentParser:
     add("jobs", _jobs)
     names = add("job", _job).add_subparsers(required=True, metavar="name")
     for name, job in sorted(find_jobs().items()):
-        _add_job_options(names.add_parser(name, description=describe(job)), job)
+        _add_job_options(names.add_parser(name, description=job.__doc__), job)
     return parser
 
 

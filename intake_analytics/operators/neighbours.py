@@ -9,7 +9,7 @@ tried until the probes' neighbours are nearly as similar as their true nearest o
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,8 @@ _SIGNATURE_ITEMS = 4
 _WEIGHT_POWER = 3
 _MATCHES = "key string, neighbor_id string, similarity double"
 
+Matcher = Callable[[pa.RecordBatch, pa.RecordBatch], pa.RecordBatch]
+
 
 def nearest_neighbours(
     cells: DataFrame, key: str, neighbours: int, quality: float = 0.94
@@ -47,11 +49,12 @@ def nearest_neighbours(
     )
     probes = vectors.orderBy(F.xxhash64("key")).limit(_PROBES).toArrow()
     is_probe = F.col("key").isin(probes["key"].to_pylist())
-    best_possible = _total(_keep_best(_match_probes(vectors, probes, neighbours), neighbours))
+    match = _matcher(neighbours)
+    best_possible = _total(_keep_best(_match_probes(vectors, probes, match), neighbours))
 
     found = None
     for signatures in _ATTEMPTS:
-        matches = _match_in_stretches(vectors, signatures, neighbours)
+        matches = _match_in_stretches(vectors, signatures, match)
         if found is not None:
             matches = matches.union(found.select(matches.columns))
         found = materialize(_keep_best(matches, neighbours))
@@ -62,22 +65,22 @@ def nearest_neighbours(
     return found.withColumnRenamed("key", key)
 
 
-def _match_probes(vectors: DataFrame, probes: pa.Table, neighbours: int) -> DataFrame:
+def _match_probes(vectors: DataFrame, probes: pa.Table, match: Matcher) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (_best_matches(some, batch, neighbours) for some in probes.to_batches())
+            yield from (match(some, batch) for some in probes.to_batches())
 
     return vectors.mapInArrow(compare, _MATCHES)
 
 
-def _match_in_stretches(vectors: DataFrame, signatures: range, neighbours: int) -> DataFrame:
+def _match_in_stretches(vectors: DataFrame, signatures: range, match: Matcher) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), STRETCH):
                 stretch = batch.slice(start, STRETCH)
                 # Where two orders meet, a stretch may hold a key twice.
                 stretch = stretch.take(pc.index_in(stretch["key"].unique(), stretch["key"]))
-                yield _best_matches(stretch, stretch, neighbours)
+                yield match(stretch, stretch)
 
     order = ["seed", "signature", "key"]
     return (
@@ -101,28 +104,30 @@ def _signature(cells: Column, seed: Column) -> Column:
     return F.slice(F.sort_array(F.transform(cells, finish)), 1, _SIGNATURE_ITEMS)["item"]
 
 
-def _best_matches(own: pa.RecordBatch, others: pa.RecordBatch, neighbours: int) -> pa.RecordBatch:
-    """Each own vector's most similar ``others``; one more than asked, since it may meet itself."""
-    items = np.unique(own["cells"].flatten().field("item"))
-    cosines = _unit_vectors(own["cells"], items) @ _unit_vectors(others["cells"], items).T
-    kept = min(neighbours + 1, len(others))
-    rows = np.repeat(np.arange(len(own)), kept)
-    columns = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept].ravel()
-    # Rounding drops the matrix product's last bits, which vary with the shape of the batch.
-    similarity = cosines[rows, columns].round(14)
-    pairs = {"key": own["key"].take(rows), "neighbor_id": others["key"].take(columns)}
-    return pa.record_batch({**pairs, "similarity": similarity})
-
-
-def _unit_vectors(cells: pa.ListArray, items: np.ndarray) -> np.ndarray:
-    """The vectors scaled to length one, as a dense matrix with a column for each of ``items``."""
-    row = cells.value_parent_indices().to_numpy()
-    item, weight = (cells.flatten().field(name).to_numpy() for name in ("item", "weight"))
-    scaled = weight / np.sqrt(np.bincount(row, weight.astype(float) ** 2))[row]
-    listed = np.isin(item, items)
-    dense = np.zeros((len(cells), len(items)))
-    dense[row[listed], np.searchsorted(items, item[listed])] = scaled[listed]
-    return dense
+def _matcher(neighbours: int) -> Matcher:
+    """The comparison of two batches, as a closure so that tasks need not import this package."""
+
+    def unit_vectors(cells: pa.ListArray, items: np.ndarray) -> np.ndarray:
+        row = cells.value_parent_indices().to_numpy()
+        item, weight = (cells.flatten().field(name).to_numpy() for name in ("item", "weight"))
+        scaled = weight / np.sqrt(np.bincount(row, weight.astype(float) ** 2))[row]
+        listed = np.isin(item, items)
+        dense = np.zeros((len(cells), len(items)))
+        dense[row[listed], np.searchsorted(items, item[listed])] = scaled[listed]
+        return dense
+
+    def best_matches(own: pa.RecordBatch, others: pa.RecordBatch) -> pa.RecordBatch:
+        items = np.unique(own["cells"].flatten().field("item"))
+        cosines = unit_vectors(own["cells"], items) @ unit_vectors(others["cells"], items).T
+        # One more than asked for, since a vector may meet itself.
+        kept = min(neighbours + 1, len(others))
+        rows = np.repeat(np.arange(len(own)), kept)
+        columns = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept].ravel()
+        pairs = {"key": own["key"].take(rows), "neighbor_id": others["key"].take(columns)}
+        # Rounding drops the matrix product's last bits, which vary with the shape of the batch.
+        return pa.record_batch({**pairs, "similarity": cosines[rows, columns].round(14)})
+
+    return best_matches
 
 
 def _keep_best(matches: DataFrame, neighbours: int) -> DataFrame:

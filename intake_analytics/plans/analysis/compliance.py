@@ -129,28 +129,48 @@ def sample_reports(
 
 
 def segment_compliance_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The week's compliance by goal, gender and activity level, with every subtotal."""
+    """Which kinds of members comply, by goal, gender and activity level.
+
+    A row per segment and per subtotal, with its rate, its rating and its median distance from the
+    weekly target.
+    """
     return compliance_cube(current_report(spark, sf_dir))
 
 
 def compliance_band_sensitivity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How compliance would change with another band, or with targets for logged days only."""
+    """How much of the compliance rate is due to the definition of being on track.
+
+    A row per goal, band from 5% to 25%, and target basis: seven days as in the report, or only the
+    days that the member logged.
+    """
     return try_bands(current_report(spark, sf_dir))
 
 
 def cleaning_impact_on_status(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How cleaning moved each member's weekly total, and whether it changed their status."""
+    """What each member would have been told without the cleaning.
+
+    A row per report row, with the week's calories as logged, without copies and after repair, and
+    the status before and after.
+    """
     submissions = read_table(spark, sf_dir, "foodlog_week")
     return measure_cleaning(current_members(spark, sf_dir), submissions)
 
 
 def peer_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each member's rank among those with the same goal, by closeness to the weekly target."""
+    """A leaderboard per goal, led by the member who came closest to their weekly target.
+
+    A row per report row that has a delta, with its exact rank and the share of peers who missed by
+    more. Ties share a rank.
+    """
     return rank_among_peers(current_report(spark, sf_dir))
 
 
 def stratified_report_sample(
     spark: SparkSession, sf_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """A repeatable, weighted sample of reports from every goal and status, for coaches to read."""
+    """Pick reports for coaches to spot-check, so that even rare groups are seen.
+
+    Takes ``fraction`` of each goal and status, rounded up. Weights scale the sample back to the
+    whole report, and a seed always picks the same rows.
+    """
     return sample_reports(current_report(spark, sf_dir), fraction, seed)

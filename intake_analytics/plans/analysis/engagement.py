@@ -102,16 +102,25 @@ def estimate_active_users(submissions: DataFrame) -> DataFrame:
 
 
 def logging_streaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each user's longest and latest run of consecutive logged days, and their longest break."""
+    """How steadily each user logs, as the basis for badges and reminders.
+
+    A row per user with their longest and their latest run of days, and their longest pause.
+    """
     return find_streaks(read_table(spark, sf_dir, "foodlog_uploads"))
 
 
 def cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The share of each month's new members who still appear in each weekly upload."""
+    """How long members stay, by the month in which they joined.
+
+    A row per cohort and upload, counting those who appear in it and those who have left for good.
+    """
     members = read_table(spark, sf_dir, "members")
     return follow_cohorts(members, read_table(spark, sf_dir, "foodlog_uploads"))
 
 
 def approx_active_members(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimated daily, weekly and four-weekly active users over the whole archive."""
+    """The size of the active audience on each date, over the last 1, 7 and 28 days.
+
+    Submissions are counted exactly. Users are estimated, with a standard error of about 0.6%.
+    """
     return estimate_active_users(read_table(spark, sf_dir, "foodlog_uploads"))

@@ -102,23 +102,39 @@ def estimate_quantiles(
 
 
 def rolling_intake(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each user's trailing 7-day and 28-day average calories for every day they logged."""
+    """Smooth each user's daily calories over the last week and the last four.
+
+    A row per user and logged date. Days without calories are skipped, so a pause does not look like
+    fasting.
+    """
     return trailing_averages(archived_days(spark, sf_dir))
 
 
 def unusual_intake_days(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Days far from a user's usual intake, such as mistyped portions or half-logged days."""
+    """Days that are out of character for a user, and so probably logged wrongly.
+
+    A row per day more than five median deviations above or below the user's median. It takes a week
+    of logged days to tell.
+    """
     return find_unusual_days(archived_days(spark, sf_dir))
 
 
 def weight_change_vs_intake(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each member's weight change between two weigh-ins, beside what they logged in between."""
+    """Pair what members ate with what their weight then did.
+
+    A row per two successive weigh-ins of a user, with the change and the mean calories of the
+    logged days from the first up to the second.
+    """
     weigh_ins = daily_weigh_ins(read_table(spark, sf_dir, "member_updates"))
     return intake_between_weigh_ins(weigh_ins, archived_days(spark, sf_dir))
 
 
 def approx_intake_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The spread of daily calories per goal, which a few huge accounts hide in a mean."""
+    """What low, ordinary and high days look like for each goal.
+
+    A row per goal and percentile of daily calories. Unlike a mean, these are not moved by a shared
+    account.
+    """
     return estimate_quantiles(read_table(spark, sf_dir, "members"), archived_days(spark, sf_dir))
 
 

@@ -51,10 +51,18 @@ def describe_meal_patterns(entries: DataFrame) -> DataFrame:
 
 
 def meal_timing_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """When each meal is eaten, by weekday and hour."""
+    """The week's eating clock, for timing reminders.
+
+    A row per weekday, hour and meal label, with its entries, users and mean calories, and its share
+    of that meal on that weekday.
+    """
     return profile_meal_times(current_entries(spark, sf_dir))
 
 
 def meal_pattern_by_member(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each user's calories by meal, skipped breakfasts and daily eating span for the week."""
+    """The shape of each user's eating day this week, for their coach.
+
+    A row per user, with calories per meal, the days without breakfast and the mean minutes from
+    first to last entry.
+    """
     return describe_meal_patterns(current_entries(spark, sf_dir))

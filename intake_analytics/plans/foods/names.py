@@ -75,18 +75,27 @@ def propose_foods(uploads: DataFrame, catalog: DataFrame, min_users: int = MIN_U
 
 
 def food_name_matching(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Map each food name that members typed to the catalogue food it most likely means."""
+    """A lookup from names as typed to catalogue foods, forgiving up to two typos.
+
+    A row per distinct typed name. The match and its distance are null if no food is so near.
+    """
     uploads = read_table(spark, sf_dir, "foodlog_uploads")
     return match_names(uploads, read_table(spark, sf_dir, "food_catalog"))
 
 
 def food_name_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Group the spellings of typed food names, listed or not, and pick one name for each group."""
+    """Gather the variants of each food name, without help from the catalogue.
+
+    A row per plain name, with the most used spelling of its group and the group's size.
+    """
     return cluster_names(read_table(spark, sf_dir, "foodlog_uploads"))
 
 
 def catalog_candidates(spark: SparkSession, sf_dir: str, min_users: int = MIN_USERS) -> DataFrame:
-    """Foods that many members log and the catalogue lacks, with their usual meal and amounts."""
+    """Foods worth adding to the catalogue, because many members type them in themselves.
+
+    A row per plain name, with its users, its entries and a draft of its catalogue row.
+    """
     uploads = read_table(spark, sf_dir, "foodlog_uploads")
     return propose_foods(uploads, read_table(spark, sf_dir, "food_catalog"), min_users)
 

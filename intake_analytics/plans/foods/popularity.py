@@ -76,17 +76,27 @@ def find_food_sets(submissions: DataFrame, catalog: DataFrame, one_in: int = 100
 
 
 def top_foods_by_goal(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ten foods most often logged by members of each goal and status."""
+    """What members who meet or miss each goal eat most.
+
+    Ten rows per goal and status, ranked by this week's entries, with their users and calories.
+    """
     entries = materialize(current_entries(spark, sf_dir).drop("log_id", "timestamp", "weekday"))
     return rank_foods(build_report(current_members(spark, sf_dir), entries, run_stamp()), entries)
 
 
 def approx_frequent_foods(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The most logged food names of each upload, among an unbounded tail of free text."""
+    """The names that dominate each upload, found without counting every rare one.
+
+    A row per upload and name with about half a percent of its rows or more.
+    """
     return estimate_frequent_names(read_table(spark, sf_dir, "foodlog_uploads"))
 
 
 def frequent_food_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The pairs and triples of catalogue foods that are often eaten on the same day."""
+    """Catalogue foods that turn up together on a user's day, for menus and suggestions.
+
+    A row per pair or triple found on at least one day in a thousand. A ``lift`` above 1 means more
+    often than chance.
+    """
     uploads = read_table(spark, sf_dir, "foodlog_uploads")
     return find_food_sets(uploads, read_table(spark, sf_dir, "food_catalog"))

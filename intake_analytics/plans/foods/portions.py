@@ -75,16 +75,26 @@ def fit_portion_factors(entries: DataFrame, iterations: int = PORTION_ITERATIONS
 
 
 def food_logging_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What is logged for each catalogue food, compared with the catalogue."""
+    """Which catalogue foods are unused, often logged wrongly or listed at the wrong size.
+
+    A row per catalogue food, with this week's entries, users and mismatches, and the median portion
+    as a multiple of the listed one.
+    """
     catalog = read_table(spark, sf_dir, "food_catalog")
     return compare_with_catalog(current_entries(spark, sf_dir), catalog)
 
 
 def typical_food_calories(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The typical calories of every logged food, with mistyped portions discarded."""
+    """A calorie figure for every logged name that slips of the finger cannot distort.
+
+    A row per name: the mean and range of its entries once outliers have been dropped repeatedly.
+    """
     return find_typical_calories(archived_entries(spark, sf_dir))
 
 
 def member_portion_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How large each user's portions are, apart from which foods they choose."""
+    """Whether a user's calories come from large helpings rather than from rich foods.
+
+    A row per user. A factor of 1.2 means a fifth more than is usual for the same foods.
+    """
     return fit_portion_factors(archived_entries(spark, sf_dir))

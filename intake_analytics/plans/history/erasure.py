@@ -64,7 +64,11 @@ def erase_users(store: Store, users: DataFrame) -> DataFrame:
 def closed_account_erasure(
     spark: SparkSession, sf_dir: str, store: Store | None = None
 ) -> DataFrame:
-    """Erase closed accounts from a stored copy of the archive and give a receipt per upload."""
+    """Remove the food logs of closed accounts from the stored archive.
+
+    Returns a receipt with a row per upload: its rows before and after, and the accounts erased. The
+    source table is only read.
+    """
     store = store or Store.scratch(spark)
     archive_uploads(store, read_table(spark, sf_dir, "foodlog_uploads"))
     return erase_users(store, closed_accounts(read_table(spark, sf_dir, "member_updates")))

@@ -161,21 +161,33 @@ def archived_days(spark: SparkSession, sf_dir: str) -> DataFrame:
 def foodlog_history_merge(
     spark: SparkSession, sf_dir: str, store: Store | None = None
 ) -> DataFrame:
-    """Merge the weekly uploads into one stored, cleaned history in which each entry stands once."""
+    """Build the stored history of cleaned entries from all uploads, oldest first.
+
+    A row per entry, as the first upload to bring it had it. Analyses over several weeks start from
+    these rows, so that a resent row never counts twice.
+    """
     store = store or Store.scratch(spark)
     merge_uploads(store, read_table(spark, sf_dir, "foodlog_uploads"))
     return store.read_or_empty(HISTORY).drop("week_start")
 
 
 def foodlog_edit_upsert(spark: SparkSession, sf_dir: str, store: Store | None = None) -> DataFrame:
-    """Keep the latest version of every submission that later uploads send again under its id."""
+    """Apply members' edits: store each log id as its newest upload has it, uncleaned.
+
+    A row per id, with when it first came and in how many uploads. Rows without an id cannot be
+    matched to an edit and go to quarantine.
+    """
     store = store or Store.scratch(spark)
     upsert_submissions(store, read_table(spark, sf_dir, "foodlog_uploads"))
     return read_submissions(store)
 
 
 def daily_totals(spark: SparkSession, sf_dir: str, store: Store | None = None) -> DataFrame:
-    """Store each user's calories and grams per day over the whole cleaned history."""
+    """Store the entries, calories and grams of each user and day across all uploads.
+
+    An entry counts on the day it was eaten, however late it came. Entries without a user or a date
+    are grouped under null.
+    """
     store = store or Store.scratch(spark)
     store.replace(DAILY_TOTALS, sum_days(archived_entries(spark, sf_dir)))
     return store.read(DAILY_TOTALS)

@@ -135,7 +135,10 @@ def judge_days(days: DataFrame, versions: DataFrame) -> DataFrame:
 def member_profile_upsert(
     spark: SparkSession, sf_dir: str, store: Store | None = None
 ) -> DataFrame:
-    """Bring the member list up to date with registrations, profile changes and closures."""
+    """Store the member list, apply all member updates to it and return the open accounts.
+
+    A row per user, as their latest change left them. Changes may arrive in any order or twice.
+    """
     store = store or Store.scratch(spark)
     apply_updates(store, initial_profiles(read_table(spark, sf_dir, "members")))
     apply_updates(store, read_table(spark, sf_dir, "member_updates"))
@@ -145,14 +148,22 @@ def member_profile_upsert(
 def member_target_history(
     spark: SparkSession, sf_dir: str, store: Store | None = None
 ) -> DataFrame:
-    """Store every version of each member's goal and target with the period in which it held."""
+    """Store each member's goals and targets over time, as a slowly changing dimension.
+
+    A row per version, valid from ``valid_from`` up to but excluding ``valid_to``. A null end is
+    open.
+    """
     store = store or Store.scratch(spark)
     store.replace(TARGET_HISTORY, _source_versions(spark, sf_dir))
     return store.read(TARGET_HISTORY)
 
 
 def daily_intake_vs_target_in_force(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Judge each logged day against the target that held on that day rather than today's."""
+    """Each logged day beside the target that the member had when it began.
+
+    A row per user and date, so that a later change of goal or weight does not rewrite the past.
+    ``has_profile`` is false before registration and while closed.
+    """
     return judge_days(archived_days(spark, sf_dir), _source_versions(spark, sf_dir))
 
 

@@ -145,30 +145,49 @@ def count_transitions(statuses: DataFrame, latest_upload: Column) -> DataFrame:
 def weekly_status_backfill(
     spark: SparkSession, sf_dir: str, store: Store | None = None, week: date | None = None
 ) -> DataFrame:
-    """Rebuild and store every member's intake and goal status for all past weeks, or for one."""
+    """Store every member's intake and status per calendar week, for all weeks or for one.
+
+    A row per member and week with an entry. Unlike the weekly report, it counts an entry in the
+    week it was eaten and not in the upload that brought it.
+    """
     store = store or Store.scratch(spark)
     rebuild_weeks(store, current_members(spark, sf_dir), archived_entries(spark, sf_dir), week)
     return store.read(WEEKLY_STATUS)
 
 
 def late_row_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The member-weeks that late entries changed, and whether the goal status flipped."""
+    """The weeks that members were first told about with some of their entries missing.
+
+    A row per member and week with late entries, giving total and status then and now, so that a
+    wrong verdict can be taken back.
+    """
     return restate_weeks(current_members(spark, sf_dir), archived_entries(spark, sf_dir))
 
 
 def late_arrival_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How complete each week was after its own upload and after each later one."""
+    """How long it takes until a week's entries are all in.
+
+    A row per week eaten and number of uploads late, with the share of the week's entries received
+    by then.
+    """
     return follow_arrivals(archived_entries(spark, sf_dir))
 
 
 def compliance_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each goal's compliance rate and rating from week to week."""
+    """Whether compliance is rising or falling, with a row per goal and calendar week.
+
+    Only members who logged in that week count. ``rate_change`` compares with the week just before.
+    """
     statuses = judge_weeks(current_members(spark, sf_dir), archived_entries(spark, sf_dir))
     return follow_compliance(statuses)
 
 
 def status_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How members move between on track, surplus, deficit and not logging from week to week."""
+    """How likely one week's status is to last, change or end in silence.
+
+    A row per goal and pair of statuses in successive weeks, where ``not_logged`` stands for a
+    second week without entries.
+    """
     statuses = judge_weeks(current_members(spark, sf_dir), archived_entries(spark, sf_dir))
     latest = read_table(spark, sf_dir, "foodlog_uploads").agg(F.max("upload_date")).scalar()
     return count_transitions(statuses, latest)

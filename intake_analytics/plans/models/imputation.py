@@ -86,12 +86,20 @@ def predict_meal_types(entries: DataFrame) -> DataFrame:
 
 
 def height_imputation_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fill missing heights from a model of gender, age and weight that beats the gender mean."""
+    """A better stand-in for a missing height than the gender's mean.
+
+    A row per member row, with the estimate and the height to use. Rows that are ``held_out`` took
+    no part in the fit, so they measure it.
+    """
     return predict_heights(read_table(spark, sf_dir, "members"))
 
 
 def meal_type_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fill in missing and stray meal labels from each entry's time, food and amounts."""
+    """Give every entry one of the four meals, even if its label is missing or stray.
+
+    A row per entry, with the predicted meal and the one to use. Rows that are ``held_out`` took no
+    part in the fit, so they measure it.
+    """
     return predict_meal_types(current_entries(spark, sf_dir))
 
 

@@ -81,7 +81,11 @@ def forecast_calories(activity: DataFrame, dates: Sequence[date]) -> DataFrame:
 
 
 def lapse_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Predict which active users will log nothing next week; tested on the latest upload."""
+    """Who is about to stop logging, so that coaches can get in touch in time.
+
+    A row per user of the last upload but one, with the predicted chance of a lapse and whether the
+    latest upload, which the model never sees, shows one.
+    """
     uploads = read_table(spark, sf_dir, "foodlog_uploads")
     dates = upload_dates(uploads)
     activity = summarize_uploads(uploads.withColumn("date", read_day("timestamp")))
@@ -93,7 +97,11 @@ def lapse_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def next_week_intake_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Forecast each active user's logged calories for next week; tested on the latest upload."""
+    """How many calories each active user will log in their next upload.
+
+    A row per user of the last upload but one, with the forecast and the actual total of the latest
+    upload, which the model never sees.
+    """
     uploads = read_table(spark, sf_dir, "foodlog_uploads")
     dates = upload_dates(uploads)
     activity = materialize(summarize_uploads(merge_entries(uploads)))

@@ -32,7 +32,8 @@ def score_loggers(members: DataFrame, weigh_ins: DataFrame, entries: DataFrame)
     * ``shared``: more entries on a typical day than one person eats.
     * ``automated``: day after day with the same times or the same total.
     * ``under_reporting``: a typical day's calories fall short of what the profile burns plus what
-      the weight trend stores. This needs a staged profile and a few weeks of weigh-ins.
+      the weight trend stores. The trend's standard error counts in the member's favour, so erratic
+      weigh-ins accuse nobody. This needs a staged profile and a few weeks of weigh-ins.
 
     Users with under a week of logged days score 0, for lack of evidence.
     """
@@ -42,11 +43,12 @@ def score_loggers(members: DataFrame, weigh_ins: DataFrame, entries: DataFrame)
         .groupBy("user_id")
         .agg(F.min(expenditure).alias("expenditure"))
     )
-    expected = F.col("expenditure") + F.col("weight_trend_kg_per_week") * KCAL_PER_KG / 7
+    trend = F.col("weight_trend_kg_per_week")
+    kindest_share = _reported_share(trend - F.col("trend_error"))
     signs = {
         "shared": _ramp(F.col("entries_per_day"), *_ENTRIES_PER_DAY),
         "automated": _ramp(F.col("repeated_day_share"), *_REPEATED_DAY_SHARE),
-        "under_reporting": _ramp(1 - F.col("reported_share"), *_UNREPORTED_SHARE),
+        "under_reporting": _ramp(1 - kindest_share, *_UNREPORTED_SHARE),
     }
     score = F.col("unreliability_score")
     strongest = F.coalesce(*(F.when(F.col(f"{sign}_score") == score, sign) for sign in signs))
@@ -54,16 +56,20 @@ def score_loggers(members: DataFrame, weigh_ins: DataFrame, entries: DataFrame)
         _logging_habits(entries)
         .join(_weight_trends(weigh_ins), "user_id", "left")
         .join(burnt, "user_id", "left")
-        .withColumn("reported_share", F.when(expected > 0, F.col("calories_per_day") / expected))
+        .withColumn("reported_share", _reported_share(trend))
         .withColumns({f"{sign}_score": value for sign, value in signs.items()})
         .withColumn("unreliability_score", F.greatest(*(f"{sign}_score" for sign in signs)))
         .withColumn("suspected", F.when(score >= FLAG_FROM_SCORE, strongest))
-        .drop("expenditure")
+        .drop("expenditure", "trend_error")
     )
 
 
 def unreliable_logger_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Score accounts whose logs look shared, automated or steadily under-reported."""
+    """Which accounts to leave out of compliance figures, and on what evidence.
+
+    A row per user with a dated entry: their habits, a score for each kind of doubt, and what they
+    are ``suspected`` of, if anything.
+    """
     weigh_ins = daily_weigh_ins(read_table(spark, sf_dir, "member_updates"))
     return score_loggers(current_members(spark, sf_dir), weigh_ins, archived_entries(spark, sf_dir))
 
@@ -95,16 +101,28 @@ def _logging_habits(entries: DataFrame) -> DataFrame:
 
 
 def _weight_trends(weigh_ins: DataFrame) -> DataFrame:
+    """Each user's least-squares weight change per week, with its standard error."""
     weight, usual, day = F.col("weight_kg"), F.col("usual"), F.unix_date("date")
     enough = (F.count("*") >= _MIN_WEIGH_INS) & (F.max(day) - F.min(day) >= _MIN_WEIGHED_DAYS)
+    slope = F.regr_slope(weight, day)
+    scatter = F.greatest(F.try_divide(F.var_pop(weight), F.var_pop(day)) - slope**2, F.lit(0.0))
+    error = F.sqrt(F.try_divide(scatter, F.count("*") - 2))
     return (
         weigh_ins.withColumn("usual", F.median(weight).over(Window.partitionBy("user_id")))
         .where(F.abs(weight - usual) <= usual * _WEIGHT_SLIP_SHARE)
         .groupBy("user_id")
-        .agg(F.when(enough, F.regr_slope(weight, day) * 7).alias("weight_trend_kg_per_week"))
+        .agg(
+            F.when(enough, slope * 7).alias("weight_trend_kg_per_week"),
+            (error * 7).alias("trend_error"),
+        )
     )
 
 
+def _reported_share(kg_per_week: Column) -> Column:
+    eaten = F.col("expenditure") + kg_per_week * KCAL_PER_KG / 7
+    return F.when(eaten > 0, F.col("calories_per_day") / eaten)
+
+
 def _ramp(value: Column, zero: float, one: float) -> Column:
     score = F.when(F.col("days_logged") >= MIN_DAYS, clamp((value - zero) / (one - zero), 0, 1))
     return F.round(F.zeroifnull(score), 4)

@@ -52,7 +52,11 @@ def fit_calorie_factors(uploads: DataFrame) -> DataFrame:
 
 
 def calorie_factor_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Learn from each upload the calories per gram of protein, carbohydrate and fat."""
+    """The kcal per gram of each macro that best explain an upload's logged calories.
+
+    A row per upload. Factors that drift from 4, 4 and 9 mean that the app and the repair disagree.
+    They are null if the rows do not determine them.
+    """
     return fit_calorie_factors(read_table(spark, sf_dir, "foodlog_uploads"))
 
 

@@ -108,17 +108,29 @@ def diff_member_lists(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def upload_header_check(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Check every delivered file's header and say what is missing, extra or malformed."""
+    """Tell the sender which delivered files would be refused, before anything is loaded.
+
+    A row per file of both feeds, with the columns that it lacks or adds and its count of data lines
+    and malformed lines.
+    """
     return _check_both_feeds(spark, sf_dir, check_files)
 
 
 def upload_cast_check(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Find the numeric columns of delivered files that cannot be typed, with an example."""
+    """Tell the sender which values would become null because they are no numbers.
+
+    A row per accepted file and numeric column, counting missing, valid and failed values, with one
+    failed text as an example.
+    """
     return _check_both_feeds(spark, sf_dir, check_numbers)
 
 
 def member_snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Compare the delivered member export with the stored list: who is new, gone or changed."""
+    """Preview what loading the delivered member export would do to the stored list.
+
+    A row per id that would be added, removed or changed, naming the changed columns. A refused file
+    shows up as a wave of removals.
+    """
     delivery = Delivery.from_line_table(read_table(spark, sf_dir, "member_csv"), MEMBERS)
     return diff_member_lists(read_table(spark, sf_dir, "members"), typed_rows(delivery))
 

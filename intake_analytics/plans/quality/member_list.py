@@ -96,12 +96,19 @@ def explain_unclaimed(members: DataFrame, updates: DataFrame, entries: DataFrame
 
 
 def implausible_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Profile values in the wrong unit, out of range or misspelt, and their effect on targets."""
+    """Profile values in the wrong unit, out of range or misspelt, for support to put right.
+
+    A row per suspect value, with the target as it is and as the likely correction would make it.
+    """
     return review_profiles(read_table(spark, sf_dir, "members"))
 
 
 def unclaimed_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ids whose entries reach no member's report, and whether they are mistyped or new."""
+    """Why some entries reach no member's report.
+
+    A row per logged id that the member list lacks, with its entries, its calories and whether it is
+    mistyped, not yet listed or unknown.
+    """
     members, updates = (read_table(spark, sf_dir, name) for name in ("members", "member_updates"))
     return explain_unclaimed(members, updates, current_entries(spark, sf_dir))
 

@@ -69,13 +69,19 @@ def audit_run(members: DataFrame, submissions: DataFrame) -> DataFrame:
 
 
 def run_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Account for a weekly run: rows per layer, values filled, duplicates removed, repairs."""
+    """The row counts of all layers and the work that cleaning did, in one row.
+
+    It explains the difference between what was delivered and what is reported.
+    """
     members = read_table(spark, sf_dir, "members")
     return audit_run(members, read_table(spark, sf_dir, "foodlog_week"))
 
 
 def null_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count the missing values in each column of the two raw tables."""
+    """Where the raw members and submissions have gaps.
+
+    A row per column that holds a null or NaN, with their count and percentage.
+    """
     members, foodlog = (
         missing_values(read_table(spark, sf_dir, name)).select(F.lit(name).alias("table_name"), "*")
         for name in ("members", "foodlog_week")
@@ -84,7 +90,11 @@ def null_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def range_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ranges of calorie targets, join dates and log dates after cleaning."""
+    """The extremes of targets, join dates and log dates, in one row.
+
+    Nothing implausible is filtered out: a negative target or a date years off is what this is meant
+    to show.
+    """
     members = current_members(spark, sf_dir).select(
         F.col("daily_calorie_target").alias("target"), F.col("join_date").cast("date")
     )
@@ -94,7 +104,11 @@ def range_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def raw_daily_total_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Mean, lowest and highest calories per user and day before cleaning, as a realism check."""
+    """Whether an upload looks like real eating: calories per user and day, as logged.
+
+    One row with the number of such days and their mean, lowest and highest total. Copies still
+    count and nothing is repaired.
+    """
     days = (
         dated_submissions(read_table(spark, sf_dir, "foodlog_week"))
         .groupBy("user_id", "date")
@@ -109,7 +123,10 @@ def raw_daily_total_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def raw_mismatch_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The share of raw submissions whose calories disagree with their grams."""
+    """How often logged calories are more than 20 kcal off their grams, in one row.
+
+    It covers all submissions as received, so it measures the app and not the cleaning.
+    """
     return (
         read_table(spark, sf_dir, "foodlog_week")
         .agg(F.count("*").alias("raw_rows"), F.count_if(is_raw_mismatch()).alias("mismatched_rows"))
@@ -118,7 +135,11 @@ def raw_mismatch_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def unreadable_dates(spark: SparkSession, sf_dir: str, strict: bool = False) -> DataFrame:
-    """The date and time texts that cannot be read; a strict run stops on them before staging."""
+    """The join dates and timestamps that staging would turn into null.
+
+    A row per distinct text, with its count and one user to ask about it. With ``strict``, any such
+    text fails the job, as it does a strict weekly run.
+    """
     members, log = (read_table(spark, sf_dir, name) for name in ("members", "foodlog_week"))
     if strict:
         require_readable_dates(members, log)

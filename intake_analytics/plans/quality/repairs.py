@@ -78,11 +78,17 @@ def estimate_missing_calories(
 
 
 def repair_tolerance_sensitivity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many entries and calories the repair would change under other tolerances than 20 kcal."""
+    """What the calorie repair would do under other tolerances than 20 kcal.
+
+    A row per tolerance, with the entries repaired and the calories that this adds and removes.
+    """
     return try_tolerances(read_table(spark, sf_dir, "foodlog_week"))
 
 
 def missing_calorie_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Members whose week is understated by entries without calories, and whether it matters."""
+    """Whose week is understated because some entries came without calories.
+
+    A row per such member row, with total and status as reported and with the gaps estimated.
+    """
     members, entries = current_members(spark, sf_dir), current_entries(spark, sf_dir)
     return estimate_missing_calories(members, entries, read_table(spark, sf_dir, "food_catalog"))

@@ -134,27 +134,46 @@ def trace_lineage(uploads: DataFrame) -> DataFrame:
 
 
 def duplicate_submissions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The submissions that cleaning takes for duplicates, and which copy it keeps."""
+    """The entries that were submitted more than once this week.
+
+    A row per entry with its number of copies and the id that staging keeps. ``conflicting`` marks
+    those whose dropped copies said something else.
+    """
     return find_duplicates(read_table(spark, sf_dir, "foodlog_week"))
 
 
 def near_duplicate_submissions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Double taps that the duplicate rule misses: the same user and food within two minutes."""
+    """Entries that look like a second tap on the save button.
+
+    A row per entry that repeats the user's food within two minutes, with the entry before it.
+    Staging keeps both, because their times differ.
+    """
     return find_double_taps(current_entries(spark, sf_dir))
 
 
 def member_log_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Members who logged nothing or are listed twice, and entries that never reach the report."""
+    """How the ids of the member list and of the week's log match up.
+
+    A row per id in either table, with its rows in each. It shows who logged nothing, who is listed
+    twice, and whose submissions no report will show.
+    """
     members = read_table(spark, sf_dir, "members")
     return reconcile_users(members, read_table(spark, sf_dir, "foodlog_week"))
 
 
 def upload_quality_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Data quality from upload to upload."""
+    """A health record of the feed, with a row per upload.
+
+    Rows divide into duplicates, entries sent before and new entries. Beside these stand the rows
+    that are undated, late, dated ahead or from no member.
+    """
     members = read_table(spark, sf_dir, "members")
     return grade_uploads(members, read_table(spark, sf_dir, "foodlog_uploads"))
 
 
 def entry_lineage_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All log ids that stand for one meal, through chains of edits and resubmissions."""
+    """Which log ids are the same meal, however often it was edited and sent again.
+
+    A row per id that is tied to another, with its group's smallest id and size.
+    """
     return trace_lineage(read_table(spark, sf_dir, "foodlog_uploads"))

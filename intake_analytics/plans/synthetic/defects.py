@@ -77,26 +77,39 @@ def renumber(submissions: DataFrame, first: Sequence[str]) -> DataFrame:
 def inject_nulls(
     spark: SparkSession, sf_dir: str, fraction: float = BLANK_FRACTION, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Blank an exact share of heights and activity levels, to test the filling of gaps."""
+    """Knock out heights and activity levels, so that filled values can be set against true ones.
+
+    Every member row stays as it is, with flags and the damaged values beside it.
+    """
     return blank_profiles(read_table(spark, sf_dir, "members"), fraction, seed)
 
 
 def inject_calorie_noise(
     spark: SparkSession, sf_dir: str, fraction: float = NOISE_PROBABILITY, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Distort the calories of a random tenth of the log, to test the mismatch repair."""
+    """Falsify some calories, to see how many of them the repair catches.
+
+    Every submission stays as it is, with a flag and the falsified value beside it.
+    """
     return distort_calories(read_table(spark, sf_dir, "foodlog_week"), fraction, seed=seed)
 
 
 def inject_duplicates(
     spark: SparkSession, sf_dir: str, fraction: float = DUPLICATE_FRACTION, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Append an exact share of the log again under new ids, to test the removal of duplicates."""
+    """Resubmit some rows under fresh ids, which staging should then drop again.
+
+    Returns all submissions and, marked ``is_copy``, exactly ``fraction`` of them once more.
+    """
     return resubmit(read_table(spark, sf_dir, "foodlog_week"), fraction, seed)
 
 
 def assign_log_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Give every archived submission a fresh, gap-free id by upload, time and user."""
+    """Renumber the archive, whose own ids have gaps, nulls and repeats.
+
+    Every row gets a ``new_log_id`` that counts up by upload, time and user, whatever order the rows
+    are stored in.
+    """
     uploads = read_table(spark, sf_dir, "foodlog_uploads")
     return renumber(uploads, ["upload_date", "timestamp", "user_id"])
 

@@ -108,7 +108,10 @@ def synthetic_members(
     seed: int = DEFAULT_SEED,
     week_start: date = DEFAULT_WEEK,
 ) -> DataFrame:
-    """Write a stand-in member list as CSV, by default as long as the real one, and return it."""
+    """Invent a member list for load tests, write it as CSV and return it.
+
+    It is as long as the real list unless ``size`` says otherwise, and takes nothing else from it.
+    """
     size = read_table(spark, sf_dir, "members").count() if size is None else size
     folder = scratch_folder(spark, "stand-ins")
     MEMBERS_EXPORT.write(generate_members(spark, size, seed, week_start), folder)
@@ -118,7 +121,10 @@ def synthetic_members(
 def synthetic_foodlog(
     spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SEED, week_start: date = DEFAULT_WEEK
 ) -> DataFrame:
-    """Write a stand-in week of food logs for the member list as CSV, and return it."""
+    """Invent a week of catalogue meals for every member, write it as CSV and return it.
+
+    The log is flawless; the ``inject`` jobs add defects to it.
+    """
     members, catalog = (read_table(spark, sf_dir, name) for name in ("members", "food_catalog"))
     log = generate_foodlog(members, catalog, seed, week_start)
     FOODLOG_EXPORT.write(log, scratch_folder(spark, "stand-ins"))

@@ -140,7 +140,11 @@ def current_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def weekly_member_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each member's weekly intake, macro split, standing against their target and feedback."""
+    """Stage both raw tables and store the report that members and coaches read.
+
+    A row per member row, in user order: what they ate, how it divides among the macros, how it
+    compares with their target, how much had to be repaired, and their message.
+    """
     store = Store.scratch(spark)
     members = read_table(spark, sf_dir, "members")
     write_staging(store, members, read_table(spark, sf_dir, "foodlog_week"))
@@ -149,6 +153,9 @@ def weekly_member_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def feedback_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each member's weekly feedback in plain language."""
+    """The message that each member is sent about their week.
+
+    A row per report row. The message is null for a member without entries, a target or a goal.
+    """
     report = current_report(spark, sf_dir)
     return report.select("user_id", "goal", "goal_status", "feedback_message")

@@ -104,7 +104,11 @@ def raise_alerts(
 def stream_clean_entries(
     spark: SparkSession, sf_dir: str, store: Store | None = None, every: str | None = None
 ) -> DataFrame:
-    """Clean the archived submissions as a stream and return the stored entries."""
+    """Follow the submissions and append each new entry, repaired, to a stored table.
+
+    Returns that table, a row per entry. The first copy to arrive wins, so readers never see a row
+    change.
+    """
     store = store or Store.scratch(spark)
     keep_entries_clean(store, stream_table(spark, sf_dir, "foodlog_uploads"), every)
     details = ("date", "log_id", "meal_type", "calories", *GRAMS, "macro_mismatch", "upload_date")
@@ -114,7 +118,11 @@ def stream_clean_entries(
 def stream_daily_totals(
     spark: SparkSession, sf_dir: str, store: Store | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep daily totals current over the stream of uploads, correcting days as late rows come."""
+    """Follow the uploads and keep a stored table of each user's totals per day.
+
+    Returns that table. A late entry corrects the day on which it was eaten, and
+    ``last_upload_date`` tells when that last happened.
+    """
     store = store or Store.scratch(spark)
     keep_daily_totals(store, stream_table(spark, sf_dir, "foodlog_uploads"), every)
     return store.read_or_empty(LIVE_DAILY_TOTALS).drop("week_start")
@@ -123,7 +131,11 @@ def stream_daily_totals(
 def stream_over_target_alerts(
     spark: SparkSession, sf_dir: str, store: Store | None = None, every: str | None = None
 ) -> DataFrame:
-    """Alert coaches once when a member's logged day goes more than 10% over their target."""
+    """Follow the uploads and store an alert when a member's day passes 110% of their target.
+
+    Returns the alerts: at most one per member and date, with the upload that tipped it and the
+    total at that point.
+    """
     store = store or Store.scratch(spark)
     uploads = stream_table(spark, sf_dir, "foodlog_uploads")
     raise_alerts(store, current_members(spark, sf_dir), uploads, every)

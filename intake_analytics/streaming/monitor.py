@@ -58,7 +58,10 @@ def keep_hourly_quality(store: Store, submissions: DataFrame, every: str | None
 def stream_mismatch_monitor(
     spark: SparkSession, sf_dir: str, store: Store | None = None, every: str | None = None
 ) -> DataFrame:
-    """Hourly calorie mismatches and missing amounts over the stream of the week's submissions."""
+    """Follow the raw submissions and keep their fault rates per hour in a stored table.
+
+    Returns that table. A jump in one hour points to a faulty app release or synchronisation.
+    """
     store = store or Store.scratch(spark)
     keep_hourly_quality(store, stream_table(spark, sf_dir, "foodlog_week"), every)
     return store.read_or_empty(HOURLY_QUALITY)

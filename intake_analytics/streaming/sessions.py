@@ -104,7 +104,10 @@ def keep_sessions_current(store: Store, submissions: DataFrame, every: str | Non
 def stream_eating_sessions(
     spark: SparkSession, sf_dir: str, store: Store | None = None, every: str | None = None
 ) -> DataFrame:
-    """Group the stream of the week's submissions into eating occasions, whatever their labels."""
+    """Follow the submissions and keep each user's eating occasions in a stored table.
+
+    Returns that table, a row per occasion with its start, end, submissions and distinct foods.
+    """
     store = store or Store.scratch(spark)
     keep_sessions_current(store, stream_table(spark, sf_dir, "foodlog_week"), every)
     return store.read_or_empty(SESSIONS).drop("week_start")

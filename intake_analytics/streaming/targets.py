@@ -54,7 +54,10 @@ def keep_targets_current(
 def stream_current_targets(
     spark: SparkSession, sf_dir: str, store: Store | None = None, every: str | None = None
 ) -> DataFrame:
-    """Each user's latest goal and calorie target over the stream of member updates."""
+    """Follow the member updates and keep each user's present target in a stored table.
+
+    Returns that table, a row per user with an update. A closed account stays, without a target.
+    """
     store = store or Store.scratch(spark)
     updates = stream_table(spark, sf_dir, "member_updates")
     keep_targets_current(store, read_table(spark, sf_dir, "members"), updates, every)

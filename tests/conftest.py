@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -11,21 +12,23 @@ from intake_analytics.session import build_session
 from intake_analytics.sources.store import Store
 from tests.awkward import awkward_tables, write_tables
 
+SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.driver.memory": "6g",
+    # Tests run many short queries, which the optimizing compiler only slows down.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+    "spark.sql.shuffle.partitions": "8",
+    # A zone with daylight saving, which no result may depend on.
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    """A local session in a zone with daylight saving, which no result may depend on."""
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            # Tests run many short queries, which the optimizing compiler only slows down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.ui.showConsoleProgress": "false",
-        }
-    )
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    """A local session. It starts in an empty folder, so its tasks cannot import the checkout."""
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session(SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -12,7 +12,7 @@ from intake_analytics.plans.history.sql import ENTRY_HISTORY
 from intake_analytics.plans.models import imputation, meal_plans, outlook, reliability, tastes
 from intake_analytics.plans.weekly.sql import STAGED_FOODLOG, WEEKLY_REPORT
 from intake_analytics.schemas import MEALS
-from tests.awkward import awkward_tables
+from tests.awkward import CATALOG, awkward_tables
 from tests.compare import assert_same_rows, sql_rows
 from tests.helpers import member, submission
 
@@ -200,6 +200,13 @@ def test_meal_plans_are_varied_and_follow_tastes(spark, sample_dir):
     assert np.mean(familiar) > 0.8
 
 
+def test_a_member_who_logged_nothing_starts_with_the_most_widely_eaten_food(spark, tables):
+    log = [submission("L", user, None, "Oat bowls") for user in "ab"]
+    folder = tables(members=[member("new")], foodlog_week=log, food_catalog=CATALOG)
+    plan = meal_plans.meal_plan_suggestions(spark, folder)
+    assert plan.where("day = 1 AND meal_type = 'breakfast'").first().food_item == "Oat bowls"
+
+
 def test_planted_unreliable_accounts_are_told_from_honest_ones(spark, tables):
     # Made-up accounts of people who burn 2873 kcal: meals a day, kcal a day, kg lost a week.
     accounts = {
