@@ -12,14 +12,14 @@ from intake_analytics.jobs import Job, describe, find_jobs, parameters
 from intake_analytics.plans.synthetic.deliveries import sample_catalog, write_deliveries
 from intake_analytics.plans.synthetic.stand_ins import DEFAULT_WEEK
 from intake_analytics.plans.weekly import run, serving
+from intake_analytics.plans.weekly.ingestion import open_delivery, typed_rows
 from intake_analytics.plans.weekly.progress import require_finished
 from intake_analytics.plans.weekly.staging import UnreadableDatesError
-from intake_analytics.plans.weekly.tables import LAYERS
+from intake_analytics.plans.weekly.tables import LAYERS, MEMBER_FEED, RAW_MEMBERS
 from intake_analytics.session import build_session
 from intake_analytics.sources.database import SETTINGS_PREFIX, Database, DatabaseUnreachableError
 from intake_analytics.sources.deliveries import DeliveryError
 from intake_analytics.sources.store import Store, UnfinishedWriteError
-from intake_analytics.sources.tables import read_table
 from intake_analytics.streaming.landing import land_files
 from intake_analytics.streaming.weekly_arrivals import follow_uploads
 
@@ -91,7 +91,7 @@ def build_parser() -> ArgumentParser:
     add("insights", _insights, "--store")
     add("export", _export, "--store", "--folder", "--single-file")
     add("publish", _publish, "--store", "--layers")
-    add("watch", _watch, "--store", "--tables", "--inbox", "--every")
+    add("watch", _watch, "--store", "--members", "--inbox", "--every")
     add("land", _land, "--store", "--inbox", "--every")
     add("jobs", _jobs)
     names = add("job", _job).add_subparsers(required=True, metavar="name")
@@ -170,9 +170,10 @@ def _publish(options: Namespace) -> None:
 
 
 def _watch(options: Namespace) -> None:
-    """Run the week for every new upload in the inbox."""
+    """Run the week for every new folder upload_date=yyyy-MM-dd in the inbox."""
     store = _store(options)
-    members = read_table(store.spark, options.tables, "members")
+    delivery = open_delivery(store.spark, MEMBER_FEED, options.members, strict=True)
+    members = typed_rows(delivery).select(RAW_MEMBERS.schema.names)
     follow_uploads(store, members, options.inbox, options.every)
 
 

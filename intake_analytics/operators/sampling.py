@@ -16,9 +16,12 @@ from intake_analytics.operators.joins import join_null_safe, lookup
 from intake_analytics.operators.numbering import number_rows
 
 
-def draw_rows(rows: DataFrame, ticket: str, fraction: float) -> DataFrame:
-    """Draw ``fraction`` of the rows, rounded down, and number them in ``draw_no``."""
-    total = rows.count()
+def draw_rows(rows: DataFrame, ticket: str, fraction: float, total: int | None = None) -> DataFrame:
+    """Draw ``fraction`` of the rows, rounded down, and number them in ``draw_no``.
+
+    A caller who knows the ``total`` number of rows spares computing them once more to count them.
+    """
+    total = rows.count() if total is None else total
     size = math.floor(_exact_fraction(fraction) * total)
     shortlist = rows.where(_on_shortlist(ticket, F.lit(size), F.lit(total)))
     return number_rows(shortlist, [ticket], "draw_no").where(F.col("draw_no") <= size)

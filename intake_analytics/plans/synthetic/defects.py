@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intake_analytics.functions.columns import leading
@@ -29,14 +29,14 @@ def blank_profiles(
     The original columns stay; flags and ``new_`` columns show the outcome.
     """
     columns = {"height_blanked": "height_cm", "activity_blanked": "activity_level"}
-    rows = _with_tickets(members, list(columns), seed)
-    flags = {
-        flag: F.coalesce(
-            F.col(flag) <= draw_rows(rows.select(flag), flag, fraction).agg(F.max(flag)).scalar(),
-            F.lit(False),
-        )
-        for flag in columns
-    }
+    rows = materialize(_with_tickets(members, list(columns), seed))
+    total = rows.count()
+
+    def is_drawn(ticket: str) -> Column:
+        last_drawn = draw_rows(rows.select(ticket), ticket, fraction, total).agg(F.max(ticket))
+        return F.coalesce(F.col(ticket) <= last_drawn.scalar(), F.lit(False))
+
+    flags = {flag: is_drawn(flag) for flag in columns}
     blanked = {f"new_{name}": F.when(~F.col(flag), F.col(name)) for flag, name in columns.items()}
     return rows.withColumns(flags).withColumns(blanked)
 
@@ -60,8 +60,9 @@ def resubmit(
 ) -> DataFrame:
     """Append exactly ``fraction`` of the rows again, as ``is_copy``, under the next free ids."""
     highest = submissions.agg(F.zeroifnull(F.max(log_number("log_id")))).scalar()
+    ticketed = _with_tickets(submissions, ["resubmit"], seed)
     copies = (
-        draw_rows(_with_tickets(submissions, ["resubmit"], seed), "resubmit", fraction)
+        draw_rows(ticketed, "resubmit", fraction, submissions.count())
         .withColumn("log_id", log_id(highest + F.col("draw_no")))
         .select(*submissions.columns, F.lit(True))
     )
@@ -119,4 +120,4 @@ def _with_tickets(rows: DataFrame, purposes: Sequence[str], seed: int) -> DataFr
     distinct = number_copies(rows, "copy_no")
     draws = Draws(seed, distinct.columns)
     tickets = {purpose: draws.ticket(purpose) for purpose in purposes}
-    return materialize(distinct.withColumns(tickets).drop("copy_no"))
+    return distinct.withColumns(tickets).drop("copy_no")

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intake_analytics.concurrency import run_together
 from intake_analytics.functions.draws import DEFAULT_SEED
 from intake_analytics.plans.synthetic import defects, stand_ins
 from intake_analytics.plans.weekly.serving import FOODLOG_EXPORT, export_foodlog
@@ -42,14 +43,20 @@ def write_deliveries(
     week_start: date = stand_ins.DEFAULT_WEEK,
 ) -> tuple[str, str]:
     """Write ``size`` members and their week as CSV below ``folder``, and return the two paths."""
-    members = stand_ins.generate_members(catalog.sparkSession, size, seed, week_start)
-    with_gaps = defects.blank_profiles(members, seed=seed).withColumns(
-        {"height_cm": F.col("new_height_cm"), "activity_level": F.col("new_activity_level")}
-    )
-    stand_ins.MEMBERS_EXPORT.write(with_gaps, folder, ["user_id"])
-
-    flawless = stand_ins.generate_foodlog(members, catalog, seed, week_start)
-    noisy = defects.distort_calories(flawless, seed=seed)
-    log = materialize(noisy.withColumn("calories", F.col("noisy_calories")).select(FOODLOG.names))
-    export_foodlog(defects.resubmit(log, seed=seed), folder)
+    spark = catalog.sparkSession
+    members = stand_ins.generate_members(spark, size, seed, week_start)
+
+    def write_members() -> None:
+        with_gaps = defects.blank_profiles(members, seed=seed).withColumns(
+            {"height_cm": F.col("new_height_cm"), "activity_level": F.col("new_activity_level")}
+        )
+        stand_ins.MEMBERS_EXPORT.write(with_gaps, folder, ["user_id"])
+
+    def write_foodlog() -> None:
+        flawless = stand_ins.generate_foodlog(members, catalog, seed, week_start)
+        noisy = defects.distort_calories(flawless, seed=seed)
+        log = noisy.withColumn("calories", F.col("noisy_calories")).select(FOODLOG.names)
+        export_foodlog(defects.resubmit(materialize(log), seed=seed), folder)
+
+    run_together(spark, write_members, write_foodlog)
     return stand_ins.MEMBERS_EXPORT.path(folder), FOODLOG_EXPORT.path(folder)

@@ -10,7 +10,7 @@ from intake_analytics.functions.numeric import round_half_even
 from intake_analytics.functions.nutrition import calories_from_macros
 from intake_analytics.functions.text import log_id, padded_id
 from intake_analytics.operators.joins import lookup
-from intake_analytics.operators.numbering import number_rows
+from intake_analytics.operators.numbering import number_runs, sort_evenly
 from intake_analytics.plans.weekly.serving import FOODLOG_EXPORT
 from intake_analytics.schemas import FOODLOG, GRAMS, MEALS, MEMBERS
 from intake_analytics.sources.csv_export import CsvExport
@@ -65,23 +65,21 @@ def generate_foodlog(
     Each meal is one food from that meal's pool in the catalogue. Log ids count up by day, user and
     meal.
     """
-    pool = Window.partitionBy("meal_type")
-    foods = lookup(
-        catalog.withColumn("pick", F.row_number().over(pool.orderBy("food_item"))).withColumn(
-            "pool_size", F.count("*").over(pool)
-        )
-    )
-    pool_sizes = foods.where(F.col("pick") == 1).select("meal_type", "pool_size")
-    slot = ["day", "user_id", "meal_no"]
-    draws = Draws(seed, slot)
+    menu = catalog.where(F.col("meal_type").isin(*MEALS))
+    pool_sizes = dict(menu.groupBy("meal_type").count().collect())
+    pool_size = F.get(F.lit([pool_sizes.get(meal, 0) for meal in MEALS]), "meal_no")
+    by_name = Window.partitionBy("meal_type").orderBy("food_item")
+    foods = lookup(menu.withColumn("pick", F.row_number().over(by_name)))
+
+    draws = Draws(seed, ["day", "user_id", "meal_no"])
+    is_eaten = (F.col("meal_type") != "snack") | (draws.uniform("snack") < SNACK_PROBABILITY)
+    users = members.select("user_id").dropna().distinct()
+    days = users.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(6))))
+    # Only the days are sorted: expanding each into its meals keeps the order.
     meals = (
-        members.select("user_id")
-        .dropna()
-        .distinct()
-        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        sort_evenly(days, ["day", "user_id"])
         .select("*", F.posexplode(F.lit(list(MEALS))).alias("meal_no", "meal_type"))
-        .where((F.col("meal_type") != "snack") | (draws.uniform("snack") < SNACK_PROBABILITY))
-        .join(pool_sizes, "meal_type")
+        .where(is_eaten & (pool_size > 0))
     )
     portion = draws.uniform("portion", *PORTION_RANGE)
     timestamp = F.concat(
@@ -91,9 +89,9 @@ def generate_foodlog(
         F.lit(":00"),
     )
     return (
-        number_rows(meals, slot, "number")
-        .withColumn("pick", draws.integer("food", 1, F.col("pool_size")))
-        .join(foods.drop("pool_size"), ["meal_type", "pick"])
+        number_runs(meals, F.spark_partition_id(), "number")
+        .withColumn("pick", draws.integer("food", 1, pool_size))
+        .join(foods, ["meal_type", "pick"])
         .withColumns({name: round_half_even(F.col(name) * portion) for name in GRAMS})
         .withColumn("calories", calories_from_macros(*GRAMS))
         .withColumns({"log_id": log_id("number"), "timestamp": timestamp})

@@ -1,6 +1,7 @@
 """The weekly run as a stream: every upload is processed once, as it arrives.
 
-An upload is a folder ``upload_date=yyyy-MM-dd`` of Parquet files that is moved into place whole.
+An upload is a folder ``upload_date=yyyy-MM-dd`` of Parquet files or of ``.csv`` files. The sender
+moves it into the inbox whole.
 """
 
 from datetime import date
@@ -10,49 +11,57 @@ from pyspark.sql import functions as F
 
 from intake_analytics.concurrency import run_together
 from intake_analytics.plans.history.foodlog import upload_dates
-from intake_analytics.plans.weekly import run
+from intake_analytics.plans.weekly import run, tables
 from intake_analytics.plans.weekly.cleaning import clean_foodlog, clean_members
+from intake_analytics.plans.weekly.ingestion import open_delivery, typed_rows
 from intake_analytics.plans.weekly.progress import writing
 from intake_analytics.plans.weekly.report import build_insights, build_report, run_stamp
-from intake_analytics.plans.weekly.tables import INSIGHTS, LAYERS, RAW_FOODLOG, RAW_MEMBERS
-from intake_analytics.schemas import DATE, FOODLOG, FOODLOG_UPLOADS, schema
+from intake_analytics.schemas import DATE, FOODLOG, schema
 from intake_analytics.sources.deliveries import DeliveryError
+from intake_analytics.sources.filesystem import SharedPath
+from intake_analytics.sources.scratch import materialize
 from intake_analytics.sources.store import Store, Table
-from intake_analytics.sources.tables import stream_parquet
 from intake_analytics.streaming.runner import run_stream
 
 INSIGHTS_BY_UPLOAD = Table(
     "analytics",
     "insights_by_upload",
-    schema(schema(upload_date=DATE), INSIGHTS.schema),
+    schema(schema(upload_date=DATE), tables.INSIGHTS.schema),
+    partition_by="upload_date",
+)
+QUARANTINE_BY_UPLOAD = Table(
+    "quarantine",
+    "lines_by_upload",
+    schema(tables.REJECTED_LINES, upload_date=DATE),
     partition_by="upload_date",
 )
 
+_FILES = "path string, modificationTime timestamp, length long, content binary, upload_date date"
 
-def follow_uploads(store: Store, members: DataFrame, folder: str, every: str | None = None) -> None:
-    """Report on each upload in ``folder`` by itself, oldest first, against the raw ``members``.
+
+def follow_uploads(store: Store, members: DataFrame, inbox: str, every: str | None = None) -> None:
+    """Report on each upload in the inbox by itself, oldest first, against the raw ``members``.
 
     Every upload's insights are kept, and the store's layers hold the newest upload. An upload that
     lacks a column stops the stream until it is put right.
     """
-    staged_members = clean_members(members)
+    staged_members = materialize(clean_members(members))
 
     def handle(arrivals: DataFrame, _batch_id: int) -> None:
         finished = finished_uploads(store)
         waiting = set(upload_dates(arrivals)) - finished
         for day in sorted(waiting):
-            upload = _read_upload(store.spark, f"{folder}/upload_date={day}")
+            upload = _open_upload(store, inbox, day)
             if day == max(waiting | finished):
                 insights = _run_layers(store, members, upload, f"upload {day}")
             else:
                 insights = _insights_only(staged_members, upload)
-            dated = insights.withColumn("upload_date", F.lit(day))
-            store.replace_partitions(INSIGHTS_BY_UPLOAD, dated, [day])
+            _store_for_upload(store, INSIGHTS_BY_UPLOAD, insights, day)
             store.marker(f"uploads/{day}").write_text("finished")
 
     # The stream only tells which uploads are new; each one's rows are read from its own folder.
-    stream = stream_parquet(store.spark, folder, FOODLOG_UPLOADS).select("upload_date")
-    run_stream(stream, store, "weekly_arrivals", handle, every=every)
+    files = store.spark.readStream.format("binaryFile").schema(_FILES).load(inbox)
+    run_stream(files.select("upload_date").dropna(), store, "weekly_arrivals", handle, every=every)
 
 
 def finished_uploads(store: Store) -> set[date]:
@@ -60,7 +69,17 @@ def finished_uploads(store: Store) -> set[date]:
     return {date.fromisoformat(name) for name in store.marker("uploads").child_names()}
 
 
-def _read_upload(spark: SparkSession, path: str) -> DataFrame:
+def _open_upload(store: Store, inbox: str, day: date) -> DataFrame:
+    """An upload's typed rows, once its columns are checked and its malformed lines set aside."""
+    path = f"{inbox}/upload_date={day}"
+    if not any(name.endswith(".csv") for name in SharedPath(store.spark, path).child_names()):
+        return _read_parquet(store.spark, path)
+    delivery = open_delivery(store.spark, tables.FOODLOG_FEED, path, strict=True)
+    _store_for_upload(store, QUARANTINE_BY_UPLOAD, delivery.rejected_lines(), day)
+    return typed_rows(delivery)
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
     # Under a declared schema, an absent column would pass for a column of nulls.
     present = spark.read.parquet(path).columns
     if missing := [name for name in FOODLOG.names if name not in present]:
@@ -69,18 +88,22 @@ def _read_upload(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _run_layers(store: Store, members: DataFrame, upload: DataFrame, origin: str) -> DataFrame:
-    with writing(store, LAYERS["raw"], origin):
+    with writing(store, tables.LAYERS["raw"], origin):
         run_together(
             store.spark,
-            lambda: store.replace(RAW_MEMBERS, members.to(RAW_MEMBERS.schema)),
-            lambda: store.replace(RAW_FOODLOG, upload.to(RAW_FOODLOG.schema)),
+            lambda: store.replace(tables.RAW_MEMBERS, members.to(tables.RAW_MEMBERS.schema)),
+            lambda: store.replace(tables.RAW_FOODLOG, upload.to(tables.RAW_FOODLOG.schema)),
         )
     run.build_staging_layer(store)
     run.build_analytics_layer(store)
-    return store.read(INSIGHTS)
+    return store.read(tables.INSIGHTS)
 
 
 def _insights_only(staged_members: DataFrame, upload: DataFrame) -> DataFrame:
     """The same figures for an upload whose layers a newer one would replace at once."""
     stamp = run_stamp()
     return build_insights(build_report(staged_members, clean_foodlog(upload), stamp), stamp)
+
+
+def _store_for_upload(store: Store, table: Table, rows: DataFrame, day: date) -> None:
+    store.replace_partitions(table, rows.withColumn("upload_date", F.lit(day)), [day])

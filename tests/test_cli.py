@@ -8,7 +8,10 @@ import pytest
 from intake_analytics.cli import main
 from intake_analytics.jobs import describe, find_jobs
 from intake_analytics.plans.quality.profiles import audit_run
-from intake_analytics.plans.weekly.tables import RAW_FOODLOG, RAW_MEMBERS
+from intake_analytics.plans.weekly.tables import RAW_FOODLOG, RAW_MEMBERS, REPORT
+from intake_analytics.schemas import FOODLOG, MEMBERS
+from intake_analytics.streaming.weekly_arrivals import QUARANTINE_BY_UPLOAD
+from tests.helpers import member, rows_of, submission, write_lines
 
 ONE_ROW_JOBS = {"range_profile", "raw_daily_total_profile", "raw_mismatch_rate", "run_audit"}
 
@@ -34,6 +37,22 @@ def test_a_generated_week_runs_through_to_its_readers(store, tmp_path, capsys):
     assert len(list(csv.DictReader(exported.read_text().splitlines()))) == 500
 
 
+def test_a_watched_inbox_of_csv_uploads_ends_in_a_report(store, tmp_path):
+    # A made-up member, and one line that is broken on purpose.
+    profile = ",".join(map(str, member("a")))
+    members = write_lines(tmp_path / "members.csv", ",".join(MEMBERS.names), profile)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    command = ["watch", "--store", store.root, "--members", members, "--inbox", str(inbox)]
+    assert main(command) == 0
+
+    meal = ",".join(map(str, submission("L1", "a", "2024-01-01 12:00:00")))
+    write_lines(inbox / "upload_date=2024-01-08/log.csv", ",".join(FOODLOG.names), meal, 'L2,"a')
+    assert main(command) == 0
+    assert rows_of(store.read(REPORT).select("user_id", "weekly_calories")) == [("a", 400.0)]
+    assert rows_of(store.read(QUARANTINE_BY_UPLOAD).select("line")) == [('L2,"a',)]
+
+
 @pytest.mark.parametrize("command", ["stage", "aggregate", "insights", "publish"])
 def test_a_command_without_its_input_layer_fails_with_a_message(store, caplog, command):
     assert main([command, "--store", store.root]) == 1
