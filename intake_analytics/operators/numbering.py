@@ -13,15 +13,17 @@ TOP_ROWS = 100_000
 COPIES_PER_CHUNK = 100_000
 
 
-def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def sort_evenly(rows: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Sort across partitions, ascending with nulls last, even if very many rows tie.
 
     Rows that tie are spread by the partition they came from; a plain sort gives them to one task.
+    Spark picks the number of ``partitions`` unless it is given.
     """
     keys = nulls_last(order)
+    count = [partitions] if partitions else []
     return (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, "_origin")
+        .repartitionByRange(*count, *keys, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*keys)
     )

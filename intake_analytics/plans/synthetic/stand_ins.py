@@ -35,6 +35,8 @@ MEAL_MINUTES = (0, 45)
 SNACK_PROBABILITY = 0.4
 PORTION_RANGE = (0.88, 1.12)
 
+_MEMBERS_PER_TASK = 200_000
+
 
 def generate_members(
     spark: SparkSession, size: int, seed: int = DEFAULT_SEED, week_start: date = DEFAULT_WEEK
@@ -75,9 +77,12 @@ def generate_foodlog(
     is_eaten = (F.col("meal_type") != "snack") | (draws.uniform("snack") < SNACK_PROBABILITY)
     users = members.select("user_id").dropna().distinct()
     days = users.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(6))))
-    # Only the days are sorted: expanding each into its meals keeps the order.
+    # Only the days are sorted, since expanding each into its meals keeps the order. They take so
+    # few bytes that Spark would give far too many of them to one task.
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, members.count() // _MEMBERS_PER_TASK)
     meals = (
-        sort_evenly(days, ["day", "user_id"])
+        sort_evenly(days, ["day", "user_id"], tasks)
         .select("*", F.posexplode(F.lit(list(MEALS))).alias("meal_no", "meal_type"))
         .where(is_eaten & (pool_size > 0))
     )

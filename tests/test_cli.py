@@ -2,6 +2,7 @@
 
 import csv
 import json
+from pathlib import Path
 
 import pytest
 
@@ -67,6 +68,11 @@ def test_jobs_are_listed_and_run_by_name(spark, sample_dir, tmp_path, capsys):
     assert spark.read.parquet(output).count() == 1
 
 
+def test_the_readme_names_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in find_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_a_job_takes_its_parameters_as_options(spark, sample_dir, tmp_path):
     output = str(tmp_path / "result")
     options = ["--tables", sample_dir, "--output", output, "--limit", "2"]

@@ -40,6 +40,12 @@ def test_exact_sum_equals_decimal_arithmetic(spark, partitions):
     assert rows.repartition(partitions).agg(numeric.exact_sum("x")).first()[0] == sum(values)
 
 
+def test_an_exact_total_has_no_error_from_adding_doubles(spark):
+    rows = frame(spark, [(1e15,), *[(0.1,)] * 3, (-1e15,), (None,)], "x double")
+    assert rows.agg(numeric.exact_total("x")).first()[0] == 0.3
+    assert rows.where("x IS NULL").agg(numeric.exact_total("x")).first()[0] is None
+
+
 @pytest.mark.parametrize("values", [[], [None], [1e300, 1.0]])
 def test_exact_sum_is_null_without_values_or_out_of_range(spark, values):
     rows = frame(spark, [(value,) for value in values], "x double")
