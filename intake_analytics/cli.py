@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from intake_analytics.functions.draws import DEFAULT_SEED
 from intake_analytics.jobs import Job, describe, find_jobs, parameters
+from intake_analytics.plans.quality.profiles import audit_layers
 from intake_analytics.plans.synthetic.deliveries import sample_catalog, write_deliveries
 from intake_analytics.plans.synthetic.stand_ins import DEFAULT_WEEK
 from intake_analytics.plans.weekly import run, serving
@@ -89,6 +90,7 @@ def build_parser() -> ArgumentParser:
     add("member", _member, "--store", "--user-id")
     add("page", _page, "--store", "--offset", "--limit")
     add("insights", _insights, "--store")
+    add("audit", _audit, "--store")
     add("export", _export, "--store", "--folder", "--single-file")
     add("publish", _publish, "--store", "--layers")
     add("watch", _watch, "--store", "--members", "--inbox", "--every")
@@ -155,6 +157,13 @@ def _insights(options: Namespace) -> None:
     _print_json(serving.read_insights(_finished_store(options)))
 
 
+def _audit(options: Namespace) -> None:
+    """Print the stored run's row counts and what its cleaning did, as JSON."""
+    store = _finished_store(options, list(LAYERS))
+    stored = {table: store.read(table) for layer in LAYERS.values() for table in layer}
+    _print_json(audit_layers(stored))
+
+
 def _export(options: Namespace) -> None:
     """Export the weekly report as sorted CSV."""
     serving.export_report(_finished_store(options), options.folder, options.single_file)

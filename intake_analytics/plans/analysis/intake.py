@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from intake_analytics.functions.numeric import exact, exact_mean, finite
+from intake_analytics.functions.numeric import exact, exact_mean, finite, round_half_away
 from intake_analytics.operators.dedup import keep_latest
 from intake_analytics.operators.joins import join_as_of
 from intake_analytics.plans.history.foodlog import archived_days
@@ -33,21 +33,23 @@ def find_unusual_days(days: DataFrame, deviations: int = 5, min_days: int = 7) -
 
     Medians are used because one mistyped portion would drag a mean along with it.
     """
-    calories, median = F.col("calories"), F.col("median_calories")
-    measured = days.select("user_id", "date", exact("daily_calories").alias("calories")).dropna()
-    measured = _with_user_median(measured, "calories", "median_calories")
-    measured = measured.withColumn("deviation", F.abs(calories - median))
-    measured = _with_user_median(measured, "deviation", "median_deviation")
-    usual = F.col("median_deviation")
-    return measured.where(
-        (F.col("days") >= min_days) & (usual > 0) & (F.col("deviation") > usual * deviations)
-    ).select(
-        "user_id",
-        "date",
-        calories.cast("double").alias("daily_calories"),
-        median.cast("double"),
-        usual.cast("double"),
-        F.when(calories > median, "high").otherwise("low").alias("direction"),
+    # Whole millionths and their halves are exact in doubles, so a day on the limit is never over.
+    total, median, usual = F.col("millionths"), F.col("median"), F.col("usual_deviation")
+    user = Window.partitionBy("user_id")
+    deviation = F.abs(total - median)
+    return (
+        days.withColumn("millionths", F.rint(F.col("daily_calories") * 1e6))
+        .withColumns({"days": F.count(total).over(user), "median": F.median(total).over(user)})
+        .withColumn("usual_deviation", F.median(deviation).over(user))
+        .where((F.col("days") >= min_days) & (usual > 0) & (deviation > usual * deviations))
+        .select(
+            "user_id",
+            "date",
+            "daily_calories",
+            (median / 1e6).alias("median_calories"),
+            (usual / 1e6).alias("median_deviation"),
+            F.when(total > median, "high").otherwise("low").alias("direction"),
+        )
     )
 
 
@@ -67,7 +69,7 @@ def intake_between_weigh_ins(weigh_ins: DataFrame, days: DataFrame) -> DataFrame
         "user_id",
         F.col("date").alias("from_date"),
         F.lead("date").over(by_date).alias("to_date"),
-        F.round(change, 1).cast("double").alias("weight_change_kg"),
+        round_half_away(change).alias("weight_change_kg"),
     )
     starts = periods.select("user_id", "from_date")
     intake = (
@@ -136,13 +138,3 @@ def approx_intake_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     account.
     """
     return estimate_quantiles(read_table(spark, sf_dir, "members"), archived_days(spark, sf_dir))
-
-
-def _with_user_median(days: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the user's number of ``days`` and the median of a decimal, which stays a decimal."""
-    user = Window.partitionBy("user_id")
-    ranked = days.withColumns(
-        {"days": F.count("*").over(user), "rank": F.row_number().over(user.orderBy(value))}
-    )
-    in_middle = (2 * F.col("rank") - F.col("days")).between(0, 2)
-    return ranked.withColumn(name, F.avg(F.when(in_middle, F.col(value))).over(user))

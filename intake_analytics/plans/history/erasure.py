@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from intake_analytics.operators.dedup import keep_latest
 from intake_analytics.operators.joins import lookup
-from intake_analytics.plans.history.foodlog import upload_dates
+from intake_analytics.plans.history.foodlog import new_uploads, upload_dates
 from intake_analytics.plans.history.members import CHANGE_ORDER, is_closure
 from intake_analytics.schemas import FOODLOG_UPLOADS
 from intake_analytics.sources.scratch import materialize
@@ -15,15 +15,6 @@ from intake_analytics.sources.tables import read_table
 ARCHIVE = Table("archive", "foodlog_uploads", FOODLOG_UPLOADS, partition_by="upload_date")
 
 
-def archive_uploads(store: Store, uploads: DataFrame) -> None:
-    """Copy each upload into the stored archive once, so that erased rows never come back."""
-    archived = store.marker("archived_uploads").child_names()
-    new = [day for day in upload_dates(uploads) if str(day) not in archived]
-    store.replace_partitions(ARCHIVE, uploads.where(F.col("upload_date").isin(new)))
-    for day in new:
-        store.marker(f"archived_uploads/{day}").write_text("archived")
-
-
 def closed_accounts(updates: DataFrame) -> DataFrame:
     """The users whose latest change is a closure; a reopened account is not among them."""
     changes = updates.select("user_id", *CHANGE_ORDER, "change_type")
@@ -70,5 +61,7 @@ def closed_account_erasure(
     source table is only read.
     """
     store = store or Store.scratch(spark)
-    archive_uploads(store, read_table(spark, sf_dir, "foodlog_uploads"))
+    # Each upload is copied only once, so that erased rows never come back.
+    with new_uploads(store, ARCHIVE, read_table(spark, sf_dir, "foodlog_uploads")) as uploads:
+        store.replace_partitions(ARCHIVE, uploads)
     return erase_users(store, closed_accounts(read_table(spark, sf_dir, "member_updates")))

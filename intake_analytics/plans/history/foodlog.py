@@ -1,6 +1,7 @@
 """The food log across uploads: each entry once, each submission's latest version, daily totals."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +76,19 @@ def upload_dates(uploads: DataFrame) -> list[date]:
     return sorted(row.upload_date for row in uploads.select("upload_date").distinct().collect())
 
 
+@contextmanager
+def new_uploads(store: Store, table: Table, uploads: DataFrame) -> Iterator[DataFrame]:
+    """The uploads that have not gone into the table yet; they count as done if the block succeeds.
+
+    A job can thus be pointed at the whole archive every week without redoing the earlier uploads.
+    """
+    done = store.marker(f"uploads_in/{table}").child_names()
+    new = [day for day in upload_dates(uploads) if str(day) not in done]
+    yield uploads.where(F.col("upload_date").isin(new))
+    for day in new:
+        store.marker(f"uploads_in/{table}/{day}").write_text("done")
+
+
 def weeks_eaten(submissions: DataFrame) -> Partitions:
     """The calendar weeks that submissions fall in; ``None`` stands for undated ones."""
     return partitions_of(submissions, week_start(read_day("timestamp")))
@@ -148,14 +162,14 @@ def sum_days(entries: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
-def archived_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
+def archived_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The merged entries of all uploads in a source folder, as a plan."""
-    return merge_entries(read_table(spark, sf_dir, "foodlog_uploads"))
+    return merge_entries(read_table(spark, folder, "foodlog_uploads"))
 
 
-def archived_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+def archived_days(spark: SparkSession, folder: str) -> DataFrame:
     """The daily totals of those ``archived_entries`` that have a user and a date."""
-    return sum_days(dated_entries(archived_entries(spark, sf_dir)))
+    return sum_days(dated_entries(archived_entries(spark, folder)))
 
 
 def foodlog_history_merge(
@@ -167,7 +181,8 @@ def foodlog_history_merge(
     these rows, so that a resent row never counts twice.
     """
     store = store or Store.scratch(spark)
-    merge_uploads(store, read_table(spark, sf_dir, "foodlog_uploads"))
+    with new_uploads(store, HISTORY, read_table(spark, sf_dir, "foodlog_uploads")) as uploads:
+        merge_uploads(store, uploads)
     return store.read_or_empty(HISTORY).drop("week_start")
 
 
@@ -178,7 +193,8 @@ def foodlog_edit_upsert(spark: SparkSession, sf_dir: str, store: Store | None =
     matched to an edit and go to quarantine.
     """
     store = store or Store.scratch(spark)
-    upsert_submissions(store, read_table(spark, sf_dir, "foodlog_uploads"))
+    with new_uploads(store, SUBMISSIONS, read_table(spark, sf_dir, "foodlog_uploads")) as uploads:
+        upsert_submissions(store, uploads)
     return read_submissions(store)
 
 

@@ -1,5 +1,6 @@
 """Sanity figures for a weekly run: missing values, ranges, realism and what cleaning did."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from intake_analytics.functions.numeric import (
     rounded_percent,
 )
 from intake_analytics.operators.profiling import missing_values, value_ranges
+from intake_analytics.plans.weekly import tables
 from intake_analytics.plans.weekly.cleaning import (
     clean_foodlog,
     clean_members,
@@ -21,33 +23,36 @@ from intake_analytics.plans.weekly.cleaning import (
     find_unreadable_dates,
     is_raw_mismatch,
 )
-from intake_analytics.plans.weekly.report import current_members
+from intake_analytics.plans.weekly.report import (
+    build_insights,
+    build_report,
+    current_members,
+    run_stamp,
+)
 from intake_analytics.plans.weekly.staging import require_readable_dates
+from intake_analytics.sources.store import Table
 from intake_analytics.sources.tables import read_table
 
 
-def audit_run(members: DataFrame, submissions: DataFrame) -> DataFrame:
-    """One row that accounts for a run over these raw tables, from raw rows to insights.
-
-    The report has a row per staged member and the insights a row per goal, so neither has to be
-    built to be counted.
-    """
+def audit_layers(layers: Mapping[Table, DataFrame]) -> DataFrame:
+    """One row that accounts for the six tables of a weekly run, stored or not."""
     counts = _side_by_side(
-        members.agg(
+        layers[tables.RAW_MEMBERS].agg(
             F.count("*").alias("raw_member_rows"),
             F.count_if(finite("height_cm").isNull()).alias("heights_missing"),
             F.count_if(F.isnull("activity_level")).alias("activity_filled"),
         ),
-        submissions.agg(F.count("*").alias("raw_log_rows")),
-        clean_members(members).agg(
+        layers[tables.RAW_FOODLOG].agg(F.count("*").alias("raw_log_rows")),
+        layers[tables.STAGED_MEMBERS].agg(
             F.count("*").alias("staged_member_rows"),
             F.count_if(F.isnull("height_cm")).alias("heights_left"),
-            F.count_distinct(F.struct("goal")).alias("insight_rows"),
         ),
-        clean_foodlog(submissions).agg(
+        layers[tables.STAGED_FOODLOG].agg(
             F.count("*").alias("staged_log_rows"),
             F.count_if("macro_mismatch").alias("mismatches_repaired"),
         ),
+        layers[tables.REPORT].agg(F.count("*").alias("report_rows")),
+        layers[tables.INSIGHTS].agg(F.count("*").alias("insight_rows")),
     )
     duplicates = F.col("raw_log_rows") - F.col("staged_log_rows")
     share = partial(rounded_percent, half_even=True)
@@ -56,7 +61,7 @@ def audit_run(members: DataFrame, submissions: DataFrame) -> DataFrame:
         "raw_log_rows",
         "staged_member_rows",
         "staged_log_rows",
-        F.col("staged_member_rows").alias("report_rows"),
+        "report_rows",
         "insight_rows",
         "heights_missing",
         (F.col("heights_missing") - F.col("heights_left")).alias("heights_filled"),
@@ -68,6 +73,22 @@ def audit_run(members: DataFrame, submissions: DataFrame) -> DataFrame:
     )
 
 
+def audit_run(members: DataFrame, submissions: DataFrame) -> DataFrame:
+    """``audit_layers`` for a run over these raw tables, without storing any of it."""
+    staged_members, entries, stamp = clean_members(members), clean_foodlog(submissions), run_stamp()
+    report = build_report(staged_members, entries, stamp)
+    return audit_layers(
+        {
+            tables.RAW_MEMBERS: members,
+            tables.RAW_FOODLOG: submissions,
+            tables.STAGED_MEMBERS: staged_members,
+            tables.STAGED_FOODLOG: entries,
+            tables.REPORT: report,
+            tables.INSIGHTS: build_insights(report, stamp),
+        }
+    )
+
+
 def run_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The row counts of all layers and the work that cleaning did, in one row.
 

@@ -124,19 +124,19 @@ def write_insights(store: Store, stamp: str) -> int:
     return store.replace(INSIGHTS, build_insights(store.read(REPORT), stamp))
 
 
-def current_members(spark: SparkSession, sf_dir: str) -> DataFrame:
+def current_members(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned members of a source folder."""
-    return clean_members(read_table(spark, sf_dir, "members"))
+    return clean_members(read_table(spark, folder, "members"))
 
 
-def current_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
+def current_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned entries of a source folder's current week."""
-    return clean_foodlog(read_table(spark, sf_dir, "foodlog_week"))
+    return clean_foodlog(read_table(spark, folder, "foodlog_week"))
 
 
-def current_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+def current_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report of a source folder as a plan, so that a reader computes only what it selects."""
-    return build_report(current_members(spark, sf_dir), current_entries(spark, sf_dir), run_stamp())
+    return build_report(current_members(spark, folder), current_entries(spark, folder), run_stamp())
 
 
 def weekly_member_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -93,9 +93,8 @@ def keep_sessions_current(store: Store, submissions: DataFrame, every: str | Non
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.append(ACTIVITY, summarize_activity(batch), batch_id)
-        time = read_timestamp("timestamp")
-        reach = F.explode(F.array(_week_of(time - _gap()), _week_of(time + _gap())))
-        if weeks := partitions_of(batch, reach) - {None}:
+        reach = F.array(_week_of(F.col("first_at") - _gap()), _week_of(F.col("last_at") + _gap()))
+        if weeks := partitions_of(store.read_batch(ACTIVITY, batch_id), F.explode(reach)):
             _refresh_sessions(store, weeks)
 
     run_stream(submissions, store, SESSIONS.name, handle, every=every)

@@ -29,6 +29,7 @@ def test_a_generated_week_runs_through_to_its_readers(store, tmp_path, capsys):
     assert (audit.heights_filled, audit.activity_filled) == (10, 10)
     assert audit.duplicates_removed == audit.staged_log_rows // 100
     assert 7 < audit.mismatches_pct < 10
+    assert run("audit") == [audit.asDict()]
 
     assert [row["days_logged"] for row in run("member", "--user-id", "U000007")] == [7]
     assert [row["user_id"] for row in run("page", "--offset", 498)] == ["U000499", "U000500"]

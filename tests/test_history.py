@@ -35,6 +35,21 @@ def test_a_stopped_merge_is_completed_and_a_repeated_one_adds_nothing(store, upl
     assert_matches_sql(stored, awkward_dir, sql.ENTRY_HISTORY)
 
 
+def test_an_upload_is_new_until_a_run_has_finished_with_it(store, uploads):
+    def take(rows, fail=False):
+        with foodlog.new_uploads(store, foodlog.HISTORY, rows) as new:
+            if fail:
+                raise PlannedFailure
+            return foodlog.upload_dates(new)
+
+    first, *later = foodlog.upload_dates(uploads)
+    assert take(uploads.where(F.col("upload_date") == first)) == [first]
+    with pytest.raises(PlannedFailure):
+        take(uploads, fail=True)
+    assert take(uploads) == later
+    assert take(uploads) == []
+
+
 def test_uploads_can_be_upserted_in_any_order_and_again(store, uploads, awkward_dir):
     dates = foodlog.upload_dates(uploads)
     for index in (3, 0, 4, 1, 3, 2, 0):
