@@ -69,17 +69,21 @@ def page(rows: DataFrame, order: Sequence[str], offset: int, limit: int) -> Data
 
 
 def number_copies(rows: DataFrame, name: str) -> DataFrame:
-    """Tell identical rows apart by a number from 1, whatever order they come in.
+    """Tell identical rows apart by a number from 1, whatever order they come in."""
+    return repeat_rows(rows.groupBy(rows.columns).agg(F.count("*").alias(name)), name)
 
-    Copies are counted and expanded again. A row with very many is expanded in chunks on many tasks.
+
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Repeat each row as often as its ``copies`` column says, which then numbers them from 1.
+
+    A row with very many copies is expanded in chunks on many tasks.
     """
-    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
-    copies, chunk = F.col("_copies"), F.lit(COPIES_PER_CHUNK).cast("long")
-    first_chunks = counted.withColumn("_done", F.lit(0))
+    count, done, chunk = F.col(copies), F.col("_done"), F.lit(COPIES_PER_CHUNK).cast("long")
+    first_chunks = rows.where(count > 0).withColumn("_done", F.lit(0))
     later_chunks = (
-        counted.where(copies > chunk)
-        .withColumn("_done", F.explode(F.sequence(chunk, copies - 1, chunk)))
+        rows.where(count > chunk)
+        .withColumn("_done", F.explode(F.sequence(chunk, count - 1, chunk)))
         .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_done")
     )
-    numbers = F.sequence(F.col("_done") + 1, F.least(F.col("_done") + chunk, copies))
-    return first_chunks.union(later_chunks).select(*rows.columns, F.explode(numbers).alias(name))
+    numbers = F.explode(F.sequence(done + 1, F.least(done + chunk, count)))
+    return first_chunks.union(later_chunks).withColumn(copies, numbers).drop("_done")

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from intake_analytics.functions.columns import computed_once
 from intake_analytics.functions.csv_fields import is_plainly_sound, split_fields, unescape
 from intake_analytics.operators.joins import lookup
+from intake_analytics.operators.numbering import repeat_rows
 from intake_analytics.sources.filesystem import SharedPath
 
 
@@ -56,14 +57,12 @@ class Delivery:
             .select("file", F.col("first.place.line").alias("header"), "first.copies")
         )
         headers = _checked_headers(first_lines, schema)
-        repeats = F.array_repeat("header", (F.col("copies") - 1).cast("int"))
-        data = (
-            lines.select("file", "line")
-            .join(headers, "file")
-            .where(F.col("line") != F.col("header"))
-            .unionByName(headers.withColumn("line", F.explode(repeats)))
-        )
-        return cls(schema, headers, data.where(F.col("line") != ""))
+        line, header, copies = F.col("line"), F.col("header"), F.col("copies")
+        data = lines.select("file", line).join(headers, "file").where(line != header)
+        repeats = headers.where(copies > 1).withColumns({"line": header, "copies": copies - 1})
+        if not repeats.isEmpty():
+            data = data.unionByName(repeat_rows(repeats, "copies"))
+        return cls(schema, headers, data.where(line != ""))
 
     @classmethod
     def from_line_table(cls, lines: DataFrame, schema: StructType) -> "Delivery":
