@@ -19,7 +19,11 @@ PORTION_ITERATIONS = 10
 
 def compare_with_catalog(entries: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalogue food: its use, its mismatches and its median portion in standard portions."""
-    logged = entries.join(catalog, "food_item", "left_semi")
+    logged = materialize(
+        entries.join(catalog, "food_item", "left_semi").select(
+            "food_item", "user_id", "macro_mismatch", "calories_from_macros"
+        )
+    )
     use = logged.groupBy("food_item").agg(
         F.count("*").alias("entries"),
         F.count_distinct("user_id").alias("users"),

@@ -3,12 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from intake_analytics.functions.compliance import ON_TRACK
 from intake_analytics.functions.dates import epoch_seconds, read_timestamp
-from intake_analytics.functions.numeric import clamp, exact_total
+from intake_analytics.functions.numeric import (
+    clamp,
+    exact_mean,
+    exact_total,
+    round_half_away,
+    rounded_percent,
+)
+from intake_analytics.operators.joins import lookup
 from intake_analytics.plans.analysis.intake import daily_weigh_ins
 from intake_analytics.plans.history.foodlog import archived_entries, dated_entries
 from intake_analytics.plans.weekly.cleaning import profile_expenditure
-from intake_analytics.plans.weekly.report import current_members
+from intake_analytics.plans.weekly.report import current_members, current_report
 from intake_analytics.sources.tables import read_table
 
 KCAL_PER_KG = 7700
@@ -64,6 +72,28 @@ def score_loggers(members: DataFrame, weigh_ins: DataFrame, entries: DataFrame)
     )
 
 
+def discount_suspects(report: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per goal, compliance and mean intake over all report rows and over the trusted ones."""
+    suspects = lookup(scores.select("user_id", "suspected").dropna())
+    trusted, on_track = F.isnull("suspected"), F.col("goal_status") == ON_TRACK
+
+    def figures(among: Column, prefix: str) -> list[Column]:
+        rate = rounded_percent(F.count_if(among & on_track), F.count_if(among))
+        kcal = round_half_away(exact_mean(F.when(among, F.col("avg_daily_calories"))), 0)
+        return [rate.alias(f"{prefix}compliance_rate_pct"), kcal.alias(f"{prefix}avg_daily_kcal")]
+
+    return (
+        report.join(suspects, "user_id", "left")
+        .groupBy("goal")
+        .agg(
+            F.count("*").alias("total_users"),
+            F.count("suspected").alias("users_suspected"),
+            *figures(F.lit(True), ""),
+            *figures(trusted, "trusted_"),
+        )
+    )
+
+
 def unreliable_logger_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which accounts to leave out of compliance figures, and on what evidence.
 
@@ -74,6 +104,16 @@ def unreliable_logger_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_loggers(current_members(spark, sf_dir), weigh_ins, archived_entries(spark, sf_dir))
 
 
+def trusted_compliance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far suspected accounts distort this week's insights.
+
+    A row per goal, with its compliance rate and mean daily calories both with and without them. One
+    shared account can weigh as much as hundreds of members in that mean.
+    """
+    scores = unreliable_logger_detection(spark, sf_dir)
+    return discount_suspects(current_report(spark, sf_dir), scores)
+
+
 def _logging_habits(entries: DataFrame) -> DataFrame:
     clock = F.pmod(epoch_seconds(read_timestamp("timestamp_text")), F.lit(24 * 60 * 60))
     days = (

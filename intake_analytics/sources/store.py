@@ -20,8 +20,6 @@ from intake_analytics.sources.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
-_BATCH = "batch"
-
 
 class UnfinishedWriteError(RuntimeError):
     """A table or layer was asked for while its last write is incomplete."""
@@ -53,9 +51,11 @@ class Store:
         return cls(spark, scratch_folder(spark, "store"))
 
     def path(self, table: Table) -> str:
+        """The table's folder."""
         return f"{self.root}/{table.layer}/{table.name}"
 
     def checkpoint_path(self, stream: str) -> str:
+        """The checkpoint of a stream that writes here; it belongs with the tables it describes."""
         return f"{self.root}/checkpoints/{stream}"
 
     def marker(self, name: str) -> SharedPath:
@@ -63,6 +63,7 @@ class Store:
         return SharedPath(self.spark, f"{self.root}/progress/{name}")
 
     def exists(self, table: Table) -> bool:
+        """Whether a write of the table was ever started."""
         return SharedPath(self.spark, self.path(table)).exists()
 
     def read(self, table: Table) -> DataFrame:
@@ -77,13 +78,12 @@ class Store:
 
     def read_batch(self, table: Table, batch_id: int) -> DataFrame:
         """The rows that were appended under ``batch_id``."""
-        return self._read(table, f"{self.path(table)}/{_BATCH}=b{batch_id}")
+        return self._read(table, self._batch_path(table, batch_id))
 
     def read_other_batches(self, table: Table, batch_id: int | None) -> DataFrame:
         """All appended rows but those of ``batch_id``, which a replayed batch must not see."""
-        rows = self.spark.read.schema(schema(table.schema, **{_BATCH: STRING}))
-        others = rows.parquet(self.path(table)).where(F.col(_BATCH) != f"b{batch_id}")
-        return others.select(table.schema.names)
+        rows = self.spark.read.schema(schema(table.schema, batch=STRING)).parquet(self.path(table))
+        return rows.where(F.col("batch") != f"b{batch_id}").select(table.schema.names)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Replace the whole table and return the number of rows written."""
@@ -95,14 +95,13 @@ class Store:
         Each append has a folder of its own: in a shared one, Hadoop's committer would also publish
         whatever a crashed append had left behind. A repeated ``batch_id`` replaces its rows.
         """
-        label = uuid.uuid4().hex if batch_id is None else batch_id
-        folder = f"{self.path(table)}/{_BATCH}=b{label}"
+        folder = self._batch_path(table, uuid.uuid4().hex if batch_id is None else batch_id)
         return self._write(table, rows, folder, "overwrite", "static")
 
     def replace_partitions(self, table: Table, rows: DataFrame, values: Collection = ()) -> None:
         """Replace the partitions that the rows fall in, and those in ``values``; keep the rest.
 
-        The rows must not be computed from this table: see ``rewrite_partitions``.
+        The rows must not be computed from those partitions: see ``rewrite_partitions``.
         """
         column = table.partition_by
         written = Observation()
@@ -140,6 +139,10 @@ class Store:
             self.replace_partitions(table, self._read(table, plan["draft"]), plan["values"])
             marker.write_text("")
 
+    def _batch_path(self, table: Table, label: int | str) -> str:
+        # The letter keeps Spark from taking some labels for numbers.
+        return f"{self.path(table)}/batch=b{label}"
+
     def _rewrite_marker(self, table: Table) -> SharedPath:
         return self.marker(f"rewrites/{table}")
 

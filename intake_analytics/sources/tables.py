@@ -18,20 +18,32 @@ SOURCE_SCHEMAS = {
     "food_catalog": schemas.FOOD_CATALOG,
 }
 
+# A stream works off a backlog in batches of this size, so that a failure loses one at most.
+BATCH_BYTES = 2**40
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a source table with its declared schema."""
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, folder: str, name: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
     """Read a source table as a stream with its declared schema."""
-    return stream_parquet(spark, f"{folder}/{name}.parquet", SOURCE_SCHEMAS[name])
+    return stream_parquet(spark, f"{folder}/{name}.parquet", SOURCE_SCHEMAS[name], batch_bytes)
+
 
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None
+) -> DataFrame:
+    """Stream the Parquet files that arrive in a folder, or the rows of a single file.
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, or the rows of a single file."""
+    A batch takes files up to ``batch_bytes``. Without a limit it takes all that are waiting, which
+    keeps the files of one upload together.
+    """
     if SharedPath(spark, path).is_file():
         # The file source takes folders and patterns, so a lone file goes in as a pattern.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return spark.readStream.schema(schema).parquet(path)
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(path)

@@ -124,7 +124,8 @@ def stream_daily_totals(
     ``last_upload_date`` tells when that last happened.
     """
     store = store or Store.scratch(spark)
-    keep_daily_totals(store, stream_table(spark, sf_dir, "foodlog_uploads"), every)
+    uploads = stream_table(spark, sf_dir, "foodlog_uploads", batch_bytes=None)
+    keep_daily_totals(store, uploads, every)
     return store.read_or_empty(LIVE_DAILY_TOTALS).drop("week_start")
 
 
@@ -137,7 +138,7 @@ def stream_over_target_alerts(
     total at that point.
     """
     store = store or Store.scratch(spark)
-    uploads = stream_table(spark, sf_dir, "foodlog_uploads")
+    uploads = stream_table(spark, sf_dir, "foodlog_uploads", batch_bytes=None)
     raise_alerts(store, current_members(spark, sf_dir), uploads, every)
     return store.read_or_empty(ALERTS)
 

@@ -10,6 +10,7 @@ import pytest
 
 from intake_analytics.plans.history.sql import ENTRY_HISTORY
 from intake_analytics.plans.models import imputation, meal_plans, outlook, reliability, tastes
+from intake_analytics.plans.weekly.report import build_insights, current_report
 from intake_analytics.plans.weekly.sql import STAGED_FOODLOG, WEEKLY_REPORT
 from intake_analytics.schemas import MEALS
 from tests.awkward import CATALOG, awkward_tables
@@ -237,3 +238,15 @@ def test_the_guest_account_is_flagged_and_few_others(spark, source_dir):
     suspected = {row.user_id: row.suspected for row in rows if row.suspected}
     assert all(0 <= row.unreliability_score <= 1 for row in rows)
     assert suspected["U00000001"] == "shared" and len(suspected) < len(rows) / 4
+
+
+def test_trusted_figures_are_the_insights_without_the_suspects(spark, source_dir):
+    scores = reliability.unreliable_logger_detection(spark, source_dir).collect()
+    suspects = [row.user_id for row in scores if row.suspected]
+    report = current_report(spark, source_dir)
+    others = report.where(report.user_id.isNull() | ~report.user_id.isin(suspects))
+    result = reliability.trusted_compliance(spark, source_dir).collect()
+    for prefix, rows in (("", report), ("trusted_", others)):
+        insights = build_insights(rows, "").select("goal", "compliance_rate_pct", "avg_daily_kcal")
+        found = [(row.goal, *(row[prefix + n] for n in insights.columns[1:])) for row in result]
+        assert_same_rows([row for row in found if row[1] is not None], insights.collect())

@@ -1,6 +1,7 @@
 """Streams fed in waves, with restarts and a failure in between, end where the batch SQL does."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -105,6 +106,15 @@ def test_hourly_quality(spark, store, feed, awkward_dir):
     assert_matches_sql(store.read(monitor.HOURLY_QUALITY), awkward_dir, sql.HOURLY_QUALITY)
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, store, tmp_path, awkward_dir):
+    inbox = str(tmp_path / "inbox")
+    read_table(spark, awkward_dir, "foodlog_week").repartition(3).write.parquet(inbox)
+    monitor.keep_hourly_quality(store, stream_parquet(spark, inbox, FOODLOG, batch_bytes=1))
+    commits = Path(store.checkpoint_path(monitor.HOURLY_QUALITY.name), "commits")
+    assert len(list(commits.glob("[0-9]"))) == 3
+    assert_matches_sql(store.read(monitor.HOURLY_QUALITY), awkward_dir, sql.HOURLY_QUALITY)
+
+
 def test_current_targets(spark, store, feed, awkward_dir):
     def follow(store, stream):
         targets.keep_targets_current(store, read_table(spark, awkward_dir, "members"), stream)
