@@ -38,6 +38,7 @@ def map_chunks(
     work: Callable[[Iterator[pa.StructArray]], Iterable[Sequence | pa.Array]],
     schema: str,
     *others: Column,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """A column computed by ``work``, which gets a task's rows in chunks and yields their values.
 
@@ -49,7 +50,7 @@ def map_chunks(
         chunks = (
             batch[rows]
             for batch in batches
-            for rows in chunk_slices(pc.binary_length(batch.field("text")))
+            for rows in chunk_slices(pc.binary_length(batch.field("text")), chunk_bytes)
         )
         return (pa.array(values, result_type) for values in work(chunks))
 

@@ -3,11 +3,18 @@
 Bulky outputs are reported as digests, so that two runs are cheap to compare.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intake_analytics.llm.credentials import RULE_KINDS, find_secrets
 from intake_analytics.llm.decontamination import find_contamination
+from intake_analytics.llm.language import identify_languages, train_languages
 from intake_analytics.llm.near_duplicates import group_near_duplicates
+from intake_analytics.llm.personal_data import find_personal_data
+from intake_analytics.llm.personal_formats import RULES
+from intake_analytics.llm.pieces import encode_texts, load_codec
 from intake_analytics.llm.quality import judge_documents
 from intake_analytics.llm.rows import whole_text
 from intake_analytics.llm.sharding import write_shards
@@ -18,6 +25,26 @@ from intake_analytics.sources.scratch import scratch_folder
 SHARDS = 16
 
 
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds personal data, and how much of it the strict rules find."""
+    found = find_personal_data(read_documents(spark, sf_dir))
+    return found.select("doc_id", *_summary(F.col("personal_data"), RULES))
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, by models that never saw the third that is ``held_out``."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    docs = read_documents(spark, sf_dir).withColumn("held_out", held_out)
+    predicted = identify_languages(docs, train_languages(docs.where(~F.col("held_out"))))
+    return predicted.select("doc_id", "held_out", "lang_pred", "score", "bits_per_char", "rejected")
+
+
+def sentencepiece_tokens(spark: SparkSession, sf_dir: str, model: str | None = None) -> DataFrame:
+    """Each document's token ids, checked against the original library and by decoding them."""
+    encoded = encode_texts(read_documents(spark, sf_dir), load_codec(spark, model), verify=True)
+    return encoded.select("doc_id", "n_tokens", "token_ids", "parity", "round_trip")
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text statistics, the rules it breaks, and whether it and its host pass."""
     base_rules = F.lit(["too_short", "repeated_words"])
@@ -71,6 +98,12 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds secrets, and how many of them the fixed rules find."""
+    found = find_secrets(read_documents(spark, sf_dir))
+    return found.select("doc_id", *_summary(F.col("secrets"), RULE_KINDS))
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document repeats benchmark items, and whether that contaminates it."""
     found = find_contamination(read_documents(spark, sf_dir), read_benchmark(spark, sf_dir))
@@ -84,5 +117,25 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def _summary(findings: Column, rule_kinds: Iterable[str]) -> list[Column]:
+    """Counts and a digest of the rules' findings, then all findings as ``kind:start:end``."""
+
+    def listed(some: Column) -> Column:
+        return F.array_join(
+            F.transform(some, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"])),
+            ",",
+        )
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda own: own["kind"] == kind)).cast("long")
+
+    by_rule = F.filter(findings, lambda own: own["by_rule"])
+    return [
+        *(count(kind).alias(f"n_{kind}") for kind in rule_kinds),
+        _sha256(listed(by_rule)).alias("base_sha256"),
+        listed(findings).alias("spans"),
+    ]
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(text, 256)
