@@ -32,6 +32,14 @@ class State:
     def visits(self) -> float:
         return self.counts.sum()
 
+    def probabilities(self) -> np.ndarray:
+        """The more different characters of a class were seen, the more evenly it is shared out."""
+        evened = []
+        for counts in np.split(self.counts, _CLASS_STARTS[1:]):
+            shares = counts + max(1, np.count_nonzero(counts)) ** 2 / len(counts)
+            evened.append(counts.sum() * shares / shares.sum())
+        return (np.concatenate(evened) + SMOOTHING / (END + 1)) / (self.visits() + SMOOTHING)
+
 
 class Automaton(NamedTuple):
     """Per state and symbol, its log probability and the next state. State 0 is the start."""
@@ -144,9 +152,6 @@ def _freeze(states: list[State]) -> Automaton:
     lost = State()
     numbers = {state: number for number, state in enumerate([*states, lost])}
     return Automaton(
-        [
-            np.log((state.counts + SMOOTHING / (END + 1)) / (state.visits() + SMOOTHING)).tolist()
-            for state in numbers
-        ],
+        [np.log(state.probabilities()).tolist() for state in numbers],
         [[numbers[state.successors.get(label, lost)] for label in _CLASS_OF] for state in numbers],
     )

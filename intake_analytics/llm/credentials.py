@@ -71,7 +71,9 @@ class SecretScanner(NamedTuple):
         text = utf8.decode(errors="replace")
         runs = list(LONG_RUN.finditer(text))
         found = [(kind, *match.span(), True) for kind, match in _rule_matches(text, runs)]
-        found += [(kind, *c.span(), False) for c in _candidates(runs) if (kind := self.kind_of(c[0]))]
+        for candidate in _candidates(runs):
+            if kind := self.kind_of(candidate[0]):
+                found.append((kind, *candidate.span(), False))
         kept, reach = [], 0
         for kind, start, end, by_rule in sorted(found, key=lambda finding: finding[1]):
             if by_rule or end > reach:

@@ -132,8 +132,8 @@ def _scan(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 
 def _split_benchmark(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
     """Deal the items into parts that measure at most ``part_bytes`` besides their longest item."""
-    items = benchmark.select(F.col("item_id").cast("string"), text_bytes()).distinct()
-    size = F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0))
+    items = benchmark.select("item_id", "text").distinct()
+    size = F.octet_length(F.concat_ws("", "item_id", "text"))
     parts = 1
     while True:
         part = F.pmod(F.xxhash64("item_id", "text"), parts)
@@ -145,7 +145,7 @@ def _split_benchmark(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
 
 
 def _broadcast_windows(part: DataFrame, hasher: WindowHasher) -> Broadcast:
-    items = part.toArrow()
+    items = part.select(F.col("item_id").cast("string"), text_bytes()).toArrow()
     text, widths = bytearray(), set()
     hashes, offsets = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for item in items["text"]:

@@ -107,8 +107,8 @@ def redact(text: Column, findings: Column, mask: Callable[[Column], Column]) ->
             return F.array_join(F.slice(characters, start + 1, end - start), "")
 
         def up_to_mask(own: Column, place: Column) -> Column:
-            opens_a_run = own["start"] >= reach[place]
-            return F.when(opens_a_run, F.concat(between(reach[place], own["start"]), mask(own["kind"])))
+            gap = between(reach[place], own["start"])
+            return F.when(own["start"] >= reach[place], F.concat(gap, mask(own["kind"])))
 
         rest = between(F.array_max(ordered["end"]), F.size(characters))
         return F.concat_ws("", F.transform(ordered, up_to_mask), rest)

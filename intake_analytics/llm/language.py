@@ -106,8 +106,8 @@ def _lower_case(texts: pa.Array) -> list[str]:
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         groups = pa.table(batch).group_by(["lang", "calibrates"], use_threads=False)
-        groups = groups.aggregate([("text", "list")])
-        for lang, calibrates, texts in zip(groups["lang"], groups["calibrates"], groups["text_list"]):
+        groups = groups.aggregate([("text", "list")]).select(["lang", "calibrates", "text_list"])
+        for lang, calibrates, texts in zip(*groups.columns):
             for rows in chunk_slices(pc.binary_length(texts.values), _COUNT_CHUNK_BYTES):
                 keys = ngram_keys(_lower_case(texts.values[rows]))
                 ngrams, counts = np.unique(keys, return_counts=True)
@@ -121,7 +121,7 @@ def _estimate_models(counts: DataFrame, column: str, max_ngrams: int) -> dict[st
     totals = lookup(counts.groupBy("lang").agg(F.sum("count").alias("total")))
     kept = (
         counts.join(totals, "lang")
-        .orderBy(F.desc(F.col("count") / F.col("total")), "lang", "ngram")
+        .orderBy(F.desc(F.col("count") / F.col("total")), "ngram", "lang")
         .limit(max_ngrams)
         .toArrow()
     )

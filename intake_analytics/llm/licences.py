@@ -92,7 +92,7 @@ def _passages(text: Column) -> Column:
         return let(passages, lambda whole: F.array_union(whole, cut(whole, separator)))
 
     paragraphs = F.split(text, r"\n[^\p{L}\p{N}\n]*+\n")
-    blanked = F.transform(paragraphs, lambda own: F.when(own.rlike(VOCABULARY), own).otherwise("\0"))
+    blanked = F.transform(paragraphs, lambda p: F.when(p.rlike(VOCABULARY), p).otherwise("\0"))
     passages = cut(F.array(F.array_join(blanked, "\n\n")), r"\x00")
     for separator in (r"\n\n", r"\n", r"\.\s+"):
         passages = with_parts(passages, separator)
@@ -103,7 +103,8 @@ def _term_weights(passages: DataFrame, *keys: str) -> DataFrame:
     """One row per passage and ``term``, with the term's logarithmic ``frequency`` there."""
 
     def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+        following = F.slice(words, 2, F.size(words))
+        pairs = F.zip_with(words, following, lambda one, other: F.concat(one, F.lit(" "), other))
         return F.sort_array(F.concat(words, F.array_compact(pairs)))
 
     def count_runs(terms: Column) -> Column:
@@ -111,9 +112,11 @@ def _term_weights(passages: DataFrame, *keys: str) -> DataFrame:
             times = F.coalesce(F.get(starts, run + 1), F.size(terms)) - start
             return F.struct(terms[start].alias("term"), (1 + F.ln(times)).alias("frequency"))
 
-        new = F.transform(terms, lambda term, at: F.when(~term.eqNullSafe(F.get(terms, at - 1)), at))
+        def if_first(term: Column, place: Column) -> Column:
+            return F.when(~term.eqNullSafe(F.get(terms, place - 1)), place)
+
         return let(
-            F.array_compact(new),
+            F.array_compact(F.transform(terms, if_first)),
             lambda starts: F.transform(starts, lambda start, run: count(starts, start, run)),
         )
 

@@ -84,11 +84,11 @@ def fit_detector(
     model = boosting.fit_trees(rows[~held_out], labels[~held_out])
     model = boosting.calibrate(model, rows[held_out], labels[held_out])
     scores = model.probabilities(rows)
-    of_kind = {kind: held_out & (kinds == kind) for kind in KINDS}
-    return Detector(
-        model,
-        {k: boosting.threshold_for(scores[own], labels[own], precision) for k, own in of_kind.items()},
-    )
+    thresholds = {}
+    for kind in KINDS:
+        own = held_out & (kinds == kind)
+        thresholds[kind] = boosting.threshold_for(scores[own], labels[own], precision)
+    return Detector(model, thresholds)
 
 
 def find_personal_data(docs: DataFrame, detector: Detector | None = None) -> DataFrame:

@@ -47,7 +47,7 @@ HARMLESS_SHAPES = (
     *("xx:xx:xx:xx:xx:xx", "9###############", "***::***", "****** at *******.com", "#.#.9##.#"),
 )
 PLAIN_LEADS = ("", "***** ", "*** ******: ", "****. ", "*****, ** ", "\n", "**** (", "**** #### ")
-TAILS = ("", ".", " *****", ", *** ****", ". ****", "\n", ") ***", " ################")
+TAILS = ("", ".", " *****", ", *** ****", ". ****", "\n", ") ***", " 9###############")
 
 _PLACEHOLDERS = {
     "#": "0123456789",

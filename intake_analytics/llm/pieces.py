@@ -27,7 +27,8 @@ THREADS = 2
 # Texts on which a rebuilt tokenizer is most likely to differ from the original.
 PROBES = (
     *("", " ", "Plain words, then 12,345.6!", "  two  spaces  ", " " * 37 + "indented"),
-    *("tab\tand\r\nline\n\n", "<s> </s> <0x41>", "naïve Größe ﬁ ½", "日本語 😀", "a▁b", "-" * 41),
+    *("tab\tand\r\nline\n\n", "<s> </s> <0x41>", "naïve Größe ﬁ ½", "日本語 😀"),
+    *("a▁b", "-" * 41),
 )
 
 Encoder = Callable[[list[str]], list[list[int]]]
