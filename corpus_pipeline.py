@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result as Parquet for the next."""
+    """Apply the stages to the folder's ``documents``, storing each result for the next."""
     docs = read_documents(spark, sf_dir)
     with frugal_disk(spark):
         for _, stage in STAGES:
