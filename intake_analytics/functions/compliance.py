@@ -1,12 +1,13 @@
 """How intake is judged against a target, and how the verdict is put into words."""
 
+import operator
 from string import Formatter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from intake_analytics.functions.columns import ColumnOrName, as_column
-from intake_analytics.functions.numeric import exact, round_half_away, rounded_percent
+from intake_analytics.functions.numeric import in_decimals, round_half_away, rounded_percent
 
 ON_TRACK, SURPLUS, DEFICIT = "on_track", "surplus", "deficit"
 ON_TRACK_BAND_PCT = 10
@@ -38,7 +39,7 @@ def weekly_target(daily_target: ColumnOrName) -> Column:
 
 def calorie_delta(calories: ColumnOrName, target: ColumnOrName) -> Column:
     """Intake minus target, computed in decimals and rounded to one place."""
-    return round_half_away(exact(calories) - exact(target))
+    return round_half_away(in_decimals(operator.sub, calories, target))
 
 
 def goal_status(
@@ -48,9 +49,9 @@ def goal_status(
 
     An unknown intake or target counts as a deficit.
     """
-    delta = exact(calories) - exact(target)
-    within_band = F.abs(delta) * 100 <= exact(target) * band_pct
-    return F.when(within_band, ON_TRACK).when(delta > 0, SURPLUS).otherwise(DEFICIT)
+    slack = in_decimals(lambda had, due: due * band_pct - F.abs(had - due) * 100, calories, target)
+    is_above = as_column(calories) > as_column(target)
+    return F.when(slack >= 0, ON_TRACK).when(is_above, SURPLUS).otherwise(DEFICIT)
 
 
 def status_counts(status: ColumnOrName) -> list[Column]:
@@ -80,8 +81,8 @@ def feedback_message(
 ) -> Column:
     """The status's message with figures cut to whole kcal; null if one of them is missing."""
     values = {
-        "delta": F.abs(weekly_delta).try_cast("long").cast("string"),
-        "avg": as_column(daily_average).try_cast("long").cast("string"),
+        "delta": _whole_kcal(F.abs(weekly_delta)),
+        "avg": _whole_kcal(as_column(daily_average)),
         "target": as_column(daily_target).cast("string"),
         "goal": F.replace(goal, F.lit("_"), F.lit(" ")),
     }
@@ -93,6 +94,11 @@ def feedback_message(
     )
 
 
+def _whole_kcal(value: Column) -> Column:
+    beyond_a_long = F.when(F.isnotnull(value), F.format_string("%.0f", value.cast("double")))
+    return F.coalesce(value.try_cast("long").cast("string"), beyond_a_long)
+
+
 def _fill(template: str, values: dict[str, Column]) -> Column:
     # concat passes nulls on, where format_string would print the word "null".
     pieces = []

@@ -20,6 +20,7 @@ _FIELD = f'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _TEXT_BEFORE_COMMA = f'"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?+,'
 _NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+_NUMBER_PARTS = r"\A *+[+-]?(\d*+)\.?(\d*+)[eE]?([+-]?\d*+)"
 
 
 def split_fields(line: Column) -> Column:
@@ -54,8 +55,16 @@ def typed_value(text: Column, data_type: DataType) -> Column:
     if not isinstance(data_type, DoubleType | LongType):
         return F.when(~is_null_mark(text), text.try_cast(data_type))
     numeral = F.when(text.rlike(_NUMBER), text)
-    number = finite(numeral.try_cast("double"))
     if isinstance(data_type, DoubleType):
-        return number
-    whole = F.when(number == F.rint(number), number.try_cast("long"))
-    return F.coalesce(numeral.try_cast("long"), whole)
+        return finite(numeral.try_cast("double"))
+    return F.coalesce(numeral.try_cast("long"), _if_whole(numeral))
+
+
+def _if_whole(numeral: Column) -> Column:
+    """Judged by the digits, since a double would round a fine fraction away."""
+    before, after, exponent = (F.regexp_extract(numeral, _NUMBER_PARTS, part) for part in (1, 2, 3))
+    significant = F.length(F.rtrim(F.concat(before, after), F.lit("0")))
+    is_whole = significant - F.length(before) <= F.zeroifnull(exponent.try_cast("double"))
+    fits = F.abs(numeral.try_cast("double")) < 1e19
+    value = numeral.try_cast("decimal(20,0)").try_cast("long")
+    return F.when(significant == 0, 0).when(is_whole & fits, value)

@@ -1,15 +1,21 @@
-"""Sums, ratios and rounding whose results do not depend on row order or partitioning."""
+"""Sums, ratios and rounding that treat a double as the decimal it prints as.
+
+Results are doubles again, so no amount is too large: they are exact to a double's fifteen digits,
+and those do not depend on row order or partitioning.
+"""
 
 import math
-from decimal import Decimal
+import operator
+from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from intake_analytics.functions.columns import ColumnOrName, as_column
 
-EXACT = "decimal(26,6)"
-_MILLIONTH = Decimal("0.000001")
+_DECIMAL = "decimal(32,16)"
+# Below this, a double has room for six decimals.
+_ORDINARY_BELOW = 1e9
 
 
 def finite(value: ColumnOrName) -> Column:
@@ -19,36 +25,52 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def exact(value: ColumnOrName) -> Column:
-    """The value as a decimal with six places, or null if it does not fit."""
-    return as_column(value).try_cast(EXACT)
+def in_decimals(formula: Callable[..., Column], *values: ColumnOrName) -> Column:
+    """Add, subtract or scale values in decimal arithmetic, giving a double.
 
+    A value too large for that has no decimals to lose, and is taken as a double.
+    """
+    decimals, doubles = (
+        formula(*(as_column(value).try_cast(kind) for value in values))
+        for kind in (_DECIMAL, "double")
+    )
+    return F.coalesce(decimals.cast("double"), doubles)
 
-def exact_sum(value: ColumnOrName) -> Column:
-    """Aggregate finite doubles, taken to six places, into their exact decimal sum."""
-    wholes, millionths = _summed_parts(value)
-    return exact(wholes.try_cast("long") + millionths * _MILLIONTH)
 
+def exact_total(value: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """The decimal sum of a group's, or a window's, finite values; null only if there are none.
 
-def exact_total(value: ColumnOrName) -> Column:
-    """``exact_sum`` as a double, for a sum that is neither rounded nor added to afterwards."""
-    wholes, millionths = _summed_parts(value)
-    return (wholes * 1e6 + millionths) / 1e6
+    Whole parts and millionths are summed as integers, which is several times faster than making a
+    decimal of every row. Whatever else a value has, finer or larger, is carried in a third sum.
+    """
+    value = as_column(value).cast("double")
+    ordinary = F.when(F.abs(value) >= _ORDINARY_BELOW, 0.0).otherwise(value)
+    whole = F.rint(ordinary)
+    millionths = F.rint((ordinary - whole) * 1e6)
+    counted = (whole * 1e6 + millionths) / 1e6
+    finer = (value.cast(_DECIMAL) - counted.cast(_DECIMAL)).cast("double")
+    rest = F.when(counted == 0, value).when(counted != value, finer).otherwise(0.0)
+
+    sums = [F.sum(part) for part in (whole, millionths.cast("long"), rest)]
+    wholes, millionths, rests = sums if over is None else (own.over(over) for own in sums)
+    total = (wholes * 1e6 + millionths) / 1e6
+    is_mixed = total * rests != 0
+    return F.when(is_mixed, in_decimals(operator.add, total, rests)).otherwise(total + rests)
 
 
 def exact_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
-    """The decimal quotient to twelve places, or null for a zero denominator."""
-    return F.try_divide(exact(numerator), exact(denominator))
+    """The quotient to fifteen digits, so that an exact half stays one; null if divided by zero."""
+    return F.format_string("%.15g", F.try_divide(numerator, denominator)).try_cast("double")
 
 
 def exact_mean(value: ColumnOrName) -> Column:
-    """Aggregate finite doubles into their decimal mean, skipping nulls."""
-    return exact_ratio(exact_sum(value), F.count(value))
+    """Aggregate finite values into their decimal mean, skipping nulls."""
+    return exact_ratio(exact_total(value), F.count(value))
 
 
-def round_half_away(decimal: ColumnOrName, places: int = 1) -> Column:
-    """Round an exact decimal to a double, with halves going away from zero."""
-    return F.round(decimal, places).cast("double")
+def round_half_away(value: ColumnOrName, places: int = 1) -> Column:
+    """Round the decimal that a double prints as, with halves going away from zero."""
+    return F.round(value, places)
 
 
 def round_half_even(value: ColumnOrName, places: int = 1) -> Column:
@@ -65,21 +87,10 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
 def rounded_percent(part: ColumnOrName, whole: ColumnOrName, *, half_even: bool = False) -> Column:
     """A percentage rounded exactly to one place; halves go away from zero unless ``half_even``."""
     rounding = F.bround if half_even else F.round
-    return (rounding(exact_ratio(part, whole), 3) * 100).cast("double")
+    return F.rint(rounding(exact_ratio(part, whole), 3) * 1000) / 10
 
 
 def clamp(value: ColumnOrName, low: float, high: float) -> Column:
     """The value limited to ``low``..``high``; null stays null."""
     value = as_column(value)
     return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
-def _summed_parts(value: ColumnOrName) -> tuple[Column, Column]:
-    """The sums of the whole parts and of the millionths.
-
-    Both are sums of primitive integers that meet once per group, which is several times faster
-    than making a decimal of every row.
-    """
-    value = as_column(value)
-    whole = F.rint(value)
-    return F.sum(whole), F.sum(F.rint((value - whole) * 1e6).try_cast("long"))

@@ -12,6 +12,8 @@ from intake_analytics.functions.numeric import finite, round_half_even
 # Atwater factors: kcal per gram of protein, carbohydrate and fat.
 KCAL_PER_GRAM = (4, 4, 9)
 MISMATCH_TOLERANCE_KCAL = 20
+# The energy that a kilogram of body weight stores.
+KCAL_PER_KG = 7700
 
 # Revised Harris-Benedict equation (Roza and Shizgal, 1984): base, per kg, per cm, per year.
 MALE_BASAL_TERMS = (88.362, 13.397, 4.799, 5.677)
@@ -63,9 +65,14 @@ def energy_expenditure(basal: ColumnOrName, activity_level: ColumnOrName) -> Col
     return as_column(basal) * _by_label(activity_level, ACTIVITY_FACTORS, default)
 
 
+def goal_adjustment(goal: ColumnOrName) -> Column:
+    """The kcal that the goal adds to a day; an unknown goal means maintenance."""
+    return _by_label(goal, GOAL_ADJUSTMENTS, 0)
+
+
 def calorie_target(expenditure: ColumnOrName, goal: ColumnOrName) -> Column:
-    """Whole kcal to eat in a day for the goal; an unknown goal means maintenance."""
-    return F.rint(as_column(expenditure) + _by_label(goal, GOAL_ADJUSTMENTS, 0)).try_cast("long")
+    """Whole kcal to eat in a day for the goal."""
+    return F.rint(as_column(expenditure) + goal_adjustment(goal)).try_cast("long")
 
 
 def _by_label(label: ColumnOrName, values: dict[str, float], default: float) -> Column:

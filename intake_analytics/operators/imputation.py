@@ -27,7 +27,7 @@ class GroupMeans:
         """Measure the rows in one pass."""
         value, gaps = finite(column), Observation()
         groups = rows.groupBy(by).agg(
-            exact_mean(value).cast("double").alias("_mean"), F.bool_or(value.isNull()).alias("_gap")
+            exact_mean(value).alias("_mean"), F.bool_or(value.isNull()).alias("_gap")
         )
         means = lookup(groups.observe(gaps, F.count_if("_gap").alias("groups")))
         return cls(column, by, means, had_gaps=gaps.get["groups"] > 0)

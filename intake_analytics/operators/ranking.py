@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from intake_analytics.functions.numeric import exact
+from intake_analytics.functions.numeric import exact_mean
 from intake_analytics.operators.joins import join_null_safe
 
 # Each band of values is about 1.6% wider than the one below it.
@@ -52,5 +52,5 @@ def exact_medians(
         value_ranks(rows, groups, value, weight)
         .where(touches_middle)
         .groupBy(*groups)
-        .agg(F.avg(exact(value)).cast("double").alias(name))
+        .agg(exact_mean(value).alias(name))
     )

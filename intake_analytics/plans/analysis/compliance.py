@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from intake_analytics.functions import compliance
 from intake_analytics.functions.draws import DEFAULT_SEED, Draws
 from intake_analytics.functions.numeric import (
-    exact_sum,
+    exact_total,
     finite,
     percent,
     round_half_away,
@@ -84,7 +84,7 @@ def measure_cleaning(members: DataFrame, submissions: DataFrame) -> DataFrame:
     totals = (
         raw.unionByName(stages, allowMissingColumns=True)
         .groupBy("user_id")
-        .agg(*(round_half_away(exact_sum(name)).alias(name) for name in sums))
+        .agg(*(round_half_away(exact_total(name)).alias(name) for name in sums))
     )
     target = compliance.weekly_target("daily_calorie_target")
     return (

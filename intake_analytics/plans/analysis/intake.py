@@ -1,15 +1,17 @@
 """Daily intake over time. Inputs hold one row per user and date, which bounds every window."""
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from intake_analytics.functions.numeric import exact, exact_mean, finite, round_half_away
+from intake_analytics.functions.numeric import exact_mean, finite, in_decimals, round_half_away
 from intake_analytics.operators.dedup import keep_latest
 from intake_analytics.operators.joins import join_as_of
 from intake_analytics.plans.history.foodlog import archived_days
 from intake_analytics.plans.history.members import CHANGE_ORDER, is_closure
+from intake_analytics.sources.store import Store
 from intake_analytics.sources.tables import read_table
 
 TRAILING_PERIODS_DAYS = (7, 28)
@@ -64,7 +66,7 @@ def daily_weigh_ins(updates: DataFrame) -> DataFrame:
 def intake_between_weigh_ins(weigh_ins: DataFrame, days: DataFrame) -> DataFrame:
     """For each two successive weigh-ins, the weight change and the calories logged between them."""
     by_date = Window.partitionBy("user_id").orderBy("date")
-    change = F.lead(exact("weight_kg")).over(by_date) - exact("weight_kg")
+    change = in_decimals(operator.sub, F.lead("weight_kg").over(by_date), "weight_kg")
     periods = weigh_ins.select(
         "user_id",
         F.col("date").alias("from_date"),
@@ -77,7 +79,7 @@ def intake_between_weigh_ins(weigh_ins: DataFrame, days: DataFrame) -> DataFrame
         .groupBy("user_id", "from_date")
         .agg(
             F.count("daily_calories").alias("days_logged"),
-            exact_mean("daily_calories").cast("double").alias("avg_daily_calories"),
+            exact_mean("daily_calories").alias("avg_daily_calories"),
         )
     )
     closed = periods.where(F.isnotnull("to_date"))
@@ -103,38 +105,43 @@ def estimate_quantiles(
     )
 
 
-def rolling_intake(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rolling_intake(spark: SparkSession, sf_dir: str, store: Store | None = None) -> DataFrame:
     """Smooth each user's daily calories over the last week and the last four.
 
     A row per user and logged date. Days without calories are skipped, so a pause does not look like
     fasting.
     """
-    return trailing_averages(archived_days(spark, sf_dir))
+    return trailing_averages(archived_days(spark, sf_dir, store))
 
 
-def unusual_intake_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+def unusual_intake_days(spark: SparkSession, sf_dir: str, store: Store | None = None) -> DataFrame:
     """Days that are out of character for a user, and so probably logged wrongly.
 
     A row per day more than five median deviations above or below the user's median. It takes a week
     of logged days to tell.
     """
-    return find_unusual_days(archived_days(spark, sf_dir))
+    return find_unusual_days(archived_days(spark, sf_dir, store))
 
 
-def weight_change_vs_intake(spark: SparkSession, sf_dir: str) -> DataFrame:
+def weight_change_vs_intake(
+    spark: SparkSession, sf_dir: str, store: Store | None = None
+) -> DataFrame:
     """Pair what members ate with what their weight then did.
 
     A row per two successive weigh-ins of a user, with the change and the mean calories of the
     logged days from the first up to the second.
     """
     weigh_ins = daily_weigh_ins(read_table(spark, sf_dir, "member_updates"))
-    return intake_between_weigh_ins(weigh_ins, archived_days(spark, sf_dir))
+    return intake_between_weigh_ins(weigh_ins, archived_days(spark, sf_dir, store))
 
 
-def approx_intake_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_intake_quantiles(
+    spark: SparkSession, sf_dir: str, store: Store | None = None
+) -> DataFrame:
     """What low, ordinary and high days look like for each goal.
 
     A row per goal and percentile of daily calories. Unlike a mean, these are not moved by a shared
     account.
     """
-    return estimate_quantiles(read_table(spark, sf_dir, "members"), archived_days(spark, sf_dir))
+    members = read_table(spark, sf_dir, "members")
+    return estimate_quantiles(members, archived_days(spark, sf_dir, store))

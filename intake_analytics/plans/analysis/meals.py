@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from intake_analytics.functions.dates import epoch_seconds
-from intake_analytics.functions.numeric import exact_mean, exact_sum, percent
+from intake_analytics.functions.numeric import exact_mean, exact_total, percent
 from intake_analytics.plans.weekly.report import current_entries
 from intake_analytics.schemas import MEALS
 
@@ -18,7 +18,7 @@ def profile_meal_times(entries: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("entries"),
             F.count_distinct("user_id").alias("users"),
-            exact_mean("calories").cast("double").alias("avg_calories"),
+            exact_mean("calories").alias("avg_calories"),
         )
         .withColumn("share_pct", percent("entries", same_day_and_meal))
     )
@@ -37,13 +37,13 @@ def describe_meal_patterns(entries: DataFrame) -> DataFrame:
         .withColumn("meal", F.when(label.isin(*MEALS), label).otherwise("other"))
         .groupBy("user_id", "date")
         .agg(
-            *(exact_sum(F.when(meal == kind, F.col("calories"))).alias(kind) for kind in kinds),
+            *(exact_total(F.when(meal == kind, F.col("calories"))).alias(kind) for kind in kinds),
             F.bool_or(meal == "breakfast").alias("had_breakfast"),
             (F.max(seconds) - F.min(seconds)).alias("span_seconds"),
         )
     )
     return days.groupBy("user_id").agg(
-        *(F.zeroifnull(F.sum(kind)).cast("double").alias(f"{kind}_calories") for kind in kinds),
+        *(F.zeroifnull(exact_total(kind)).alias(f"{kind}_calories") for kind in kinds),
         F.count("date").alias("days_logged"),
         F.count_if(F.isnotnull("date") & ~F.col("had_breakfast")).alias("days_without_breakfast"),
         (F.avg("span_seconds") / 60).alias("avg_span_minutes"),

@@ -12,14 +12,15 @@ from intake_analytics.functions.numeric import (
     round_half_away,
     rounded_percent,
 )
+from intake_analytics.functions.nutrition import KCAL_PER_KG
 from intake_analytics.operators.joins import lookup
 from intake_analytics.plans.analysis.intake import daily_weigh_ins
 from intake_analytics.plans.history.foodlog import archived_entries, dated_entries
 from intake_analytics.plans.weekly.cleaning import profile_expenditure
 from intake_analytics.plans.weekly.report import current_members, current_report
+from intake_analytics.sources.store import Store
 from intake_analytics.sources.tables import read_table
 
-KCAL_PER_KG = 7700
 MIN_DAYS = 7
 FLAG_FROM_SCORE = 0.5
 
@@ -94,23 +95,26 @@ def discount_suspects(report: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def unreliable_logger_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
+def unreliable_logger_detection(
+    spark: SparkSession, sf_dir: str, store: Store | None = None
+) -> DataFrame:
     """Which accounts to leave out of compliance figures, and on what evidence.
 
     A row per user with a dated entry: their habits, a score for each kind of doubt, and what they
     are ``suspected`` of, if anything.
     """
     weigh_ins = daily_weigh_ins(read_table(spark, sf_dir, "member_updates"))
-    return score_loggers(current_members(spark, sf_dir), weigh_ins, archived_entries(spark, sf_dir))
+    entries = archived_entries(spark, sf_dir, store)
+    return score_loggers(current_members(spark, sf_dir), weigh_ins, entries)
 
 
-def trusted_compliance(spark: SparkSession, sf_dir: str) -> DataFrame:
+def trusted_compliance(spark: SparkSession, sf_dir: str, store: Store | None = None) -> DataFrame:
     """How far suspected accounts distort this week's insights.
 
     A row per goal, with its compliance rate and mean daily calories both with and without them. One
     shared account can weigh as much as hundreds of members in that mean.
     """
-    scores = unreliable_logger_detection(spark, sf_dir)
+    scores = unreliable_logger_detection(spark, sf_dir, store)
     return discount_suspects(current_report(spark, sf_dir), scores)
 
 

@@ -6,10 +6,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from intake_analytics.functions.columns import leading
 from intake_analytics.functions.dates import read_day
 from intake_analytics.functions.numeric import (
-    exact_ratio,
-    exact_sum,
+    exact_mean,
+    exact_total,
     finite,
     percent,
     rounded_percent,
@@ -30,6 +31,7 @@ from intake_analytics.plans.weekly.report import (
     run_stamp,
 )
 from intake_analytics.plans.weekly.staging import require_readable_dates
+from intake_analytics.schemas import ENTRY_KEY
 from intake_analytics.sources.store import Table
 from intake_analytics.sources.tables import read_table
 
@@ -89,6 +91,49 @@ def audit_run(members: DataFrame, submissions: DataFrame) -> DataFrame:
     )
 
 
+def profile_daily_totals(submissions: DataFrame) -> DataFrame:
+    """One row on the calories per user and day as logged, and on the dates of those days."""
+    days = (
+        dated_submissions(submissions)
+        .groupBy("user_id", "date")
+        .agg(F.zeroifnull(exact_total(finite("calories"))).alias("calories"))
+    )
+    return days.agg(
+        F.count("*").alias("user_days"),
+        exact_mean("calories").alias("mean_daily_calories"),
+        F.min("calories").alias("min_daily_calories"),
+        F.max("calories").alias("max_daily_calories"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )
+
+
+def profile_mismatches(submissions: DataFrame) -> DataFrame:
+    """One row on the submissions whose logged calories disagree with their grams."""
+    return submissions.agg(
+        F.count("*").alias("raw_rows"), F.count_if(is_raw_mismatch()).alias("mismatched_rows")
+    ).withColumn("mismatch_pct", percent("mismatched_rows", "raw_rows"))
+
+
+def describe_raw_layer(members: DataFrame, submissions: DataFrame) -> DataFrame:
+    """One row with the size, the defects and the daily calories of two uncleaned tables."""
+    copies = submissions.groupBy(*ENTRY_KEY).count()
+    figures = _side_by_side(
+        members.agg(
+            F.count("*").alias("member_rows"),
+            F.count_if(finite("height_cm").isNull()).alias("heights_missing"),
+            F.count_if(F.isnull("activity_level")).alias("activity_missing"),
+        ),
+        copies.agg(
+            F.zeroifnull(F.sum("count")).alias("log_rows"),
+            F.zeroifnull(F.sum(F.col("count") - 1)).alias("duplicate_rows"),
+        ),
+        profile_mismatches(submissions).select("mismatch_pct"),
+        profile_daily_totals(submissions),
+    )
+    return figures.select(leading(["member_rows", "log_rows"], figures.columns))
+
+
 def run_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The row counts of all layers and the work that cleaning did, in one row.
 
@@ -130,17 +175,8 @@ def raw_daily_total_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     One row with the number of such days and their mean, lowest and highest total. Copies still
     count and nothing is repaired.
     """
-    days = (
-        dated_submissions(read_table(spark, sf_dir, "foodlog_week"))
-        .groupBy("user_id", "date")
-        .agg(F.zeroifnull(exact_sum(finite("calories"))).alias("calories"))
-    )
-    return days.agg(
-        F.count("*").alias("user_days"),
-        exact_ratio(F.sum("calories"), F.count("*")).cast("double").alias("mean_daily_calories"),
-        F.min("calories").cast("double").alias("min_daily_calories"),
-        F.max("calories").cast("double").alias("max_daily_calories"),
-    )
+    profile = profile_daily_totals(read_table(spark, sf_dir, "foodlog_week"))
+    return profile.drop("first_date", "last_date")
 
 
 def raw_mismatch_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -148,11 +184,7 @@ def raw_mismatch_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     It covers all submissions as received, so it measures the app and not the cleaning.
     """
-    return (
-        read_table(spark, sf_dir, "foodlog_week")
-        .agg(F.count("*").alias("raw_rows"), F.count_if(is_raw_mismatch()).alias("mismatched_rows"))
-        .withColumn("mismatch_pct", percent("mismatched_rows", "raw_rows"))
-    )
+    return profile_mismatches(read_table(spark, sf_dir, "foodlog_week"))
 
 
 def unreadable_dates(spark: SparkSession, sf_dir: str, strict: bool = False) -> DataFrame:

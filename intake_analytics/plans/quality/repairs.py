@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from intake_analytics.functions import compliance
 from intake_analytics.functions.numeric import (
-    exact_sum,
     exact_total,
     finite,
     percent,
@@ -60,8 +59,8 @@ def estimate_missing_calories(
         .agg(
             F.count_if(lacking).alias("entries_without_calories"),
             F.count_if(lacking & completed.isNotNull()).alias("entries_estimated"),
-            round_half_away(exact_sum("calories")).alias("reported_calories"),
-            round_half_away(exact_sum(completed)).alias("completed_calories"),
+            round_half_away(exact_total("calories")).alias("reported_calories"),
+            round_half_away(exact_total(completed)).alias("completed_calories"),
         )
         .where(F.col("entries_without_calories") > 0)
     )

@@ -48,7 +48,12 @@ def _value(schema: StructType, name: str) -> str:
         return text
     number = rf"""(CASE WHEN regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
         THEN {finite(f"TRY_CAST({text} AS DOUBLE)")} END)"""
-    whole = f"(CASE WHEN {number} % 1 = 0 THEN TRY_CAST({number} AS BIGINT) END)"
+    integer = f"TRY_CAST({number} AS BIGINT)"
+    written, kept = (
+        f"trim(regexp_replace({own}, '[eE].*|[^0-9]', '', 'g'), '0')"
+        for own in (text, f"{integer}::VARCHAR")
+    )
+    whole = f"(CASE WHEN {number} % 1 = 0 AND {written} = {kept} THEN {integer} END)"
     return whole if data_type == LONG else number
 
 
@@ -164,6 +169,17 @@ SELECT count(*) AS raw_rows, count(*) FILTER ({finite(RAW_GAP)} > 20) AS mismatc
     100 * mismatched_rows / nullif(raw_rows, 0) AS mismatch_pct
 FROM foodlog_week"""
 
+RAW_LAYER_FIGURES = f"""
+SELECT (SELECT count(*) FROM members) AS member_rows, raw_rows AS log_rows,
+    member_rows - (SELECT count({finite("height_cm")}) FROM members) AS heights_missing,
+    member_rows - (SELECT count(activity_level) FROM members) AS activity_missing,
+    raw_rows - (SELECT count(*) FROM (
+        SELECT DISTINCT user_id, timestamp, food_item FROM foodlog_week)) AS duplicate_rows,
+    mismatch_pct, days.*, dates.*
+FROM ({RAW_MISMATCH_RATE}), ({RAW_DAILY_TOTAL_PROFILE}) days, (
+    SELECT min({EATEN_ON}) AS first_date, max({EATEN_ON}) AS last_date
+    FROM foodlog_week WHERE user_id IS NOT NULL) dates"""
+
 UNREADABLE_DATES = f"""
 SELECT 'join_date' AS column_name, join_date AS bad_text, count(*) AS row_count,
     min(user_id) AS first_user_id

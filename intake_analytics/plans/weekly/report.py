@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from intake_analytics.functions import compliance
 from intake_analytics.functions.dates import distinct_days, week_start
 from intake_analytics.functions.numeric import (
-    exact,
     exact_mean,
     exact_ratio,
-    exact_sum,
+    exact_total,
+    in_decimals,
     round_half_away,
     rounded_percent,
 )
-from intake_analytics.functions.nutrition import macro_energies
+from intake_analytics.functions.nutrition import macro_energies, macro_energy
 from intake_analytics.operators.joins import splittable
 from intake_analytics.plans.weekly.cleaning import clean_foodlog, clean_members
 from intake_analytics.plans.weekly.staging import write_staging
 from intake_analytics.plans.weekly.tables import INSIGHTS, REPORT, STAGED_FOODLOG, STAGED_MEMBERS
 from intake_analytics.schemas import AMOUNTS, GRAMS
+from intake_analytics.sources.database import Database
 from intake_analytics.sources.store import Store
 from intake_analytics.sources.tables import read_table
 
@@ -39,25 +40,29 @@ def sum_weeks(entries: DataFrame) -> DataFrame:
     has_calories = F.isnotnull("calories")
     undated_day = F.bool_or(has_calories & F.isnull("date")).cast("int")
     weeks = entries.groupBy("user_id", week_start("date")).agg(
-        *(exact_sum(name).alias(name) for name in AMOUNTS),
+        *(exact_total(name).alias(name) for name in AMOUNTS),
         distinct_days("date").alias("days"),
         (distinct_days(F.when(has_calories, F.col("date"))) + undated_day).alias("calorie_days"),
         F.count("*").alias("entries"),
         F.count_if("macro_mismatch").alias("mismatches"),
     )
-    daily_average = exact_ratio(F.sum("calories"), F.sum("calorie_days"))
-    return weeks.groupBy("user_id").agg(
-        *(round_half_away(F.sum(name)).alias(f"weekly_{name}") for name in AMOUNTS),
-        round_half_away(daily_average).alias("avg_daily_calories"),
-        F.sum("days").alias("days_logged"),
-        rounded_percent(F.sum("mismatches"), F.sum("entries")).alias("data_quality_mismatch_pct"),
+    totals = weeks.groupBy("user_id").agg(
+        *(exact_total(name).alias(name) for name in AMOUNTS),
+        *(F.sum(name).alias(name) for name in ("days", "calorie_days", "entries", "mismatches")),
+    )
+    return totals.select(
+        "user_id",
+        *(round_half_away(name).alias(f"weekly_{name}") for name in AMOUNTS),
+        round_half_away(exact_ratio("calories", "calorie_days")).alias("avg_daily_calories"),
+        F.col("days").alias("days_logged"),
+        rounded_percent("mismatches", "entries").alias("data_quality_mismatch_pct"),
     )
 
 
 def macro_shares() -> dict[str, Column]:
     """Each macro's percentage of the energy in the weekly grams of ``sum_weeks``."""
-    protein, carbs, fat = macro_energies(*(exact(f"weekly_{name}") for name in GRAMS))
-    total = protein + carbs + fat
+    grams = [f"weekly_{name}" for name in GRAMS]
+    (protein, carbs, fat), total = macro_energies(*grams), in_decimals(macro_energy, *grams)
     return {
         "macro_protein_pct": rounded_percent(protein, total),
         "macro_carbs_pct": rounded_percent(carbs, total),
@@ -108,18 +113,18 @@ def build_insights(report: DataFrame, stamp: str) -> DataFrame:
     )
 
 
-def write_report(store: Store, stamp: str) -> int:
+def write_report(store: Store | Database, stamp: str) -> int:
     """Replace the stored report from the two staging tables."""
     report = build_report(store.read(STAGED_MEMBERS), store.read(STAGED_FOODLOG), stamp)
     return store_report(store, report)
 
 
-def store_report(store: Store, report: DataFrame) -> int:
+def store_report(store: Store | Database, report: DataFrame) -> int:
     """Replace the stored report. Files are sorted by user, so a lookup skips most of each one."""
     return store.replace(REPORT, report.sortWithinPartitions("user_id"))
 
 
-def write_insights(store: Store, stamp: str) -> int:
+def write_insights(store: Store | Database, stamp: str) -> int:
     """Replace the stored insights from the stored report."""
     return store.replace(INSIGHTS, build_insights(store.read(REPORT), stamp))
 

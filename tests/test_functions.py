@@ -31,13 +31,14 @@ def test_finite_nulls_nan_and_infinities(check):
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_exact_sum_equals_decimal_arithmetic(spark, partitions):
+def test_an_exact_total_equals_decimal_arithmetic(spark, partitions):
     draw = random.Random(3)
     values = [
         Decimal(draw.randint(-(10**12), 10**12)).scaleb(-draw.randint(3, 6)) for _ in range(5000)
     ]
     rows = frame(spark, [(float(value),) for value in values] + [(None,)], "x double")
-    assert rows.repartition(partitions).agg(numeric.exact_sum("x")).first()[0] == sum(values)
+    total = rows.repartition(partitions).agg(numeric.exact_total("x")).first()[0]
+    assert total == float(sum(values))
 
 
 def test_an_exact_total_has_no_error_from_adding_doubles(spark):
@@ -46,10 +47,13 @@ def test_an_exact_total_has_no_error_from_adding_doubles(spark):
     assert rows.where("x IS NULL").agg(numeric.exact_total("x")).first()[0] is None
 
 
-@pytest.mark.parametrize("values", [[], [None], [1e300, 1.0]])
-def test_exact_sum_is_null_without_values_or_out_of_range(spark, values):
-    rows = frame(spark, [(value,) for value in values], "x double")
-    assert rows.agg(numeric.exact_sum("x")).first()[0] is None
+def test_an_exact_total_keeps_fine_and_huge_amounts(spark):
+    groups = [["100.0499996"], ["0.0499996", "0.0000001", "0.0000003", "7"], ["1e-20"], ["0"]]
+    groups += [["1e19", "500"], ["1e300", "1"], ["1e19", "-1e19", "0.1"], ["1234567890.1", "0.2"]]
+    rows = [(number, float(value)) for number, group in enumerate(groups) for value in group]
+    totals = frame(spark, rows, "g int, x double").groupBy("g").agg(numeric.exact_total("x"))
+    expected = [float(sum(map(Decimal, group))) for group in groups]
+    assert [total for _, total in sorted(totals.collect())] == expected
 
 
 def test_halves_round_to_even_in_cleaning(check):
@@ -171,7 +175,9 @@ def test_csv_values_are_typed(check):
     no_numbers = [(bad, None) for bad in ("12g", "72,5", "1d", "NaN", "Infinity", "1e999", "\t5")]
     check(typed(DOUBLE), "t string", [(" -.5 ", -0.5), ("+7.", 7.0), ("1E2", 100.0), *no_numbers])
     wholes = [("34.0", 34), ("3.4e1", 34), ("34.5", None), (str(2**53 + 1), 2**53 + 1)]
-    check(typed(LONG), "t string", [*wholes, ("1e30", None), *no_numbers])
+    wholes += [("3400e-2", 34), (" -0.0e999 ", 0), ("+.5E1", 5), (f"{2**53 + 1}.0", 2**53 + 1)]
+    fractions = [(fine, None) for fine in ("1e-999", "34.00000000000000001", "3401e-2")]
+    check(typed(LONG), "t string", [*wholes, *fractions, ("1e30", None), *no_numbers])
     check(typed(STRING), "t string", [("007", "007"), (" NA", " NA"), ("NA", None), ("", None)])
 
 
