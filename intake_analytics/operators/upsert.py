@@ -1,32 +1,39 @@
-"""Upserts by key into a stored table."""
+"""Changing a stored table at the cost of the changes, however much it holds."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from intake_analytics.operators.dedup import keep_latest
-from intake_analytics.sources.partitions import partitions_of
+from intake_analytics.functions.columns import computed_once, leading
+from intake_analytics.operators.joins import join_null_safe, lookup
+from intake_analytics.sources.partitions import in_partitions, partitions_of
 from intake_analytics.sources.store import Store, Table
 
-# Part of the stored layout: existing tables must be rebuilt if this changes.
-KEY_BUCKETS = 16
 
+def upsert(store: Store, table: Table, versions: DataFrame) -> int:
+    """Append versions of rows to a table that merges them, and return their number."""
+    store.compact(table)
+    return store.append(table, versions)
 
-def upsert_latest(
-    store: Store, table: Table, changes: DataFrame, key: str, version: Sequence[str]
-) -> None:
-    """Keep each key's row with the greatest ``version`` in a table partitioned by key bucket.
 
-    Only the buckets of changed keys are read and rewritten, a large bucket by many tasks. The
-    outcome does not depend on the order of changes or on how often they are applied.
-    """
-    bucket = table.partition_by
-    changes = changes.withColumn(bucket, F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int"))
-
-    def merge(stored: DataFrame) -> DataFrame:
-        rows = stored.unionByName(changes.select(stored.columns))
-        return keep_latest(rows, [key], version).hint("rebalance", bucket)
+def touched_rows(
+    store: Store, table: Table, changes: DataFrame, keys: Sequence[str], batch_id: int | None
+) -> DataFrame:
+    """The current rows, apart from ``batch_id``, that share their ``keys`` with a change.
 
-    if touched := partitions_of(changes, bucket):
-        store.rewrite_partitions(table, touched, merge)
+    ``changes`` also has the table's partition column. Only those that fall in a stored partition
+    count, which is usually the few late ones. Only their partitions are read, and while they are
+    few enough to broadcast, all other stored rows are dropped right at the scan.
+    """
+    if not store.exists(table):
+        return store.read_or_empty(table)
+    partition = table.partition_by
+    wanted = lookup(
+        changes.select(leading([partition], keys))
+        .withColumn(partition, computed_once(partition))
+        .where(in_partitions(partition, store.appended_partitions(table)))
+        .distinct()
+    )
+    stored = store.read_other_batches(table, batch_id)
+    nearby = stored.where(in_partitions(partition, partitions_of(wanted, partition)))
+    return table.current(join_null_safe(nearby, wanted.select(*keys), keys, "left_semi"))

@@ -7,12 +7,14 @@ from intake_analytics.operators.dedup import keep_latest
 from intake_analytics.operators.joins import lookup
 from intake_analytics.plans.history.foodlog import new_uploads, upload_dates
 from intake_analytics.plans.history.members import CHANGE_ORDER, is_closure
-from intake_analytics.schemas import FOODLOG_UPLOADS
+from intake_analytics.schemas import DATE, FOODLOG_UPLOADS, STRING, schema
 from intake_analytics.sources.scratch import materialize
 from intake_analytics.sources.store import Store, Table
 from intake_analytics.sources.tables import read_table
 
 ARCHIVE = Table("archive", "foodlog_uploads", FOODLOG_UPLOADS, partition_by="upload_date")
+# Digests of who was erased from which upload, so that copying it again brings nobody back.
+ERASED = Table("archive", "erased", schema(upload_date=DATE, account=STRING))
 
 
 def closed_accounts(updates: DataFrame) -> DataFrame:
@@ -41,6 +43,8 @@ def erase_users(store: Store, users: DataFrame) -> DataFrame:
         )
     )
     if affected := upload_dates(before.where(F.col("rows_erased") > 0)):
+        erased = store.read(ARCHIVE).join(doomed, "user_id", "left_semi")
+        store.append(ERASED, _with_account(erased.select("upload_date", "user_id").distinct()))
         store.rewrite_partitions(
             ARCHIVE, affected, lambda rows: rows.join(doomed, "user_id", "left_anti")
         )
@@ -61,7 +65,13 @@ def closed_account_erasure(
     source table is only read.
     """
     store = store or Store.scratch(spark)
-    # Each upload is copied only once, so that erased rows never come back.
     with new_uploads(store, ARCHIVE, read_table(spark, sf_dir, "foodlog_uploads")) as uploads:
+        if store.exists(ERASED):
+            erased = lookup(store.read(ERASED))
+            uploads = _with_account(uploads).join(erased, ERASED.schema.names, "left_anti")
         store.replace_partitions(ARCHIVE, uploads)
     return erase_users(store, closed_accounts(read_table(spark, sf_dir, "member_updates")))
+
+
+def _with_account(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("account", F.sha2("user_id", 256))

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from intake_analytics.functions.columns import computed_once
 from intake_analytics.functions.dates import read_day, week_start
 from intake_analytics.functions.numeric import exact_total
 from intake_analytics.operators.dedup import keep_smallest, keep_unseen
+from intake_analytics.operators.upsert import touched_rows, upsert
 from intake_analytics.plans.weekly.cleaning import finite_amounts, repair_calories
 from intake_analytics.schemas import (
     AMOUNTS,
@@ -23,12 +25,11 @@ from intake_analytics.schemas import (
     STRING,
     schema,
 )
-from intake_analytics.sources.partitions import Partitions, in_partitions, partitions_of
 from intake_analytics.sources.store import Store, Table
 from intake_analytics.sources.tables import read_table
 
 # Copies of an entry share the week in which it was eaten. Partitioning by that week lets a merge
-# read the few weeks that an upload touches, however long the history grows.
+# skip the stored rows for all but an upload's late entries.
 HISTORY = Table(
     "history",
     "entries",
@@ -49,11 +50,23 @@ HISTORY = Table(
 )
 HISTORY_KEY = ("user_id", "timestamp_text", "food_item")
 
+
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    sightings = versions.select(
+        (-F.unix_date("upload_date")).alias("age"),
+        *FOODLOG_UPLOADS.names,
+        F.explode("upload_dates").alias("seen"),
+    )
+    all_uploads = F.collect_set("seen").alias("upload_dates")
+    return keep_smallest(sightings, ["log_id"], first=["age"], also=[all_uploads])
+
+
 SUBMISSIONS = Table(
     "history",
     "submissions",
     schema(FOODLOG_UPLOADS, upload_dates=ArrayType(DATE)),
     partition_by="upload_date",
+    merge=_latest_versions,
 )
 SUBMISSIONS_WITHOUT_ID = Table(
     "quarantine", "submissions_without_id", FOODLOG_UPLOADS, partition_by="upload_date"
@@ -78,20 +91,19 @@ def upload_dates(uploads: DataFrame) -> list[date]:
 
 @contextmanager
 def new_uploads(store: Store, table: Table, uploads: DataFrame) -> Iterator[DataFrame]:
-    """The uploads that have not gone into the table yet; they count as done if the block succeeds.
+    """The uploads with a file that is new to the table; they count as done if the block succeeds.
 
     A job can thus be pointed at the whole archive every week without redoing the earlier uploads.
+    An upload that gains or changes a file is taken again, whole. ``uploads`` is read from files.
     """
-    done = store.marker(f"uploads_in/{table}").child_names()
-    new = [day for day in upload_dates(uploads) if str(day) not in done]
-    yield uploads.where(F.col("upload_date").isin(new))
-    for day in new:
-        store.marker(f"uploads_in/{table}/{day}").write_text("done")
-
-
-def weeks_eaten(submissions: DataFrame) -> Partitions:
-    """The calendar weeks that submissions fall in; ``None`` stands for undated ones."""
-    return partitions_of(submissions, week_start(read_day("timestamp")))
+    file = F.xxhash64(*(f"_metadata.file_{fact}" for fact in ("name", "size", "modification_time")))
+    files = uploads.select("upload_date", file.alias("file")).distinct()
+    fingerprints = files.groupBy("upload_date").agg(F.bit_xor("file").cast("string")).collect()
+    marks = {day: store.marker(f"uploads_in/{table}/{day}") for day, _ in fingerprints}
+    new = {day: own for day, own in fingerprints if marks[day].read_text() != own}
+    yield uploads.where(F.col("upload_date").isin(list(new)))
+    for day, fingerprint in new.items():
+        marks[day].write_text(fingerprint)
 
 
 def merge_entries(uploads: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -119,25 +131,26 @@ def insert_new_entries(
     """
     known = None
     if store.exists(history):
-        touched = in_partitions("week_start", weeks_eaten(uploads))
-        known = store.read_other_batches(history, batch_id).where(touched)
-    return store.append(history, merge_entries(uploads, known), batch_id)
+        eaten = uploads.withColumn("week_start", week_start(read_day("timestamp")))
+        keys = eaten.withColumnRenamed("timestamp", "timestamp_text")
+        known = touched_rows(store, history, keys, HISTORY_KEY, batch_id)
+    entries = merge_entries(uploads, known)
+    return store.append(history, entries.hint("rebalance", "week_start"), batch_id)
 
 
 def merge_uploads(store: Store, uploads: DataFrame, per_step: int = UPLOADS_PER_STEP) -> int:
     """Merge uploads into the stored history, oldest first, and return the entries added."""
-    return sum(insert_new_entries(store, step) for _, step in _oldest_first(uploads, per_step))
+    return sum(insert_new_entries(store, step) for step in _oldest_first(uploads, per_step))
 
 
-def upsert_submissions(store: Store, uploads: DataFrame, per_step: int = UPLOADS_PER_STEP) -> None:
+def upsert_submissions(store: Store, uploads: DataFrame) -> None:
     """Keep the latest version of each ``log_id``; whole uploads may come in any order, or again.
 
-    Only the stored uploads that hold an edited id are rewritten.
+    An edit is appended as a new version, so no stored upload is rewritten for it.
     """
-    store.recover(SUBMISSIONS)
     store.replace_partitions(SUBMISSIONS_WITHOUT_ID, uploads.where(F.isnull("log_id")))
-    for dates, step in _oldest_first(uploads, per_step):
-        _upsert_step(store, dates, step.where(F.isnotnull("log_id")))
+    identified = uploads.where(F.isnotnull("log_id"))
+    upsert(store, SUBMISSIONS, identified.withColumn("upload_dates", F.array("upload_date")))
 
 
 def read_submissions(store: Store) -> DataFrame:
@@ -162,14 +175,23 @@ def sum_days(entries: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
-def archived_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """The merged entries of all uploads in a source folder, as a plan."""
-    return merge_entries(read_table(spark, folder, "foodlog_uploads"))
+def archived_entries(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
+    """The merged entries of all uploads in a source folder.
+
+    With a ``store``, only new uploads are merged into its history, which is then read, pruned by
+    any filter on ``week_start``. Without one, this is a plan over the whole archive.
+    """
+    archive = read_table(spark, folder, "foodlog_uploads")
+    if store is None:
+        return merge_entries(archive)
+    with new_uploads(store, HISTORY, archive) as uploads:
+        merge_uploads(store, uploads)
+    return store.read_or_empty(HISTORY)
 
 
-def archived_days(spark: SparkSession, folder: str) -> DataFrame:
+def archived_days(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """The daily totals of those ``archived_entries`` that have a user and a date."""
-    return sum_days(dated_entries(archived_entries(spark, folder)))
+    return sum_days(dated_entries(archived_entries(spark, folder, store)))
 
 
 def foodlog_history_merge(
@@ -180,10 +202,7 @@ def foodlog_history_merge(
     A row per entry, as the first upload to bring it had it. Analyses over several weeks start from
     these rows, so that a resent row never counts twice.
     """
-    store = store or Store.scratch(spark)
-    with new_uploads(store, HISTORY, read_table(spark, sf_dir, "foodlog_uploads")) as uploads:
-        merge_uploads(store, uploads)
-    return store.read_or_empty(HISTORY).drop("week_start")
+    return archived_entries(spark, sf_dir, store or Store.scratch(spark)).drop("week_start")
 
 
 def foodlog_edit_upsert(spark: SparkSession, sf_dir: str, store: Store | None = None) -> DataFrame:
@@ -204,34 +223,12 @@ def daily_totals(spark: SparkSession, sf_dir: str, store: Store | None = None) -
     An entry counts on the day it was eaten, however late it came. Entries without a user or a date
     are grouped under null.
     """
+    days = sum_days(archived_entries(spark, sf_dir, store))
     store = store or Store.scratch(spark)
-    store.replace(DAILY_TOTALS, sum_days(archived_entries(spark, sf_dir)))
+    store.replace(DAILY_TOTALS, days)
     return store.read(DAILY_TOTALS)
 
 
-def _oldest_first(uploads: DataFrame, per_step: int) -> Iterator[tuple[list[date], DataFrame]]:
-    dates = upload_dates(uploads)
-    for start in range(0, len(dates), per_step):
-        step = dates[start : start + per_step]
-        yield step, uploads.where(F.col("upload_date").between(step[0], step[-1]))
-
-
-def _upsert_step(store: Store, dates: list[date], submissions: DataFrame) -> None:
-    ids = submissions.select("log_id").distinct()
-    edited = store.read_or_empty(SUBMISSIONS).join(ids, "log_id", "left_semi")
-    incoming = submissions.withColumn("upload_dates", F.array("upload_date"))
-    store.rewrite_partitions(
-        SUBMISSIONS,
-        {*dates, *upload_dates(edited)},
-        lambda stored: _latest_versions(stored.unionByName(incoming)),
-    )
-
-
-def _latest_versions(versions: DataFrame) -> DataFrame:
-    sightings = versions.select(
-        (-F.unix_date("upload_date")).alias("age"),
-        *FOODLOG_UPLOADS.names,
-        F.explode("upload_dates").alias("seen"),
-    )
-    all_uploads = F.collect_set("seen").alias("upload_dates")
-    return keep_smallest(sightings, ["log_id"], first=["age"], also=[all_uploads])
+def _oldest_first(uploads: DataFrame, per_step: int) -> Iterator[DataFrame]:
+    for step in batched(upload_dates(uploads), per_step):
+        yield uploads.where(F.col("upload_date").between(step[0], step[-1]))

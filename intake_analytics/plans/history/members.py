@@ -1,5 +1,7 @@
 """Member profiles over time: the current list, and the target that held at any moment."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,11 @@ from intake_analytics.operators.dedup import keep_latest, keep_smallest
 from intake_analytics.operators.imputation import GroupMeans
 from intake_analytics.operators.joins import join_as_of
 from intake_analytics.operators.sequences import with_next_time
-from intake_analytics.operators.upsert import upsert_latest
+from intake_analytics.operators.upsert import upsert
 from intake_analytics.plans.history.foodlog import archived_days
 from intake_analytics.plans.weekly.cleaning import profile_target
 from intake_analytics.schemas import (
     DOUBLE,
-    INT,
     LONG,
     MEMBER_UPDATES,
     MEMBERS,
@@ -27,9 +28,10 @@ from intake_analytics.sources.tables import read_table
 
 # Changes take effect in this order, whenever they arrive.
 CHANGE_ORDER = ("changed_at", "update_id")
+latest_changes = partial(keep_latest, keys=["user_id"], version=CHANGE_ORDER)
 
 # A closure stays in the table as a tombstone, so that a late, older change cannot undo it.
-PROFILES = Table("history", "profiles", schema(MEMBER_UPDATES, bucket=INT), partition_by="bucket")
+PROFILES = Table("history", "profiles", MEMBER_UPDATES, merge=latest_changes)
 
 TARGET_HISTORY = Table(
     "history",
@@ -63,7 +65,7 @@ def initial_profiles(members: DataFrame) -> DataFrame:
 
 def apply_updates(store: Store, updates: DataFrame) -> None:
     """Insert, replace and close stored profiles. Older and repeated changes alter nothing."""
-    upsert_latest(store, PROFILES, updates, "user_id", CHANGE_ORDER)
+    upsert(store, PROFILES, updates)
 
 
 def read_profiles(store: Store) -> DataFrame:
@@ -158,13 +160,15 @@ def member_target_history(
     return store.read(TARGET_HISTORY)
 
 
-def daily_intake_vs_target_in_force(spark: SparkSession, sf_dir: str) -> DataFrame:
+def daily_intake_vs_target_in_force(
+    spark: SparkSession, sf_dir: str, store: Store | None = None
+) -> DataFrame:
     """Each logged day beside the target that the member had when it began.
 
     A row per user and date, so that a later change of goal or weight does not rewrite the past.
     ``has_profile`` is false before registration and while closed.
     """
-    return judge_days(archived_days(spark, sf_dir), _source_versions(spark, sf_dir))
+    return judge_days(archived_days(spark, sf_dir, store), _source_versions(spark, sf_dir))
 
 
 def _source_versions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from intake_analytics.functions import compliance
 from intake_analytics.functions.dates import distinct_days
-from intake_analytics.functions.numeric import exact_sum, exact_total, percent, round_half_away
+from intake_analytics.functions.numeric import exact_total, percent, round_half_away
 from intake_analytics.operators.dedup import keep_smallest
 from intake_analytics.plans.history.foodlog import archived_entries, dated_entries
 from intake_analytics.plans.weekly.report import current_members, weekly_standing
@@ -50,7 +50,7 @@ def judge_weeks(members: DataFrame, entries: DataFrame, *also: Column) -> DataFr
         .groupBy("user_id", "week_start")
         .agg(
             distinct_days("date").alias("days_logged"),
-            round_half_away(exact_sum("calories")).alias("weekly_calories"),
+            round_half_away(exact_total("calories")).alias("weekly_calories"),
             *also,
         )
     )
@@ -78,7 +78,7 @@ def restate_weeks(members: DataFrame, entries: DataFrame) -> DataFrame:
         entries,
         F.count_if(late).alias("late_entries"),
         F.max("upload_date").alias("last_upload_date"),
-        round_half_away(exact_sum(F.when(~late, F.col("calories")))).alias("first_calories"),
+        round_half_away(exact_total(F.when(~late, F.col("calories")))).alias("first_calories"),
     )
     first_status = compliance.goal_status("first_calories", "weekly_calorie_target")
     return weeks.where(F.col("late_entries") > 0).select(
@@ -150,44 +150,45 @@ def weekly_status_backfill(
     A row per member and week with an entry. Unlike the weekly report, it counts an entry in the
     week it was eaten and not in the upload that brought it.
     """
+    entries = archived_entries(spark, sf_dir, store)
     store = store or Store.scratch(spark)
-    rebuild_weeks(store, current_members(spark, sf_dir), archived_entries(spark, sf_dir), week)
+    rebuild_weeks(store, current_members(spark, sf_dir), entries, week)
     return store.read(WEEKLY_STATUS)
 
 
-def late_row_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
+def late_row_restatement(spark: SparkSession, sf_dir: str, store: Store | None = None) -> DataFrame:
     """The weeks that members were first told about with some of their entries missing.
 
     A row per member and week with late entries, giving total and status then and now, so that a
     wrong verdict can be taken back.
     """
-    return restate_weeks(current_members(spark, sf_dir), archived_entries(spark, sf_dir))
+    return restate_weeks(current_members(spark, sf_dir), archived_entries(spark, sf_dir, store))
 
 
-def late_arrival_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+def late_arrival_profile(spark: SparkSession, sf_dir: str, store: Store | None = None) -> DataFrame:
     """How long it takes until a week's entries are all in.
 
     A row per week eaten and number of uploads late, with the share of the week's entries received
     by then.
     """
-    return follow_arrivals(archived_entries(spark, sf_dir))
+    return follow_arrivals(archived_entries(spark, sf_dir, store))
 
 
-def compliance_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+def compliance_trend(spark: SparkSession, sf_dir: str, store: Store | None = None) -> DataFrame:
     """Whether compliance is rising or falling, with a row per goal and calendar week.
 
     Only members who logged in that week count. ``rate_change`` compares with the week just before.
     """
-    statuses = judge_weeks(current_members(spark, sf_dir), archived_entries(spark, sf_dir))
+    statuses = judge_weeks(current_members(spark, sf_dir), archived_entries(spark, sf_dir, store))
     return follow_compliance(statuses)
 
 
-def status_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def status_transitions(spark: SparkSession, sf_dir: str, store: Store | None = None) -> DataFrame:
     """How likely one week's status is to last, change or end in silence.
 
     A row per goal and pair of statuses in successive weeks, where ``not_logged`` stands for a
     second week without entries.
     """
-    statuses = judge_weeks(current_members(spark, sf_dir), archived_entries(spark, sf_dir))
+    statuses = judge_weeks(current_members(spark, sf_dir), archived_entries(spark, sf_dir, store))
     latest = read_table(spark, sf_dir, "foodlog_uploads").agg(F.max("upload_date")).scalar()
     return count_transitions(statuses, latest)

@@ -4,6 +4,7 @@ Values travel as text, as in folder names: a stray date may lie outside what Pyt
 """
 
 from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,3 +24,9 @@ def in_partitions(column: str, values: Collection) -> Column:
     """A filter that keeps these partitions; ``None`` stands for the null partition."""
     named = F.col(column).cast("string").isin([str(value) for value in values if value is not None])
     return named | F.isnull(column) if None in values else named
+
+
+def partition_value(folder_name: str) -> str | None:
+    """The value in a partition folder's name."""
+    value = unquote(folder_name.partition("=")[2])
+    return None if value == "__HIVE_DEFAULT_PARTITION__" else value

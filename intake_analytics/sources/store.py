@@ -1,6 +1,7 @@
 """Layered Parquet tables under one root folder: ``<root>/<layer>/<table>``.
 
-A table has one writer at a time. Every kind of write can be repeated after a failure.
+A table has one writer at a time. Every kind of write can be repeated after a failure. A table's
+rows lie in one of its two folders ``copy=0`` and ``copy=1``; the other is for its replacement.
 """
 
 import json
@@ -14,12 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from intake_analytics.schemas import STRING, schema
-from intake_analytics.sources.filesystem import NewFolder, SharedPath
-from intake_analytics.sources.partitions import in_partitions
+from intake_analytics.sources.filesystem import SharedPath
+from intake_analytics.sources.partitions import Partitions, in_partitions, partition_value
 from intake_analytics.sources.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
+# Compaction waits for at least so many batches, and for at most so many.
+BATCHES_BEFORE_COMPACTION = (8, 256)
+_COMPACTED = "batch=compacted"
+
 
 class UnfinishedWriteError(RuntimeError):
     """A table or layer was asked for while its last write is incomplete."""
@@ -27,16 +32,24 @@ class UnfinishedWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """Where a stored table lives and what it holds."""
+    """Where a stored table lives and what it holds.
+
+    A table with a ``merge`` is changed by appending new versions of rows. That function turns any
+    versions, in any order and however often repeated, into the rows that readers see.
+    """
 
     layer: str
     name: str
     schema: StructType
     partition_by: str | None = None
+    merge: Callable[[DataFrame], DataFrame] | None = None
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
 
+    def current(self, stored: DataFrame) -> DataFrame:
+        return self.merge(stored).select(self.schema.names) if self.merge else stored
+
 
 class Store:
     """Reads and writes declared tables; layers come into being with their first table."""
@@ -51,8 +64,8 @@ class Store:
         return cls(spark, scratch_folder(spark, "store"))
 
     def path(self, table: Table) -> str:
-        """The table's folder."""
-        return f"{self.root}/{table.layer}/{table.name}"
+        """The folder that holds the table's rows at present."""
+        return self._copy_path(table, self._generation(table))
 
     def checkpoint_path(self, stream: str) -> str:
         """The checkpoint of a stream that writes here; it belongs with the tables it describes."""
@@ -63,14 +76,14 @@ class Store:
         return SharedPath(self.spark, f"{self.root}/progress/{name}")
 
     def exists(self, table: Table) -> bool:
-        """Whether a write of the table was ever started."""
+        """Whether the table was ever replaced, or an append to it started."""
         return SharedPath(self.spark, self.path(table)).exists()
 
     def read(self, table: Table) -> DataFrame:
         """The stored rows; fails if the table is absent or in the middle of a rewrite."""
         if self._rewrite_marker(table).read_text():
             raise UnfinishedWriteError(f"A rewrite of {table} was stopped; run its job again")
-        return self._read(table, self.path(table))
+        return table.current(self._read(table, self.path(table)))
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The stored rows of a table that is built up step by step, and so starts out absent."""
@@ -85,9 +98,22 @@ class Store:
         rows = self.spark.read.schema(schema(table.schema, batch=STRING)).parquet(self.path(table))
         return rows.where(F.col("batch") != f"b{batch_id}").select(table.schema.names)
 
+    def appended_partitions(self, table: Table) -> Partitions:
+        """The partitions that any append has written to, by their folder names."""
+        path = self.path(table)
+        return {
+            partition_value(name)
+            for batch in self._batches(path)
+            for name in SharedPath(self.spark, f"{path}/{batch}").child_names()
+            if name.startswith(f"{table.partition_by}=")
+        }
+
     def replace(self, table: Table, rows: DataFrame) -> int:
-        """Replace the whole table and return the number of rows written."""
-        return self._write(table, rows, self.path(table), "overwrite", "static")
+        """Replace the whole table and return the number of rows written.
+
+        The old rows stay readable until all new ones are written, and if that fails.
+        """
+        return self._write_and_switch(table, rows, "")
 
     def append(self, table: Table, rows: DataFrame, batch_id: int | None = None) -> int:
         """Add rows to a table that is only ever appended to, and return their number.
@@ -96,53 +122,86 @@ class Store:
         whatever a crashed append had left behind. A repeated ``batch_id`` replaces its rows.
         """
         folder = self._batch_path(table, uuid.uuid4().hex if batch_id is None else batch_id)
-        return self._write(table, rows, folder, "overwrite", "static")
+        return self._write(table, rows, folder, "static")
+
+    def compact(self, table: Table, next_batch_id: int | None = None) -> None:
+        """Before an append, merge a table's versions if those since last time outweigh the rest.
+
+        Thus the work stays in proportion to what was appended.
+        """
+        path, (fewest, most) = self.path(table), BATCHES_BEFORE_COMPACTION
+        if len(batches := self._batches(path)) < fewest:
+            return
+        sizes = {batch: SharedPath(self.spark, f"{path}/{batch}").size() for batch in batches}
+        if sizes.pop(_COMPACTED, 0) <= sum(sizes.values()) or len(batches) >= most:
+            merged = table.current(self.read_other_batches(table, next_batch_id))
+            together = merged.hint("rebalance", *filter(None, [table.partition_by]))
+            self._write_and_switch(table, together, _COMPACTED)
 
     def replace_partitions(self, table: Table, rows: DataFrame, values: Collection = ()) -> None:
         """Replace the partitions that the rows fall in, and those in ``values``; keep the rest.
 
         The rows must not be computed from those partitions: see ``rewrite_partitions``.
         """
-        column = table.partition_by
+        column, path = table.partition_by, self.path(table)
         written = Observation()
         rows = rows.observe(written, F.collect_set(F.col(column).cast("string")).alias("values"))
-        self._write(table, rows, self.path(table), "overwrite", "dynamic")
+        self._write(table, rows, path, "dynamic")
         for value in {str(value) for value in values} - set(written.get["values"]):
-            nothing = self._empty(table).drop(column)
-            nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{column}={value}")
+            self._write_no_rows(f"{path}/{column}={value}")
 
     def rewrite_partitions(
         self, table: Table, values: Collection, change: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Replace the partitions in ``values`` with ``change`` applied to their rows.
 
-        Overwriting Parquet is not atomic, so the new rows are written beside the table first.
-        From then on ``recover`` can finish the rewrite, whenever it was stopped.
+        Overwriting Parquet is not atomic, so the new rows go to the table's draft first. From then
+        on ``recover`` can finish the rewrite, whenever it was stopped.
         """
         self.recover(table)
-        if not self.exists(table):
-            self.replace(table, change(self._empty(table)))
-            return
         rows = change(self.read(table).where(in_partitions(table.partition_by, values)))
-        draft = NewFolder(self.spark, f"{self.root}/drafts", str(table))
-        self._write(table, rows, draft.location, "append", "static")
-        plan = {"draft": draft.location, "values": [str(value) for value in values]}
-        self._rewrite_marker(table).write_text(json.dumps(plan))
+        self._write(table, rows, self._draft_path(table), "static")
+        self._rewrite_marker(table).write_text(json.dumps([str(value) for value in values]))
         self.recover(table)
-        draft.remove()
 
     def recover(self, table: Table) -> None:
-        """Finish the table's pending rewrite, if there is one."""
-        marker = self._rewrite_marker(table)
+        """Finish the table's pending rewrite, if there is one, and leave its draft without rows."""
+        marker, draft = self._rewrite_marker(table), self._draft_path(table)
         if pending := marker.read_text():
-            plan = json.loads(pending)
-            self.replace_partitions(table, self._read(table, plan["draft"]), plan["values"])
+            self.replace_partitions(table, self._read(table, draft), json.loads(pending))
             marker.write_text("")
+        if set(SharedPath(self.spark, draft).child_names()) - {"_SUCCESS"}:
+            self._write_no_rows(draft)
+
+    def _write_and_switch(self, table: Table, rows: DataFrame, folder: str) -> int:
+        old = self._generation(table)
+        written = self._write(table, rows, f"{self._copy_path(table, old + 1)}/{folder}", "static")
+        self._copy_marker(table, old + 1).write_text(str(old + 1))
+        if SharedPath(self.spark, self._copy_path(table, old)).exists():
+            self._write_no_rows(self._copy_path(table, old))
+        return written
+
+    def _generation(self, table: Table) -> int:
+        """How often the table was replaced. Each copy has a mark, so a torn one is harmless."""
+        return max(int(self._copy_marker(table, copy).read_text() or 0) for copy in (0, 1))
+
+    def _copy_marker(self, table: Table, generation: int) -> SharedPath:
+        return self.marker(f"copies/{table}/{generation % 2}")
+
+    def _copy_path(self, table: Table, generation: int) -> str:
+        return f"{self.root}/{table.layer}/{table.name}/copy={generation % 2}"
 
     def _batch_path(self, table: Table, label: int | str) -> str:
         # The letter keeps Spark from taking some labels for numbers.
         return f"{self.path(table)}/batch=b{label}"
 
+    def _batches(self, path: str) -> list[str]:
+        names = SharedPath(self.spark, path).child_names()
+        return [name for name in names if name.startswith("batch=")]
+
+    def _draft_path(self, table: Table) -> str:
+        return f"{self.root}/drafts/{table}"
+
     def _rewrite_marker(self, table: Table) -> SharedPath:
         return self.marker(f"rewrites/{table}")
 
@@ -153,12 +212,17 @@ class Store:
         columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
         return self.spark.range(1).select(columns).limit(0)
 
-    def _write(self, table: Table, rows: DataFrame, path: str, mode: str, overwrite: str) -> int:
+    def _write_no_rows(self, path: str) -> None:
+        # Unless it is partitioned, a write of no rows still leaves a file with a schema.
+        writer = self.spark.range(0).withColumn("part", F.lit(0)).write.partitionBy("part")
+        writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+
+    def _write(self, table: Table, rows: DataFrame, path: str, overwrite: str) -> int:
         written = Observation()
         rows = rows.select(table.schema.names).to(table.schema)
         writer = rows.observe(written, F.count("*").alias("rows")).write
         writer.option("partitionOverwriteMode", overwrite).parquet(
-            path, mode=mode, partitionBy=table.partition_by
+            path, mode="overwrite", partitionBy=table.partition_by
         )
         logger.info("%s: %d rows written", table, written.get["rows"])
         return written.get["rows"]

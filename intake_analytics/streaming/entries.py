@@ -1,34 +1,38 @@
 """Streams built on the set of entries seen so far: clean entries, daily totals and alerts.
 
 That set grows without end, so it lives in a table partitioned by week and not in Spark's state
-store. A batch reads only the weeks in which its rows were eaten.
+store. A batch looks up only the keys that it brings, and writes only what they change.
 """
 
-from collections import defaultdict
-from collections.abc import Callable
 from dataclasses import replace
-from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from intake_analytics.functions.numeric import exact, exact_total
+from intake_analytics.functions.numeric import exact_total, in_decimals
+from intake_analytics.operators.dedup import keep_latest, keep_smallest
 from intake_analytics.operators.joins import lookup
+from intake_analytics.operators.upsert import touched_rows
 from intake_analytics.plans.history import foodlog
 from intake_analytics.plans.history.weekly_status import one_target_per_user
 from intake_analytics.plans.weekly.report import current_members
 from intake_analytics.schemas import DATE, DOUBLE, GRAMS, LONG, STRING, schema
-from intake_analytics.sources.partitions import Partitions, in_partitions
+from intake_analytics.sources.scratch import materialize
 from intake_analytics.sources.store import Store, Table
 from intake_analytics.sources.tables import stream_table
 from intake_analytics.streaming.runner import run_stream
 
+DAY_KEY = ("user_id", "date")
+
 CLEAN_ENTRIES = replace(foodlog.HISTORY, layer="live")
+# A day only ever gains entries, so its version with the most is the current one.
 LIVE_DAILY_TOTALS = Table(
     "live",
     "daily_totals",
     schema(foodlog.DAILY_TOTALS.schema, last_upload_date=DATE, week_start=DATE),
     partition_by="week_start",
+    merge=partial(keep_latest, keys=[*DAY_KEY, "week_start"], version=["entries"]),
 )
 ALERTS = Table(
     "live",
@@ -40,17 +44,10 @@ ALERTS = Table(
         calories_at_alert=DOUBLE,
         daily_calorie_target=LONG,
     ),
-    partition_by="upload_date",
+    partition_by="date",
 )
 ALERT_MARGIN_PCT = 10
 
-_DAILY_ADDITIONS = Table(
-    "live",
-    "additions",
-    schema(foodlog.DAILY_TOTALS.schema, upload_date=DATE, week_start=DATE),
-    partition_by="week_start",
-)
-
 
 def keep_entries_clean(store: Store, submissions: DataFrame, every: str | None = None) -> None:
     """Pass each entry of a stream on once, repaired, however much later its copies arrive."""
@@ -62,43 +59,37 @@ def keep_entries_clean(store: Store, submissions: DataFrame, every: str | None =
 
 
 def keep_daily_totals(store: Store, uploads: DataFrame, every: str | None = None) -> None:
-    """After each upload of a stream, bring the totals of the weeks that it changed up to date."""
+    """For each upload of a stream, upsert the totals of the days that it changed."""
 
-    def refresh(_upload_date: date, additions: DataFrame) -> None:
-        days = additions.groupBy("user_id", "date", "week_start").agg(
-            F.sum("entries").alias("entries"),
-            *(exact_total(name).alias(name) for name in foodlog.DAILY_AMOUNTS),
-            F.max("upload_date").alias("last_upload_date"),
-        )
-        store.replace_partitions(LIVE_DAILY_TOTALS, days)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _upsert_changed_days(store, LIVE_DAILY_TOTALS, batch, batch_id)
 
-    _follow_additions(store, uploads, LIVE_DAILY_TOTALS, refresh, every)
+    run_stream(uploads, store, LIVE_DAILY_TOTALS.name, handle, every=every)
 
 
 def raise_alerts(
     store: Store, members: DataFrame, uploads: DataFrame, every: str | None = None
 ) -> None:
-    """After each upload, add an alert for every day that has newly gone over a member's target."""
+    """For each upload, add an alert for every day that has newly gone over a member's target."""
+    totals = replace(LIVE_DAILY_TOTALS, name="daily_totals_for_alerts")
     targets = lookup(one_target_per_user(members).drop("goal"))
-    limit = exact("daily_calorie_target") * (100 + ALERT_MARGIN_PCT)
-
-    def alert(upload_date: date, additions: DataFrame) -> None:
-        from_upload = F.col("upload_date") == upload_date
-        alerts = (
-            additions.where(F.isnotnull("date"))
-            .groupBy("user_id", "date")
-            .agg(
-                exact_total("daily_calories").alias("calories_at_alert"),
-                F.bool_or(from_upload).alias("changed"),
-            )
-            .where("changed")
-            .join(targets, "user_id")
-            .where(exact("calories_at_alert") * 100 > limit)
-            .join(store.read_or_empty(ALERTS).where(~from_upload), ["user_id", "date"], "left_anti")
-        )
-        store.replace_partitions(ALERTS, alerts.withColumn("upload_date", F.lit(upload_date)))
-
-    _follow_additions(store, uploads, ALERTS, alert, every)
+    excess = in_decimals(
+        lambda eaten, target: eaten * 100 - target * (100 + ALERT_MARGIN_PCT),
+        "calories_at_alert",
+        "daily_calorie_target",
+    )
+    names = {"last_upload_date": "upload_date", "daily_calories": "calories_at_alert"}
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _upsert_changed_days(store, totals, batch, batch_id)
+        days = store.read_batch(totals, batch_id).where(F.isnotnull("date"))
+        over = days.withColumnsRenamed(names).join(targets, "user_id").where(excess > 0)
+        first = materialize(keep_smallest(over.select("entries", *ALERTS.schema.names), DAY_KEY))
+        raised = touched_rows(store, ALERTS, first, DAY_KEY, batch_id)
+        alerts = first.join(raised, list(DAY_KEY), "left_anti")
+        store.append(ALERTS, alerts.hint("rebalance", "date"), batch_id)
+
+    run_stream(uploads, store, ALERTS.name, handle, every=every)
 
 
 def stream_clean_entries(
@@ -143,39 +134,24 @@ def stream_over_target_alerts(
     return store.read_or_empty(ALERTS)
 
 
-def _follow_additions(
-    store: Store,
-    uploads: DataFrame,
-    output: Table,
-    after_upload: Callable[[date, DataFrame], None],
-    every: str | None,
-) -> None:
-    """Record what each upload of a stream adds to each user's days, and call ``after_upload``.
+def _upsert_changed_days(store: Store, totals: Table, batch: DataFrame, batch_id: int) -> None:
+    """Append a version of a day's totals for each upload in the batch that adds an entry to it.
 
-    That function gets the uploads oldest first, each with all additions so far to the weeks that it
-    changed. The entries of a batch are merged and summed once, however many uploads it holds.
+    The entries of a batch are merged and summed once, however many uploads it holds.
     """
-    history, additions = (
-        replace(table, name=f"{table.name}_for_{output.name}")
-        for table in (CLEAN_ENTRIES, _DAILY_ADDITIONS)
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        foodlog.insert_new_entries(store, batch, history, batch_id)
-        sums = foodlog.sum_days(store.read_batch(history, batch_id), "upload_date", "week_start")
-        store.append(additions, sums.hint("rebalance", "week_start"), batch_id)
-        earlier = store.read_other_batches(additions, batch_id)
-        fresh = store.read_batch(additions, batch_id)
-        for upload_date, weeks in _weeks_by_upload(fresh):
-            so_far = earlier.union(fresh.where(F.col("upload_date") <= upload_date))
-            after_upload(upload_date, so_far.where(in_partitions("week_start", weeks)))
-
-    run_stream(uploads, store, output.name, handle, every=every)
-
-
-def _weeks_by_upload(additions: DataFrame) -> list[tuple[date, Partitions]]:
-    pairs = additions.select("upload_date", F.col("week_start").cast("string")).distinct()
-    weeks = defaultdict(set)
-    for upload_date, week in pairs.collect():
-        weeks[upload_date].add(week)
-    return sorted(weeks.items())
+    history = replace(CLEAN_ENTRIES, name=f"entries_for_{totals.name}")
+    foodlog.insert_new_entries(store, batch, history, batch_id)
+    entries = store.read_batch(history, batch_id)
+    added = foodlog.sum_days(entries, "week_start", "upload_date")
+
+    store.compact(totals, batch_id)
+    before = touched_rows(store, totals, entries, DAY_KEY, batch_id)
+    so_far = Window.partitionBy(*DAY_KEY).orderBy(F.asc_nulls_first("upload_date"))
+    running = {
+        "entries": F.sum("entries").over(so_far),
+        "last_upload_date": F.max(F.coalesce("upload_date", "last_upload_date")).over(so_far),
+        **{name: exact_total(name, so_far) for name in foodlog.DAILY_AMOUNTS},
+    }
+    versions = added.unionByName(before, allowMissingColumns=True).withColumns(running)
+    changed = versions.where(F.isnotnull("upload_date"))
+    store.append(totals, changed.hint("rebalance", "week_start"), batch_id)

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from intake_analytics.functions.columns import computed_once
 from intake_analytics.functions.dates import epoch_seconds, read_timestamp, week_start
+from intake_analytics.operators.upsert import touched_rows
 from intake_analytics.schemas import DATE, LONG, STRING, TIMESTAMP, schema
-from intake_analytics.sources.partitions import Partitions, in_partitions, partitions_of
+from intake_analytics.sources.scratch import materialize
 from intake_analytics.sources.store import Store, Table
 from intake_analytics.sources.tables import stream_table
 from intake_analytics.streaming.runner import run_stream
 
 SESSION_GAP = timedelta(minutes=30)
+SESSION_KEY = ("user_id", "session_start", "week_start")
 
 ACTIVITY = Table(
     "live",
@@ -34,6 +36,16 @@ ACTIVITY = Table(
     ),
     partition_by="week_start",
 )
+
+
+def _current_sessions(versions: DataFrame) -> DataFrame:
+    """A session only grows, until a version without submissions withdraws it for good."""
+    grown = (F.max(name).alias(name) for name in ("session_end", "submissions", "foods"))
+    stands = (F.min("submissions") > 0).alias("stands")
+    return versions.groupBy(*SESSION_KEY).agg(*grown, stands).where("stands")
+
+
+# A session that spans weeks has a null ``week_start``, so that late rows of any week find it.
 SESSIONS = Table(
     "live",
     "eating_sessions",
@@ -46,17 +58,17 @@ SESSIONS = Table(
         week_start=DATE,
     ),
     partition_by="week_start",
+    merge=_current_sessions,
 )
 
 
 def summarize_activity(submissions: DataFrame) -> DataFrame:
     """Reduce the submissions that have a user and a time to one row per user, slot and food."""
     time = F.col("time")
-    slot = F.floor(epoch_seconds(time) / SESSION_GAP.total_seconds())
     return (
         submissions.withColumn("time", computed_once(read_timestamp("timestamp")))
         .dropna(subset=["user_id", "time"])
-        .groupBy("user_id", slot.alias("slot"), "food_item")
+        .groupBy("user_id", _slot_of(time).alias("slot"), "food_item")
         .agg(
             F.min(time).alias("first_at"),
             F.max(time).alias("last_at"),
@@ -68,6 +80,7 @@ def summarize_activity(submissions: DataFrame) -> DataFrame:
 
 def find_sessions(activity: DataFrame) -> DataFrame:
     """Join the slots of ``summarize_activity`` into sessions; a slot's rows may be in pieces."""
+    first_week, last_week = (_week_of(F.col(end)) for end in ("session_start", "session_end"))
     by_slot = Window.partitionBy("user_id").orderBy("slot")
     continues = F.col("first_at") <= F.lag("last_at").over(by_slot) + _gap()
     slots = (
@@ -84,7 +97,7 @@ def find_sessions(activity: DataFrame) -> DataFrame:
             F.sum("submissions").alias("submissions"),
             F.count_distinct("food_item").alias("foods"),
         )
-        .withColumn("week_start", _week_of(F.col("session_start")))
+        .withColumn("week_start", F.when(first_week == last_week, first_week))
     )
 
 
@@ -92,10 +105,10 @@ def keep_sessions_current(store: Store, submissions: DataFrame, every: str | Non
     """Keep the sessions of a stream current; a late row may extend or join earlier sessions."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.append(ACTIVITY, summarize_activity(batch), batch_id)
-        reach = F.array(_week_of(F.col("first_at") - _gap()), _week_of(F.col("last_at") + _gap()))
-        if weeks := partitions_of(store.read_batch(ACTIVITY, batch_id), F.explode(reach)):
-            _refresh_sessions(store, weeks)
+        store.append(ACTIVITY, summarize_activity(batch).hint("rebalance", "week_start"), batch_id)
+        store.compact(SESSIONS, batch_id)
+        changed = _changed_sessions(store, batch_id)
+        store.append(SESSIONS, changed.hint("rebalance", "week_start"), batch_id)
 
     run_stream(submissions, store, SESSIONS.name, handle, every=every)
 
@@ -112,31 +125,43 @@ def stream_eating_sessions(
     return store.read_or_empty(SESSIONS).drop("week_start")
 
 
-def _refresh_sessions(store: Store, weeks: Partitions) -> None:
-    """Work out again all sessions that overlap the weeks, from their activity in any week."""
-    store.recover(SESSIONS)
-    first, last = (F.unix_date(_week_of(F.col(end))) for end in ("session_start", "session_end"))
-    spanned = F.transform(F.sequence(first, last, F.lit(7)), lambda day: F.date_from_unix_date(day))
-    overlaps = F.arrays_overlap(spanned.cast("array<string>"), F.lit(sorted(weeks)))
-    in_weeks = in_partitions("week_start", weeks)
-
-    overhangs = (
-        store.read_or_empty(SESSIONS)
-        .where((first < last) & overlaps)
-        .select("user_id", F.explode(spanned).alias("week_start"))
-        .where(~in_weeks)
-    )
-    other_weeks = partitions_of(overhangs, "week_start")
-    activity = store.read(ACTIVITY)
-    overhanging = activity.where(in_partitions("week_start", other_weeks)).join(
-        overhangs, ["user_id", "week_start"], "left_semi"
+def _changed_sessions(store: Store, batch_id: int) -> DataFrame:
+    """Work out again the sessions next to the batch's activity, and keep what differs."""
+    slot, added = F.col("slot"), store.read_batch(ACTIVITY, batch_id)
+    near = added.select("user_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+    homes = near.withColumn("week_start", F.explode(F.array(_week_of_slot(), F.lit(None))))
+    first, last = (_slot_of(F.col(end)) for end in ("session_start", "session_end"))
+    covered = F.explode(F.sequence(first, last))
+    touched = materialize(
+        touched_rows(store, SESSIONS, homes, ["user_id", "week_start"], batch_id)
+        .withColumn("slot", covered)
+        .join(near, ["user_id", "slot"], "left_semi")
+        .drop("slot")
+        .distinct()
     )
-    fresh = find_sessions(activity.where(in_weeks).unionByName(overhanging)).where(overlaps)
-    store.rewrite_partitions(
-        SESSIONS, weeks | other_weeks, lambda stored: stored.where(~overlaps).unionByName(fresh)
+    their_slots = touched.withColumn("slot", covered).withColumn("week_start", _week_of_slot())
+    earlier = touched_rows(store, ACTIVITY, their_slots, ["user_id", "slot"], batch_id)
+    before = touched.select(*SESSION_KEY, F.col("submissions").alias("before"))
+    figures = ("session_end", "submissions", "foods", "before")
+    return (
+        find_sessions(added.union(earlier))
+        .unionByName(before, allowMissingColumns=True)
+        .groupBy(*SESSION_KEY)
+        .agg(*(F.max(name).alias(name) for name in figures))
+        .fillna(0, ["submissions", "before"])
+        .where(F.col("submissions") != F.col("before"))
     )
 
 
+def _slot_of(time: Column) -> Column:
+    return F.floor(epoch_seconds(time) / SESSION_GAP.total_seconds())
+
+
+def _week_of_slot() -> Column:
+    day = F.floor(F.col("slot") / (timedelta(days=1) / SESSION_GAP))
+    return week_start(F.date_from_unix_date(day.cast("int")))
+
+
 def _week_of(time: Column) -> Column:
     return week_start(time.cast("date"))
 

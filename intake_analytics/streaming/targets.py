@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intake_analytics.operators.upsert import upsert_latest
+from intake_analytics.operators.upsert import upsert
 from intake_analytics.plans.history.members import (
-    CHANGE_ORDER,
     is_closure,
+    latest_changes,
     mean_heights,
     with_targets,
 )
-from intake_analytics.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, schema
+from intake_analytics.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, schema
 from intake_analytics.sources.store import Store, Table
 from intake_analytics.sources.tables import read_table, stream_table
 from intake_analytics.streaming.runner import run_stream
@@ -25,9 +25,8 @@ CURRENT_TARGETS = Table(
         is_open=BOOLEAN,
         goal=STRING,
         daily_calorie_target=LONG,
-        bucket=INT,
     ),
-    partition_by="bucket",
+    merge=latest_changes,
 )
 
 
@@ -45,8 +44,7 @@ def keep_targets_current(
     }
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        targets = with_targets(batch, heights).withColumns(standing)
-        upsert_latest(store, CURRENT_TARGETS, targets, "user_id", CHANGE_ORDER)
+        upsert(store, CURRENT_TARGETS, with_targets(batch, heights).withColumns(standing))
 
     run_stream(updates, store, CURRENT_TARGETS.name, handle, every=every)
 
@@ -61,4 +59,4 @@ def stream_current_targets(
     store = store or Store.scratch(spark)
     updates = stream_table(spark, sf_dir, "member_updates")
     keep_targets_current(store, read_table(spark, sf_dir, "members"), updates, every)
-    return store.read_or_empty(CURRENT_TARGETS).drop("bucket")
+    return store.read_or_empty(CURRENT_TARGETS)

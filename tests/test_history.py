@@ -1,6 +1,6 @@
 """Stored histories end up the same however they are built: in steps, twice or after a failure."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from intake_analytics.plans.history import erasure, foodlog, members, sql, weekly_status
 from intake_analytics.plans.weekly.report import current_members
-from intake_analytics.schemas import FOODLOG_UPLOADS
+from intake_analytics.schemas import FOODLOG_UPLOADS, MEMBER_UPDATES
 from intake_analytics.sources.tables import read_table
 from tests.awkward import FIRST_MONDAY
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.helpers import FailingStore, PlannedFailure, frame, submission
+from tests.helpers import FailingStore, PlannedFailure, frame, physical_plan, submission
 
 FIRST, SECOND, THIRD = (date(2024, 1, day) for day in (8, 15, 22))
 
@@ -59,13 +59,13 @@ def test_uploads_can_be_upserted_in_any_order_and_again(store, uploads, awkward_
     assert_same_rows(set_aside.collect(), uploads.where("log_id IS NULL").collect())
 
 
-def test_an_edit_empties_its_old_upload_and_leaves_the_others_alone(spark, store):
+def test_an_edit_replaces_its_old_version_and_rewrites_no_upload(spark, store):
     old = [(*submission("L1", "a", None), FIRST), (*submission("L2", "a", None), SECOND)]
     edit = (*submission("L1", "a", None, food_item=None), THIRD)
     foodlog.upsert_submissions(store, frame(spark, old, FOODLOG_UPLOADS))
-    untouched = files_of(store, foodlog.SUBMISSIONS, SECOND)
+    untouched = files_of(store, foodlog.SUBMISSIONS, FIRST)
     foodlog.upsert_submissions(store, frame(spark, [edit], FOODLOG_UPLOADS))
-    assert untouched and files_of(store, foodlog.SUBMISSIONS, SECOND) == untouched
+    assert untouched and files_of(store, foodlog.SUBMISSIONS, FIRST) == untouched
     expected = [(*edit, FIRST, 2), (*old[1], SECOND, 1)]
     assert_same_rows(foodlog.read_submissions(store).collect(), expected)
 
@@ -79,6 +79,7 @@ def test_older_and_repeated_changes_never_overwrite_newer_ones(spark, store, awk
     assert_matches_sql(members.read_profiles(store), awkward_dir, sql.CURRENT_PROFILES)
 
 
+CLOSED = [("gone",), ("Gone",)]
 ARCHIVED = [
     (*submission("L1", user, None), upload)
     for user, upload in [("gone", FIRST), ("gone", FIRST), ("gone", SECOND), (None, SECOND)]
@@ -105,6 +106,43 @@ def test_a_stopped_erasure_loses_no_other_rows(spark, store, nth_write):
     assert_same_rows(store.read(erasure.ARCHIVE).collect(), ARCHIVED[3:])
 
 
+@pytest.mark.parametrize("nth_write", [1, 2])
+def test_no_file_keeps_an_account_that_is_erased_after_a_stop(spark, store, nth_write):
+    store.replace(erasure.ARCHIVE, frame(spark, ARCHIVED, FOODLOG_UPLOADS))
+    first, both = (frame(spark, own, "user_id string") for own in (CLOSED[:1], CLOSED))
+    with pytest.raises(PlannedFailure):
+        erasure.erase_users(FailingStore(store, erasure.ARCHIVE, nth_write), first)
+    erasure.erase_users(store, both)
+    files = [str(file) for file in Path(store.root).rglob("*.parquet")]
+    users = spark.read.schema("user_id string").parquet(*files).collect()
+    assert {user for (user,) in users} == {None, "stays"}
+
+
+def test_a_file_added_to_a_finished_upload_is_taken_and_brings_nobody_back(spark, store, tmp_path):
+    def arrive(table, rows, schema):
+        frame(spark, rows, schema).write.parquet(f"{tmp_path}/{table}.parquet", mode="append")
+
+    jobs = foodlog.foodlog_history_merge, foodlog.foodlog_edit_upsert
+    for users, kind, total in (("ab", "close", 2), ("c", "register", 3)):
+        log = [(*submission(f"L-{user}", user, None), FIRST) for user in users]
+        arrive("foodlog_uploads", log, FOODLOG_UPLOADS)
+        change = (total, "a", datetime(2024, 1, 9), kind, *[None] * 7)
+        arrive("member_updates", [change], MEMBER_UPDATES)
+        assert [job(spark, str(tmp_path), store).count() for job in jobs] == [total] * 2
+        erasure.closed_account_erasure(spark, str(tmp_path), store)
+    assert {row.user_id for row in store.read(erasure.ARCHIVE).collect()} == {"b", "c"}
+
+
+def test_with_a_store_one_week_is_read_from_its_history(spark, store, awkward_dir):
+    entries = foodlog.archived_entries(spark, awkward_dir, store)
+    week = entries.where(F.col("week_start") == FIRST_MONDAY)
+    plan = physical_plan(weekly_status.judge_weeks(current_members(spark, awkward_dir), week))
+    assert "PartitionFilters: [isnotnull(week_start" in plan and "foodlog_uploads" not in plan
+    rebuilt = weekly_status.weekly_status_backfill(spark, awkward_dir, store, FIRST_MONDAY)
+    that_week = f"SELECT * FROM ({sql.WEEKLY_STATUS}) WHERE week_start = '{FIRST_MONDAY}'"
+    assert_matches_sql(rebuilt, awkward_dir, that_week)
+
+
 def test_rebuilding_one_week_replaces_only_that_week(spark, store, uploads, awkward_dir):
     staged, entries = current_members(spark, awkward_dir), foodlog.merge_entries(uploads)
     weekly_status.rebuild_weeks(store, staged, entries)

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -79,6 +80,22 @@ def test_daily_totals_take_an_upload_that_comes_late_or_twice(spark, store, feed
     assert rows_of(totals) == [(2, 200.2, date(2024, 1, 15))]
 
 
+@pytest.mark.parametrize(
+    ("follow", "table"),
+    [
+        (entries.keep_daily_totals, entries.LIVE_DAILY_TOTALS),
+        (sessions.keep_sessions_current, sessions.SESSIONS),
+    ],
+)
+def test_a_late_entry_writes_only_its_own_day_or_session(spark, store, feed, follow, table):
+    times = [f"2024-01-0{day} {clock}:00" for day in "123" for clock in ("12:00", "12:50")]
+    week = [(*submission("L", user, time), date(2024, 1, 8)) for user in "ab" for time in times]
+    late = [(*submission("L", "a", "2024-01-02 12:10:00"), date(2024, 1, 15))]
+    feed(follow, [frame(spark, rows, FOODLOG_UPLOADS) for rows in (week, late)])
+    (written,) = store.read_batch(table, 1).collect()
+    assert (written.user_id, written[1].day) == ("a", 2) and written in store.read(table).collect()
+
+
 def alerting(members):
     return lambda store, stream: entries.raise_alerts(store, members, stream)
 
@@ -121,7 +138,7 @@ def test_current_targets(spark, store, feed, awkward_dir):
 
     waves = in_any_order(read_table(spark, awkward_dir, "member_updates"))
     feed(follow, waves, dies_at=targets.CURRENT_TARGETS)
-    stored = store.read(targets.CURRENT_TARGETS).drop("bucket")
+    stored = store.read(targets.CURRENT_TARGETS)
     assert_matches_sql(stored, awkward_dir, sql.CURRENT_TARGETS)
 
 
@@ -200,9 +217,16 @@ def test_each_upload_is_reported_once_and_the_newest_stays_in_the_store(
     assert_matches_sql(store.read(tables.REPORT), awkward_dir, for_upload(WEEKLY_REPORT, dates[-1]))
 
 
-def test_an_upload_without_a_column_is_not_processed(spark, store, tmp_path, uploads):
-    inbox = str(tmp_path / "inbox")
-    uploads.drop("fat_g").write.partitionBy("upload_date").parquet(inbox)
-    with pytest.raises(StreamingQueryException, match="lacks fat_g"):
+@pytest.mark.parametrize("bad_file", ["a", "z"])
+def test_an_upload_with_one_file_that_lacks_a_column_is_not_processed(
+    spark, store, tmp_path, bad_file
+):
+    inbox, upload = str(tmp_path / "inbox"), tmp_path / "inbox/upload_date=2024-01-08"
+    upload.mkdir(parents=True)
+    nulls = frame(spark, [(None,) * len(FOODLOG)], FOODLOG).toArrow()
+    pq.write_table(nulls, upload / "m.parquet")
+    pq.write_table(nulls.drop_columns(["user_id", "fat_g"]), upload / f"{bad_file}.parquet")
+    refusal = f"Refused 1 of .*/{bad_file}.parquet lacks user_id, fat_g"
+    with pytest.raises(StreamingQueryException, match=refusal):
         arrivals.follow_uploads(store, frame(spark, [member("a")], MEMBERS), inbox)
     assert not arrivals.finished_uploads(store)
