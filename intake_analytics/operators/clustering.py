@@ -22,9 +22,10 @@ def k_means(
 
     Lloyd's steps run over all points until no centre is further than ``tolerance`` from the mean of
     its points. They start from the best of many trials on a grid histogram of the points, which
-    costs one pass where restarting on the points themselves would cost hundreds.
+    costs one pass where restarting on the points themselves would cost hundreds. Its cells grow
+    from ``cell_width`` until few enough are filled.
     """
-    cells, sizes = _group_means(points, axes, [F.floor(F.col(axis) / cell_width) for axis in axes])
+    cells, sizes = _grid(points, axes, cell_width)
     centres = _best_trial(cells, sizes, k) if len(cells) else np.zeros((1, len(axes)))
     while True:
         segment = _nearest(axes, centres)
@@ -39,16 +40,19 @@ def _settled(centres: np.ndarray, means: np.ndarray, tolerance: float) -> bool:
     return len(means) == len(centres) and np.linalg.norm(means - centres, axis=1).max() <= tolerance
 
 
+def _grid(points: DataFrame, axes: Sequence[str], width: float) -> tuple[np.ndarray, np.ndarray]:
+    cells, sizes = _group_means(points, axes, [F.floor(F.col(axis) / width) for axis in axes])
+    return (cells, sizes) if len(cells) <= MAX_GRID_CELLS else _grid(points, axes, 2 * width)
+
+
 def _group_means(
     points: DataFrame, axes: Sequence[str], groups: Sequence[Column]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and the size of each group, in the order of the groups."""
+    """The mean point and the size of each group in order, up to one more than a grid may have."""
     summary = points.groupBy(F.array(*groups).alias("group")).agg(
         F.array(*(F.avg(axis) for axis in axes)).alias("mean"), F.count("*").alias("size")
     )
     rows = sorted(summary.take(MAX_GRID_CELLS + 1))
-    if len(rows) > MAX_GRID_CELLS:
-        raise ValueError(f"The points fill more than {MAX_GRID_CELLS} cells; widen the cells")
     return np.array([row.mean for row in rows]), np.array([row.size for row in rows])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from intake_analytics.operators.joins import splittable
-from intake_analytics.sources.scratch import materialize
+from intake_analytics.sources.scratch import successive_tables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,9 +18,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
+    step = successive_tables(links.sparkSession)
+    edges = step(edges.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = step(_small_star(step(_large_star(edges))))
     roots = edges.select("low", "low").distinct()
     return edges.toDF("node", "root").union(roots)
 

@@ -1,6 +1,7 @@
 """Joins that hold up under hot keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from intake_analytics.sources.scratch import materialize, scratch_folder
 
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 16 * 2**20
+ROWS_PER_SALT = 1_000_000
 
 
 def lookup(rows: DataFrame) -> DataFrame:
@@ -35,6 +37,32 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
+@contextmanager
+def laid_out(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins distinct, stored rows to one row per ``key``, for use again and again.
+
+    The rows are shuffled and sorted once, with hot keys split by a salt, and cached for the block.
+    A lost part is made again from the stored table. Each join then shuffles only its other side.
+    """
+    salts = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    hot, count = lookup(salts.where(F.col("_salts") > 1)), F.coalesce("_salts", F.lit(1))
+    salted = rows.join(hot, key, "left").withColumn("_salt", F.xxhash64(*rows.columns))
+    placed = salted.withColumn("_salt", F.pmod("_salt", count)).drop("_salts")
+    placed = placed.repartition(key, "_salt").sortWithinPartitions(key, "_salt").persist()
+
+    def join(other: DataFrame) -> DataFrame:
+        every_salt = F.explode(F.sequence(F.lit(0), count - 1))
+        copies = other.join(hot, key, "left").withColumn("_salt", every_salt)
+        return placed.join(copies, [key, "_salt"]).drop("_salt", "_salts")
+
+    try:
+        # The planner knows how cached rows are laid out only once they are there.
+        placed.count()
+        yield join
+    finally:
+        placed.unpersist()
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -8,7 +8,6 @@ The search measures itself: a few probes are compared with all vectors, and furt
 tried until the probes' neighbours are nearly as similar as their true nearest ones.
 """
 
-import logging
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,12 +19,9 @@ from pyspark.sql import functions as F
 from intake_analytics.functions.draws import unit_interval
 from intake_analytics.sources.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
 STRETCH = 256
 _PROBES = 256
-# The signatures of each attempt; every attempt doubles the number tried so far.
-_ATTEMPTS = (range(4), range(4, 8), range(8, 16), range(16, 32), range(32, 64), range(64, 128))
+_FIRST_SIGNATURES = 4
 _SIGNATURE_ITEMS = 4
 # Cubing makes a vector's heaviest items, which dominate its cosines, decide its signature.
 _WEIGHT_POWER = 3
@@ -34,13 +30,18 @@ _MATCHES = "key string, neighbor_id string, similarity double"
 Matcher = Callable[[pa.RecordBatch, pa.RecordBatch], pa.RecordBatch]
 
 
+class PoorNeighboursError(RuntimeError):
+    """The search stopped improving before its neighbours were good enough."""
+
+
 def nearest_neighbours(
-    cells: DataFrame, key: str, neighbours: int, quality: float = 0.94
+    cells: DataFrame, key: str, neighbours: int, quality: float = 0.94, at_least: float = 0.9
 ) -> DataFrame:
     """Up to ``neighbours`` other keys per key, with their true and positive ``similarity``.
 
-    ``cells`` holds sparse vectors as rows of a text ``key``, a vocabulary's ``item`` and a positive
-    ``weight``. The similarities found add up to about ``quality`` of the best possible, or more.
+    ``cells`` holds sparse vectors as rows of a text ``key``, an integer ``item`` and a positive
+    ``weight``. The signatures are doubled until the similarities found add up to ``quality`` of the
+    best possible, or until that gains nothing; short of ``at_least``, the search then fails.
     """
     vectors = materialize(
         cells.groupBy(F.col(key).alias("key")).agg(
@@ -52,23 +53,23 @@ def nearest_neighbours(
     match = _matcher(neighbours)
     best_possible = _total(_keep_best(_match_probes(vectors, probes, match), neighbours))
 
-    found = None
-    for signatures in _ATTEMPTS:
+    signatures, before = range(_FIRST_SIGNATURES), -1.0
+    found = materialize(_keep_best(_match_in_stretches(vectors, signatures, match), neighbours))
+    while before < (reached := _total(found.where(is_probe))) < quality * best_possible:
+        signatures, before = range(signatures.stop, 2 * signatures.stop), reached
         matches = _match_in_stretches(vectors, signatures, match)
-        if found is not None:
-            matches = matches.union(found.select(matches.columns))
-        found = materialize(_keep_best(matches, neighbours))
-        if (reached := _total(found.where(is_probe))) >= quality * best_possible:
-            break
-    else:
-        logger.warning("Neighbours reach only %.0f%% of the best", 100 * reached / best_possible)
+        found = materialize(_keep_best(matches.union(found.select(matches.columns)), neighbours))
+    if reached < at_least * best_possible:
+        raise PoorNeighboursError(f"Neighbours reach {reached / best_possible:.0%} of the best")
     return found.withColumnRenamed("key", key)
 
 
 def _match_probes(vectors: DataFrame, probes: pa.Table, match: Matcher) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (match(some, batch) for some in probes.to_batches())
+            for start in range(0, len(batch), _PROBES):
+                others = batch.slice(start, _PROBES)
+                yield from (match(some, others) for some in probes.to_batches())
 
     return vectors.mapInArrow(compare, _MATCHES)
 
@@ -143,4 +144,4 @@ def _keep_best(matches: DataFrame, neighbours: int) -> DataFrame:
 
 
 def _total(matches: DataFrame) -> float:
-    return matches.agg(F.zeroifnull(F.sum("similarity"))).first()[0]
+    return round(matches.agg(F.zeroifnull(F.sum("similarity"))).first()[0], 9)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from intake_analytics.functions.dates import read_date
 from intake_analytics.functions.numeric import percent
+from intake_analytics.operators.joins import join_null_safe
 from intake_analytics.plans.weekly.cleaning import dated_submissions
 from intake_analytics.sources.tables import read_table
 
@@ -57,16 +58,33 @@ def follow_cohorts(members: DataFrame, uploads: DataFrame) -> DataFrame:
     seen = appearances.groupBy("user_id").agg(F.collect_set("upload_date").alias("seen"))
     # There is one upload a week, so the calendar bounds this list.
     all_uploads = uploads.select("upload_date").distinct().agg(F.collect_list("upload_date"))
-    upload = F.col("upload_date")
-    return (
-        cohorts.join(seen, "user_id", "left")
-        .withColumns({"last_seen": F.array_max("seen"), "uploads": all_uploads.scalar()})
-        .withColumn("upload_date", F.explode("uploads"))
+    users = cohorts.join(seen, "user_id", "left").withColumn("last_seen", F.array_max("seen"))
+    # Every member also counts once under a null upload, which gives the size of their cohort.
+    counts = (
+        users.withColumn("seen", F.array_append("seen", F.lit(None)))
+        .withColumn("upload_date", F.explode_outer("seen"))
         .groupBy("cohort_month", "upload_date")
         .agg(
-            F.count("*").alias("cohort_users"),
-            F.count_if(F.array_contains("seen", upload)).alias("active_users"),
-            F.count_if(F.col("last_seen") < upload).alias("gone_users"),
+            F.count("*").alias("users"),
+            F.count_if(F.col("upload_date") == F.col("last_seen")).alias("leaving"),
+        )
+    )
+    grid = (
+        counts.where(F.isnull("upload_date"))
+        .select("cohort_month", F.col("users").alias("cohort_users"))
+        .withColumn("upload_date", all_uploads.scalar())
+        .withColumn("upload_date", F.explode("upload_date"))
+    )
+    earlier = Window.partitionBy("cohort_month").orderBy("upload_date")
+    gone = F.sum("leaving").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        join_null_safe(grid, counts, ["cohort_month", "upload_date"], "left")
+        .select(
+            "cohort_month",
+            "upload_date",
+            "cohort_users",
+            F.zeroifnull("users").alias("active_users"),
+            F.zeroifnull(gone).alias("gone_users"),
         )
         .withColumn("retention_pct", percent("active_users", "cohort_users"))
     )

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from intake_analytics.functions.numeric import exact_sum
-from intake_analytics.operators.baskets import Vocabulary, frequent_sets
+from intake_analytics.functions.numeric import exact_total
+from intake_analytics.operators.baskets import frequent_sets
 from intake_analytics.operators.joins import lookup
 from intake_analytics.plans.weekly.cleaning import dated_submissions
 from intake_analytics.plans.weekly.report import (
@@ -30,13 +30,13 @@ def rank_foods(report: DataFrame, entries: DataFrame, top: int = 10) -> DataFram
     return (
         entries.where(F.isnotnull("food_item"))
         .groupBy("user_id", "food_item")
-        .agg(F.count("*").alias("entries"), exact_sum("calories").alias("calories"))
+        .agg(F.count("*").alias("entries"), exact_total("calories").alias("calories"))
         .join(groups, "user_id")
         .groupBy("goal", "goal_status", "food_item")
         .agg(
             F.sum("entries").alias("entries"),
             F.count("*").alias("users"),
-            F.sum("calories").cast("double").alias("total_calories"),
+            exact_total("calories").alias("total_calories"),
         )
         .withColumn("food_rank", F.row_number().over(most_first))
         .where(F.col("food_rank") <= top)
@@ -65,14 +65,14 @@ def estimate_frequent_names(uploads: DataFrame, min_share: float = 0.0045) -> Da
 
 def find_food_sets(submissions: DataFrame, catalog: DataFrame, one_in: int = 1000) -> DataFrame:
     """The pairs and triples of catalogue foods in at least one of ``one_in`` logged user-days."""
-    foods = Vocabulary.of(catalog, "food_item")
     baskets = (
-        foods.encode(dated_submissions(submissions), "food_item")
+        dated_submissions(submissions)
+        .join(lookup(catalog.select("food_item")), "food_item", "left_semi")
         .groupBy("user_id", "date")
-        .agg(F.collect_set("item").alias("items"))
+        .agg(F.collect_set("food_item").alias("items"))
     )
-    names = (foods.decode(F.get("items", index)).alias(f"food_{index + 1}") for index in range(3))
-    return frequent_sets(baskets, len(foods), one_in).select(*names, "baskets", "support", "lift")
+    names = (F.get("items", place).alias(f"food_{place + 1}") for place in range(3))
+    return frequent_sets(baskets, one_in).select(*names, "baskets", "support", "lift")
 
 
 def top_foods_by_goal(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from intake_analytics.functions.numeric import finite, percent
 from intake_analytics.functions.nutrition import macro_energy
 from intake_analytics.operators.clipping import clip_outliers
-from intake_analytics.operators.joins import lookup
+from intake_analytics.operators.joins import laid_out
 from intake_analytics.operators.ranking import exact_medians
 from intake_analytics.plans.history.foodlog import archived_entries
 from intake_analytics.plans.weekly.report import current_entries
 from intake_analytics.schemas import GRAMS
-from intake_analytics.sources.scratch import materialize
+from intake_analytics.sources.scratch import materialize, successive_tables
+from intake_analytics.sources.store import Store
 from intake_analytics.sources.tables import read_table
 
 PORTION_ITERATIONS = 10
@@ -52,7 +53,8 @@ def find_typical_calories(entries: DataFrame) -> DataFrame:
 def fit_portion_factors(entries: DataFrame, iterations: int = PORTION_ITERATIONS) -> DataFrame:
     """Explain calories as a user's portion factor times a food's size, fitting the two in turn.
 
-    The entries are read once; every step then works on one row per user and food.
+    The entries are read once, into a row per user and food. Those pairs are laid out once by user
+    and once by food, so that each step moves only the factors.
     """
     pairs = materialize(
         entries.dropna(subset=["user_id", "food_item"])
@@ -65,17 +67,17 @@ def fit_portion_factors(entries: DataFrame, iterations: int = PORTION_ITERATIONS
         scale = F.sum("calories") / F.sum(F.col("entries") * F.col("scale"))
         return given.groupBy(side).agg(scale.alias("scale"), F.sum("entries").alias("all_entries"))
 
-    def spread(scales: DataFrame, side: str) -> DataFrame:
-        return pairs.join(lookup(scales.select(side, "scale")), side)
+    def scales(side: str, given: DataFrame) -> DataFrame:
+        return step(refit(side, given).select(side, "scale"))
 
-    sizes = refit("food_item", pairs.withColumn("scale", F.lit(1.0)))
-    factors = refit("user_id", spread(sizes, "food_item"))
-    for _ in range(iterations - 1):
-        sizes = refit("food_item", spread(factors, "user_id"))
-        factors = refit("user_id", spread(sizes, "food_item"))
-    return factors.select(
-        "user_id", F.col("all_entries").alias("entries"), F.col("scale").alias("portion_factor")
-    )
+    step = successive_tables(entries.sparkSession)
+    with laid_out(pairs, "user_id") as by_user, laid_out(pairs, "food_item") as by_food:
+        sizes = scales("food_item", pairs.withColumn("scale", F.lit(1.0)))
+        for _ in range(iterations - 1):
+            sizes = scales("food_item", by_user(scales("user_id", by_food(sizes))))
+        return step(refit("user_id", by_food(sizes))).select(
+            "user_id", F.col("all_entries").alias("entries"), F.col("scale").alias("portion_factor")
+        )
 
 
 def food_logging_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,17 +90,21 @@ def food_logging_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return compare_with_catalog(current_entries(spark, sf_dir), catalog)
 
 
-def typical_food_calories(spark: SparkSession, sf_dir: str) -> DataFrame:
+def typical_food_calories(
+    spark: SparkSession, sf_dir: str, store: Store | None = None
+) -> DataFrame:
     """A calorie figure for every logged name that slips of the finger cannot distort.
 
     A row per name: the mean and range of its entries once outliers have been dropped repeatedly.
     """
-    return find_typical_calories(archived_entries(spark, sf_dir))
+    return find_typical_calories(archived_entries(spark, sf_dir, store))
 
 
-def member_portion_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
+def member_portion_factors(
+    spark: SparkSession, sf_dir: str, store: Store | None = None
+) -> DataFrame:
     """Whether a user's calories come from large helpings rather than from rich foods.
 
     A row per user. A factor of 1.2 means a fifth more than is usual for the same foods.
     """
-    return fit_portion_factors(archived_entries(spark, sf_dir))
+    return fit_portion_factors(archived_entries(spark, sf_dir, store))

@@ -5,7 +5,7 @@ the optimizer its true size.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -36,11 +36,7 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that lasts for the current ``scratch_scope``, else the application."""
-    if scope := _scope.get():
-        return NewFolder(spark, scope.location, label).location
-    folder = NewFolder(spark, scratch_root(spark), label)
-    folder.remove_on_exit()
-    return folder.location
+    return _new_folder(spark, label).location
 
 
 @contextmanager
@@ -63,3 +59,25 @@ def materialize(
     folder = folder or scratch_folder(spark, "rows")
     rows.write.parquet(folder, mode="append", partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def successive_tables(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A ``materialize`` for iterations, which removes each table once its successor is written."""
+    folders: list[NewFolder] = []
+
+    def step(rows: DataFrame) -> DataFrame:
+        folders.append(_new_folder(spark, "step"))
+        stored = materialize(rows, folders[-1].location)
+        if len(folders) > 1:
+            folders.pop(0).remove()
+        return stored
+
+    return step
+
+
+def _new_folder(spark: SparkSession, label: str) -> NewFolder:
+    if scope := _scope.get():
+        return NewFolder(spark, scope.location, label)
+    folder = NewFolder(spark, scratch_root(spark), label)
+    folder.remove_on_exit()
+    return folder

@@ -5,9 +5,9 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import numpy as np
-import pandas as pd
 import pytest
 
+from intake_analytics.plans.foods.popularity import frequent_food_sets
 from intake_analytics.plans.history.sql import ENTRY_HISTORY
 from intake_analytics.plans.models import imputation, meal_plans, outlook, reliability, tastes
 from intake_analytics.plans.weekly.report import build_insights, current_report
@@ -178,13 +178,14 @@ def test_recommendations_are_new_to_the_user_and_ranked(spark, source_dir):
 
 
 def test_meal_plans_meet_the_target_of_each_off_track_member(spark, source_dir):
-    plan = meal_plans.meal_plan_suggestions(spark, source_dir).toPandas()
-    statuses = f"""
-        SELECT user_id, avg((goal_status <> 'on_track')::INTEGER) FROM ({WEEKLY_REPORT})
-        WHERE user_id NOTNULL AND daily_calorie_target BETWEEN 1000 AND 6000 GROUP BY 1"""
-    off_track = pd.Series(dict(sql_rows(source_dir, statuses)))
-    assert set(off_track[off_track == 1].index) <= set(plan.user_id)
-    assert set(plan.user_id) <= set(off_track[off_track > 0].index)
+    rows = meal_plans.meal_plan_suggestions(spark, source_dir).toPandas()
+    off_track = f"""
+        SELECT user_id, max(daily_calorie_target) BETWEEN 1000 AND 6000 FROM ({WEEKLY_REPORT})
+        WHERE user_id NOTNULL AND goal_status <> 'on_track' GROUP BY 1"""
+    reasons = {True: None, False: "implausible_target", None: "no_target"}
+    expected = {(user, reasons[plausible]) for user, plausible in sql_rows(source_dir, off_track)}
+    assert set(zip(rows.user_id, rows.no_plan_reason)) == expected
+    plan = rows[rows.no_plan_reason.isna()]
     assert not plan.duplicated(["user_id", "day", "meal_type"]).any()
     assert set(plan.groupby("user_id").size()) == {7 * 4}
     day_sums = plan.groupby(["user_id", "day"]).calories.transform("sum")
@@ -208,6 +209,30 @@ def test_a_member_who_logged_nothing_starts_with_the_most_widely_eaten_food(spar
     assert plan.where("day = 1 AND meal_type = 'breakfast'").first().food_item == "Oat bowls"
 
 
+def test_a_catalogue_of_ten_thousand_foods(spark, tables):
+    # Made-up couples who share four foods that nobody else eats; one of each two has tried three.
+    catalog = [(f"food {n:04}", MEALS[n % 4], 500.0, 20.0, 60.0, 20.0) for n in range(10_000)]
+    log = [
+        (*submission("L", f"{n // 4} {partner}", "2024-01-01 08:00:00", name), date(2024, 1, 8))
+        for n, (name, *_) in enumerate(catalog)
+        for partner in ("a", "b")[: 1 + (n % 4 > 0)]
+    ]
+    log += [(*row[:2], f"2024-01-0{day} 08:00:00", *row[3:]) for row in log[-7:] for day in (2, 3)]
+    log.append((*submission("L", None, None), date(2024, 1, 15)))
+    folder = tables(food_catalog=catalog, foodlog_uploads=log, members=[member("2499 b")])
+
+    first = tastes.food_recommendations(spark, folder).where("suggestion_rank = 1").collect()
+    assert {(r.user_id, r.food_item) for r in first} >= {
+        (f"{n} b", f"food {4 * n:04}") for n in range(2500)
+    }
+    peers = tastes.approx_similar_members(spark, folder).collect()
+    assert sum(row.user_id[:-1] == row.neighbor_id[:-1] for row in peers) >= 0.9 * 5000
+    sets = frequent_food_sets(spark, folder).collect()
+    assert len(sets) == 4 and ("food 9997", "food 9998", "food 9999", 6) in [r[:4] for r in sets]
+    planned = {row.food_item for row in meal_plans.meal_plan_suggestions(spark, folder).collect()}
+    assert len(planned) == 28 and planned > {name for name, *_ in catalog[-4:]}
+
+
 def test_planted_unreliable_accounts_are_told_from_honest_ones(spark, tables):
     # Made-up accounts of people who burn 2873 kcal: meals a day, kcal a day, kg lost a week.
     accounts = {

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from intake_analytics.functions.draws import Draws
-from intake_analytics.operators import baskets, dedup, joins, neighbours, numbering
+from intake_analytics.operators import baskets, clustering, dedup, joins, neighbours, numbering
 from intake_analytics.operators.clipping import clip_outliers
 from intake_analytics.operators.clustering import k_means
 from intake_analytics.operators.components import connected_components
@@ -273,13 +273,7 @@ def test_frequent_sets_count_large_baskets_in_full(spark, draw):
         if len(subset) > 1 and count * 300 >= len(held)
     ]
     table = frame(spark, [(items,) for items in held], "items array<int>")
-    assert_same_rows(baskets.frequent_sets(table, 32, one_in=300).collect(), expected)
-
-
-def test_an_oversized_vocabulary_is_refused_rather_than_cut(spark):
-    names = spark.range(baskets.MAX_ITEMS + 1).select(F.col("id").cast("string"))
-    with pytest.raises(ValueError, match="distinct values"):
-        baskets.Vocabulary.of(names, "id")
+    assert_same_rows(baskets.frequent_sets(table, one_in=300).collect(), expected)
 
 
 @pytest.mark.parametrize("values_per_task", [10_000, 20, 0])
@@ -330,3 +324,28 @@ def test_identical_vectors_get_neighbours_and_a_lone_one_gets_none(spark):
     per_key = found.groupBy("k").agg(F.count_distinct("neighbor_id"), F.min("similarity"))
     assert_same_rows(per_key.collect(), [(key, 3, 1.0) for key, *_ in rows[:-1]])
     assert found.where("k = neighbor_id").isEmpty()
+
+
+def test_a_neighbour_search_that_stops_improving_too_early_fails(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "STRETCH", 1)
+    twins = frame(spark, [("a", 1, 1), ("b", 1, 1)], CELLS)
+    with pytest.raises(neighbours.PoorNeighboursError, match="0%"):
+        neighbours.nearest_neighbours(twins, "k", 1)
+
+
+def test_k_means_widens_a_grid_that_is_too_fine(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_GRID_CELLS", 10)
+    points = frame(spark, [(float(x),) for x in [*range(20), *range(100, 120)]], "x double")
+    centres = k_means(points, ["x"], 2, 1, 0.01).select("center").distinct()
+    assert_same_rows(centres.collect(), [([9.5],), ([109.5],)])
+
+
+def test_rows_that_are_laid_out_stay_put_and_their_hot_key_is_split(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    rows = spark.range(6000).withColumn("key", F.when(F.col("id") < 3000, 0).otherwise(F.col("id")))
+    with joins.laid_out(rows, "key") as join:
+        joined = join(spark.range(6000).toDF("key")).select("*", F.spark_partition_id())
+        tasks = Counter(row[-1] for row in joined.collect())
+        above_the_cache, cache, _ = physical_plan(joined).partition("InMemoryRelation")
+    assert cache and "Join" in above_the_cache and "Exchange" not in above_the_cache
+    assert tasks.total() == 6000 and max(tasks.values()) < 2000
