@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from intake_analytics.functions.numeric import exact_total, finite, round_half_even
 from intake_analytics.functions.nutrition import ACTIVITY_FACTORS, GOAL_ADJUSTMENTS
 from intake_analytics.operators.joins import splittable
+from intake_analytics.plans.analysis.intake import daily_weigh_ins
 from intake_analytics.plans.weekly.cleaning import clean_members, profile_target
 from intake_analytics.plans.weekly.report import current_entries
 from intake_analytics.sources.tables import read_table
@@ -17,26 +18,34 @@ KNOWN_LABELS = {
     "activity_level": tuple(ACTIVITY_FACTORS),
 }
 KG_PER_POUND = 0.45359237
-# A weight with a body mass index in this range has an ordinary one when read as pounds.
-_BMI_IF_POUNDS = (45, 100)
+# Weigh-ins bear a weight out if their median is within this share of it.
+_SAME_WEIGHT_SHARE = 0.2
+_UNUSUAL_FROM_BMI = 45
 
 
-def review_profiles(members: DataFrame) -> DataFrame:
+def review_profiles(members: DataFrame, weigh_ins: DataFrame) -> DataFrame:
     """One row per suspect value in the raw member list, with a correction where one is likely.
 
     Cleaning takes values as entered, so a height in metres or the label ``Male`` gives a wrong
     target. ``corrected_target`` is the target if only this value took the ``suggested`` one.
+
+    A weight is ``in_pounds`` only if the member's weigh-ins bear that out. A very high one that
+    they bear out in neither unit is ``unusual_for_height``, and gets no suggestion.
     """
+    usual = weigh_ins.groupBy("user_id").agg(F.median("weight_kg").alias("usual_kg"))
+    members = members.join(splittable(usual), "user_id", "left")
     age, weight, height = (finite(name) for name in PLAUSIBLE_RANGES)
     from_metres = round_half_even(height * 100)
     in_metres = _is_plausible("height_cm", from_metres)
     known_height = F.when(in_metres, from_metres).when(_is_plausible("height_cm", height), height)
-    in_pounds = (weight / (known_height / 100) ** 2).between(*_BMI_IF_POUNDS)
+    in_pounds = _is_borne_out(weight * KG_PER_POUND)
+    unusual = (weight / (known_height / 100) ** 2 >= _UNUSUAL_FROM_BMI) & ~_is_borne_out(weight)
+    doubt = F.coalesce(_out_of_range("weight_kg", weight), F.when(unusual, "unusual_for_height"))
     findings = F.array(
         _finding("age", _out_of_range("age", age)),
         _finding(
             "weight_kg",
-            F.when(in_pounds, "in_pounds").otherwise(_out_of_range("weight_kg", weight)),
+            F.when(in_pounds, "in_pounds").otherwise(doubt),
             F.when(in_pounds, round_half_even(weight * KG_PER_POUND)),
         ),
         _finding(
@@ -100,7 +109,8 @@ def implausible_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     A row per suspect value, with the target as it is and as the likely correction would make it.
     """
-    return review_profiles(read_table(spark, sf_dir, "members"))
+    members, updates = (read_table(spark, sf_dir, name) for name in ("members", "member_updates"))
+    return review_profiles(members, daily_weigh_ins(updates))
 
 
 def unclaimed_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -113,6 +123,11 @@ def unclaimed_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
     return explain_unclaimed(members, updates, current_entries(spark, sf_dir))
 
 
+def _is_borne_out(kilograms: Column) -> Column:
+    usual = F.col("usual_kg")
+    return F.coalesce(F.abs(kilograms - usual) < usual * _SAME_WEIGHT_SHARE, F.lit(False))
+
+
 def _is_plausible(name: str, value: Column) -> Column:
     return value.between(*PLAUSIBLE_RANGES[name])
 

@@ -10,13 +10,13 @@ from intake_analytics.concurrency import run_together
 from intake_analytics.functions.csv_fields import is_null_mark, typed_value
 from intake_analytics.plans.weekly.progress import writing
 from intake_analytics.plans.weekly.tables import Feed
-from intake_analytics.sources.deliveries import Delivery, DeliveryError
+from intake_analytics.sources.deliveries import Delivery, DeliveryError, describe_refusals
 from intake_analytics.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
-# A message names this many refused files; the quarantine table has them all.
-_FILES_IN_MESSAGE = 100
+# A failure's message quotes this many refused files; the log has a line for each one.
+_FILES_IN_MESSAGE = 10
 
 
 @dataclass(frozen=True)
@@ -29,25 +29,23 @@ class IngestSummary:
     untyped_values: dict[str, int]
 
 
-def check_headers(feed: Feed, delivery: Delivery, strict: bool = False) -> None:
-    """Warn of refused files, naming the columns each one lacks; if ``strict``, fail instead."""
-    refused = delivery.headers.where(~F.col("accepted")).orderBy("file")
-    findings = [
-        f"{row.file} lacks {', '.join(row.missing)}"
-        for row in refused.select("file", "missing").take(_FILES_IN_MESSAGE)
-    ]
-    if not findings:
-        return
-    message = f"Refused {feed.name} files: {'; '.join(findings)}"
-    if strict:
-        raise DeliveryError(message)
-    logger.warning(message)
+def report_refusals(feed: Feed, refused: DataFrame, strict: bool = False) -> None:
+    """Warn of every refused file, naming the columns it lacks; if ``strict``, fail afterwards."""
+    quoted, total = [], 0
+    for total, refusal in enumerate(describe_refusals(refused), start=1):
+        logger.warning("Refused %s file %s", feed.name, refusal)
+        if total <= _FILES_IN_MESSAGE:
+            quoted.append(refusal)
+    if total and strict:
+        more = f"; and {total - len(quoted)} more" if total > len(quoted) else ""
+        message = f"Refused {total} of the {feed.name} files: {'; '.join(quoted)}{more}"
+        raise DeliveryError(message, refused)
 
 
 def open_delivery(spark: SparkSession, feed: Feed, path: str, strict: bool = False) -> Delivery:
-    """The CSV file or folder at ``path``, once it has passed ``check_headers``."""
+    """The CSV file or folder at ``path``, once its refusals are reported."""
     delivery = Delivery.from_folder(spark, path, feed.schema)
-    check_headers(feed, delivery, strict)
+    report_refusals(feed, delivery.refused_files(), strict)
     return delivery
 
 

@@ -4,6 +4,7 @@ A file is refused whole if its header lacks a required column. In the other file
 malformed if its quoting is broken or it has more fields than the header.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -16,10 +17,17 @@ from intake_analytics.operators.joins import lookup
 from intake_analytics.operators.numbering import repeat_rows
 from intake_analytics.sources.filesystem import SharedPath
 
+_ABSENT = "-1.2345678E300"
+
 
 class DeliveryError(ValueError):
     """A delivery is missing or does not hold what its schema requires."""
 
+    def __init__(self, message: str, refused: DataFrame | None = None) -> None:
+        """``refused`` has every refused ``file`` with the columns ``missing`` from it."""
+        super().__init__(message)
+        self.refused = refused
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -50,6 +58,7 @@ class Delivery:
         header_like = F.when(F.col("line").contains(schema.names[0]), F.col("line"))
         first_lines = (
             lines.withColumn("row", F.monotonically_increasing_id())
+            .where((F.col("block_start") == 0) | F.isnotnull(header_like))
             .groupBy("file", header_like)
             .agg(F.min(place).alias("place"), F.count(header_like).alias("copies"))
             .groupBy("file")
@@ -75,6 +84,10 @@ class Delivery:
         data = lines.join(headers, "file").where(F.col("line_no") > F.col("header_no"))
         return cls(schema, headers, data.where(F.col("line") != ""))
 
+    def refused_files(self) -> DataFrame:
+        """Each refused ``file``, with the columns ``missing`` from its header."""
+        return self.headers.where(~F.col("accepted")).select("file", "missing")
+
     def checked_lines(self) -> DataFrame:
         """``lines`` with their ``fields`` and the ``problem``, if any, that keeps them out."""
         refusal = F.concat(F.lit("file lacks "), F.array_join("missing", ","))
@@ -107,6 +120,33 @@ class Delivery:
         return checked.where(F.isnotnull("problem")).select("file", "problem", "line")
 
 
+def describe_refusals(refused: DataFrame) -> Iterator[str]:
+    """A line for each refused ``file`` and its ``missing`` columns, fetched a few at a time."""
+    for file, missing in refused.orderBy("file").toLocalIterator():
+        yield f"{file} lacks {', '.join(missing)}"
+
+
+def refused_parquet_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Each Parquet ``file`` with rows from which columns of the schema are ``missing``.
+
+    Under a declared schema an absent column would pass for nulls. But Spark fills a column that a
+    file lacks with its declared default, so an unlikely default gives it away inside the tasks.
+    """
+    absent = {field.name: F.lit(_ABSENT).cast(field.dataType) for field in schema}
+    marked = StructType()
+    for field in schema:
+        default = f"CAST('{_ABSENT}' AS {field.dataType.simpleString()})"
+        marked.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": default})
+    lacked = (F.when(F.every(F.col(name).eqNullSafe(mark)), name) for name, mark in absent.items())
+    return (
+        spark.read.schema(marked)
+        .parquet(path)
+        .groupBy(F.col("_metadata.file_path").alias("file"))
+        .agg(F.array_compact(F.array(*lacked)).alias("missing"))
+        .where(F.size("missing") > 0)
+    )
+
+
 def delivered_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``path``, ``length`` and ``modificationTime`` of a delivery's files, none being read."""
     return _reader(spark, path).format("binaryFile").load(path).drop("content")

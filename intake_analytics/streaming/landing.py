@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from intake_analytics.plans.weekly.ingestion import check_headers, typed_rows
+from intake_analytics.plans.weekly.ingestion import report_refusals, typed_rows
 from intake_analytics.plans.weekly.tables import FOODLOG_FEED, RAW_FOODLOG, REJECTED_LINES
 from intake_analytics.schemas import LONG, STRING, schema
 from intake_analytics.sources.deliveries import Delivery, located_lines
@@ -26,7 +26,7 @@ def land_files(store: Store, folder: str, every: str | None = None) -> None:
 
     def handle(lines: DataFrame, batch_id: int) -> None:
         delivery = Delivery.from_text(lines, FOODLOG_FEED.schema)
-        check_headers(FOODLOG_FEED, delivery)
+        report_refusals(FOODLOG_FEED, delivery.refused_files())
         store.append(LANDING, typed_rows(delivery).withColumn("file_id", file_id), batch_id)
         store.append(LANDING_QUARANTINE, delivery.rejected_lines(), batch_id)
 

@@ -13,11 +13,11 @@ from intake_analytics.concurrency import run_together
 from intake_analytics.plans.history.foodlog import upload_dates
 from intake_analytics.plans.weekly import run, tables
 from intake_analytics.plans.weekly.cleaning import clean_foodlog, clean_members
-from intake_analytics.plans.weekly.ingestion import open_delivery, typed_rows
+from intake_analytics.plans.weekly.ingestion import open_delivery, report_refusals, typed_rows
 from intake_analytics.plans.weekly.progress import writing
 from intake_analytics.plans.weekly.report import build_insights, build_report, run_stamp
 from intake_analytics.schemas import DATE, FOODLOG, schema
-from intake_analytics.sources.deliveries import DeliveryError
+from intake_analytics.sources.deliveries import refused_parquet_files
 from intake_analytics.sources.filesystem import SharedPath
 from intake_analytics.sources.scratch import materialize
 from intake_analytics.sources.store import Store, Table
@@ -80,10 +80,7 @@ def _open_upload(store: Store, inbox: str, day: date) -> DataFrame:
 
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    # Under a declared schema, an absent column would pass for a column of nulls.
-    present = spark.read.parquet(path).columns
-    if missing := [name for name in FOODLOG.names if name not in present]:
-        raise DeliveryError(f"{path} lacks {', '.join(missing)}")
+    report_refusals(tables.FOODLOG_FEED, refused_parquet_files(spark, path, FOODLOG), strict=True)
     return spark.read.schema(FOODLOG).parquet(path)
 
 

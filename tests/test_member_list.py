@@ -1,12 +1,17 @@
 """The review of profiles, on made-up members with one planted fault each."""
 
 import math
+from datetime import datetime
 
 from intake_analytics.plans.quality.member_list import implausible_profiles
 from tests.compare import assert_same_rows
 from tests.helpers import member
 
 
+def weigh_in(user_id, weight_kg):
+    return (0, user_id, datetime(2024, 1, 1), "update", *member(user_id, weight_kg=weight_kg)[1:])
+
+
 def test_faulty_values_are_found_and_corrected(spark, tables):
     members = [
         member("sound"),
@@ -19,8 +24,9 @@ def test_faulty_values_are_found_and_corrected(spark, tables):
         member(None, activity_level="moderate "),
         *[member("twice", goal="")] * 2,
     ]
+    folder = tables(members=members, member_updates=[weigh_in("pounds", 81.0)])
     assert_same_rows(
-        implausible_profiles(spark, tables(members=members)).collect(),
+        implausible_profiles(spark, folder).collect(),
         [
             ("metres", "height_cm", "in_metres", "1.8", "180.0", 1548, 2873),
             ("pounds", "weight_kg", "in_pounds", "176.4", "80.0", 4875, 2873),
@@ -34,6 +40,18 @@ def test_faulty_values_are_found_and_corrected(spark, tables):
 
 
 def test_pounds_are_recognized_beside_a_height_in_metres(spark, tables):
-    folder = tables(members=[member("both", weight_kg=176.4, height_cm=1.75)])
+    members = [member("both", weight_kg=176.4, height_cm=1.75)]
+    folder = tables(members=members, member_updates=[weigh_in("both", 79.0)])
     found = implausible_profiles(spark, folder).select("problem", "suggested")
     assert_same_rows(found.collect(), [("in_pounds", "80.0"), ("in_metres", "175.0")])
+
+
+def test_only_weigh_ins_turn_a_weight_into_pounds(spark, tables):
+    members = [member(user, weight_kg=140.0, height_cm=175.0) for user in ("heavy", "unweighed")]
+    members.append(member("light", weight_kg=125.0, height_cm=170.0))
+    weigh_ins = [weigh_in("heavy", 138.0), weigh_in("light", 57.0)]
+    found = implausible_profiles(spark, tables(members=members, member_updates=weigh_ins))
+    assert_same_rows(
+        found.select("user_id", "problem", "suggested").collect(),
+        [("unweighed", "unusual_for_height", None), ("light", "in_pounds", "56.7")],
+    )
