@@ -1,20 +1,31 @@
 """Declared tables in a relational database, over JDBC. A layer is a database schema."""
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
+from dataclasses import replace
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructField
+from pyspark.sql.types import DoubleType, MapType, NumericType, StructField
 
-from intake_analytics.sources.scratch import runs_locally
+from intake_analytics.functions.numeric import finite
+from intake_analytics.sources.scratch import materialize, runs_locally, scratch_scope
 from intake_analytics.sources.store import Table, UnfinishedWriteError
 
+logger = logging.getLogger(__name__)
+
 SETTINGS_PREFIX = "spark.intake.database."
-_DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
+_DEFAULT_OPTIONS = {
+    "batchsize": "10000",
+    "fetchsize": "10000",
+    "preferTimestampNTZ": "true",
+    # A database may compare text without regard to case or trailing spaces.
+    "pushDownPredicate": "false",
+}
 _LOAD_ATTEMPTS = 3
 
 
@@ -23,7 +34,7 @@ class DatabaseUnreachableError(ConnectionError):
 
 
 class Database:
-    """A database named by a JDBC URL; ``options`` are Spark's JDBC options, such as ``user``.
+    """A database named by a JDBC URL; ``options`` are Spark's JDBC options, such as ``driver``.
 
     ``connections`` limits how many tasks talk to the database at a time.
     """
@@ -60,21 +71,26 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.method", no_log)
         return cls(spark, f"jdbc:derby:memory:intake{uuid.uuid4().hex};create=true")
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace the table, creating its schema if absent. Fails early if nothing answers.
+    def replace(self, table: Table, rows: DataFrame) -> int:
+        """Replace the table, creating its schema if absent, and return the rows written.
 
-        Each task commits on its own, so one that is lost just after its commit inserts its rows
-        again on retry. The table is therefore counted, and loaded afresh if the count is off.
+        The rows are loaded beside the table, which stays as it is if anything fails. Each task
+        commits on its own, so one that is lost just after its commit inserts its rows again on
+        retry. The load is therefore counted, and repeated if the count is off.
         """
         self._create_schema(table.layer)
-        rows = rows.select([_to_database(field) for field in table.schema])
+        draft = replace(table, name=f"{table.name}_draft")
         options = {**_DEFAULT_OPTIONS, "numPartitions": str(self._connections), **self._options}
-        expected = rows.count()
-        for _ in range(_LOAD_ATTEMPTS):
-            rows.write.jdbc(self._url, str(table), "overwrite", options)
-            if (stored := self.count(table)) == expected:
-                return
-        raise UnfinishedWriteError(f"The database holds {stored} rows of {table}, not {expected}")
+        with scratch_scope(self.spark):
+            rows = materialize(rows.select([_to_database(field) for field in table.schema]))
+            expected = rows.count()
+            for _ in range(_LOAD_ATTEMPTS):
+                rows.write.jdbc(self._url, str(draft), "overwrite", options)
+                if (stored := self.count(draft)) == expected:
+                    self._put_in_place(draft, table)
+                    logger.info("%s: %d rows written to the database", table, stored)
+                    return stored
+        raise UnfinishedWriteError(f"The database took {stored} rows of {table}, not {expected}")
 
     def count(self, table: Table) -> int:
         """The rows in the table, as counted by the database."""
@@ -84,10 +100,13 @@ class Database:
             return result.getLong(1)
 
     def read(self, table: Table, split_on: str | None = None) -> DataFrame:
-        """The whole table with its declared types, read in parallel if an integer column is named.
+        """The whole table with its declared types, read in parallel.
 
-        Tasks share the rows by remainder; with ranges, one absurd value would unbalance them.
+        Tasks share the rows by the remainder of a number, by default in the first numeric column;
+        with ranges, one absurd value would unbalance them.
         """
+        numbers = (field.name for field in table.schema if isinstance(field.dataType, NumericType))
+        split_on = split_on or next(numbers, None)
         parts = self._remainder_conditions(split_on) if split_on else None
         options = {**_DEFAULT_OPTIONS, **self._options}
         rows = self.spark.read.jdbc(self._url, str(table), predicates=parts, properties=options)
@@ -95,11 +114,15 @@ class Database:
 
     @contextmanager
     def _connect(self) -> Iterator[JavaObject]:
-        properties = self.spark._jvm.java.util.Properties()
+        jvm = self.spark._jvm
+        properties = jvm.java.util.Properties()
         for key, value in self._options.items():
             properties.setProperty(key, value)
         try:
-            connection = self.spark._jvm.java.sql.DriverManager.getConnection(self._url, properties)
+            if driver := self._options.get("driver"):
+                # Java's driver manager sees a class from ``spark.jars`` only through this registry.
+                jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(driver)
+            connection = jvm.java.sql.DriverManager.getConnection(self._url, properties)
         except Py4JJavaError as error:
             raise DatabaseUnreachableError("Cannot connect to the database") from error
         with closing(connection):
@@ -108,23 +131,60 @@ class Database:
     def _create_schema(self, name: str) -> None:
         # Not every database knows CREATE SCHEMA IF NOT EXISTS.
         with self._connect() as connection:
-            schemas = connection.getMetaData().getSchemas()
-            existing = set()
-            while schemas.next():
-                existing.add(schemas.getString("TABLE_SCHEM").lower())
-            if name.lower() not in existing:
+            if name.lower() not in _names(connection.getMetaData().getSchemas(), "TABLE_SCHEM"):
                 connection.createStatement().executeUpdate(f"CREATE SCHEMA {name}")
 
+    def _put_in_place(self, draft: Table, table: Table) -> None:
+        """Drop the table and give the draft its name, in one transaction."""
+        is_derby = self._url.startswith("jdbc:derby")
+        rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
+        with self._connect() as connection, closing(connection.createStatement()) as statement:
+            catalog = connection.getMetaData()
+            layer = table.layer.upper() if catalog.storesUpperCaseIdentifiers() else table.layer
+            existing = _names(catalog.getTables(None, layer, "%", None), "TABLE_NAME")
+            connection.setAutoCommit(False)
+            try:
+                if table.name.lower() in existing:
+                    statement.executeUpdate(f"DROP TABLE {table}")
+                statement.executeUpdate(rename.format(draft, table.name))
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def _remainder_conditions(self, column: str) -> list[str]:
         with self._connect() as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
-        remainder = f"ABS(MOD(COALESCE({quote}{column}{quote}, 0), {self._connections}))"
+        number = f"{quote}{column}{quote}"
+        whole = f"CASE WHEN {number} BETWEEN -1E9 AND 1E9 THEN CAST({number} AS INTEGER) ELSE 0 END"
+        remainder = f"ABS(MOD({whole}, {self._connections}))"
         return [f"{remainder} = {part}" for part in range(self._connections)]
 
 
+@contextmanager
+def named_or_embedded(spark: SparkSession, database: Database | None) -> Iterator[Database]:
+    """The given database, else the one in the settings, else one that lasts for the block."""
+    if database := database or Database.from_settings(spark):
+        yield database
+        return
+    database = Database.embedded(spark)
+    try:
+        yield database
+    finally:
+        # Derby confirms that it has dropped a database by refusing the connection.
+        dropping = Database(spark, database._url.replace("create=true", "drop=true"))
+        with suppress(DatabaseUnreachableError), dropping._connect():
+            pass
+
+
+def _names(result: JavaObject, column: str) -> set[str]:
+    with closing(result):
+        return {result.getString(column).lower() for _ in iter(result.next, False)}
+
+
 def _to_database(field: StructField) -> Column:
-    is_map = isinstance(field.dataType, MapType)
-    return (F.to_json(field.name) if is_map else F.col(field.name)).alias(field.name)
+    """Maps go as JSON, and NaN and the infinities, which not every database holds, as null."""
+    convert = {MapType: F.to_json, DoubleType: finite}.get(type(field.dataType), F.col)
+    return convert(field.name).alias(field.name)
 
 
 def _from_database(field: StructField) -> Column:

@@ -1,6 +1,8 @@
 """A shared Spark session, and the folders of source tables that tests run over."""
 
 import os
+import shutil
+import subprocess
 from collections.abc import Callable
 from contextlib import chdir
 from pathlib import Path
@@ -24,11 +26,21 @@ SETTINGS = {
 }
 
 
+def driver_jar() -> dict[str, str]:
+    """Build a JDBC driver in the working folder, if Java has a compiler, and name it for Spark."""
+    if not shutil.which("javac"):
+        return {}
+    source = Path(__file__).with_name("ForwardingDriver.java")
+    subprocess.run(["javac", "--release", "17", "-d", "classes", source], check=True)
+    subprocess.run(["jar", "cf", "driver.jar", "-C", "classes", "."], check=True)
+    return {"spark.jars": os.path.abspath("driver.jar")}
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A local session. It starts in an empty folder, so its tasks cannot import the checkout."""
     with chdir(tmp_path_factory.mktemp("session")):
-        session = build_session(SETTINGS)
+        session = build_session(SETTINGS | driver_jar())
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -45,6 +57,13 @@ def large_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Realistic tables with many nulls, repeated rows and repeated keys, where they are at hand."""
+    folder = Path(os.environ["TEST_DATA_DIR"], "odd")
+    return str(folder) if folder.exists() else pytest.skip(f"{folder} is absent")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())

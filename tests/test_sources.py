@@ -1,6 +1,8 @@
 """The store, scratch space, CSV files and the database. All file contents here are made up."""
 
 import csv
+import re
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from intake_analytics.concurrency import run_together
+from intake_analytics.operators.upsert import touched_rows, upsert
 from intake_analytics.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, schema
 from intake_analytics.sources import scratch
 from intake_analytics.sources.csv_export import CsvExport
@@ -19,7 +22,15 @@ from intake_analytics.sources.database import SETTINGS_PREFIX, Database, Databas
 from intake_analytics.sources.deliveries import Delivery, DeliveryError
 from intake_analytics.sources.store import Table, UnfinishedWriteError
 from tests.compare import assert_same_rows
-from tests.helpers import FailingStore, PlannedFailure, frame, rows_of, settings, write_lines
+from tests.helpers import (
+    FailingStore,
+    PlannedFailure,
+    frame,
+    physical_plan,
+    rows_of,
+    settings,
+    write_lines,
+)
 
 NOTES = Table("layer", "notes", schema(text=STRING, part=INT), partition_by="part")
 PAIRS = schema(id=STRING, name=STRING)
@@ -42,6 +53,40 @@ def test_replacing_leaves_nothing_of_the_old_table(store, notes):
     assert rows_of(store.read(NOTES)) == [("new", 2)]
 
 
+def test_a_failed_replace_leaves_the_old_rows_readable(spark, store, notes):
+    broken = spark.range(1).select(F.raise_error("broken").cast("string"), F.lit(1))
+    for target in (store, Database.embedded(spark)):
+        target.replace(NOTES, notes(("old", 1)))
+        with pytest.raises(Exception, match="broken"):
+            target.replace(NOTES, broken.toDF("text", "part"))
+        assert rows_of(target.read(NOTES)) == [("old", 1)]
+        target.replace(NOTES, target.read(NOTES).withColumn("text", F.lit("new")))
+        assert rows_of(target.read(NOTES)) == [("new", 1)]
+    assert len(list(Path(store.root).rglob("*.parquet"))) == 1
+
+
+def test_versions_are_compacted_without_a_change_for_readers(store, notes, monkeypatch):
+    monkeypatch.setattr("intake_analytics.sources.store.BATCHES_BEFORE_COMPACTION", (2, 9))
+    table = replace(NOTES, merge=lambda rows: rows.groupBy("part").agg(F.max("text").alias("text")))
+    for text in "acb":
+        upsert(store, table, notes((text, 1), (text, None)))
+    store.append(table, notes(("of a batch that failed", 1)), batch_id=7)
+    with pytest.raises(PlannedFailure):
+        FailingStore(store, table).compact(table, next_batch_id=7)
+    store.compact(table, next_batch_id=7)
+    assert_same_rows(store.read(table).collect(), [("c", 1), ("c", None)])
+    assert len(list(Path(store.root).rglob("*.parquet"))) == 2
+
+
+def test_only_touched_partitions_are_read_and_no_stored_row_is_shuffled(store, notes):
+    store.append(NOTES, notes(("a", 1), ("b", 1), ("c", 2), (None, None)), batch_id=0)
+    changes = notes(("a", 1), (None, None), ("new", 3))
+    touched = touched_rows(store, NOTES, changes, ["text"], batch_id=1)
+    assert_same_rows(touched.collect(), [("a", 1), (None, None)])
+    plan = physical_plan(touched)
+    assert "hashpartitioning" not in plan and re.search(r"PartitionFilters: [^\]]*cast\(part", plan)
+
+
 def test_replacing_partitions_keeps_the_others_and_can_empty_one(store, notes):
     store.replace(NOTES, notes(("old", 1), ("old", 2), ("old", 3), ("old", None)))
     store.replace_partitions(NOTES, notes(("new", 2), ("new", None)), values=[3])
@@ -64,7 +109,7 @@ def test_a_rewrite_changes_only_the_named_partitions(store, notes):
     store.replace(NOTES, notes(("a", 1), ("drop", 2), ("b", 3)))
     store.rewrite_partitions(NOTES, [1, 2], shout)
     assert_same_rows(store.read(NOTES).collect(), [("a!", 1), ("b", 3)])
-    assert not list(Path(store.root, "drafts").iterdir())
+    assert not list(Path(store.root, "drafts").rglob("*.parquet"))
 
 
 def test_a_rewrite_stopped_before_its_draft_counts_changes_nothing(store, notes):
@@ -203,6 +248,15 @@ def test_rows_that_a_retried_task_inserted_twice_are_loaded_afresh(spark, notes,
     assert_same_rows(database.read(NOTES, split_on="part").collect(), [("a", -1), ("b", 2)])
 
 
+def test_a_driver_from_the_sessions_jars_is_used(spark, notes):
+    if not spark.conf.get("spark.jars", None):
+        pytest.skip("building the driver's jar takes a Java compiler")
+    database = Database(spark, "jdbc:derby-forwarded:notes", {"driver": "ForwardingDriver"})
+    for text in ("old", "new"):
+        database.replace(NOTES, notes((text, 1)))
+    assert rows_of(database.read(NOTES)) == [("new", 1)]
+
+
 def test_an_unreachable_database_fails_before_any_write(spark, notes):
     with pytest.raises(DatabaseUnreachableError):
         Database(spark, "jdbc:derby:memory:absent").replace(NOTES, notes(("a", 1)))

@@ -3,11 +3,14 @@
 import logging
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from intake_analytics.plans.weekly import run, serving, staging, tables
+from intake_analytics.plans.quality.profiles import raw_daily_total_profile
+from intake_analytics.plans.weekly import database_run, run, serving, staging, tables
 from intake_analytics.plans.weekly.ingestion import IngestSummary, ingest
+from intake_analytics.plans.weekly.report import current_report
 from intake_analytics.schemas import FOODLOG, MEMBERS
 from intake_analytics.sources.database import Database
 from intake_analytics.sources.deliveries import DeliveryError
@@ -127,6 +130,48 @@ def test_a_resumed_run_redoes_only_unfinished_layers(store, finished, tmp_path,
         assert_same_rows(contents(store, table), contents(finished, table))
 
 
+def test_a_run_resumes_without_its_csv_files(store, finished, tmp_path):
+    deliveries = deliver(tmp_path)
+    with pytest.raises(UnfinishedWriteError):
+        run.run_week(store, resume=True)
+    with pytest.raises(PlannedFailure):
+        run.run_week(FailingStore(store, tables.STAGED_FOODLOG), *deliveries)
+    for path in deliveries:
+        Path(path).unlink()
+    assert list(run.run_week(store, resume=True)) == SIX_TABLES[2:]
+    assert_same_rows(contents(store, tables.REPORT), contents(finished, tables.REPORT))
+
+
+def test_each_layer_can_be_built_from_the_database_alone(spark, finished):
+    database = Database.embedded(spark)
+    serving.publish(finished, database, tables.LAYERS["raw"])
+    assert list(database_run.build_staging_layer(database).values()) == [4, 5]
+    assert list(database_run.build_analytics_layer(database).values()) == [4, 3]
+    for table in SIX_TABLES:
+        assert_same_rows(contents(database, table), contents(finished, table))
+
+
+def test_fine_and_huge_amounts_reach_the_report_whole(spark, tables):
+    log = [
+        ("L", user, "2024-01-01 08:00:00", "lunch", "soup", calories, None, None, None)
+        for user, calories in (("fine", 100.0499996), ("huge", 1e19))
+    ]
+    folder = tables(members=[member("fine"), member("huge")], foodlog_week=log)
+    fine, huge = sorted(current_report(spark, folder).collect())
+    assert (fine.weekly_calories, fine.avg_daily_calories) == (100.0, 100.0)
+    assert (huge.weekly_calories, huge.goal_status) == (1e19, "surplus")
+    assert f"({10**19} kcal/day" in huge.feedback_message
+    assert raw_daily_total_profile(spark, folder).first()[2:] == (100.0499996, 1e19)
+
+
+def test_every_refused_file_is_reported(store, tmp_path, caplog):
+    for number in range(105):
+        write_lines(tmp_path / f"in/{number}.csv", "user_id")
+    with pytest.raises(DeliveryError, match="Refused 105 of .* and 95 more") as failure:
+        ingest(store, tables.MEMBER_FEED, str(tmp_path / "in"), strict=True)
+    assert failure.value.refused.count() == caplog.text.count("lacks age") == 105
+
+
 def test_a_new_delivery_replaces_everything_even_when_resuming(store, tmp_path):
     run.run_week(store, *deliver(tmp_path))
     run.run_week(store, *deliver(tmp_path, MEMBER_LINES[:2], LOG_LINES[:1]), resume=True)
