@@ -1,3 +1,3 @@
 """Weekly nutrition coaching reports, and the data work around them, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

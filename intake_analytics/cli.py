@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 
 from intake_analytics.functions.draws import DEFAULT_SEED
 from intake_analytics.jobs import Job, describe, find_jobs, parameters
-from intake_analytics.plans.quality.profiles import audit_layers
+from intake_analytics.plans.quality.profiles import audit_layers, describe_raw_layer
+from intake_analytics.plans.quality.realism import compare_delivery
 from intake_analytics.plans.synthetic.deliveries import sample_catalog, write_deliveries
 from intake_analytics.plans.synthetic.stand_ins import DEFAULT_WEEK
-from intake_analytics.plans.weekly import run, serving
+from intake_analytics.plans.weekly import database_run, run, serving
 from intake_analytics.plans.weekly.ingestion import open_delivery, typed_rows
 from intake_analytics.plans.weekly.progress import require_finished
 from intake_analytics.plans.weekly.staging import UnreadableDatesError
@@ -35,7 +36,7 @@ _OPTIONS = {
     "--folder": {"required": True, "help": "folder to write the CSV files below"},
     "--user-id": {"required": True, "help": "the member's id, exactly as listed"},
     "--strict": {"action": "store_true", "help": "stop on a refused file or an unreadable date"},
-    "--resume": {"action": "store_true", "help": "keep layers finished from the same deliveries"},
+    "--resume": {"action": "store_true", "help": "keep finished layers; needs no deliveries"},
     "--single-file": {"action": "store_true", "help": "write one file instead of several"},
     "--offset": {"type": int, "default": 0, "help": "rows to skip"},
     "--limit": {"type": int, "default": 100, "help": "rows on the page"},
@@ -71,7 +72,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def build_parser() -> ArgumentParser:
-    """The parser of all commands; a command's help is its handler's docstring."""
+    """The parser of all commands; a command's help is its handler's docstring.
+
+    A flag that ends in a question mark may be left out.
+    """
     parser = ArgumentParser(prog="intake-analytics", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -79,14 +83,19 @@ def build_parser() -> ArgumentParser:
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
         for flag in flags:
-            command.add_argument(flag, **_OPTIONS[flag])
+            optional = {"required": False} if flag.endswith("?") else {}
+            command.add_argument(flag.rstrip("?"), **_OPTIONS[flag.rstrip("?")] | optional)
         return command
 
     add("generate", _generate, "--folder", "--size", "--seed", "--week-start")
-    add("run", _run, "--store", "--members", "--foodlog", "--strict", "--resume")
+    add("run", _run, "--store", "--members?", "--foodlog?", "--strict", "--resume")
     add("ingest", _ingest, "--store", "--members", "--foodlog", "--strict")
     add("stage", _stage, "--store", "--strict")
     add("aggregate", _aggregate, "--store")
+    add("stage-database", _stage_database, "--strict")
+    add("aggregate-database", _aggregate_database)
+    add("realism", _realism, "--store")
+    add("compare", _compare, "--store", "--members", "--foodlog")
     add("member", _member, "--store", "--user-id")
     add("page", _page, "--store", "--offset", "--limit")
     add("insights", _insights, "--store")
@@ -142,6 +151,28 @@ def _aggregate(options: Namespace) -> None:
     run.build_analytics_layer(_store(options))
 
 
+def _stage_database(options: Namespace) -> None:
+    """Build the staging tables of the database in the Spark settings from its raw tables."""
+    database_run.build_staging_layer(_database(), strict=options.strict)
+
+
+def _aggregate_database(_options: Namespace) -> None:
+    """Build the analytics tables of the database in the Spark settings from its staging tables."""
+    database_run.build_analytics_layer(_database())
+
+
+def _realism(options: Namespace) -> None:
+    """Print the size, defects and daily calories of the stored raw layer as JSON."""
+    _print_json(describe_raw_layer(*map(_finished_store(options, ["raw"]).read, LAYERS["raw"])))
+
+
+def _compare(options: Namespace) -> None:
+    """Print the same figures for the stored raw layer and for a new delivery beside it."""
+    store = _finished_store(options, ["raw"])
+    current = map(store.read, LAYERS["raw"])
+    _print_json(compare_delivery(store, *current, options.members, options.foodlog))
+
+
 def _member(options: Namespace) -> None:
     """Print one member's weekly report as JSON."""
     _print_json(serving.find_member(_finished_store(options), options.user_id))
@@ -172,10 +203,8 @@ def _export(options: Namespace) -> None:
 def _publish(options: Namespace) -> None:
     """Copy stored layers to the database named in the Spark settings."""
     store = _finished_store(options, options.layers)
-    database = Database.from_settings(store.spark)
-    if database is None:
-        raise DatabaseUnreachableError(f"No database is named in {SETTINGS_PREFIX}url")
-    serving.publish(store, database, [table for name in options.layers for table in LAYERS[name]])
+    tables = [table for name in options.layers for table in LAYERS[name]]
+    serving.publish(store, _database(), tables)
 
 
 def _watch(options: Namespace) -> None:
@@ -213,6 +242,12 @@ def _store(options: Namespace) -> Store:
     return Store(build_session(), options.store)
 
 
+def _database() -> Database:
+    if database := Database.from_settings(build_session()):
+        return database
+    raise DatabaseUnreachableError(f"No database is named in {SETTINGS_PREFIX}url")
+
+
 def _finished_store(options: Namespace, layers: Sequence[str] = ("analytics",)) -> Store:
     store = _store(options)
     for layer in layers:

@@ -1,6 +1,6 @@
 """The coaching analyses restated in DuckDB SQL, to test the Spark jobs against."""
 
-from intake_analytics.plans.history.sql import USER_DAYS
+from intake_analytics.plans.history.sql import LATEST_UPDATES, USER_DAYS, with_targets
 from intake_analytics.plans.weekly.sql import (
     COMPLIANCE_RAG,
     COMPLIANCE_RATE,
@@ -107,13 +107,14 @@ SELECT user_id, date, daily_calories, middle / 1e6 AS median_calories,
     usual / 1e6 AS median_deviation, if(millionths > middle, 'high', 'low') AS direction
 FROM spread WHERE usual > 0 AND abs(millionths - middle) > 5 * usual"""
 
-WEIGHT_CHANGES = f"""
-WITH weigh_ins AS (
+_WEIGH_INS = f"""
     SELECT user_id, changed_at::DATE AS from_date, {exact("weight_kg")} AS weight
     FROM member_updates WHERE isfinite(weight_kg) AND change_type <> 'close'
     QUALIFY row_number() OVER (
-        PARTITION BY user_id, from_date ORDER BY changed_at DESC, update_id DESC) = 1
-), periods AS (
+        PARTITION BY user_id, from_date ORDER BY changed_at DESC, update_id DESC) = 1"""
+
+WEIGHT_CHANGES = f"""
+WITH weigh_ins AS ({_WEIGH_INS}), periods AS (
     SELECT user_id, from_date, lead(from_date) OVER later AS to_date,
         round(lead(weight) OVER later - weight, 1)::DOUBLE AS weight_change_kg
     FROM weigh_ins WINDOW later AS (PARTITION BY user_id ORDER BY from_date))
@@ -122,6 +123,26 @@ FROM periods LEFT JOIN ({USER_DAYS}) days
   ON periods.user_id = days.user_id AND date >= from_date AND date < to_date
 WHERE to_date IS NOT NULL GROUP BY ALL"""
 
+CALIBRATED_TARGETS = f"""
+WITH points AS ({_WEIGH_INS}), trends AS (
+    SELECT a.user_id, count(DISTINCT a.from_date) + 1 AS weigh_ins,
+        median((b.weight - a.weight) / (b.from_date - a.from_date)) AS kg_per_day,
+        min(a.from_date) AS first_date, max(b.from_date) AS last_date
+    FROM points a JOIN points b ON a.user_id = b.user_id AND a.from_date < b.from_date
+    GROUP BY a.user_id HAVING weigh_ins >= 3 AND last_date - first_date >= 14
+), intake AS (
+    SELECT trends.user_id, weigh_ins, kg_per_day, count(daily_calories) AS days_logged,
+        avg(daily_calories) AS avg_daily_calories
+    FROM trends LEFT JOIN ({USER_DAYS}) days
+      ON trends.user_id = days.user_id AND date >= first_date AND date < last_date
+    GROUP BY ALL)
+SELECT user_id, goal, daily_calorie_target, weigh_ins, kg_per_day, days_logged, avg_daily_calories,
+    avg_daily_calories - 7700 * kg_per_day AS observed_expenditure,
+    observed_expenditure + CASE goal WHEN 'weight_loss' THEN -500 WHEN 'muscle_gain' THEN 300
+        ELSE 0 END AS calibrated_target
+FROM ({with_targets(LATEST_UPDATES)}) JOIN intake USING (user_id) WHERE change_type <> 'close'
+"""
+
 MEAL_TIMES = f"""
 SELECT weekday, hour, meal_type, count(*) AS entries, count(DISTINCT user_id) AS users,
     avg(calories) AS avg_calories,

@@ -1,5 +1,6 @@
 """A complete stand-in delivery, defects included, that the weekly run can be pointed at."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +8,14 @@ from pyspark.sql import functions as F
 
 from intake_analytics.concurrency import run_together
 from intake_analytics.functions.draws import DEFAULT_SEED
+from intake_analytics.plans.quality.profiles import describe_raw_layer
 from intake_analytics.plans.synthetic import defects, stand_ins
 from intake_analytics.plans.weekly.serving import FOODLOG_EXPORT, export_foodlog
-from intake_analytics.schemas import FOODLOG
-from intake_analytics.sources.scratch import materialize
+from intake_analytics.schemas import FOODLOG, PROFILE
+from intake_analytics.sources.scratch import materialize, scratch_folder
+from intake_analytics.sources.tables import read_table
+
+logger = logging.getLogger(__name__)
 
 # Invented foods for when no catalogue is at hand: name, meal, grams of protein, carbs and fat.
 SAMPLE_FOODS = (
@@ -60,3 +65,25 @@ def write_deliveries(
 
     run_together(spark, write_members, write_foodlog)
     return stand_ins.MEMBERS_EXPORT.path(folder), FOODLOG_EXPORT.path(folder)
+
+
+def synthetic_delivery(
+    spark: SparkSession,
+    sf_dir: str,
+    size: int | None = None,
+    seed: int = DEFAULT_SEED,
+    week_start: date = stand_ins.DEFAULT_WEEK,
+    folder: str | None = None,
+) -> DataFrame:
+    """Write a whole test delivery from the real catalogue, with the usual defects, as CSV.
+
+    It has as many members as the real list unless ``size`` says otherwise, and replaces an earlier
+    delivery in ``folder``. Its realism figures are logged. Returns each log line as read back,
+    with its member's profile.
+    """
+    size = read_table(spark, sf_dir, "members").count() if size is None else size
+    folder = folder or scratch_folder(spark, "delivery")
+    write_deliveries(read_table(spark, sf_dir, "food_catalog"), folder, size, seed, week_start)
+    members, log = (own.read(spark, folder) for own in (stand_ins.MEMBERS_EXPORT, FOODLOG_EXPORT))
+    logger.info("Delivery in %s: %s", folder, describe_raw_layer(members, log).first().asDict())
+    return log.join(members, "user_id").select(*FOODLOG.names, *PROFILE)

@@ -110,19 +110,24 @@ def synthetic_members(
     size: int | None = None,
     seed: int = DEFAULT_SEED,
     week_start: date = DEFAULT_WEEK,
+    folder: str | None = None,
 ) -> DataFrame:
     """Invent a member list for load tests, write it as CSV and return it.
 
     It is as long as the real list unless ``size`` says otherwise, and takes nothing else from it.
     """
     size = read_table(spark, sf_dir, "members").count() if size is None else size
-    folder = scratch_folder(spark, "stand-ins")
+    folder = folder or scratch_folder(spark, "stand-ins")
     MEMBERS_EXPORT.write(generate_members(spark, size, seed, week_start), folder)
     return MEMBERS_EXPORT.read(spark, folder)
 
 
 def synthetic_foodlog(
-    spark: SparkSession, sf_dir: str, seed: int = DEFAULT_SEED, week_start: date = DEFAULT_WEEK
+    spark: SparkSession,
+    sf_dir: str,
+    seed: int = DEFAULT_SEED,
+    week_start: date = DEFAULT_WEEK,
+    folder: str | None = None,
 ) -> DataFrame:
     """Invent a week of catalogue meals for every member, write it as CSV and return it.
 
@@ -130,5 +135,5 @@ def synthetic_foodlog(
     """
     members, catalog = (read_table(spark, sf_dir, name) for name in ("members", "food_catalog"))
     log = generate_foodlog(members, catalog, seed, week_start)
-    FOODLOG_EXPORT.write(log, scratch_folder(spark, "stand-ins"))
+    FOODLOG_EXPORT.write(log, folder or scratch_folder(spark, "stand-ins"))
     return log

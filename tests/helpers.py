@@ -1,10 +1,12 @@
 """Builders for made-up rows and files, and ways to make a job meet trouble."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -54,6 +56,18 @@ def write_lines(path: Path, *lines: str, line_end: str = "\n") -> str:
     return str(path)
 
 
+def side_by_side[Job](check: Callable[[Job], object], jobs: Iterable[Job]) -> dict[Job, Future]:
+    """Each job's outcome. On small tables one job keeps hardly more than one core busy."""
+    with ThreadPoolExecutor(4) as threads:
+        return {job: threads.submit(check, job) for job in jobs}
+
+
+def selected_jobs(request: pytest.FixtureRequest) -> list:
+    """The ``job`` of every test in this run that uses the requesting fixture."""
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    return [item.callspec.params["job"] for item in users]
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

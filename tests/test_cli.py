@@ -12,7 +12,7 @@ from intake_analytics.plans.quality.profiles import audit_run
 from intake_analytics.plans.weekly.tables import RAW_FOODLOG, RAW_MEMBERS, REPORT
 from intake_analytics.schemas import FOODLOG, MEMBERS
 from intake_analytics.streaming.weekly_arrivals import QUARANTINE_BY_UPLOAD
-from tests.helpers import member, rows_of, submission, write_lines
+from tests.helpers import member, rows_of, selected_jobs, side_by_side, submission, write_lines
 
 ONE_ROW_JOBS = {"range_profile", "raw_daily_total_profile", "raw_mismatch_rate", "run_audit"}
 
@@ -30,6 +30,12 @@ def test_a_generated_week_runs_through_to_its_readers(store, tmp_path, capsys):
     assert audit.duplicates_removed == audit.staged_log_rows // 100
     assert 7 < audit.mismatches_pct < 10
     assert run("audit") == [audit.asDict()]
+    (realism,) = run("realism")
+    assert (realism["heights_missing"], realism["user_days"]) == (10, 3500)
+    assert realism["duplicate_rows"] == audit.duplicates_removed
+    compared = run("compare", "--members", tmp_path / "members", "--foodlog", tmp_path / "foodlog")
+    assert compared == [{"source": source} | realism for source in ("current", "delivered")]
+    run("run", "--resume")
 
     assert [row["days_logged"] for row in run("member", "--user-id", "U000007")] == [7]
     assert [row["user_id"] for row in run("page", "--offset", 498)] == ["U000499", "U000500"]
@@ -91,6 +97,11 @@ def test_a_job_builds_on_what_it_left_in_a_named_store(store, awkward_dir, tmp_p
     assert rows_erased("second") == 0
 
 
-@pytest.mark.parametrize("name", sorted(find_jobs()))
-def test_every_job_copes_with_empty_tables(spark, empty_dir, name):
-    assert len(find_jobs()[name](spark, empty_dir).collect()) == (name in ONE_ROW_JOBS)
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return side_by_side(lambda job: job(spark, empty_dir).collect(), selected_jobs(request))
+
+
+@pytest.mark.parametrize("job", find_jobs().values(), ids=list(find_jobs()))
+def test_every_job_copes_with_empty_tables(on_empty, job):
+    assert len(on_empty[job].result()) == (job.__name__ in ONE_ROW_JOBS)

@@ -9,7 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from intake_analytics.plans.synthetic import defects, stand_ins
-from intake_analytics.schemas import FOODLOG, MEALS, MEMBERS
+from intake_analytics.plans.synthetic.deliveries import synthetic_delivery
+from intake_analytics.plans.weekly.ingestion import ingest
+from intake_analytics.plans.weekly.tables import FOODLOG_FEED
+from intake_analytics.schemas import ENTRY_KEY, FOODLOG, MEALS, MEMBERS
 from intake_analytics.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.helpers import AS_ON_A_CLUSTER, frame, member, settings, submission
@@ -144,3 +147,16 @@ def test_a_seed_gives_the_same_defects_in_any_order_on_any_cluster(
     with settings(spark, AS_ON_A_CLUSTER):
         assert_same_rows(plant(rows.orderBy(F.hash(*rows.columns)), 0.3).collect(), expected)
     assert not plant(rows, 0.3, seed=1).exceptAll(plant(rows, 0.3)).isEmpty()
+
+
+def test_a_whole_delivery_has_its_defects_and_replaces_the_one_before(
+    spark, store, sample_dir, tmp_path
+):
+    synthetic_delivery(spark, sample_dir, size=5, folder=str(tmp_path))
+    log = synthetic_delivery(spark, sample_dir, size=150, folder=str(tmp_path)).toPandas()
+    missing = log.drop_duplicates("user_id").isna().sum()
+    assert missing[missing > 0].to_dict() == {"height_cm": 3, "activity_level": 3}
+    copies = log.duplicated(list(ENTRY_KEY)).sum()
+    assert log.log_id.is_unique and copies == (len(log) - copies) // 100
+    summary = ingest(store, FOODLOG_FEED, str(tmp_path / "foodlog"), strict=True)
+    assert (summary.rows, summary.quarantined_lines) == (len(log), 0)
