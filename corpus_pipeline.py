@@ -5,6 +5,8 @@ the last return exactly the columns they were given. A null text counts as an em
 nulls pass through, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from intake_analytics.llm.near_duplicates import drop_near_duplicates
 from intake_analytics.llm.pieces import encode_texts, load_codec
 from intake_analytics.llm.quality import drop_low_quality
 from intake_analytics.llm.tables import frugal_disk, read_benchmark, read_documents
+from intake_analytics.session import build_session
 from intake_analytics.sources.scratch import materialize
 
 
@@ -58,3 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
