@@ -26,8 +26,8 @@ def plain_statistics(text):
 
 
 def test_statistics_of_odd_texts(spark):
-    texts = [None, "", " \n \n", "a a a a a a", "é😀\xa0x\x0by\x1cz", "x\nx\r\nx\n\n\nx", "<#> |"]
-    texts.append("a b c d e f 1 2 a b c d e f 3 b c d e f")
+    texts = [None, "", " \n \n", "a a a a a a", "é😀\xa0x\x0by\x1cz", "x\nx\r\nx\n\n\nx"]
+    texts += ["<#> |", "a b c d e f 1 2 a b c d e f 3 b c d e f"]
     found = by_id(quality.judge_documents(corpus(spark, texts)), *STATISTICS)
     assert found == [plain_statistics(text) for text in texts]
 
