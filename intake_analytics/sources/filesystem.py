@@ -30,11 +30,12 @@ class SharedPath:
 
     def read_text(self) -> str:
         """The content of a small file; empty if it is absent."""
-        if not self.exists():
-            return ""
+        return self.read_bytes().decode() if self.exists() else ""
+
+    def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
