@@ -21,6 +21,7 @@ from intake_analytics.llm.piece_model import (
     parse_model,
 )
 from intake_analytics.llm.rows import with_fields
+from intake_analytics.sources.filesystem import SharedPath
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 THREADS = 2
@@ -118,7 +119,7 @@ def load_codec(spark: SparkSession, path: str | None = None) -> Codec:
     """Read a model file from any store that Spark reaches; by default from ``TOKENIZER_DIR``."""
     if path is None:
         path = f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}"
-    return Codec(bytes(spark.read.format("binaryFile").load(path).first().content))
+    return Codec(SharedPath(spark, path).read_bytes())
 
 
 def encode_texts(
