@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from intake_analytics.functions.dates import read_day
 from intake_analytics.functions.numeric import clamp, exact_total, finite
 from intake_analytics.operators.regression import fit_median, fit_probability
-from intake_analytics.plans.history.foodlog import merge_entries, upload_dates
+from intake_analytics.plans.history.foodlog import archived_entries, upload_dates
 from intake_analytics.sources.scratch import materialize
+from intake_analytics.sources.store import Store
 from intake_analytics.sources.tables import read_table
 
 _DAYS_PER_UPLOAD = 7
@@ -37,15 +38,14 @@ def predict_lapses(members: DataFrame, activity: DataFrame, dates: Sequence[date
     A logistic regression on how much they logged, how that compares with their usual week, how
     long they have been idle and whether they are a listed member at all.
     """
-    listed = members.select("user_id", F.lit(True).alias("listed")).distinct()
-    weeks = materialize(_with_context(activity, dates).join(listed, "user_id", "left"))
+    weeks = materialize(_with_context(members, activity, dates))
     features = [
         F.log("entries"),
         F.log("usual_entries"),
         F.least(F.col("entries") / F.col("usual_entries"), F.lit(1.0)),
         F.col("idle_days"),
         F.isnull("listed"),
-        F.isnull("listed") & (F.col("usual_entries") <= 2),
+        _is_stray(),
     ]
     examples = weeks.where(~F.col("is_newest"))
     probability = fit_probability(examples, features, F.isnull("next_calories"))
@@ -54,13 +54,13 @@ def predict_lapses(members: DataFrame, activity: DataFrame, dates: Sequence[date
     )
 
 
-def forecast_calories(activity: DataFrame, dates: Sequence[date]) -> DataFrame:
+def forecast_calories(members: DataFrame, activity: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The calories that each user of the last of the uploads in ``dates`` will log in the next.
 
     A median regression on the ratio to the user's usual week, so that huge accounts and lapses do
     not pull on it. Without anything to learn from, the usual week is the forecast.
     """
-    weeks = materialize(_with_context(activity, dates))
+    weeks = materialize(_with_context(members, activity, dates))
     usual = F.col("usual_calories")
 
     def relative(calories: Column) -> Column:
@@ -69,6 +69,7 @@ def forecast_calories(activity: DataFrame, dates: Sequence[date]) -> DataFrame:
     latest = relative(F.col("calories"))
     fading = F.greatest(0.8 - latest, F.lit(0.0))
     features = [latest, fading, relative(F.col("mean_calories")), F.col("idle_days")]
+    features.append(_is_stray())
     examples = weeks.where(~F.col("is_newest") & (usual > 0))
     outcome = relative(F.zeroifnull("next_calories"))
     ratio = F.lit(1.0) if examples.isEmpty() else fit_median(examples, features, outcome, 0.03)
@@ -96,30 +97,38 @@ def lapse_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def next_week_intake_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+def next_week_intake_forecast(
+    spark: SparkSession, sf_dir: str, store: Store | None = None
+) -> DataFrame:
     """How many calories each active user will log in their next upload.
 
     A row per user of the last upload but one, with the forecast and the actual total of the latest
     upload, which the model never sees.
     """
-    uploads = read_table(spark, sf_dir, "foodlog_uploads")
-    dates = upload_dates(uploads)
-    activity = materialize(summarize_uploads(merge_entries(uploads)))
+    dates = upload_dates(read_table(spark, sf_dir, "foodlog_uploads"))
+    activity = materialize(summarize_uploads(archived_entries(spark, sf_dir, store)))
     actual = F.zeroifnull("calories").alias("actual_calories")
     return (
-        forecast_calories(activity, dates[:-1])
+        forecast_calories(read_table(spark, sf_dir, "members"), activity, dates[:-1])
         .join(activity.where(F.col("upload_date").isin(dates[-1:])), "user_id", "left")
         .select("user_id", "previous_calories", actual, "forecast_calories")
     )
 
 
-def _with_context(activity: DataFrame, dates: Sequence[date]) -> DataFrame:
+def _is_stray() -> Column:
+    """Whether the id is no member's and hardly used, as a mistyped one is."""
+    return F.isnull("listed") & (F.col("usual_entries") <= 2)
+
+
+def _with_context(members: DataFrame, activity: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Keep the uploads in ``dates``; add what was usual up to each, and what the next brought."""
+    listed = members.select("user_id", F.lit(True).alias("listed")).distinct()
     by_upload = Window.partitionBy("user_id").orderBy("upload_no")
     number = F.col("upload_no")
     returned = F.lead(number).over(by_upload) == number + 1
     return (
         activity.where(F.col("upload_date").isin(list(dates)))
+        .join(listed, "user_id", "left")
         .withColumn(
             "upload_no",
             F.array_position(F.lit(list(dates)).cast("array<date>"), F.col("upload_date")),

@@ -18,6 +18,7 @@ from intake_analytics.plans.analysis.intake import daily_weigh_ins
 from intake_analytics.plans.history.foodlog import archived_entries, dated_entries
 from intake_analytics.plans.weekly.cleaning import profile_expenditure
 from intake_analytics.plans.weekly.report import current_members, current_report
+from intake_analytics.sources.scratch import materialize
 from intake_analytics.sources.store import Store
 from intake_analytics.sources.tables import read_table
 
@@ -26,9 +27,12 @@ FLAG_FROM_SCORE = 0.5
 
 # Each sign scores 0 at the first value and 1 at the second.
 _ENTRIES_PER_DAY = (6, 12)
-_REPEATED_DAY_SHARE = (0.3, 0.9)
-_UNREPORTED_SHARE = (0.15, 0.35)
+_EXTRA_MEAL_SHARE = (0.04, 0.16)
+_CLOCKWORK_SHARE = (0.12, 0.36)
+_UNREPORTED_SHARE = (0.08, 0.26)
 
+_MAIN_MEALS = ("breakfast", "lunch", "dinner")
+_CLOCKWORK_SECONDS = 4 * 60
 _PLAUSIBLE_EXPENDITURE_KCAL = (1000, 6000)
 # A weigh-in this far from the user's median is a slip, such as pounds for kilograms.
 _WEIGHT_SLIP_SHARE = 0.2
@@ -38,14 +42,17 @@ _MIN_WEIGH_INS, _MIN_WEIGHED_DAYS = 3, 21
 def score_loggers(members: DataFrame, weigh_ins: DataFrame, entries: DataFrame) -> DataFrame:
     """Score each user with dated entries from 0 to 1 on three signs, and name the strongest.
 
-    * ``shared``: more entries on a typical day than one person eats.
-    * ``automated``: day after day with the same times or the same total.
+    * ``shared``: far more entries than one person makes, or main meals that are often two foods
+      with more calories than one meal. A meal that is logged in two helpings does not count.
+    * ``automated``: foods that come back within minutes of the time of day they last had.
     * ``under_reporting``: a typical day's calories fall short of what the profile burns plus what
       the weight trend stores. The trend's standard error counts in the member's favour, so erratic
       weigh-ins accuse nobody. This needs a staged profile and a few weeks of weigh-ins.
 
     Users with under a week of logged days score 0, for lack of evidence.
     """
+    servings = materialize(_servings(entries))
+    habits = materialize(_logging_habits(servings))
     expenditure = profile_expenditure()
     burnt = (
         members.where(expenditure.between(*_PLAUSIBLE_EXPENDITURE_KCAL))
@@ -55,21 +62,25 @@ def score_loggers(members: DataFrame, weigh_ins: DataFrame, entries: DataFrame)
     trend = F.col("weight_trend_kg_per_week")
     kindest_share = _reported_share(trend - F.col("trend_error"))
     signs = {
-        "shared": _ramp(F.col("entries_per_day"), *_ENTRIES_PER_DAY),
-        "automated": _ramp(F.col("repeated_day_share"), *_REPEATED_DAY_SHARE),
+        "shared": F.greatest(
+            _ramp(F.col("entries_per_day"), *_ENTRIES_PER_DAY),
+            _ramp(F.col("extra_meal_share"), *_EXTRA_MEAL_SHARE),
+        ),
+        "automated": _ramp(F.col("clockwork_share"), *_CLOCKWORK_SHARE),
         "under_reporting": _ramp(1 - kindest_share, *_UNREPORTED_SHARE),
     }
     score = F.col("unreliability_score")
     strongest = F.coalesce(*(F.when(F.col(f"{sign}_score") == score, sign) for sign in signs))
     return (
-        _logging_habits(entries)
-        .join(_weight_trends(weigh_ins), "user_id", "left")
+        habits.join(_extra_meals(servings), "user_id", "left")
+        .join(_clockwork(servings), "user_id")
+        .join(_weight_trends(weigh_ins, habits), "user_id", "left")
         .join(burnt, "user_id", "left")
         .withColumn("reported_share", _reported_share(trend))
         .withColumns({f"{sign}_score": value for sign, value in signs.items()})
         .withColumn("unreliability_score", F.greatest(*(f"{sign}_score" for sign in signs)))
         .withColumn("suspected", F.when(score >= FLAG_FROM_SCORE, strongest))
-        .drop("expenditure", "trend_error")
+        .drop("expenditure", "trend_error", "period")
     )
 
 
@@ -118,41 +129,72 @@ def trusted_compliance(spark: SparkSession, sf_dir: str, store: Store | None = N
     return discount_suspects(current_report(spark, sf_dir), scores)
 
 
-def _logging_habits(entries: DataFrame) -> DataFrame:
+def _servings(entries: DataFrame) -> DataFrame:
+    """One row per user, date, meal and food, with the ``clock`` time of its first entry."""
     clock = F.pmod(epoch_seconds(read_timestamp("timestamp_text")), F.lit(24 * 60 * 60))
-    days = (
+    return (
         dated_entries(entries)
-        .withColumn("clock", clock)
-        .groupBy("user_id", "date")
+        .groupBy("user_id", "date", F.lower(F.trim("meal_type")).alias("meal"), "food_item")
         .agg(
             F.count("*").alias("entries"),
             exact_total("calories").alias("calories"),
-            F.struct(F.min("clock"), F.max("clock"), F.sum("clock")).alias("times"),
+            F.min(clock).alias("clock"),
         )
     )
-    by_date = Window.partitionBy("user_id").orderBy("date")
-    times, total = (F.col(name) == F.lag(name).over(by_date) for name in ("times", "calories"))
+
+
+def _logging_habits(servings: DataFrame) -> DataFrame:
+    """Each user's typical day, and the ``period`` that holds all but their stray dates."""
     return (
-        days.withColumn("repeats", times | total)
+        servings.groupBy("user_id", "date")
+        .agg(F.sum("entries").alias("entries"), exact_total("calories").alias("calories"))
         .groupBy("user_id")
         .agg(
             F.count("*").alias("days_logged"),
             F.median("entries").alias("entries_per_day"),
             F.median("calories").alias("calories_per_day"),
-            (F.count_if("repeats") / F.count("*")).alias("repeated_day_share"),
+            F.percentile(F.unix_date("date"), [0.1, 0.9]).alias("period"),
         )
     )
 
 
-def _weight_trends(weigh_ins: DataFrame) -> DataFrame:
-    """Each user's least-squares weight change per week, with its standard error."""
+def _extra_meals(servings: DataFrame) -> DataFrame:
+    """By what share main meals of several foods add to what meals of one food would give."""
+    several = F.col("foods") > 1
+    sizes = (F.median(F.when(kind, F.col("calories"))) for kind in (several, ~several))
+    share = F.count_if(several) / F.count("*") * (F.try_divide(*sizes) - 1)
+    return (
+        servings.where(F.col("meal").isin(*_MAIN_MEALS))
+        .groupBy("user_id", "date", "meal")
+        .agg(F.count("food_item").alias("foods"), exact_total("calories").alias("calories"))
+        .groupBy("user_id")
+        .agg(F.when(F.count_if(several) >= MIN_DAYS, share).alias("extra_meal_share"))
+    )
+
+
+def _clockwork(servings: DataFrame) -> DataFrame:
+    last_time = F.lag("clock").over(Window.partitionBy("user_id", "food_item").orderBy("date"))
+    punctual = F.abs(F.col("clock") - last_time) <= _CLOCKWORK_SECONDS
+    return (
+        servings.groupBy("user_id", "food_item", "date")
+        .agg(F.min("clock").alias("clock"))
+        .withColumn("punctual", punctual.cast("int"))
+        .groupBy("user_id")
+        .agg(F.when(F.count("punctual") >= MIN_DAYS, F.avg("punctual")).alias("clockwork_share"))
+    )
+
+
+def _weight_trends(weigh_ins: DataFrame, habits: DataFrame) -> DataFrame:
+    """Each user's least-squares weight change per week of logging, with its standard error."""
     weight, usual, day = F.col("weight_kg"), F.col("usual"), F.unix_date("date")
     enough = (F.count("*") >= _MIN_WEIGH_INS) & (F.max(day) - F.min(day) >= _MIN_WEIGHED_DAYS)
     slope = F.regr_slope(weight, day)
     scatter = F.greatest(F.try_divide(F.var_pop(weight), F.var_pop(day)) - slope**2, F.lit(0.0))
     error = F.sqrt(F.try_divide(scatter, F.count("*") - 2))
     return (
-        weigh_ins.withColumn("usual", F.median(weight).over(Window.partitionBy("user_id")))
+        weigh_ins.join(habits.select("user_id", "period"), "user_id")
+        .where(day.between(F.col("period")[0] - 7, F.col("period")[1] + 7))
+        .withColumn("usual", F.median(weight).over(Window.partitionBy("user_id")))
         .where(F.abs(weight - usual) <= usual * _WEIGHT_SLIP_SHARE)
         .groupBy("user_id")
         .agg(

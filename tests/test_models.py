@@ -7,7 +7,10 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
+from intake_analytics.plans.analysis.intake import daily_weigh_ins
 from intake_analytics.plans.foods.popularity import frequent_food_sets
+from intake_analytics.plans.history.foodlog import merge_entries
+from intake_analytics.plans.history.members import latest_changes
 from intake_analytics.plans.history.sql import ENTRY_HISTORY
 from intake_analytics.plans.models import imputation, meal_plans, outlook, reliability, tastes
 from intake_analytics.plans.weekly.report import build_insights, current_report
@@ -258,6 +261,23 @@ def test_planted_unreliable_accounts_are_told_from_honest_ones(spark, tables):
     assert {row.user_id: row.suspected for row in rows} == {k: v[-1] for k, v in accounts.items()}
 
 
+def test_suspicions_mostly_agree_with_the_coaches_reviews(spark, large_dir):
+    log, updates = (
+        spark.read.parquet(f"{large_dir}/audit_{name}.parquet") for name in ("foodlog", "updates")
+    )
+    profiles, weigh_ins = latest_changes(updates), daily_weigh_ins(updates)
+    scores = reliability.score_loggers(profiles, weigh_ins, merge_entries(log))
+    suspected = dict(scores.select("user_id", "suspected").collect())
+    reviews = f"""
+        SELECT user_id, arg_max_null(verdict, review_id) AS final
+        FROM '{large_dir}/audit_reviews.parquet' GROUP BY 1 HAVING final <> 'unclear'"""
+    judged = [(verdict, suspected.get(user)) for user, verdict in sql_rows(large_dir, reviews)]
+    for kind in ("shared", "automated", "under_reporting"):
+        recall = np.mean([ours == kind for theirs, ours in judged if theirs == kind])
+        precision = np.mean([theirs == kind for theirs, ours in judged if ours == kind])
+        assert recall >= 0.75 and precision >= 0.85, (kind, recall, precision)
+
+
 def test_the_guest_account_is_flagged_and_few_others(spark, source_dir):
     rows = reliability.unreliable_logger_detection(spark, source_dir).collect()
     suspected = {row.user_id: row.suspected for row in rows if row.suspected}
