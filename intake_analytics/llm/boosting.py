@@ -67,12 +67,12 @@ class BoostedTrees(NamedTuple):
 
 
 def fit_trees(
-    rows: np.ndarray, labels: np.ndarray, rounds: int = 60, depth: int = 4, rate: float = 0.3
+    rows: np.ndarray, labels: np.ndarray, count: int = 60, depth: int = 4, rate: float = 0.3
 ) -> BoostedTrees:
-    """Minimise the logistic loss, one Newton step per tree."""
+    """Minimise the logistic loss, one Newton step for each of ``count`` trees."""
     trees, margins = [], np.zeros(len(rows))
     columns = [np.unique(column, return_inverse=True) for column in rows.T]
-    for _ in range(rounds):
+    for _ in range(count):
         predicted = _logistic(margins)
         trees.append(_grow(columns, labels - predicted, predicted * (1 - predicted), depth, rate))
         margins += trees[-1].predict(rows)

@@ -83,7 +83,7 @@ def test_trees_learn_an_interaction_and_give_the_same_as_an_expression(spark):
     draws = np.random.default_rng(0)
     rows = draws.integers(0, 10, (3000, 3)).astype(float)
     labels = ((rows[:, 0] > 2) ^ (rows[:, 1] > 6)) ^ (draws.random(3000) < 0.1)
-    model = boosting.fit_trees(rows[:2000], labels[:2000], rounds=15, depth=3)
+    model = boosting.fit_trees(rows[:2000], labels[:2000], count=15, depth=3)
     model = boosting.calibrate(model, rows[2000:], labels[2000:])
     scores = model.probabilities(rows[2000:])
     assert scores[scores > 0.5].mean() == pytest.approx(0.9, abs=0.03)
