@@ -17,7 +17,7 @@ from intake_analytics.llm.pieces import encode_texts, load_codec
 from intake_analytics.llm.quality import drop_low_quality
 from intake_analytics.llm.tables import frugal_disk, read_benchmark, read_documents
 from intake_analytics.session import build_session
-from intake_analytics.sources.scratch import materialize
+from intake_analytics.sources.scratch import successive_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +56,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result for the next."""
-    docs = read_documents(spark, sf_dir)
+    docs, store = read_documents(spark, sf_dir), successive_tables(spark)
     with frugal_disk(spark):
         for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
+            docs = store(stage(spark, docs, sf_dir))
     return docs
 
 
