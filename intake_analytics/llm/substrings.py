@@ -11,6 +11,7 @@ in one of them. Every block is both a text to parse and a reference for later do
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ from intake_analytics.llm.words import (
     cut_words,
     merge_spans,
 )
+from intake_analytics.operators.numbering import sort_evenly
 from intake_analytics.sources.scratch import materialize, scratch_folder, scratch_scope
 
 BLOCK_WINDOWS = 512
@@ -90,12 +92,14 @@ def _factors_by_document(docs: DataFrame, hasher: WindowHasher, block_windows: i
     with frugal_disk(spark), scratch_scope(spark):
         blocks = materialize(_cut_into_blocks(docs, hasher, block_windows))
         pairs = materialize(_reference_pairs(blocks, hasher))
-        texts = blocks.select("block", "text")
-        parsed = map_texts(partial(_parse, hasher), SPANS, F.col("reference_text"))
+        texts = blocks.select("block", "doc_id", "text")
+        parsed = map_texts(partial(_parse, hasher), SPANS, F.col("reference"))
         span = F.struct(*((F.col("offset") + F.col(end)).alias(end) for end in ("start", "end")))
         factors = (
-            pairs.join(texts, "block")
-            .join(texts.toDF("reference", "reference_text"), "reference")
+            pairs.join(texts.alias("own"), F.col("later") == F.col("own.block"))
+            .join(texts.alias("other"), F.col("earlier") == F.col("other.block"))
+            .where(F.col("other.doc_id") < F.col("own.doc_id"))
+            .select("own.block", "own.text", F.col("other.text").alias("reference"))
             .select("block", F.inline(parsed))
             .join(blocks.select("block", "doc_id", "digest", "offset"), "block")
             .groupBy("doc_id", "digest")
@@ -105,6 +109,8 @@ def _factors_by_document(docs: DataFrame, hasher: WindowHasher, block_windows: i
 
 
 def _cut_into_blocks(docs: DataFrame, hasher: WindowHasher, block_windows: int) -> DataFrame:
+    """The blocks of all texts. Their numbers, ``block``, rise with ``doc_id``."""
+
     def cut(text: bytes) -> list[tuple[int, int, bytes]]:
         words, overlap = text.split(), hasher.width - 1
         offsets = range(0, len(words) - overlap, block_windows)
@@ -112,7 +118,7 @@ def _cut_into_blocks(docs: DataFrame, hasher: WindowHasher, block_windows: int)
         return [(offset, len(run) - overlap, b" ".join(run)) for offset, run in zip(offsets, runs)]
 
     blocks = map_texts(cut, "array<struct<offset: int, windows: int, text: binary>>")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna().distinct()
+    texts = sort_evenly(docs.select(F.col("doc_id").cast("long"), "text").dropna(), ["doc_id"])
     return (
         texts.select("doc_id", text_digest(), blocks.alias("blocks"))
         .select("doc_id", "digest", F.inline_outer("blocks"))
@@ -122,83 +128,100 @@ def _cut_into_blocks(docs: DataFrame, hasher: WindowHasher, block_windows: int)
 
 
 def _reference_pairs(blocks: DataFrame, hasher: WindowHasher) -> DataFrame:
-    """Pair each ``block`` with a ``reference`` for each window that an earlier document holds."""
+    """For each window that several blocks hold, pair every ``later`` one with an ``earlier`` one.
+
+    Chunks of consecutive blocks send their windows, packed, to the index buckets that own them.
+    Each bucket answers with pairs, and the chunk drops those that several buckets found.
+    """
     windows = blocks.agg(F.sum("windows")).first()[0] or 0
     buckets = max(blocks.sparkSession.sparkContext.defaultParallelism, windows // BUCKET_WINDOWS)
     return (
-        blocks.select("doc_id", "block", "text")
-        .mapInArrow(
+        blocks.mapInArrow(
             partial(_index_blocks, hasher, buckets),
-            "bucket long, hashes binary, runs binary, settled binary",
+            "bucket long, chunk long, hashes binary, rows binary, settled binary",
         )
         .groupBy("bucket")
-        .applyInArrow(_pair_bucket, "block long, reference long")
-        .distinct()
+        .applyInArrow(_pair_bucket, "chunk long, pairs binary")
+        .groupBy("chunk")
+        .applyInArrow(_distinct_pairs, "later long, earlier long")
     )
 
 
 def _index_blocks(
     hasher: WindowHasher, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """A ``chunk`` is named after its first block, from which the others are a 16-bit step away."""
     for batch in batches:
-        for rows in chunk_slices(pc.binary_length(batch["text"]), INDEX_CHUNK_BYTES):
-            yield _index_chunk(hasher, buckets, batch[rows])
+        for start, end in pairwise(run_bounds(batch["block"].to_numpy() >> 16)):
+            nearby = batch[start:end].sort_by("block")
+            for rows in chunk_slices(pc.binary_length(nearby["text"]), INDEX_CHUNK_BYTES):
+                yield _index_chunk(hasher, buckets, _without_repeated_rows(nearby[rows]))
+
+
+def _without_repeated_rows(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    firsts = pa.table(chunk).group_by(["doc_id", "digest", "offset"]).aggregate([("block", "min")])
+    return chunk.filter(pc.is_in(chunk["block"], firsts["block_min"]))
 
 
 def _index_chunk(hasher: WindowHasher, buckets: int, chunk: pa.RecordBatch) -> pa.RecordBatch:
-    """One row per index bucket with its window ``hashes``, in ``runs`` of one block each.
+    """One row per index bucket, with its windows' ``hashes`` and the ``rows`` that they are from.
 
     A window that an earlier document of the same chunk holds is ``settled`` here and only rides
     along as a pair. Thus a passage that is everywhere reaches its buckets once per chunk.
     """
-    docs, blocks = chunk["doc_id"].to_numpy(), chunk["block"].to_numpy()
     windows = [hasher(text.split()) for text in chunk["text"].to_pylist()]
-    rows = np.repeat(np.arange(len(chunk)), [len(own) for own in windows])
-    hashes = np.concatenate(windows)
-    is_later, settled = _pair_with_earliest(hashes, rows, docs, blocks)
-
-    hashes, rows = hashes[~is_later], rows[~is_later]
-    bucket_and_row = bucket_of(hashes, buckets).astype(np.int64) << 32 | rows
-    order = np.argsort(bucket_and_row)
-    runs = run_bounds(bucket_and_row[order])
-    run_buckets, run_rows = np.divmod(bucket_and_row[order[runs[:-1]]], 2**32)
-    bounds = run_bounds(run_buckets)
+    hashes, sizes = np.concatenate(windows), chunk["windows"].to_numpy()
+    docs, blocks = (np.repeat(chunk[name].to_numpy(), sizes) for name in ("doc_id", "block"))
+    later, earliest = _later_and_earliest(hashes, docs)
+    settled, first = _distinct_rows(blocks[later], blocks[earliest]), blocks[0]
+
+    hashes, blocks = np.delete(hashes, later), np.delete(blocks, later)
+    targets = bucket_of(hashes, buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(targets, kind="stable")
+    bounds = run_bounds(targets[order])
     return pa.record_batch(
         {
-            "bucket": run_buckets[bounds[:-1]],
-            "hashes": pack(hashes[order], runs[bounds]),
-            "runs": pack(np.stack([docs[run_rows], blocks[run_rows], np.diff(runs)], 1), bounds),
+            "bucket": targets[order[bounds[:-1]]].astype(np.int64),
+            "chunk": np.full(len(bounds) - 1, first),
+            "hashes": pack(hashes[order], bounds),
+            "rows": pack((blocks[order] - first).astype(np.uint16), bounds),
             "settled": pack(settled, np.linspace(0, len(settled), len(bounds), dtype=int)),
         }
     )
 
 
 def _pair_bucket(bucket: pa.Table) -> pa.Table:
-    docs, blocks, lengths = unpack(bucket["runs"], np.int64).reshape(-1, 3).T
-    rows = np.repeat(np.arange(len(docs)), lengths)
-    _, found = _pair_with_earliest(unpack(bucket["hashes"], np.uint64), rows, docs, blocks)
-    pairs = np.concatenate([found, unpack(bucket["settled"], np.int64).reshape(-1, 2)])
-    return pa.table({"block": pairs[:, 0], "reference": pairs[:, 1]})
+    rows = unpack(bucket["rows"], np.uint16)
+    sizes = pc.binary_length(bucket["rows"]).to_numpy() // rows.itemsize
+    blocks = np.repeat(bucket["chunk"].to_numpy(), sizes) + rows
+    later, earliest = _later_and_earliest(unpack(bucket["hashes"], np.uint64), blocks)
+    order = np.argsort(later)
+    bounds = later[order].searchsorted([0, *np.cumsum(sizes)])
+    found = pack(blocks[np.column_stack([later, earliest])[order]], bounds)
+    pairs = pc.binary_join_element_wise(found, bucket["settled"], b"")
+    return pa.table({"chunk": bucket["chunk"], "pairs": pairs}).filter(pc.not_equal(pairs, b""))
 
 
-def _pair_with_earliest(
-    hashes: np.ndarray, rows: np.ndarray, docs: np.ndarray, blocks: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Which windows an earlier document holds too, and their distinct (block, reference) pairs.
+def _distinct_pairs(answers: pa.Table) -> pa.Table:
+    pairs = _distinct_rows(*unpack(answers["pairs"], np.int64).reshape(-1, 2).T)
+    return pa.table({"later": pairs[:, 0], "earlier": pairs[:, 1]})
 
-    ``rows`` says where in ``docs`` and ``blocks`` each window belongs.
-    """
+
+def _distinct_rows(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    rows = np.column_stack([left, right])[np.lexsort((right, left))]
+    return rows[np.diff(rows, axis=0, prepend=-1).any(axis=1)]
+
+
+def _later_and_earliest(hashes: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the windows that also occur with a lower rank, and of their lowest."""
     order = np.argsort(hashes)
     copies = np.diff(run_bounds(hashes[order]))
     repeated = order[np.repeat(copies > 1, copies)]
-    repeated = repeated[np.lexsort((docs[rows[repeated]], hashes[repeated]))]
-    bounds, own = run_bounds(hashes[repeated]), rows[repeated]
-    earliest = np.repeat(own[bounds[:-1]], np.diff(bounds))
-    later = docs[own] > docs[earliest]
-    is_later = np.zeros(len(hashes), bool)
-    is_later[repeated[later]] = True
-    pairs = np.divmod(np.unique(own[later] << 32 | earliest[later]), 2**32)
-    return is_later, blocks[np.stack(pairs, 1)]
+    repeated = repeated[np.lexsort((repeated, ranks[repeated], hashes[repeated]))]
+    bounds = run_bounds(hashes[repeated])
+    earliest = np.repeat(repeated[bounds[:-1]], np.diff(bounds))
+    is_later = ranks[repeated] > ranks[earliest]
+    return repeated[is_later], earliest[is_later]
 
 
 def _parse(hasher: WindowHasher, text: bytes, reference: bytes) -> list[Span]:
