@@ -5,7 +5,6 @@ and those do not depend on row order or partitioning.
 """
 
 import math
-import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column, WindowSpec
@@ -37,25 +36,31 @@ def in_decimals(formula: Callable[..., Column], *values: ColumnOrName) -> Column
     return F.coalesce(decimals.cast("double"), doubles)
 
 
-def exact_total(value: ColumnOrName, over: WindowSpec | None = None) -> Column:
-    """The decimal sum of a group's, or a window's, finite values; null only if there are none.
+def exact_parts(value: ColumnOrName) -> tuple[Column, Column, Column]:
+    """A finite value as its whole part, its millionths and the rest, to be summed separately.
 
-    Whole parts and millionths are summed as integers, which is several times faster than making a
-    decimal of every row. Whatever else a value has, finer or larger, is carried in a third sum.
+    The first two are integers, which sum several times faster than decimals. The rest is whatever
+    is finer or larger than they can hold, and is null for nearly all values.
     """
     value = as_column(value).cast("double")
     ordinary = F.when(F.abs(value) >= _ORDINARY_BELOW, 0.0).otherwise(value)
-    whole = F.rint(ordinary)
-    millionths = F.rint((ordinary - whole) * 1e6)
-    counted = (whole * 1e6 + millionths) / 1e6
+    whole, counted = F.rint(ordinary), F.rint(ordinary * 1e6) / 1e6
     finer = (value.cast(_DECIMAL) - counted.cast(_DECIMAL)).cast("double")
-    rest = F.when(counted == 0, value).when(counted != value, finer).otherwise(0.0)
+    rest = F.when(counted != value, F.when(counted == 0, value).otherwise(finer))
+    return whole, F.rint((ordinary - whole) * 1e6), rest
+
+
+def from_parts(wholes: Column, millionths: Column, rests: Column) -> Column:
+    """The total of values, from the sums of their ``exact_parts``."""
+    counted = (wholes * 1e6 + millionths) / 1e6
+    mixed = F.when(counted != 0, rests.try_cast(_DECIMAL) + counted.try_cast(_DECIMAL))
+    return F.coalesce(mixed.cast("double"), counted + F.coalesce(rests, F.lit(0.0)))
 
-    sums = [F.sum(part) for part in (whole, millionths.cast("long"), rest)]
-    wholes, millionths, rests = sums if over is None else (own.over(over) for own in sums)
-    total = (wholes * 1e6 + millionths) / 1e6
-    is_mixed = total * rests != 0
-    return F.when(is_mixed, in_decimals(operator.add, total, rests)).otherwise(total + rests)
+
+def exact_total(value: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """The decimal sum of a group's, or a window's, finite values; null only if there are none."""
+    sums = map(F.sum, exact_parts(value))
+    return from_parts(*(own if over is None else own.over(over) for own in sums))
 
 
 def exact_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:

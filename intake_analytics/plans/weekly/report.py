@@ -9,8 +9,9 @@ from intake_analytics.functions import compliance
 from intake_analytics.functions.dates import distinct_days, week_start
 from intake_analytics.functions.numeric import (
     exact_mean,
+    exact_parts,
     exact_ratio,
-    exact_total,
+    from_parts,
     in_decimals,
     round_half_away,
     rounded_percent,
@@ -40,14 +41,15 @@ def sum_weeks(entries: DataFrame) -> DataFrame:
     has_calories = F.isnotnull("calories")
     undated_day = F.bool_or(has_calories & F.isnull("date")).cast("int")
     weeks = entries.groupBy("user_id", week_start("date")).agg(
-        *(exact_total(name).alias(name) for name in AMOUNTS),
+        *(F.array(*map(F.sum, exact_parts(name))).alias(name) for name in AMOUNTS),
         distinct_days("date").alias("days"),
         (distinct_days(F.when(has_calories, F.col("date"))) + undated_day).alias("calorie_days"),
         F.count("*").alias("entries"),
         F.count_if("macro_mismatch").alias("mismatches"),
     )
+    parts = {name: [F.sum(F.col(name)[part]) for part in range(3)] for name in AMOUNTS}
     totals = weeks.groupBy("user_id").agg(
-        *(exact_total(name).alias(name) for name in AMOUNTS),
+        *(from_parts(*sums).alias(name) for name, sums in parts.items()),
         *(F.sum(name).alias(name) for name in ("days", "calorie_days", "entries", "mismatches")),
     )
     return totals.select(

@@ -122,7 +122,7 @@ class Delivery:
 
 def describe_refusals(refused: DataFrame) -> Iterator[str]:
     """A line for each refused ``file`` and its ``missing`` columns, fetched a few at a time."""
-    for file, missing in refused.orderBy("file").toLocalIterator():
+    for file, missing in refused.sortWithinPartitions("file").toLocalIterator():
         yield f"{file} lacks {', '.join(missing)}"
 
 
