@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from datetime import date
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -134,8 +134,11 @@ def insert_new_entries(
         eaten = uploads.withColumn("week_start", week_start(read_day("timestamp")))
         keys = eaten.withColumnRenamed("timestamp", "timestamp_text")
         known = touched_rows(store, history, keys, HISTORY_KEY, batch_id)
-    entries = merge_entries(uploads, known)
-    return store.append(history, entries.hint("rebalance", "week_start"), batch_id)
+    # Entries of other weeks are few, and would otherwise make a small file per task and week.
+    on_time = _is_on_time(uploads)
+    strays = merge_entries(uploads.where(~on_time), known).hint("rebalance", "week_start")
+    entries = merge_entries(uploads.where(on_time), known).union(strays)
+    return store.append(history, entries, batch_id)
 
 
 def merge_uploads(store: Store, uploads: DataFrame, per_step: int = UPLOADS_PER_STEP) -> int:
@@ -229,6 +232,13 @@ def daily_totals(spark: SparkSession, sf_dir: str, store: Store | None = None) -
     return store.read(DAILY_TOTALS)
 
 
+def _is_on_time(uploads: DataFrame) -> Column:
+    """Whether a submission's time, as text, lies in the weeks that the uploads are for."""
+    ends = F.date_sub(F.min("upload_date"), 7), F.max("upload_date")
+    first, last = uploads.agg(*(end.cast("string") for end in ends)).first()
+    return F.coalesce(F.col("timestamp").between(first, last), F.lit(False))
+
+
 def _oldest_first(uploads: DataFrame, per_step: int) -> Iterator[DataFrame]:
     for step in batched(upload_dates(uploads), per_step):
         yield uploads.where(F.col("upload_date").between(step[0], step[-1]))
