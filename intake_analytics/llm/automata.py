@@ -16,6 +16,8 @@ ALPHABET = "".join(CLASSES)
 END = len(ALPHABET)
 # Each state imagines this many further visits, spread over all symbols, so that none is impossible.
 SMOOTHING = 1.0
+# Habits start from this count for every symbol, so that a few examples are not learned by heart.
+HABIT_PRIOR = 5.0
 
 _SYMBOLS = bytes.maketrans(ALPHABET.encode(), bytes(range(END)))
 _CLASS_OF = [number for number, members in enumerate(CLASSES) for _ in members]
@@ -85,6 +87,7 @@ def infer_habits(examples: Iterable[str]) -> Automaton:
     """An automaton that knows only what tends to follow each class, and so can learn no format."""
     start, *after = states = [State() for _ in range(1 + len(CLASSES))]
     for state in states:
+        state.counts += HABIT_PRIOR
         state.successors = dict(enumerate(after))
     for example in examples:
         _count_path(start, example)
