@@ -42,8 +42,8 @@ _MIN_WEIGH_INS, _MIN_WEIGHED_DAYS = 3, 21
 def score_loggers(members: DataFrame, weigh_ins: DataFrame, entries: DataFrame) -> DataFrame:
     """Score each user with dated entries from 0 to 1 on three signs, and name the strongest.
 
-    * ``shared``: far more entries than one person makes, or main meals that are often two foods
-      with more calories than one meal. A meal that is logged in two helpings does not count.
+    * ``shared``: far more entries than one person makes, or full days on which main meals are
+      often two foods with more calories than one meal. A meal in two helpings does not count.
     * ``automated``: foods that come back within minutes of the time of day they last had.
     * ``under_reporting``: a typical day's calories fall short of what the profile burns plus what
       the weight trend stores. The trend's standard error counts in the member's favour, so erratic
@@ -61,10 +61,11 @@ def score_loggers(members: DataFrame, weigh_ins: DataFrame, entries: DataFrame)
     )
     trend = F.col("weight_trend_kg_per_week")
     kindest_share = _reported_share(trend - F.col("trend_error"))
+    beyond_a_full_day = F.col("entries_per_day") > len(_MAIN_MEALS)
     signs = {
         "shared": F.greatest(
             _ramp(F.col("entries_per_day"), *_ENTRIES_PER_DAY),
-            _ramp(F.col("extra_meal_share"), *_EXTRA_MEAL_SHARE),
+            _ramp(F.when(beyond_a_full_day, F.col("extra_meal_share")), *_EXTRA_MEAL_SHARE),
         ),
         "automated": _ramp(F.col("clockwork_share"), *_CLOCKWORK_SHARE),
         "under_reporting": _ramp(1 - kindest_share, *_UNREPORTED_SHARE),

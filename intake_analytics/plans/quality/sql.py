@@ -170,13 +170,15 @@ SELECT count(*) AS raw_rows, count(*) FILTER ({finite(RAW_GAP)} > 20) AS mismatc
 FROM foodlog_week"""
 
 RAW_LAYER_FIGURES = f"""
-SELECT (SELECT count(*) FROM members) AS member_rows, raw_rows AS log_rows,
-    member_rows - (SELECT count({finite("height_cm")}) FROM members) AS heights_missing,
-    member_rows - (SELECT count(activity_level) FROM members) AS activity_missing,
+SELECT member_rows, raw_rows AS log_rows, member_rows - heights AS heights_missing,
+    member_rows - levels AS activity_missing,
     raw_rows - (SELECT count(*) FROM (
         SELECT DISTINCT user_id, timestamp, food_item FROM foodlog_week)) AS duplicate_rows,
     mismatch_pct, days.*, dates.*
 FROM ({RAW_MISMATCH_RATE}), ({RAW_DAILY_TOTAL_PROFILE}) days, (
+    SELECT count(*) AS member_rows, count({finite("height_cm")}) AS heights,
+        count(activity_level) AS levels
+    FROM members), (
     SELECT min({EATEN_ON}) AS first_date, max({EATEN_ON}) AS last_date
     FROM foodlog_week WHERE user_id IS NOT NULL) dates"""
 
