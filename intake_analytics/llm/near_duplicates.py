@@ -4,8 +4,9 @@ Texts are lower-cased (A to Z only) and split at ASCII white space. A text's set
 runs of ``width`` words, or the whole sequence if it is shorter. Two documents are linked if their
 intersection is at least ``percent`` of their union. A text without words is linked to nothing.
 
-Equal texts are joined as one, so any number of exact copies costs no pairs. Shingles are compared
-by their hashes; there is no sampling and no limit on partners.
+Equal texts are joined as one, so any number of exact copies costs no pairs, and neither does a
+clique of close copies. Shingles are compared by their hashes; there is no sampling and no limit on
+partners.
 """
 
 from typing import NamedTuple
@@ -15,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from intake_analytics.llm.prefix_join import SLICE_TEXTS, Tile, prefix_tiles
+from intake_analytics.llm.cliques import find_cliques
+from intake_analytics.llm.prefix_join import SLICE_TEXTS, Tile, anchor_members, prefix_tiles
 from intake_analytics.llm.rows import text_digest, unwrap, whole_text, wrap
 from intake_analytics.llm.shingles import ranked_shingle_sets
 from intake_analytics.llm.tables import frugal_disk
@@ -76,7 +78,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     of near copies; ``group_near_duplicates`` does not.
     """
     sets = _ranked_sets(docs, similarity)
-    pairs = prefix_tiles(sets, similarity.percent, similarity.slice_texts).applyInArrow(
+    members = anchor_members(sets, similarity.percent).withColumn("clique", F.lit(None))
+    pairs = prefix_tiles(sets, members, similarity.slice_texts).applyInArrow(
         lambda tile: _list_pairs(similarity.percent, tile), "doc_a long, doc_b long, jaccard double"
     )
     ends = F.array_sort(F.array("doc_a", "doc_b"))
@@ -93,14 +96,15 @@ def _ranked_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _linked_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per distinct text with words: ``digest``, ``size``, ``n_links`` and its group's leader."""
     sets = _ranked_sets(docs, similarity)
+    _, percent, slice_texts = similarity
     with frugal_disk(docs.sparkSession):
-        tiles = prefix_tiles(sets, similarity.percent, similarity.slice_texts)
-        found = materialize(
-            tiles.applyInArrow(
-                lambda tile: _summarize_links(similarity.percent, tile),
-                "text_id long, hub long, links long",
-            )
+        members = anchor_members(sets, percent)
+        cliques = materialize(find_cliques(sets, members, percent, slice_texts))
+        tiles = prefix_tiles(sets, members.join(cliques, "text_id", "left"), slice_texts)
+        verified = tiles.applyInArrow(
+            lambda tile: _summarize_links(percent, tile), "text_id long, hub long, links long"
         )
+        found = materialize(verified.unionByName(cliques.withColumnRenamed("clique", "hub")))
         roots = connected_components(found.select("text_id", "hub")).toDF("text_id", "root")
         links = found.groupBy("text_id").agg(F.sum("links").alias("links"))
         texts = materialize(

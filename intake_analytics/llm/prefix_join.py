@@ -7,14 +7,15 @@ Joining row by row would repeat a pair for each prefix token that it shares, and
 pairs of a large family of near copies. Instead, a token belongs to its *anchor*, the first text
 with that token in its prefix, and a set travels once to each anchor of its prefix. The sets of an
 anchor are cut into slices, and every two slices meet in a *tile*. A pair is verified only under
-the anchor of its rarest common token, which makes it exactly once.
+the anchor of its rarest common token, which makes it exactly once. Texts of one *clique* are
+already known to be linked, so they meet all others but not each other.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from intake_analytics.operators.joins import splittable
@@ -24,24 +25,8 @@ SLICE_TEXTS = 512
 SLICE_TOKENS = 400_000
 
 
-def prefix_tiles(sets: DataFrame, percent: int, slice_texts: int = SLICE_TEXTS) -> GroupedData:
-    """The ranked sets that share a prefix token, grouped into the tables that ``Tile`` takes."""
-    sets = sets.where(F.isnotnull("tokens")).drop("digest")
-    members = materialize(_anchor_members(sets, percent))
-    load = F.greatest(F.count("*") / slice_texts, F.sum("shared") / SLICE_TOKENS)
-    anchors = members.groupBy("anchor").agg(F.ceil(load).alias("slices"))
-    return (
-        members.join(splittable(anchors), "anchor")
-        .join(sets, "text_id")
-        .withColumn("slice", F.pmod(F.xxhash64("text_id"), "slices"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-        .groupBy("anchor", "low", "high")
-    )
-
-
-def _anchor_members(sets: DataFrame, percent: int) -> DataFrame:
-    """Per anchor and text, the places in the text's prefix that the anchor ``owns``."""
+def anchor_members(sets: DataFrame, percent: int) -> DataFrame:
+    """A stored table of the places in each text's prefix that each of its anchors ``owns``."""
     shared = F.size("tokens")
     prefix = F.slice("tokens", 1, shared - F.ceil(F.col("size") * percent / 100) + 1)
     postings = sets.select("text_id", shared.alias("shared"), prefix.alias("prefix")).select(
@@ -52,13 +37,58 @@ def _anchor_members(sets: DataFrame, percent: int) -> DataFrame:
         .agg(F.min("text_id").alias("anchor"), F.count("*").alias("texts"))
         .where(F.col("texts") > 1)
     )
-    return (
+    return materialize(
         postings.join(splittable(anchors), "token")
         .groupBy("anchor", "text_id", "shared")
         .agg(F.collect_list("place").alias("owns"))
     )
 
 
+def prefix_tiles(sets: DataFrame, members: DataFrame, slice_texts: int) -> GroupedData:
+    """The ranked sets that share a prefix token, grouped into the tables that ``Tile`` takes.
+
+    ``members`` are ``anchor_members`` with their ``clique``, or null. An anchor's largest clique
+    gets *closed* slices of its own, numbered after the *open* ones; no two closed slices meet.
+    """
+    draw, opened, closed = F.xxhash64("text_id"), F.col("open_slices"), F.col("closed_slices")
+    is_closed = F.col("clique") == F.col("closed_clique")
+    own = F.when(is_closed, opened + F.pmod(draw, closed)).otherwise(F.pmod(draw, opened))
+    met = F.when(is_closed, opened).otherwise(opened + closed)
+    return (
+        members.join(splittable(_slices_by_anchor(members, slice_texts)), "anchor")
+        .select("anchor", "text_id", "owns", "clique", own.alias("slice"), met.alias("met"))
+        .join(sets.where(F.isnotnull("tokens")).drop("digest"), "text_id")
+        .withColumn("clique", F.coalesce("clique", "text_id"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("met") - 1)))
+        .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
+        .drop("met", "other")
+        .groupBy("anchor", "low", "high")
+    )
+
+
+def slice_count(texts: Column, tokens: Column, slice_texts: int) -> Column:
+    """How many slices so many texts, with so many tokens in all, are cut into."""
+    return F.ceil(F.greatest(texts / slice_texts, tokens / SLICE_TOKENS))
+
+
+def _slices_by_anchor(members: DataFrame, slice_texts: int) -> DataFrame:
+    """How each anchor is cut. One that holds nothing but a clique needs no tile and gets no row."""
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct("texts", "volume", "clique")))
+    texts, volume = (F.coalesce(largest[name], F.lit(0)) for name in ("texts", "volume"))
+    others = slice_count(F.sum("texts") - texts, F.sum("volume") - volume, slice_texts)
+    return (
+        members.groupBy("anchor", "clique")
+        .agg(F.count("*").alias("texts"), F.sum("shared").alias("volume"))
+        .groupBy("anchor")
+        .agg(
+            largest["clique"].alias("closed_clique"),
+            slice_count(texts, volume, slice_texts).alias("closed_slices"),
+            others.alias("open_slices"),
+        )
+        .where(F.col("open_slices") > 0)
+    )
+
+
 class Tile:
     """Two slices of an anchor's sets: the low one is indexed, and the high one probes it.
 
@@ -72,6 +102,7 @@ class Tile:
         self._owns = table["owns"].to_pylist()
         self._sizes = table["size"].to_numpy()
         self._slices = table["slice"].to_numpy()
+        self._cliques = table["clique"].to_numpy()
         self._low, self._high = table["low"][0].as_py(), table["high"][0].as_py()
 
         tokens = table["tokens"].combine_chunks()
@@ -113,7 +144,7 @@ class Tile:
             met = met[self._rows[met] < row]
         first = np.full(len(self._sizes), len(self._ranks))
         np.minimum.at(first, self._rows[met], met)
-        first = first[first < len(self._ranks)]
+        first = first[(first < len(self._ranks)) & (self._cliques != self._cliques[row])]
         owned = np.zeros(len(prefix), bool)
         owned[self._owns[row]] = True
         return first[owned[prefix.searchsorted(self._ranks[first])]]

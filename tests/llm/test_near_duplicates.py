@@ -8,13 +8,15 @@ import pyarrow as pa
 import pytest
 
 from intake_analytics.llm import queries, sql
+from intake_analytics.llm.cliques import find_cliques
 from intake_analytics.llm.near_duplicates import (
     Similarity,
     drop_near_duplicates,
     group_near_duplicates,
     similar_pairs,
 )
-from intake_analytics.llm.prefix_join import Tile
+from intake_analytics.llm.prefix_join import Tile, anchor_members, prefix_tiles
+from intake_analytics.llm.shingles import ranked_shingle_sets
 from tests.brute_force import smallest_reachable
 from tests.compare import assert_same_rows
 from tests.helpers import AS_ON_A_CLUSTER, frame, settings
@@ -50,16 +52,40 @@ def families():
     return [*texts, None, "", "", " ", "One two", "one\tTWO", "one two three", "É", "é"]
 
 
-def test_groups_and_link_counts_equal_those_of_all_pairs(spark):
-    sets = [shingles(text, 5) for text in families()]
+def stamped(template, count):
+    """Pages that differ from their template only in a serial number."""
+    return [f"{template} page{number}" for number in range(count)]
+
+
+def templates():
+    """Two close families that link to each other, some exact copies, and looser relatives."""
+    template = prose("template", 150)
+    pages = stamped(template, 90) + stamped(f"{prose('banner', 14)} {template}", 60)
+    return pages + pages[::7] + [edited(template, number, number % 7) for number in range(60)]
+
+
+@pytest.mark.parametrize("texts", [families(), templates()], ids=["families", "templates"])
+def test_groups_and_link_counts_equal_those_of_all_pairs(spark, texts):
+    sets = [shingles(text, 5) for text in texts]
     links = [link[:2] for link in all_links(sets, 80)]
     roots, degrees = smallest_reachable(links), Counter(end for link in links for end in link)
     with settings(spark, AS_ON_A_CLUSTER):
-        groups = group_near_duplicates(corpus(spark, families()), Similarity(slice_texts=16))
+        groups = group_near_duplicates(corpus(spark, texts), Similarity(slice_texts=16))
         found = by_id(groups, "n_shingles", "component_id", "n_links")
     assert found == [(len(own), roots.get(n, n), degrees[n]) for n, own in enumerate(sets)]
 
 
+def test_a_family_of_close_copies_is_counted_without_meeting_itself(spark):
+    template = prose("template", 150)
+    texts = [*stamped(template, 2000), f"{prose('banner', 30)} {template}"]
+    sets = ranked_shingle_sets(corpus(spark, texts), 5, 80)
+    members = anchor_members(sets, 80)
+    cliques = find_cliques(sets, members, 80, slice_texts=16)
+    assert [row.links for row in cliques.collect()] == [1999] * 2000
+    tiles = prefix_tiles(sets, members.join(cliques, "text_id", "left"), slice_texts=16)
+    assert sum(tile["count"] for tile in tiles.count().collect()) == 2000 + 2000 // 16 + 1
+
+
 @pytest.mark.parametrize("similarity", [Similarity(5, 80, 16), Similarity(2, 50, 40)])
 def test_every_link_is_verified_exactly_once(spark, similarity):
     texts = list(dict.fromkeys(families()))
@@ -72,9 +98,9 @@ def test_the_filters_of_a_tile_lose_no_link(percent):
     draws = random.Random(percent)
     sets = [set(draws.sample(range(14), draws.randint(1, 14))) for _ in range(200)]
     rows = [
-        {"size": len(own), "tokens": sorted(own), "slice": 0, "low": 0, "high": 0}
+        {"size": len(own), "tokens": sorted(own), "clique": row, "slice": 0, "low": 0, "high": 0}
         | {"owns": [at for at in range(len(own)) if 100 * (len(own) - at) >= percent * len(own)]}
-        for own in sets
+        for row, own in enumerate(sets)
     ]
     links = Tile(pa.Table.from_pylist(rows), percent).links()
     found = [(partner, row) for row, partners, _ in links for partner in partners]
