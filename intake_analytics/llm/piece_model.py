@@ -75,7 +75,10 @@ def parse_model(serialized: bytes) -> PieceModel:
 
 
 def build_tokenizer(model: PieceModel) -> Tokenizer:
-    """A tokenizer that gives the model's ids. Text such as ``<s>`` is ordinary text to it."""
+    """A tokenizer that gives the model's ids for texts that its character map has rewritten.
+
+    Text such as ``<s>`` is ordinary text to it.
+    """
     tokenizer = Tokenizer(_bpe(model) if model.algorithm == Algorithm.BPE else _unigram(model))
     tokenizer.normalizer = _normalizer(model)
     if keeps_words_apart(model):
@@ -91,7 +94,7 @@ def keeps_words_apart(model: PieceModel) -> bool:
 
 
 def _normalizer(model: PieceModel) -> normalizers.Normalizer:
-    steps = [normalizers.Precompiled(model.character_map)] if model.character_map else []
+    steps = []
     if model.remove_extra_whitespace:
         steps.append(normalizers.Replace(Regex(rf"\A +|(?<= ) +|[ {METASPACE}]+\z"), ""))
     if model.add_dummy_prefix:

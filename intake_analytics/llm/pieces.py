@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from intake_analytics.llm.batches import chunk_slices, map_chunks
+from intake_analytics.llm.character_map import CharacterMap
 from intake_analytics.llm.piece_model import (
     METASPACE,
     PieceType,
@@ -47,6 +48,7 @@ class Codec:
     def __init__(self, serialized: bytes) -> None:
         """Raise ``ValueError`` for a model that cannot be rebuilt or encodes a probe otherwise."""
         model = parse_model(serialized)
+        self._character_map = CharacterMap(model.character_map) if model.character_map else None
         self._tokenizer = build_tokenizer(model)
         self._original = SentencePieceProcessor(model_proto=serialized)
         self._opens_word = np.array([piece.text.startswith(METASPACE) for piece in model.pieces])
@@ -83,6 +85,8 @@ class Codec:
         return known[~self._is_control[known]].tolist()
 
     def _encode_rebuilt(self, texts: list[str]) -> list[list[int]]:
+        if self._character_map:
+            texts = list(map(self._character_map, texts))
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts)]
 
     def _encode_original(self, texts: list[str]) -> list[list[int]]:

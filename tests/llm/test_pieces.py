@@ -7,9 +7,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from intake_analytics.llm import pieces, queries
+from intake_analytics.llm.character_map import CharacterMap
 from intake_analytics.llm.piece_model import Algorithm, PieceType, parse_model
 from tests.helpers import frame
 from tests.llm.corpora import by_id, corpus, prose, stored_texts
@@ -27,6 +28,13 @@ def scrambled(count):
     return ["".join(draws.choices(parts, k=draws.randrange(20))) for _ in range(count)]
 
 
+def unnormalized(count):
+    """Ligatures, wide and narrow forms, stacked accents, Hangul letters and invisible marks."""
+    draws = random.Random(0)
+    parts = "abeAé ﬁ½Ａｶﾞ™\u0301\u0302\u0323\u1112\u1161\u11ab\xa0\u200b\u200d\ufe0f\r\n\x01"
+    return ["".join(draws.choices(parts, k=draws.randrange(12))) for _ in range(count)]
+
+
 def field(number, value):
     """One protocol buffer field."""
 
@@ -53,6 +61,15 @@ def handwritten_model(algorithm, *, tidy=False, prefix=True, extra=()):
     return b"".join(field(1, own) for own in entries) + field(2, trainer) + field(3, normalizer)
 
 
+def builtin_normalizer(rules, *, marks_spaces):
+    return SentencePieceNormalizer(
+        rule_name=rules,
+        add_dummy_prefix=marks_spaces,
+        escape_whitespaces=marks_spaces,
+        remove_extra_whitespaces=marks_spaces,
+    )
+
+
 def test_the_public_model_is_read_and_rebuilt_exactly(codec, original):
     model = parse_model(original.serialized_model_proto())
     assert [piece[:2] for piece in model.pieces] == [
@@ -77,6 +94,26 @@ def test_other_kinds_of_model_are_rebuilt_exactly(algorithm, options):
     assert codec.decode(pa.array(ids)) == [original.decode(own) for own in ids]
 
 
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
+def test_a_character_map_rewrites_every_character_and_sequence_like_the_original(rules):
+    original = builtin_normalizer(rules, marks_spaces=False)
+    normalizer = builtin_normalizer(rules, marks_spaces=True).serialized_model_proto()
+    model = parse_model(handwritten_model(Algorithm.UNIGRAM) + normalizer)
+    everything = "".join(chr(point) for point in range(0x30000) if not 0xD800 <= point < 0xE000)
+    texts = [everything, *unnormalized(5000)]
+    assert list(map(CharacterMap(model.character_map), texts)) == original.normalize(texts)
+
+
+@pytest.mark.parametrize("algorithm", Algorithm)
+def test_a_normalizing_model_is_rebuilt_exactly(spark, algorithm):
+    rules = builtin_normalizer("nmt_nfkc", marks_spaces=True)
+    serialized = handwritten_model(algorithm) + rules.serialized_model_proto()
+    texts = scrambled(500) + unnormalized(2000)
+    expected = SentencePieceProcessor(model_proto=serialized).encode(texts)
+    encoded = pieces.encode_texts(corpus(spark, texts), pieces.Codec(serialized), verify=True)
+    assert by_id(encoded, "token_ids", "parity") == [(ids, True) for ids in expected]
+
+
 def test_models_that_cannot_be_rebuilt_are_refused():
     reserved = handwritten_model(Algorithm.BPE, extra=[("<mask>", 0.0, PieceType.USER_DEFINED)])
     for serialized in (b"", b"not a model", handwritten_model(Algorithm.BPE)[:-3], reserved):
