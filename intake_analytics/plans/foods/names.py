@@ -8,9 +8,10 @@ from intake_analytics.operators.components import connected_components
 from intake_analytics.operators.dedup import keep_smallest
 from intake_analytics.operators.edit_distance import single_edit_links, within_distance
 from intake_analytics.operators.joins import lookup, splittable
-from intake_analytics.plans.history.foodlog import merge_entries
+from intake_analytics.plans.history.foodlog import archived_entries, merge_entries
 from intake_analytics.schemas import AMOUNTS, MEALS
 from intake_analytics.sources.scratch import materialize
+from intake_analytics.sources.store import Store
 from intake_analytics.sources.tables import read_table
 
 MAX_TYPOS = 2
@@ -53,14 +54,21 @@ def cluster_names(submissions: DataFrame) -> DataFrame:
     )
 
 
-def propose_foods(uploads: DataFrame, catalog: DataFrame, min_users: int = MIN_USERS) -> DataFrame:
+def propose_foods(
+    uploads: DataFrame,
+    catalog: DataFrame,
+    min_users: int = MIN_USERS,
+    entries: DataFrame | None = None,
+) -> DataFrame:
     """The plain names that match no catalogue food and that at least ``min_users`` users logged.
 
     Each comes as a draft catalogue row: the meal it is logged for most and its median amounts.
+    Unless the uploads' merged ``entries`` are given, those of the unlisted names are merged here.
     """
     unlisted = match_names(uploads, catalog).where(F.isnull("catalog_item"))
     spellings = lookup(unlisted.select("food_item", plain_name("food_item").alias("plain_name")))
-    entries = merge_entries(uploads.join(spellings, "food_item", "left_semi"))
+    if entries is None:
+        entries = merge_entries(uploads.join(spellings, "food_item", "left_semi"))
     named = materialize(entries.join(spellings, "food_item").where(F.col("plain_name") != ""))
 
     meal_counts = F.array(*(F.count_if(F.col("meal_type") == meal) for meal in MEALS))
@@ -91,13 +99,16 @@ def food_name_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cluster_names(read_table(spark, sf_dir, "foodlog_uploads"))
 
 
-def catalog_candidates(spark: SparkSession, sf_dir: str, min_users: int = MIN_USERS) -> DataFrame:
+def catalog_candidates(
+    spark: SparkSession, sf_dir: str, min_users: int = MIN_USERS, store: Store | None = None
+) -> DataFrame:
     """Foods worth adding to the catalogue, because many members type them in themselves.
 
     A row per plain name, with its users, its entries and a draft of its catalogue row.
     """
     uploads = read_table(spark, sf_dir, "foodlog_uploads")
-    return propose_foods(uploads, read_table(spark, sf_dir, "food_catalog"), min_users)
+    entries = archived_entries(spark, sf_dir, store) if store else None
+    return propose_foods(uploads, read_table(spark, sf_dir, "food_catalog"), min_users, entries)
 
 
 def _count_names(submissions: DataFrame) -> DataFrame:

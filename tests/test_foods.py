@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from intake_analytics.plans.foods import names, portions
+from intake_analytics.plans.history.foodlog import HISTORY
 from intake_analytics.plans.history.sql import ENTRY_HISTORY
 from intake_analytics.plans.quality.calorie_factors import calorie_factor_fit
 from intake_analytics.schemas import MEALS
@@ -76,6 +77,12 @@ def test_widely_logged_unlisted_foods_are_proposed(spark, source_dir):
     assert_same_rows(names.catalog_candidates(spark, source_dir).collect(), expected)
 
 
+def test_a_stored_history_gives_the_same_candidates(spark, sample_dir, store):
+    expected = names.catalog_candidates(spark, sample_dir).collect()
+    assert_same_rows(names.catalog_candidates(spark, sample_dir, store=store).collect(), expected)
+    assert expected and store.exists(HISTORY)
+
+
 def test_typical_calories(spark, source_dir):
     logged = f"""
         SELECT food_item, list(calories) FROM ({ENTRY_HISTORY})
