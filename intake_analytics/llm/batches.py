@@ -1,5 +1,7 @@
 """Running NumPy and tokenizer code over texts inside tasks, a bounded amount at a time."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -67,6 +69,13 @@ def map_texts(function: Callable[..., object], schema: str, *others: Column) ->
     return map_chunks(work, schema, *others)
 
 
+def release_memory() -> None:
+    """Hand freed buffers back to the system; a reused worker would keep them for its whole life."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def pack(values: np.ndarray, bounds: Sequence[int]) -> pa.Array:
     """One binary cell per run of numbers, which shuffles far faster than one row per number."""
     return pa.array([values[start:end].tobytes() for start, end in pairwise(bounds)], pa.binary())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from intake_analytics.llm.batches import chunk_slices, map_chunks
+from intake_analytics.llm.batches import chunk_slices, map_chunks, release_memory
 from intake_analytics.llm.character_map import CharacterMap
 from intake_analytics.llm.piece_model import (
     METASPACE,
@@ -38,7 +38,7 @@ Encoder = Callable[[list[str]], list[list[int]]]
 _IDS = pa.list_(pa.int32())
 _LONE_SPACE = re.compile(" (?<=[^ ] )(?=[^ ])")
 _WORDS_PER_CALL = 200
-_ENCODED_BYTES = 3 * 2**20
+_ENCODED_BYTES = 2 * 2**20
 _DECODED_IDS = 200_000
 
 
@@ -63,6 +63,11 @@ class Codec:
         if not all(parity):
             raise ValueError(f"the rebuilt model differs on {PROBES[parity.index(False)]!r}")
 
+    def __setstate__(self, state: dict) -> None:
+        """A task's copy keeps no word cache, which would outlast the task in a reused worker."""
+        self.__dict__.update(state)
+        self._tokenizer.model._resize_cache(0)
+
     def encode(self, texts: list[str]) -> pa.ListArray:
         return next(self._encode_with(texts, self._encode_rebuilt))
 
@@ -139,6 +144,7 @@ def encode_texts(
     def encode(chunks: Iterator[pa.StructArray]) -> Iterator[pa.StructArray]:
         _use_threads(threads)
         for chunk in chunks:
+            release_memory()
             texts = [text.decode(errors="replace") for text in chunk.field("text").to_pylist()]
             ids, parity = codec.encode_and_compare(texts) if verify else (codec.encode(texts), None)
             columns = {"token_ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64())}
@@ -146,6 +152,7 @@ def encode_texts(
                 restored = [one == other for one, other in zip(codec.decode(ids), texts)]
                 columns |= {"parity": parity, "round_trip": restored}
             yield pa.record_batch(columns).to_struct_array()
+        release_memory()
 
     checks = ", parity boolean, round_trip boolean" if verify else ""
     schema = f"token_ids array<int>, n_tokens long{checks}"
