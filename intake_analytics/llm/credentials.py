@@ -30,8 +30,9 @@ ASSIGNMENT = re.compile(
 MIN_ASSIGNED_LENGTH = 12
 BARE_RULES = {"access": re.compile("AKIA[A-Z0-9]{14,}"), "hex": re.compile("[0-9a-f]{16,}")}
 
-# Candidates are the long runs of token characters, and the plainer runs within them.
-LONG_RUN = re.compile("[A-Za-z0-9+/_.=-]{15,}[A-Za-z0-9+/_=-]")
+# Candidates are the long runs of token characters without their final dots, and the plainer runs
+# within them. A run is tried only from its start, so that a row of dots costs linear time.
+LONG_RUN = re.compile("(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{15,}[A-Za-z0-9+/_=-]")
 PLAIN_RUN = re.compile("[A-Za-z0-9_-]{16,}")
 
 _BASE62 = string.ascii_letters + string.digits

@@ -89,6 +89,13 @@ def test_redaction_masks_overlapping_findings_once(spark):
     assert redacted == ["é [SECRET] ok", "see https://example.org/[SECRET].", "plain", "", None]
 
 
+def test_a_million_dots_neither_stall_the_scan_nor_hide_a_secret(spark):
+    dots, key = "." * 1_000_000, "ab12" * 5
+    texts = [dots, f"{key}{dots} {dots}", f"{dots} token={key}"]
+    found = by_id(credentials.find_secrets(corpus(spark, texts)), "secrets")
+    assert [[finding[:3] for finding in own] for own in found] == list(map(plain_findings, texts))
+
+
 def test_the_sample_has_its_secrets_found_and_its_prose_left_alone(spark, sample_dir):
     result = queries.secret_spans(spark, sample_dir)
     found = by_id(result, *(f"n_{kind}" for kind in PLAIN_RULES), "base_sha256", "spans")
