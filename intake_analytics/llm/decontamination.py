@@ -8,6 +8,7 @@ words. No document is shuffled unless the benchmark is too large for one broadca
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -63,23 +64,29 @@ class WindowSet(NamedTuple):
 
     def occurrences(
         self, words: list[bytes], hasher: WindowHasher
-    ) -> Iterator[tuple[Span, set[str | None]]]:
-        """Each span of the words that is a benchmark window, with the items that hold it."""
+    ) -> Iterator[tuple[list[Span], set[str | None]]]:
+        """Each benchmark window among the words: all its spans, and the items that hold it.
+
+        A window is verified once, however often the words repeat it.
+        """
         word_hashes = hash_words(words)
         for width in self.widths:
             windows = hasher.combine(word_hashes, width)
             starts = np.flatnonzero(self.occupied[windows >> 64 - _SLOT_BITS])
             first, last = (self.hashes.searchsorted(windows[starts], s) for s in ("left", "right"))
+            places = defaultdict(list)
             for hit in np.flatnonzero(first < last):
                 start = int(starts[hit])
                 passage = b" ".join(words[start : start + width]) + b" "
+                places[passage, range(first[hit], last[hit])].append((start, start + width))
+            for (passage, entries), spans in places.items():
                 verified = {
                     self.item_ids[self.items[entry]]
-                    for entry in range(first[hit], last[hit])
+                    for entry in entries
                     if self.text.startswith(passage, self.offsets[entry])
                 }
                 if verified:
-                    yield (start, start + width), verified
+                    yield spans, verified
 
 
 def find_contamination(
@@ -187,8 +194,8 @@ def _hits(windows: Broadcast, hasher: WindowHasher, *earlier: Column) -> Column:
     def scan(text: bytes, known_spans: list | None = None, known_ids: list | None = None) -> tuple:
         words = text.translate(_NORMALIZED).split()
         spans, item_ids = as_spans(known_spans), set(known_ids or ())
-        for span, items in WindowSet(*windows.value).occurrences(words, hasher):
-            spans.append(span)
+        for places, items in WindowSet(*windows.value).occurrences(words, hasher):
+            spans += places
             item_ids |= items
         spans = merge_spans(spans)
         hit = sum(end - start for start, end in spans)

@@ -50,10 +50,17 @@ def test_an_empty_benchmark_hits_nothing(inputs):
     assert set(by_id(decontamination.find_contamination(docs, benchmark.limit(0)), "n_hit")) == {0}
 
 
+def test_a_window_that_both_sides_repeat_many_times_does_not_stall_the_scan(spark):
+    items = [(0, "la " * 20_000), *((n, f"{'la ' * 13}{n}") for n in range(1, 3000))]
+    docs, benchmark = corpus(spark, ["la " * 200_000 + "end"]), frame(spark, items, BENCHMARK)
+    found = decontamination.find_contamination(docs, benchmark)
+    assert by_id(found, "n_hit", "item_ids") == [(200_000, sorted(map(str, range(3000))))]
+
+
 def test_a_hash_hit_counts_only_if_the_words_agree(inputs):
     hasher, words = WindowHasher(13), QUESTION.encode().split()
     windows = WindowSet(*decontamination._broadcast_windows(inputs[1], hasher).value)
-    assert list(windows.occurrences(words, hasher)) == [((0, 13), {"9", "10"})]
+    assert list(windows.occurrences(words, hasher)) == [([(0, 13)], {"9", "10"})]
     assert not list(windows._replace(text=windows.text.upper()).occurrences(words, hasher))
 
 
