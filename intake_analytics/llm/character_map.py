@@ -13,8 +13,10 @@ from collections.abc import Iterable, Iterator
 class CharacterMap:
     """Rewrites a text by the longest matching rule, from left to right."""
 
-    def __init__(self, compiled: bytes) -> None:
-        self._rules = dict(_read_rules(compiled))
+    def __init__(self, compiled: bytes, symbols: tuple[str, ...] = ()) -> None:
+        """The ``symbols`` stay as they are, even where a longer rule would match."""
+        rules = {old: new for old, new in _read_rules(compiled) if not old.startswith(symbols)}
+        self._rules = rules | {symbol: symbol for symbol in symbols}
         self._longest = max(map(len, self._rules), default=0)
         alone = _any_of(source for source in self._rules if len(source) == 1)
         continuing = _any_of("".join(source[1:] for source in self._rules))

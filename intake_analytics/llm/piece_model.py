@@ -6,7 +6,7 @@ from enum import IntEnum
 from io import BytesIO
 from typing import NamedTuple
 
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 # SentencePiece writes a space as this mark.
 METASPACE = "▁"
@@ -43,6 +43,11 @@ class PieceModel(NamedTuple):
     add_dummy_prefix: bool
     remove_extra_whitespace: bool
 
+    @property
+    def symbols(self) -> tuple[str, ...]:
+        """The user-defined pieces, such as ``<mask>``, which a text spells as they are."""
+        return tuple(piece.text for piece in self.pieces if piece.type == PieceType.USER_DEFINED)
+
 
 def parse_model(serialized: bytes) -> PieceModel:
     """Read a ``ModelProto``. Field numbers and defaults are those of its published schema."""
@@ -57,9 +62,7 @@ def parse_model(serialized: bytes) -> PieceModel:
         "word or character pieces": trainer.get(3, 1) not in Algorithm,
         "white space as a suffix": trainer.get(24, 0),
         "unescaped white space": not normalizer.get(5, 1),
-        "user-defined or unused pieces": any(
-            piece.type in (PieceType.USER_DEFINED, PieceType.UNUSED) for piece in pieces
-        ),
+        "unused pieces": any(piece.type == PieceType.UNUSED for piece in pieces),
     }
     if reasons := [reason for reason, applies in unsupported.items() if applies]:
         raise ValueError(f"cannot rebuild a SentencePiece model with {', '.join(reasons)}")
@@ -77,10 +80,15 @@ def parse_model(serialized: bytes) -> PieceModel:
 def build_tokenizer(model: PieceModel) -> Tokenizer:
     """A tokenizer that gives the model's ids for texts that its character map has rewritten.
 
-    Text such as ``<s>`` is ordinary text to it.
+    Text such as ``<s>`` is ordinary text to it. A BPE model's symbols must be cut out of the
+    normalised text, but the library cuts first. Its tokenizer therefore has no normaliser and takes
+    the output of ``build_normalizer``.
     """
     tokenizer = Tokenizer(_bpe(model) if model.algorithm == Algorithm.BPE else _unigram(model))
-    tokenizer.normalizer = _normalizer(model)
+    if model.algorithm == Algorithm.BPE and model.symbols:
+        tokenizer.add_tokens([AddedToken(symbol, normalized=False) for symbol in model.symbols])
+    else:
+        tokenizer.normalizer = build_normalizer(model)
     if keeps_words_apart(model):
         word = Regex(f"{METASPACE}*[^{METASPACE}]+")
         tokenizer.pre_tokenizer = pre_tokenizers.Split(word, "isolated")
@@ -93,7 +101,8 @@ def keeps_words_apart(model: PieceModel) -> bool:
     return not any(METASPACE in piece.text.lstrip(METASPACE) for piece in model.pieces)
 
 
-def _normalizer(model: PieceModel) -> normalizers.Normalizer:
+def build_normalizer(model: PieceModel) -> normalizers.Normalizer:
+    """The model's treatment of spaces: tidied, one put in front, and all written as the mark."""
     steps = []
     if model.remove_extra_whitespace:
         steps.append(normalizers.Replace(Regex(rf"\A +|(?<= ) +|[ {METASPACE}]+\z"), ""))
@@ -114,12 +123,15 @@ def _decoder(model: PieceModel) -> decoders.Decoder:
 
 
 def _unigram(model: PieceModel) -> models.Model:
-    """Pieces that no text may spell, such as ``<s>``, score worse than any way to spell them."""
+    """Symbols score better than any way to spell them, and pieces such as ``<s>`` score worse."""
     lowest = min(piece.score for piece in model.pieces)
-    scores = [
-        (piece.text, piece.score if piece.type == PieceType.NORMAL else (lowest - 10) * 16)
-        for piece in model.pieces
-    ]
+
+    def score(piece: Piece) -> float:
+        if piece.type == PieceType.USER_DEFINED:
+            return 0.1 * (len(piece.text.encode()) - 1)
+        return piece.score if piece.type == PieceType.NORMAL else (lowest - 10) * 16
+
+    scores = [(piece.text, score(piece)) for piece in model.pieces]
     return models.Unigram(scores, _unknown_id(model), model.byte_fallback)
 
 

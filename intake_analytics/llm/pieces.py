@@ -17,6 +17,7 @@ from intake_analytics.llm.character_map import CharacterMap
 from intake_analytics.llm.piece_model import (
     METASPACE,
     PieceType,
+    build_normalizer,
     build_tokenizer,
     keeps_words_apart,
     parse_model,
@@ -48,8 +49,12 @@ class Codec:
     def __init__(self, serialized: bytes) -> None:
         """Raise ``ValueError`` for a model that cannot be rebuilt or encodes a probe otherwise."""
         model = parse_model(serialized)
-        self._character_map = CharacterMap(model.character_map) if model.character_map else None
         self._tokenizer = build_tokenizer(model)
+        self._rewrites: list[Callable[[str], str]] = []
+        if model.character_map:
+            self._rewrites.append(CharacterMap(model.character_map, model.symbols))
+        if self._tokenizer.normalizer is None:
+            self._rewrites.append(build_normalizer(model).normalize_str)
         self._original = SentencePieceProcessor(model_proto=serialized)
         self._opens_word = np.array([piece.text.startswith(METASPACE) for piece in model.pieces])
         self._is_control = np.array([piece.type == PieceType.CONTROL for piece in model.pieces])
@@ -90,8 +95,8 @@ class Codec:
         return known[~self._is_control[known]].tolist()
 
     def _encode_rebuilt(self, texts: list[str]) -> list[list[int]]:
-        if self._character_map:
-            texts = list(map(self._character_map, texts))
+        for rewrite in self._rewrites:
+            texts = list(map(rewrite, texts))
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts)]
 
     def _encode_original(self, texts: list[str]) -> list[list[int]]:

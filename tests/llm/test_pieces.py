@@ -114,8 +114,23 @@ def test_a_normalizing_model_is_rebuilt_exactly(spark, algorithm):
     assert by_id(encoded, "token_ids", "parity") == [(ids, True) for ids in expected]
 
 
+@pytest.mark.parametrize("algorithm", Algorithm)
+@pytest.mark.parametrize("normalizing", [False, True])
+def test_user_defined_pieces_are_kept_whole_like_in_the_original(spark, algorithm, normalizing):
+    symbols = ["<mask>", "<mask>>", "ca", "ﬁ", "e", "\n", "▁▁"]
+    extra = [(symbol, 0.0, PieceType.USER_DEFINED) for symbol in symbols]
+    rules = builtin_normalizer("nmt_nfkc", marks_spaces=True).serialized_model_proto()
+    serialized = handwritten_model(algorithm, extra=extra) + (rules if normalizing else b"")
+    draws, parts = random.Random(0), [*symbols[:-1], *"abc >é\u0301", "<mas"]
+    texts = ["".join(draws.choices(parts, k=draws.randrange(16))) for _ in range(2000)]
+    codec, original = pieces.Codec(serialized), SentencePieceProcessor(model_proto=serialized)
+    ids = by_id(pieces.encode_texts(corpus(spark, texts), codec), "token_ids")
+    assert ids == original.encode(texts)
+    assert codec.decode(pa.array(ids)) == [original.decode(own) for own in ids]
+
+
 def test_models_that_cannot_be_rebuilt_are_refused():
-    reserved = handwritten_model(Algorithm.BPE, extra=[("<mask>", 0.0, PieceType.USER_DEFINED)])
+    reserved = handwritten_model(Algorithm.BPE, extra=[("cab", 0.0, PieceType.UNUSED)])
     for serialized in (b"", b"not a model", handwritten_model(Algorithm.BPE)[:-3], reserved):
         with pytest.raises(ValueError, match="SentencePiece"):
             pieces.Codec(serialized)
