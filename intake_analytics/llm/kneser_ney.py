@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from intake_analytics.llm.batches import run_bounds
 
@@ -61,6 +62,11 @@ def estimate(ngrams: np.ndarray, counts: np.ndarray) -> CharacterModel:
     return CharacterModel(levels)
 
 
+def lower_case(texts: pa.Array) -> list[str]:
+    """UTF-8 texts as the models read them."""
+    return [text.decode(errors="replace").lower() for text in texts.to_pylist()]
+
+
 def ngram_keys(texts: Sequence[str]) -> np.ndarray:
     """The n-gram that ends at each character, text after text."""
     padding = "\0" * (ORDER - 1)

@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intake_analytics.llm.batches import chunk_slices, map_chunks, text_bytes
-from intake_analytics.llm.kneser_ney import CharacterModel, estimate, ngram_keys
-from intake_analytics.llm.rows import constant, fields, unwrap, whole_text, wrap
+from intake_analytics.llm.kneser_ney import CharacterModel, estimate, lower_case, ngram_keys
+from intake_analytics.llm.rows import constant, fields, text_digest, unwrap, whole_text, wrap
+from intake_analytics.llm.stored_models import StoredModels
 from intake_analytics.operators.joins import lookup
 from intake_analytics.sources.scratch import materialize
 
 UNDETERMINED = "und"
-MAX_NGRAMS = 1_000_000
+SHIPPED_NGRAMS = 1_000_000
 REJECTED_SHARE = 0.01
 MIN_SCORE = 0.6
 CALIBRATION_ONE_IN = 10
@@ -32,24 +33,28 @@ SHARPNESS_CHOICES = tuple(2.0**-power for power in range(11))
 
 _COUNT_CHUNK_BYTES = 4 * 2**20
 
+Models = dict[str, CharacterModel] | StoredModels
+
 
 class LanguageModels(NamedTuple):
     """A model per language, the weight of a bit of evidence, and each language's limit in bits."""
 
-    models: dict[str, CharacterModel]
+    models: Models
     sharpness: float
     max_bits: dict[str, float]
 
 
 def train_languages(
-    labelled: DataFrame, max_ngrams: int = MAX_NGRAMS, rejected_share: float = REJECTED_SHARE
+    labelled: DataFrame,
+    shipped_ngrams: int = SHIPPED_NGRAMS,
+    rejected_share: float = REJECTED_SHARE,
 ) -> LanguageModels:
     """Learn from all rows that have a ``lang`` and a letter in their ``text``.
 
-    Every n-gram is counted. The models together keep the ``max_ngrams`` that are most frequent
-    within their language, which bounds what is collected and shipped. Models without a tenth of
-    the texts are calibrated on that tenth, so that about ``rejected_share`` of a language's texts
-    exceed its limit; the final models use all texts.
+    Every n-gram is counted and takes effect. Models with more than ``shipped_ngrams`` between them
+    stay in tables, so that number bounds what is collected and shipped but not what is learned.
+    Models without a tenth of the texts are calibrated on that tenth, so that about
+    ``rejected_share`` of a language's texts exceed its limit; the final models use all texts.
     """
     calibrates = F.pmod(F.xxhash64("text"), CALIBRATION_ONE_IN) == 0
     texts = labelled.where(F.isnotnull("lang") & _has_letter()).select(
@@ -64,9 +69,9 @@ def train_languages(
             F.sum(F.when(~F.col("calibrates"), F.col("count"))).alias("outside_calibration"),
         )
     )
-    trial = _estimate_models(counts, "outside_calibration", max_ngrams)
+    trial = _estimate_models(counts, "outside_calibration", shipped_ngrams)
     sharpness, max_bits = _calibrate(trial, texts.where("calibrates"), rejected_share)
-    return LanguageModels(_estimate_models(counts, "overall", max_ngrams), sharpness, max_bits)
+    return LanguageModels(_estimate_models(counts, "overall", shipped_ngrams), sharpness, max_bits)
 
 
 def identify_languages(
@@ -78,9 +83,9 @@ def identify_languages(
     exceed the language's limit. Ties go to the first language by name. A text without a letter,
     or any text if no language was learned, is ``und``, with score 0, and rejected.
     """
-    names = list(languages.models)
+    names = _names(languages.models)
     is_known = _has_letter() & F.lit(bool(names))
-    rows = wrap(docs, is_known.alias("is_known"), fields(_cross_entropies(languages.models)))
+    rows = _scored(docs, languages.models, is_known.alias("is_known"))
     known, lowest = F.col("is_known"), F.array_min("bits")
     best = F.array_position("bits", lowest).cast("int") - 1
     limit = constant([languages.max_bits.get(name) for name in names], "array<double>")[best]
@@ -99,39 +104,42 @@ def _has_letter() -> Column:
     return whole_text().rlike(r"\p{L}")
 
 
-def _lower_case(texts: pa.Array) -> list[str]:
-    return [text.decode(errors="replace").lower() for text in texts.to_pylist()]
-
-
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         groups = pa.table(batch).group_by(["lang", "calibrates"], use_threads=False)
         groups = groups.aggregate([("text", "list")]).select(["lang", "calibrates", "text_list"])
         for lang, calibrates, texts in zip(*groups.columns):
             for rows in chunk_slices(pc.binary_length(texts.values), _COUNT_CHUNK_BYTES):
-                keys = ngram_keys(_lower_case(texts.values[rows]))
+                keys = ngram_keys(lower_case(texts.values[rows]))
                 ngrams, counts = np.unique(keys, return_counts=True)
                 labels = [pa.repeat(label, len(ngrams)) for label in (lang, calibrates)]
                 names = ["lang", "calibrates", "ngram", "count"]
                 yield pa.record_batch([*labels, ngrams, counts], names=names)
 
 
-def _estimate_models(counts: DataFrame, column: str, max_ngrams: int) -> dict[str, CharacterModel]:
+def _estimate_models(counts: DataFrame, column: str, shipped_ngrams: int) -> Models:
     counts = counts.select("lang", "ngram", F.col(column).alias("count")).dropna()
-    totals = lookup(counts.groupBy("lang").agg(F.sum("count").alias("total")))
-    kept = (
-        counts.join(totals, "lang")
-        .orderBy(F.desc(F.col("count") / F.col("total")), "ngram", "lang")
-        .limit(max_ngrams)
-        .toArrow()
-    )
-    models = {}
-    for lang in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.field("lang") == lang)
+    if counts.count() > shipped_ngrams:
+        return StoredModels.estimate(counts, shipped_ngrams)
+    collected, models = counts.toArrow(), {}
+    for lang in sorted(collected["lang"].unique().to_pylist()):
+        own = collected.filter(pc.field("lang") == lang)
         models[lang] = estimate(own["ngram"].to_numpy(), own["count"].to_numpy())
     return models
 
 
+def _names(models: Models) -> list[str]:
+    return models.names if isinstance(models, StoredModels) else list(models)
+
+
+def _scored(docs: DataFrame, models: Models, *working: Column) -> DataFrame:
+    """The wrapped rows and ``working`` columns, with each text's ``chars`` and ``bits``."""
+    if isinstance(models, StoredModels):
+        entropies = models.cross_entropies(docs)
+        return wrap(docs, *working, text_digest()).join(entropies, "digest", "left")
+    return wrap(docs, *working, fields(_cross_entropies(models)))
+
+
 def _cross_entropies(models: dict[str, CharacterModel]) -> Column:
     """A text's ``chars``, and its ``bits`` per character under each model."""
     score = partial(_score_chunk, list(models.values()))
@@ -140,7 +148,7 @@ def _cross_entropies(models: dict[str, CharacterModel]) -> Column:
 
 def _score_chunk(models: list[CharacterModel], chunk: pa.StructArray) -> list[tuple[int, list]]:
     """Each distinct n-gram of the chunk is looked up once per model."""
-    texts = _lower_case(chunk.field("text"))
+    texts = lower_case(chunk.field("text"))
     lengths = np.array([len(text) for text in texts])
     filled = np.flatnonzero(lengths)
     starts = (np.cumsum(lengths) - lengths)[filled]
@@ -165,18 +173,17 @@ def _odds_against(bits: Column, sharpness: float) -> Column:
 
 
 def _calibrate(
-    models: dict[str, CharacterModel], texts: DataFrame, rejected_share: float
+    models: Models, texts: DataFrame, rejected_share: float
 ) -> tuple[float, dict[str, float]]:
     """The sharpness with the least log loss, and each language's limit in bits per character.
 
     A language with too few texts to tell its limit gets none.
     """
-    names = constant(list(models), "array<string>")
+    names = constant(_names(models), "array<string>")
     own = F.col("bits")[F.array_position(names, F.col("lang")).cast("int") - 1]
     losses = [F.sum(F.log(_odds_against(own, sharpness))) for sharpness in SHARPNESS_CHOICES]
     per_language = (
-        texts.where(F.array_contains(names, F.col("lang")))
-        .select("lang", fields(_cross_entropies(models)))
+        _scored(texts.where(F.array_contains(names, F.col("lang"))), models, F.col("lang"))
         .groupBy("lang")
         .agg(
             F.count("*").alias("texts"),

@@ -68,12 +68,29 @@ def test_unknown_languages_are_rejected_and_texts_without_letters_undetermined(s
     assert found[122:] == [("und", 0.0, True)] * 3
 
 
-def test_a_small_budget_is_shared_and_a_tie_goes_to_the_first_name(spark):
-    rows = [document(0, prose(0, 300), lang) for lang in ["twin"] + ["large"] * 20]
-    rows += [document(0, prose(0, 300), "other twin")]
-    languages = train_languages(frame(spark, rows, DOCUMENTS), max_ngrams=90)
-    assert {len(model.levels[-1].discounted.keys) for model in languages.models.values()} == {30}
-    del languages.models["large"]
+def test_every_count_takes_effect_in_models_too_large_to_ship(spark):
+    taught = {lang: [prose(n, 20, own) for n in range(60)] for lang, own in LANGUAGES.items()}
+    taught["bb"].append("日本語")
+    rows = [document(0, text, lang) for lang, own in taught.items() for text in own]
+    labelled = frame(spark, rows, DOCUMENTS)
+    stored, shipped = (train_languages(labelled, size, 0.5) for size in (90, 10**6))
+    assert stored.sharpness == shipped.sharpness
+    assert stored.max_bits == pytest.approx(shipped.max_bits) and len(stored.max_bits) == 3
+
+    texts = [prose(-1, 30, own) for own in LANGUAGES.values()] + ["日本語", "xq ka да"] * 2
+    found = identify_languages(corpus(spark, [None, "", "12", *texts]), stored)
+    models = {lang: model_of(own) for lang, own in taught.items()}
+    expected = [(None, "und")] * 3
+    for keys in (kneser_ney.ngram_keys([text]) for text in texts):
+        bits, lang = min((model.bits(keys).mean(), lang) for lang, model in models.items())
+        expected.append((pytest.approx(bits, abs=1e-8), lang))
+    assert by_id(found, "bits_per_char", "lang_pred") == expected
+
+
+@pytest.mark.parametrize("shipped_ngrams", [0, 90, 10**6])
+def test_a_tie_goes_to_the_first_name(spark, shipped_ngrams):
+    rows = [document(0, prose(0, 300), lang) for lang in ("twin", "other twin")]
+    languages = train_languages(frame(spark, rows, DOCUMENTS), shipped_ngrams)
     found = identify_languages(corpus(spark, [prose(1, 20)]), languages)
     assert by_id(found, "lang_pred", "score", "rejected") == [("other twin", 0.5, True)]
 
