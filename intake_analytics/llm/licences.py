@@ -1,11 +1,15 @@
 """The licence of each file in a tree: its own notice, or else that of the nearest licence file.
 
-A notice may stand anywhere in a text. So every sentence, line and paragraph that uses the
-vocabulary of licensing is compared with the templates, as is each run of such paragraphs. The
+A notice may stand anywhere in a text. So every sentence, line and paragraph that could be similar
+enough to a template is compared with them, as is each run of paragraphs about licensing. The
 comparison is the cosine of sparse TF-IDF vectors of words and word pairs, computed by joins.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +25,8 @@ from intake_analytics.sources.scratch import materialize
 MIN_SIMILARITY = 0.7
 # SPDX's word for a licence file whose terms are not recognised.
 UNRECOGNISED = "NOASSERTION"
-VOCABULARY = "(?i)licen[cs]|copyright|rights|permission|public domain|redistribut|warrant|cc0"
+# Neighbouring paragraphs with these words are also compared as one passage.
+CLAUSE_WORDS = "(?i)licen[cs]|copyright|rights|permission|public domain|redistribut|warrant|cc0"
 LICENCE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/]*|\.(?:txt|md|rst|lesser))?\z"
 
 Templates = Mapping[str, Sequence[str]]
@@ -65,35 +70,94 @@ def match_templates(
 ) -> DataFrame:
     """The best ``licence`` and its ``similarity`` for the ``digest`` of each text that states one.
 
-    A passage is compared once, however many texts hold it.
+    A passage is compared once, however many texts hold it. It is passed over only if it cannot
+    reach ``min_similarity``, or is a lone word that merely has the letters of an acronym.
     """
+    index = lookup(_template_index(docs.sparkSession, templates))
+    telling, text = _any_term(_telling_terms(index, min_similarity)), F.col("text")
     passage_id = F.unhex(F.sha2("passage", 256)).alias("passage_id")
     passages = materialize(
-        docs.where(F.col("text").rlike(VOCABULARY))
-        .select(text_digest(), computed_once(_passages(F.col("text"))).alias("passages"))
+        docs.where(_spelled_alike(text).rlike(telling))
+        .select(text_digest(), computed_once(_passages(text, telling)).alias("passages"))
         .select("digest", F.explode("passages").alias("passage"))
+        .where(~_is_homonym(F.col("passage"), templates))
         .select("digest", "passage", passage_id)
     )
     distinct = passages.drop("digest").dropDuplicates(["passage_id"])
-    similar = _similarities(distinct, templates).where(F.col("similarity") >= min_similarity)
+    similar = _similarities(distinct, index, templates).where(F.col("similarity") >= min_similarity)
     rank = F.struct(F.col("licence") == RESERVED, -F.col("similarity"), "licence", "similarity")
     best = passages.join(lookup(similar), "passage_id").groupBy("digest")
     return best.agg(F.min(rank).alias("best")).select("digest", "best.licence", "best.similarity")
 
 
-def _passages(text: Column) -> Column:
+def _telling_terms(index: DataFrame, min_similarity: float) -> set[str]:
+    """Terms of which a passage needs at least one to reach ``min_similarity`` with any template.
+
+    A cosine is at most the length of the template's unit vector over the shared terms. So each
+    template can spare the terms, short and common ones first, that together stay below the bar.
+    """
+    vectors, telling = defaultdict(list), set()
+    for term, rarity, postings in index.collect():
+        for licence, template, weight in postings:
+            vectors[licence, template].append((rarity * len(term) ** 2, term, weight))
+    for vector in vectors.values():
+        spared = 0.0
+        for _, term, weight in sorted(vector):
+            # Similarities are rounded to six decimals before they meet the bar.
+            if math.hypot(spared, weight) < min_similarity - 1e-6:
+                spared = math.hypot(spared, weight)
+            else:
+                telling.add(term)
+    return telling
+
+
+def _any_term(terms: set[str]) -> str:
+    """A pattern that finds any of the terms. They share their prefixes, so that it fails fast."""
+
+    def branches(endings: Iterable[str], last: str) -> str:
+        choices = []
+        for first, alike in groupby(sorted(endings), lambda ending: ending[:1]):
+            if first:
+                step = r"[^\p{L}\p{N}]*+" if first == " " else re.escape(first)
+                choices.append(step + branches((ending[1:] for ending in alike), first))
+            else:
+                choices.append(r"(?!\p{L})" if last.isalpha() else "")
+        return choices[0] if len(choices) == 1 else f"(?:{'|'.join(choices)})"
+
+    return r"(?<!\p{L})" + branches(terms, "") if terms else "(?!)"
+
+
+def _is_homonym(passage: Column, templates: Templates) -> Column:
+    """Whether the passage is just an acronym out of capitals, as the German "mit" is of "MIT"."""
+    wordings = " ".join(wording for name, own in templates.items() for wording in (name, *own))
+    acronyms = sorted(set(re.findall(r"\b[A-Z]{2,}\b", wordings)))
+    word = F.regexp_extract(passage, r"\A[^\p{L}\p{N}]*+(\p{L}++)[^\p{L}\p{N}]*+\z", 1)
+    return F.upper(word).isin(acronyms) & (word != F.upper(word))
+
+
+def _spelled_alike(text: Column) -> Column:
+    return F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+
+
+def _passages(text: Column, telling: str) -> Column:
     """A line without letters or digits, such as a bare comment mark, ends a paragraph."""
 
+    def is_telling(passage: Column) -> Column:
+        return _spelled_alike(passage).rlike(telling)
+
     def cut(parts: Column, separator: str) -> Column:
         pieces = F.flatten(F.transform(parts, lambda part: F.split(part, separator)))
-        return F.filter(pieces, lambda piece: piece.rlike(VOCABULARY))
+        return F.filter(pieces, is_telling)
 
     def with_parts(passages: Column, separator: str) -> Column:
         return let(passages, lambda whole: F.array_union(whole, cut(whole, separator)))
 
     paragraphs = F.split(text, r"\n[^\p{L}\p{N}\n]*+\n")
-    blanked = F.transform(paragraphs, lambda p: F.when(p.rlike(VOCABULARY), p).otherwise("\0"))
-    passages = cut(F.array(F.array_join(blanked, "\n\n")), r"\x00")
+    blanked = (
+        F.transform(paragraphs, lambda p: F.when(is_telling(p), p).otherwise("\0")),
+        F.transform(paragraphs, lambda p: F.when(p.rlike(CLAUSE_WORDS), p).otherwise("\0")),
+    )
+    passages = cut(F.array(*(F.array_join(own, "\n\n") for own in blanked)), r"\x00")
     for separator in (r"\n\n", r"\n", r"\.\s+"):
         passages = with_parts(passages, separator)
     return passages
@@ -120,7 +184,7 @@ def _term_weights(passages: DataFrame, *keys: str) -> DataFrame:
             lambda starts: F.transform(starts, lambda start, run: count(starts, start, run)),
         )
 
-    spelled_alike = F.replace(F.lower("passage"), F.lit("licence"), F.lit("license"))
+    spelled_alike = _spelled_alike(F.col("passage"))
     words = F.regexp_extract_all(spelled_alike, F.lit(r"[\p{L}\p{N}]++(?:\.[0-9]++)*+"), 0)
     return passages.select(*keys, F.inline_outer(let(let(words, with_pairs), count_runs)))
 
@@ -152,13 +216,12 @@ def _rarity(licences: Column, templates: Templates) -> Column:
     return F.ln((len(templates) + 2) / (licences + 1))
 
 
-def _similarities(passages: DataFrame, templates: Templates) -> DataFrame:
+def _similarities(passages: DataFrame, index: DataFrame, templates: Templates) -> DataFrame:
     """The cosine of each passage with each template that shares a term with it.
 
     A term that no template has counts as the rarest. Every term also gets a posting without a
     licence, under which the same aggregation sums the passage's own squared length.
     """
-    index = lookup(_template_index(passages.sparkSession, templates))
     weight = F.col("frequency") * F.coalesce("rarity", _rarity(F.lit(0), templates))
     postings = F.array_append("postings", F.lit(None))
     product = F.col("weight") * F.coalesce("unit_weight", "weight")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from intake_analytics.llm.licence_templates import RESERVED, TEMPLATES
-from intake_analytics.llm.licences import UNRECOGNISED, scan_licences
+from intake_analytics.llm.licences import UNRECOGNISED, match_templates, scan_licences
 from intake_analytics.llm.tables import read_documents
 from tests.compare import assert_same_rows
 from tests.helpers import frame
@@ -49,6 +49,36 @@ def test_files_take_their_own_notice_or_the_nearest_licence_file(spark):
     assert_same_rows(scanned.drop("similarity").collect(), tree)
 
 
+def test_notices_need_no_word_like_licence(spark):
+    tree = [
+        ("LICENSE", MIT, "MIT"),
+        ("a.txt", "CC BY-NC 4.0", "CC-BY-NC-4.0"),
+        ("b.txt", "Creative Commons Attribution-NonCommercial 4.0 International", "CC-BY-NC-4.0"),
+        ("c.txt", f"{prose(0, 50)}\n\nReleased under the GPLv3. {prose(1, 50)}", "GPL-3.0"),
+        ("art/LICENSE", "CC BY-SA 4.0", "CC-BY-SA-4.0"),
+        ("art/logo.svg", "", "CC-BY-SA-4.0"),
+        ("art/de.txt", "Wir kommen\nmit.", "CC-BY-SA-4.0"),
+        ("art/tools/LICENSE", "MIT", "MIT"),
+    ]
+    scanned = scan_licences(frame(spark, [row[:2] for row in tree], FILES))
+    assert_same_rows(scanned.select("path", "text", "licence").collect(), tree)
+
+
+def test_passing_over_passages_changes_no_match(spark, monkeypatch):
+    wordings = [wording.split() for own in TEMPLATES.values() for wording in own]
+    excerpts = {
+        " ".join(words[start : start + length])
+        for words in wordings
+        for start in range(0, len(words), 1 + len(words) // 12)
+        for length in (1, 2, 3, 5, len(words) // 2)
+    }
+    docs = corpus(spark, sorted(excerpts))
+    found = set(match_templates(docs).withColumn("digest", F.hex("digest")).collect())
+    monkeypatch.setattr("intake_analytics.llm.licences._any_term", lambda terms: ".")
+    assert found == set(match_templates(docs).withColumn("digest", F.hex("digest")).collect())
+    assert len(found) > 100
+
+
 def test_similarities_equal_those_of_dense_vectors(spark):
     templates = {"A": ["license to copy, copy again"], "B": ["no license to sell", "rights kept"]}
     wordings = {name: [*own, f"SPDX-License-Identifier: {name}"] for name, own in templates.items()}
