@@ -7,6 +7,7 @@ but moves on by the character's class, so random characters do not fan the prefi
 import math
 import string
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -25,11 +26,21 @@ _CLASS_STARTS = np.cumsum([0, *map(len, CLASSES)])
 
 
 class State:
-    """How often each symbol, or the end, followed a prefix, and the next state for each class."""
+    """How often each symbol, or the end, followed a prefix, and the next state for each class.
 
-    def __init__(self) -> None:
+    A state may start out with the ``rest`` of one example. The states along it are made only when
+    they are reached, so that a long example does not take the memory of one for every character.
+    """
+
+    def __init__(self, rest: memoryview | None = None) -> None:
         self.counts = np.zeros(END + 1)
-        self.successors: dict[int, State] = {}
+        self._rest = rest
+        if rest is not None:
+            self.counts[rest[0] if rest else END] = 1
+
+    @cached_property
+    def successors(self) -> dict[int, "State"]:
+        return {_CLASS_OF[self._rest[0]]: State(self._rest[1:])} if self._rest else {}
 
     def visits(self) -> float:
         return self.counts.sum()
@@ -103,15 +114,13 @@ def chance_log_likelihood(symbols: bytes) -> float:
 def _prefix_tree(examples: Iterable[str]) -> State:
     root = State()
     for example in examples:
-        _count_path(root, example)
+        _fold(State(memoryview(as_symbols(example))), root)
     return root
 
 
 def _count_path(state: State, example: str) -> None:
     for symbol in as_symbols(example):
         state.counts[symbol] += 1
-        if _CLASS_OF[symbol] not in state.successors:
-            state.successors[_CLASS_OF[symbol]] = State()
         state = state.successors[_CLASS_OF[symbol]]
     state.counts[END] += 1
 
@@ -125,13 +134,16 @@ def _frontier(settled: list[State]) -> Iterator[tuple[State, int, State]]:
 
 def _are_compatible(state: State, subtree: State, significance: float) -> bool:
     """Whether Hoeffding's bound finds no symbol or class more frequent in one, at any depth."""
-    pending = [(state, subtree)]
+    pending, margin = [(state, subtree)], math.sqrt(math.log(2 / significance) / 2)
     while pending:
         one, other = pending.pop()
+        sampling_error = one.visits() ** -0.5 + other.visits() ** -0.5
+        # No gap exceeds 1, and the subtree's visits only fall with depth.
+        if margin * other.visits() ** -0.5 >= 1:
+            continue
         gaps = one.counts / one.visits() - other.counts / other.visits()
         widest = max(np.abs(gaps).max(), np.abs(np.add.reduceat(gaps, _CLASS_STARTS)).max())
-        sampling_error = one.visits() ** -0.5 + other.visits() ** -0.5
-        if widest > math.sqrt(math.log(2 / significance) / 2) * sampling_error:
+        if widest > margin * sampling_error:
             return False
         shared = one.successors.keys() & other.successors.keys()
         pending += [(one.successors[label], other.successors[label]) for label in shared]
@@ -143,7 +155,8 @@ def _fold(subtree: State, into: State) -> None:
     while pending:
         source, target = pending.pop()
         target.counts += source.counts
-        for label, child in source.successors.items():
+        while source.successors:
+            label, child = source.successors.popitem()
             if label in target.successors:
                 pending.append((child, target.successors[label]))
             else:

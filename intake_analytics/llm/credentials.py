@@ -32,8 +32,10 @@ BARE_RULES = {"access": re.compile("AKIA[A-Z0-9]{14,}"), "hex": re.compile("[0-9
 
 # Candidates are the long runs of token characters without their final dots, and the plainer runs
 # within them. A run is tried only from its start, so that a row of dots costs linear time.
-LONG_RUN = re.compile("(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{15,}[A-Za-z0-9+/_=-]")
-PLAIN_RUN = re.compile("[A-Za-z0-9_-]{16,}")
+LONG_RUN = re.compile(
+    f"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{{{MIN_ASSIGNED_LENGTH - 1},}}[A-Za-z0-9+/_=-]"
+)
+PLAIN_RUN = re.compile(f"[A-Za-z0-9_-]{{{MIN_ASSIGNED_LENGTH},}}")
 
 _BASE62 = string.ascii_letters + string.digits
 # Published token formats: the fixed prefix, then the alphabet and length of the random part.
@@ -47,7 +49,6 @@ PUBLIC_FORMATS = {
 }
 
 MAX_EXAMPLES = 500
-MAX_EXAMPLE_LENGTH = 400
 MIN_LOG_ODDS = 10.0
 
 Finding = tuple[str, int, int, bool]
@@ -89,13 +90,13 @@ def learn_formats(
     """Infer the formats of what the rules find in the documents, and of the public tokens.
 
     ``labelled`` may add credentials as rows of ``kind`` and ``value``. Each automaton is fitted to
-    at most ``max_examples`` distinct values of at most ``MAX_EXAMPLE_LENGTH`` characters, chosen by
-    hash from all documents. The scanner holds character statistics of real secrets: guard it too.
+    at most ``max_examples`` distinct values of any length, chosen by hash from all documents. The
+    scanner holds character statistics of real secrets: guard it too.
     """
     values = docs.select(F.inline(map_texts(_examples, "array<struct<kind:string, value:string>>")))
     if labelled is not None:
         values = values.union(labelled.select("kind", "value").dropna())
-    usable = F.col("value").rlike(rf"\A[A-Za-z0-9+/_.=-]{{1,{MAX_EXAMPLE_LENGTH}}}\z")
+    usable = F.col("value").rlike(r"\A[A-Za-z0-9+/_.=-]++\z")
     draw = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
     sample = values.where(usable).distinct().withColumn("draw", draw)
 

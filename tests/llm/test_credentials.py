@@ -82,6 +82,14 @@ def test_formats_are_learned_from_the_corpus_from_labels_and_from_public_lists(s
     assert set(kinds(harmless)) == {None}
 
 
+@pytest.mark.parametrize("length", [12, 15, 401, 1500])
+def test_short_and_long_formats_are_learned_and_found_bare(spark, length):
+    *seen, bare, in_path = tokens("acme_k1_", 152, "seen", length=length - 8)
+    texts = [f"use {bare}.", f"see example.org/{in_path} now", *(f"token={key}" for key in seen)]
+    redacted = by_id(credentials.redact_secrets(corpus(spark, texts)), "text")
+    assert redacted[:2] == ["use [SECRET].", "see example.org/[SECRET] now"]
+
+
 def test_redaction_masks_overlapping_findings_once(spark):
     (bare,) = tokens("ghp_", 1, "bare", length=36)
     texts = [f"é password={'ab12' * 5} ok", f"see https://example.org/{bare}.", "plain", "", None]
