@@ -18,7 +18,7 @@ from intake_analytics.plans.weekly.sql import STAGED_FOODLOG, WEEKLY_REPORT
 from intake_analytics.schemas import MEALS
 from tests.awkward import CATALOG, awkward_tables
 from tests.compare import assert_same_rows, sql_rows
-from tests.helpers import member, submission
+from tests.helpers import frame, member, submission
 
 LATEST = "(SELECT max(upload_date) FROM foodlog_uploads)"
 BEFORE_LATEST = f"(SELECT max(upload_date) FROM foodlog_uploads WHERE upload_date < {LATEST})"
@@ -168,6 +168,17 @@ def test_recommendations_beat_popularity(spark, large_dir):
     assert sum(row.food_item in later[row.user_id] for row in rows) >= 1.3 * baseline
 
 
+def test_many_moderate_affinities_outweigh_a_single_close_one(spark):
+    # Each of two foods has 30 partners that are closer to it than the bread they both go with.
+    baskets = {own: [own, "bread", *(f"{own} {n}" for n in range(30))] for own in ("tea", "soup")}
+    baskets |= {"both": ["tea", "soup"], "plain": ["bread"]}
+    eaten = [(user, food) for user, foods in baskets.items() for food in foods]
+    log = frame(spark, eaten, "user_id string, food_item string")
+    suggested = tastes.recommend_foods(log, log.select("food_item").distinct(), count=1)
+    best = suggested.where("user_id = 'both'").first()
+    assert (best.food_item, best.score) == ("bread", pytest.approx(6**-0.5, abs=1e-4))
+
+
 def test_recommendations_are_new_to_the_user_and_ranked(spark, source_dir):
     history = foods_by_user(source_dir, f"upload_date < {LATEST}")
     catalog = {name for (name,) in sql_rows(source_dir, "SELECT food_item FROM food_catalog")}
