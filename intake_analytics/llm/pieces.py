@@ -34,8 +34,6 @@ PROBES = (
     *("a▁b", "-" * 41),
 )
 
-Encoder = Callable[[list[str]], list[list[int]]]
-
 _IDS = pa.list_(pa.int32())
 _LONE_SPACE = re.compile(" (?<=[^ ] )(?=[^ ])")
 _WORDS_PER_CALL = 200
@@ -74,11 +72,19 @@ class Codec:
         self._tokenizer.model._resize_cache(0)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
-        return next(self._encode_with(texts, self._encode_rebuilt))
+        """If a word's ids do not depend on its neighbours, each distinct word is encoded once."""
+        if not self._by_word:
+            return self._encode_rebuilt(texts)
+        split = (_LONE_SPACE.split(text.replace(METASPACE, " ")) if text else [] for text in texts)
+        words = pa.array(split, pa.list_(pa.string()))
+        coded = words.flatten().dictionary_encode()
+        ids = self._encode_words(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
     def encode_and_compare(self, texts: list[str]) -> tuple[pa.ListArray, list[bool]]:
-        """The ids, and for each text whether the original library gives the same."""
-        ids, expected = self._encode_with(texts, self._encode_rebuilt, self._encode_original)
+        """The ids, and for each text whether the original library gives the same for all of it."""
+        ids = self.encode(texts)
+        expected = pa.array(self._original.encode(texts, num_threads=1), _IDS)
         return ids, [own.equals(other) for own, other in zip(ids, expected)]
 
     def decode(self, ids: pa.ListArray) -> list[str]:
@@ -94,27 +100,12 @@ class Codec:
         known = numbers[(numbers >= 0) & (numbers < len(self._is_control))]
         return known[~self._is_control[known]].tolist()
 
-    def _encode_rebuilt(self, texts: list[str]) -> list[list[int]]:
+    def _encode_rebuilt(self, texts: list[str]) -> pa.ListArray:
         for rewrite in self._rewrites:
             texts = list(map(rewrite, texts))
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts)]
-
-    def _encode_original(self, texts: list[str]) -> list[list[int]]:
-        return self._original.encode(texts, num_threads=1)
-
-    def _encode_with(self, texts: list[str], *encoders: Encoder) -> Iterator[pa.ListArray]:
-        """If a word's ids do not depend on its neighbours, each distinct word is encoded once."""
-        if not self._by_word:
-            yield from (pa.array(encoder(texts), _IDS) for encoder in encoders)
-            return
-        split = (_LONE_SPACE.split(text.replace(METASPACE, " ")) if text else [] for text in texts)
-        words = pa.array(split, pa.list_(pa.string()))
-        coded = words.flatten().dictionary_encode()
-        for encoder in encoders:
-            ids = self._encode_words(coded.dictionary, encoder).take(coded.indices)
-            yield pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+        return pa.array([own.ids for own in self._tokenizer.encode_batch_fast(texts)], _IDS)
 
-    def _encode_words(self, words: pa.Array, encoder: Encoder) -> pa.ListArray:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """A call costs more than a word, so words go in as phrases whose ids are cut up again.
 
         Words that are held together by several spaces, or end in one, go in singly.
@@ -122,9 +113,9 @@ class Codec:
         is_spaced = pc.match_substring(words, " ")
         plain = words.filter(pc.invert(is_spaced)).to_numpy(zero_copy_only=False)
         phrases = [" ".join(phrase) for phrase in batched(plain, _WORDS_PER_CALL)]
-        ids = pa.array(encoder(phrases), _IDS).flatten()
+        ids = self._encode_rebuilt(phrases).flatten()
         bounds = np.append(np.flatnonzero(self._opens_word[ids.to_numpy()]), len(ids))
-        spaced = pa.array(encoder(words.filter(is_spaced).to_pylist()), _IDS)
+        spaced = self._encode_rebuilt(words.filter(is_spaced).to_pylist())
         plain_first = pa.concat_arrays([pa.ListArray.from_arrays(bounds, ids), spaced])
         return plain_first.take(pc.sort_indices(pc.sort_indices(is_spaced)))
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import struct
 from pathlib import Path
 
@@ -81,6 +82,12 @@ def test_the_public_model_is_read_and_rebuilt_exactly(codec, original):
     assert codec.decode(ids) == [text.replace("▁", " ") for text in texts]
 
 
+def test_parity_notices_a_fault_in_splitting_words(codec, monkeypatch):
+    # A fault made up for the test: hyphens are taken for spaces.
+    monkeypatch.setattr(pieces, "_LONE_SPACE", re.compile("[ -]"))
+    assert codec.encode_and_compare(["well known", "well-known"])[1] == [True, False]
+
+
 @pytest.mark.parametrize("algorithm", Algorithm)
 @pytest.mark.parametrize(
     "options",
