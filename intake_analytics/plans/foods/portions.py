@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from intake_analytics.functions.numeric import finite, percent
 from intake_analytics.functions.nutrition import macro_energy
 from intake_analytics.operators.clipping import clip_outliers
-from intake_analytics.operators.joins import laid_out
+from intake_analytics.operators.joins import laid_out, lookup
 from intake_analytics.operators.ranking import exact_medians
 from intake_analytics.plans.history.foodlog import archived_entries
 from intake_analytics.plans.weekly.report import current_entries
@@ -16,6 +16,8 @@ from intake_analytics.sources.store import Store
 from intake_analytics.sources.tables import read_table
 
 PORTION_ITERATIONS = 10
+# The sizes of at most so many foods are broadcast; those of all others are joined by a shuffle.
+BROADCAST_FOODS = 50_000
 
 
 def compare_with_catalog(entries: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -53,8 +55,9 @@ def find_typical_calories(entries: DataFrame) -> DataFrame:
 def fit_portion_factors(entries: DataFrame, iterations: int = PORTION_ITERATIONS) -> DataFrame:
     """Explain calories as a user's portion factor times a food's size, fitting the two in turn.
 
-    The entries are read once, into a row per user and food. Those pairs are laid out once by user
-    and once by food, so that each step moves only the factors.
+    The entries are read once, into a row per user and food. Those pairs are laid out by user, and
+    the sizes of common foods are sent to them, so that a step shuffles one sum per user. Only the
+    pairs of rare foods, whose names are without number, are also laid out by food.
     """
     pairs = materialize(
         entries.dropna(subset=["user_id", "food_item"])
@@ -70,8 +73,15 @@ def fit_portion_factors(entries: DataFrame, iterations: int = PORTION_ITERATIONS
     def scales(side: str, given: DataFrame) -> DataFrame:
         return step(refit(side, given).select(side, "scale"))
 
+    def by_food(sizes: DataFrame) -> DataFrame:
+        common_sizes = F.broadcast(sizes.join(common, "food_item", "left_semi"))
+        return by_user.rows.join(common_sizes, "food_item").unionByName(by_rare_food(sizes))
+
+    is_common = F.col("count") * BROADCAST_FOODS > pairs.count()
+    common = lookup(pairs.groupBy("food_item").count().where(is_common).select("food_item"))
+    rare = pairs.join(common, "food_item", "left_anti")
     step = successive_tables(entries.sparkSession)
-    with laid_out(pairs, "user_id") as by_user, laid_out(pairs, "food_item") as by_food:
+    with laid_out(pairs, "user_id") as by_user, laid_out(rare, "food_item") as by_rare_food:
         sizes = scales("food_item", pairs.withColumn("scale", F.lit(1.0)))
         for _ in range(iterations - 1):
             sizes = scales("food_item", by_user(scales("user_id", by_food(sizes))))

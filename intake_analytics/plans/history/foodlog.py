@@ -58,7 +58,7 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
         F.explode("upload_dates").alias("seen"),
     )
     all_uploads = F.collect_set("seen").alias("upload_dates")
-    return keep_smallest(sightings, ["log_id"], first=["age"], also=[all_uploads])
+    return keep_smallest(sightings, ["log_id"], ["age"], also=[all_uploads], mostly_unique=True)
 
 
 SUBMISSIONS = Table(
@@ -114,9 +114,9 @@ def merge_entries(uploads: DataFrame, known: DataFrame | None = None) -> DataFra
     copies = finite_amounts(uploads.select(FOODLOG_UPLOADS.names))
     copies = copies.withColumnRenamed("timestamp", "timestamp_text")
     if known is None:
-        entries = keep_smallest(copies, HISTORY_KEY, first=["upload_date"])
+        entries = keep_smallest(copies, HISTORY_KEY, first=["upload_date"], mostly_unique=True)
     else:
-        entries = keep_unseen(copies, known, HISTORY_KEY, first=["upload_date"])
+        entries = keep_unseen(copies, known, HISTORY_KEY, first=["upload_date"], mostly_unique=True)
     dated = repair_calories(entries).withColumn("date", read_day("timestamp_text"))
     return dated.withColumn("week_start", week_start("date"))
 

@@ -14,6 +14,7 @@ from intake_analytics.functions.numeric import (
 )
 from intake_analytics.functions.nutrition import KCAL_PER_KG
 from intake_analytics.operators.joins import lookup
+from intake_analytics.operators.spreading import Spread
 from intake_analytics.plans.analysis.intake import daily_weigh_ins
 from intake_analytics.plans.history.foodlog import archived_entries, dated_entries
 from intake_analytics.plans.weekly.cleaning import profile_expenditure
@@ -52,7 +53,7 @@ def score_loggers(members: DataFrame, weigh_ins: DataFrame, entries: DataFrame)
     Users with under a week of logged days score 0, for lack of evidence.
     """
     servings = materialize(_servings(entries))
-    habits = materialize(_logging_habits(servings))
+    habits = materialize(Spread.of(servings, ["user_id"]).reduce(servings, ["user_id"], _habits))
     expenditure = profile_expenditure()
     burnt = (
         members.where(expenditure.between(*_PLAUSIBLE_EXPENDITURE_KCAL))
@@ -73,9 +74,7 @@ def score_loggers(members: DataFrame, weigh_ins: DataFrame, entries: DataFrame)
     score = F.col("unreliability_score")
     strongest = F.coalesce(*(F.when(F.col(f"{sign}_score") == score, sign) for sign in signs))
     return (
-        habits.join(_extra_meals(servings), "user_id", "left")
-        .join(_clockwork(servings), "user_id")
-        .join(_weight_trends(weigh_ins, habits), "user_id", "left")
+        habits.join(_weight_trends(weigh_ins, habits), "user_id", "left")
         .join(burnt, "user_id", "left")
         .withColumn("reported_share", _reported_share(trend))
         .withColumns({f"{sign}_score": value for sign, value in signs.items()})
@@ -131,16 +130,23 @@ def trusted_compliance(spark: SparkSession, sf_dir: str, store: Store | None = N
 
 
 def _servings(entries: DataFrame) -> DataFrame:
-    """One row per user, date, meal and food, with the ``clock`` time of its first entry."""
+    """What the signs need of each dated entry, with its time of day as ``clock``."""
     clock = F.pmod(epoch_seconds(read_timestamp("timestamp_text")), F.lit(24 * 60 * 60))
+    meal = F.lower(F.trim("meal_type"))
+    return dated_entries(entries).select(
+        "user_id", "date", meal.alias("meal"), "food_item", "calories", clock.alias("clock")
+    )
+
+
+def _habits(servings: DataFrame) -> DataFrame:
+    """All that the signs take from the log, in a row per user."""
+    # Spark prunes nothing below a generator, so the three summaries can share one shuffle by user.
+    details = F.inline(F.array(F.struct(*servings.drop("user_id").columns)))
+    servings = servings.where(F.isnotnull("user_id")).select("user_id", details)
     return (
-        dated_entries(entries)
-        .groupBy("user_id", "date", F.lower(F.trim("meal_type")).alias("meal"), "food_item")
-        .agg(
-            F.count("*").alias("entries"),
-            exact_total("calories").alias("calories"),
-            F.min(clock).alias("clock"),
-        )
+        _logging_habits(servings)
+        .join(_extra_meals(servings), "user_id", "left")
+        .join(_clockwork(servings), "user_id")
     )
 
 
@@ -148,7 +154,7 @@ def _logging_habits(servings: DataFrame) -> DataFrame:
     """Each user's typical day, and the ``period`` that holds all but their stray dates."""
     return (
         servings.groupBy("user_id", "date")
-        .agg(F.sum("entries").alias("entries"), exact_total("calories").alias("calories"))
+        .agg(F.count("*").alias("entries"), exact_total("calories").alias("calories"))
         .groupBy("user_id")
         .agg(
             F.count("*").alias("days_logged"),
@@ -167,7 +173,9 @@ def _extra_meals(servings: DataFrame) -> DataFrame:
     return (
         servings.where(F.col("meal").isin(*_MAIN_MEALS))
         .groupBy("user_id", "date", "meal")
-        .agg(F.count("food_item").alias("foods"), exact_total("calories").alias("calories"))
+        .agg(
+            F.count_distinct("food_item").alias("foods"), exact_total("calories").alias("calories")
+        )
         .groupBy("user_id")
         .agg(F.when(F.count_if(several) >= MIN_DAYS, share).alias("extra_meal_share"))
     )

@@ -32,7 +32,9 @@ LIVE_DAILY_TOTALS = Table(
     "daily_totals",
     schema(foodlog.DAILY_TOTALS.schema, last_upload_date=DATE, week_start=DATE),
     partition_by="week_start",
-    merge=partial(keep_latest, keys=[*DAY_KEY, "week_start"], version=["entries"]),
+    merge=partial(
+        keep_latest, keys=[*DAY_KEY, "week_start"], version=["entries"], mostly_unique=True
+    ),
 )
 ALERTS = Table(
     "live",
@@ -146,12 +148,13 @@ def _upsert_changed_days(store: Store, totals: Table, batch: DataFrame, batch_id
 
     store.compact(totals, batch_id)
     before = touched_rows(store, totals, entries, DAY_KEY, batch_id)
-    so_far = Window.partitionBy(*DAY_KEY).orderBy(F.asc_nulls_first("upload_date"))
+    so_far = Window.partitionBy("week_start", *DAY_KEY).orderBy(F.asc_nulls_first("upload_date"))
     running = {
         "entries": F.sum("entries").over(so_far),
         "last_upload_date": F.max(F.coalesce("upload_date", "last_upload_date")).over(so_far),
         **{name: exact_total(name, so_far) for name in foodlog.DAILY_AMOUNTS},
     }
-    versions = added.unionByName(before, allowMissingColumns=True).withColumns(running)
-    changed = versions.where(F.isnotnull("upload_date"))
-    store.append(totals, changed.hint("rebalance", "week_start"), batch_id)
+    versions = added.unionByName(before, allowMissingColumns=True)
+    # One shuffle serves both the window and the write, which needs few weeks in each task.
+    by_week = versions.repartitionByRange("week_start", "user_id").withColumns(running)
+    store.append(totals, by_week.where(F.isnotnull("upload_date")), batch_id)
