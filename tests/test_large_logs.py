@@ -182,5 +182,30 @@ def test_only_foods_that_can_be_among_the_best_leave_their_tile(spark):
     assert model._related(model.tried, best=3).count() < 2 * len(expected)
 
 
+@pytest.fixture(scope="module")
+def tastes(spark):
+    """Made up: 5,000 users who have each tried two of seven foods."""
+    eaten = spark.range(10_000).select(
+        F.floor(F.col("id") / 2).cast("string").alias("user_id"),
+        (F.col("id") % 7).cast("string").alias("food_item"),
+    )
+    return TasteModel.learn(eaten, eaten.select("food_item").distinct())
+
+
+def test_users_who_get_only_their_best_foods_share_one_copy_of_the_affinities(tastes):
+    best, every = tastes._related(tastes.tried, best=7), tastes._related(tastes.tried)
+    assert (best.rdd.getNumPartitions(), every.rdd.getNumPartitions()) == (1, 3)
+    assert sorted(best.collect()) == sorted(every.collect())
+
+
+def test_the_tasks_that_rank_foods_grow_in_number_with_the_users(spark, monkeypatch, tastes):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 200)
+    offered = tastes.tried.select("user_id", F.lit("0").alias("food_item"))
+    with settings(spark, AS_ON_A_CLUSTER):
+        placed = tastes.scores(offered, best=1).withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.user_id for row in placed}) == len(placed) == 5000
+    assert max(Counter(row.task for row in placed).values()) < 200
+
+
 def test_a_single_upload_is_sorted_only_after_its_shuffle(spark, folder):
     assert_copies_go_after_one_shuffle(physical_plan(current_entries(spark, folder)))
