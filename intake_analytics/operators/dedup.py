@@ -73,7 +73,7 @@ def _aggregate_spread(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
 
     Later totals by that key, such as a user's days, therefore shrink before their own shuffle.
     """
-    spread = Spread.of(rows, keys[:1], keys)
+    spread = Spread.of(rows, keys[:1], keys).unbuffered(rows.sparkSession)
     # Spark drops a constant salt from the grouping alone, and would then shuffle a second time.
     salt = ["_salt"] if spread.has_hot(keys[:1]) else []
     return spread.reduce(

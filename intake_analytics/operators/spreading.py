@@ -10,13 +10,16 @@ every row is grouped, and no result depends on the sample.
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 500_000
 _SAMPLED_PER_TASK = 200
+# A task may take so many times its rows if that keeps the shuffle unbuffered.
+_MAX_OVERFILL = 5
+_UNBUFFERED_TASKS_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,15 @@ class Spread:
         }
         return cls(math.ceil(sampled / len(key_sets) / _SAMPLED_PER_TASK), hot_hashes)
 
+    def unbuffered(self, spark: SparkSession) -> "Spread":
+        """Fewer, fuller tasks if that spares a spill, for a step that does not multiply rows.
+
+        Up to some number of tasks, Spark writes a shuffle straight to disk. Beyond it, each reading
+        task first buffers all its rows, and those of a split of Parquet then go to disk twice.
+        """
+        most = int(spark.sparkContext.getConf().get(_UNBUFFERED_TASKS_SETTING, "200"))
+        return replace(self, tasks=most) if most < self.tasks <= most * _MAX_OVERFILL else self
+
     def has_hot(self, keys: Sequence[str]) -> bool:
         return bool(self.hot_hashes[tuple(keys)])
 

@@ -53,7 +53,8 @@ def score_loggers(members: DataFrame, weigh_ins: DataFrame, entries: DataFrame)
     Users with under a week of logged days score 0, for lack of evidence.
     """
     servings = materialize(_servings(entries))
-    habits = materialize(Spread.of(servings, ["user_id"]).reduce(servings, ["user_id"], _habits))
+    spread = Spread.of(servings, ["user_id"]).unbuffered(servings.sparkSession)
+    habits = materialize(spread.reduce(servings, ["user_id"], _habits))
     expenditure = profile_expenditure()
     burnt = (
         members.where(expenditure.between(*_PLAUSIBLE_EXPENDITURE_KCAL))

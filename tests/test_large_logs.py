@@ -1,9 +1,12 @@
 """Jobs over a whole log neither sort all that a task reads nor shuffle it more than they must."""
 
+import re
 from collections import Counter
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -209,3 +212,32 @@ def test_the_tasks_that_rank_foods_grow_in_number_with_the_users(spark, monkeypa
 
 def test_a_single_upload_is_sorted_only_after_its_shuffle(spark, folder):
     assert_copies_go_after_one_shuffle(physical_plan(current_entries(spark, folder)))
+
+
+def sized_shuffles(*plans):
+    """The numbers of tasks that the plans' shuffles ask for."""
+    return {int(tasks) for tasks in re.findall(r"(\d+)\), REPARTITION_BY_NUM", "\n".join(plans))}
+
+
+@pytest.mark.parametrize("filled, tasks", [(150, 150), (201, 200), (1000, 200), (1001, 1001)])
+def test_tasks_fill_up_only_so_far_to_keep_a_shuffle_unbuffered(spark, monkeypatch, filled, tasks):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 200)
+    rows = spark.range(filled * 200).withColumn("key", F.floor(F.col("id") / 2))
+    kept = dedup.keep_smallest(rows, ["key"], mostly_unique=True)
+    assert sized_shuffles(physical_plan(kept)) == {tasks}
+    assert kept.agg(F.count("*"), F.max(F.col("id") % 2)).first() == (filled * 100, 0)
+
+
+@pytest.mark.parametrize(
+    "job_name",
+    [
+        "trusted_compliance",
+    ],
+)
+def test_a_log_that_fills_many_tasks_is_not_buffered(spark, monkeypatch, folder, writes, job_name):
+    estimate = spreading.Spread.of
+    monkeypatch.setattr(spreading.Spread, "of", lambda *given: replace(estimate(*given), tasks=40))
+    conf = SparkConf().set("spark.shuffle.sort.bypassMergeThreshold", "10")
+    monkeypatch.setattr(spark.sparkContext, "getConf", lambda: conf)
+    result = JOBS[job_name](spark, folder)
+    assert sized_shuffles(physical_plan(result), *(plan for plan, _ in writes)) == {10}
