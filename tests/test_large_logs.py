@@ -237,6 +237,7 @@ def test_tasks_fill_up_only_so_far_to_keep_a_shuffle_unbuffered(spark, monkeypat
         "stream_over_target_alerts",
         "stream_daily_totals",
         "daily_intake_vs_target_in_force",
+        "diet_segments",
     ],
 )
 def test_a_log_that_fills_many_tasks_is_not_buffered(spark, monkeypatch, folder, writes, job_name):
