@@ -239,6 +239,7 @@ def test_tasks_fill_up_only_so_far_to_keep_a_shuffle_unbuffered(spark, monkeypat
         "daily_intake_vs_target_in_force",
         "diet_segments",
         "status_transitions",
+        "daily_totals",
     ],
 )
 def test_a_log_that_fills_many_tasks_is_not_buffered(spark, monkeypatch, folder, writes, job_name):
