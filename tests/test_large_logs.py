@@ -241,6 +241,7 @@ def test_tasks_fill_up_only_so_far_to_keep_a_shuffle_unbuffered(spark, monkeypat
         "status_transitions",
         "daily_totals",
         "late_row_restatement",
+        "compliance_trend",
     ],
 )
 def test_a_log_that_fills_many_tasks_is_not_buffered(spark, monkeypatch, folder, writes, job_name):
