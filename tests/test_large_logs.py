@@ -244,6 +244,7 @@ def test_tasks_fill_up_only_so_far_to_keep_a_shuffle_unbuffered(spark, monkeypat
         "compliance_trend",
         "next_week_intake_forecast",
         "weekly_status_backfill",
+        "rolling_intake",
     ],
 )
 def test_a_log_that_fills_many_tasks_is_not_buffered(spark, monkeypatch, folder, writes, job_name):
