@@ -111,6 +111,19 @@ def build_normalizer(model: PieceModel) -> normalizers.Normalizer:
     return normalizers.Sequence([*steps, normalizers.Replace(" ", METASPACE)])
 
 
+def spellings(model: PieceModel) -> list[bytes]:
+    """The UTF-8 that each piece adds to a decoded text, with spaces still written as the mark."""
+
+    def spell(piece: Piece) -> bytes:
+        if piece.type == PieceType.BYTE:
+            return bytes.fromhex(piece.text[3:-1])
+        if piece.type == PieceType.UNKNOWN and not model.byte_fallback:
+            return model.unknown_surface.encode()
+        return b"" if piece.type == PieceType.CONTROL else piece.text.encode()
+
+    return list(map(spell, model.pieces))
+
+
 def _decoder(model: PieceModel) -> decoders.Decoder:
     unknown = model.pieces[_unknown_id(model)].text
     steps = [decoders.ByteFallback(), decoders.Fuse()]

@@ -21,6 +21,7 @@ from intake_analytics.llm.piece_model import (
     build_tokenizer,
     keeps_words_apart,
     parse_model,
+    spellings,
 )
 from intake_analytics.llm.rows import with_fields
 from intake_analytics.sources.filesystem import SharedPath
@@ -56,6 +57,8 @@ class Codec:
         self._original = SentencePieceProcessor(model_proto=serialized)
         self._opens_word = np.array([piece.text.startswith(METASPACE) for piece in model.pieces])
         self._is_control = np.array([piece.type == PieceType.CONTROL for piece in model.pieces])
+        self._spellings = pa.array(spellings(model), pa.binary())
+        self._prefix = METASPACE if model.add_dummy_prefix else ""
         self._by_word = (
             keeps_words_apart(model)
             and model.add_dummy_prefix
@@ -84,21 +87,35 @@ class Codec:
     def encode_and_compare(self, texts: list[str]) -> tuple[pa.ListArray, list[bool]]:
         """The ids, and for each text whether the original library gives the same for all of it."""
         ids = self.encode(texts)
-        expected = pa.array(self._original.encode(texts, num_threads=1), _IDS)
+        expected = pa.array(self._original.encode_as_numpy(texts, num_threads=1), _IDS)
         return ids, [own.equals(other) for own, other in zip(ids, expected)]
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """Control pieces decode to nothing, and so do nulls and ids that the model lacks."""
         texts = []
         for rows in chunk_slices(ids.value_lengths().fill_null(0), _DECODED_IDS):
-            spelled = [self._spelled(own.values) if own.is_valid else [] for own in ids[rows]]
-            texts += self._tokenizer.decode_batch(spelled, skip_special_tokens=False)
+            texts += map(self._to_text, self._spell(ids[rows]), ids[rows])
         return texts
 
-    def _spelled(self, ids: pa.Array) -> list[int]:
-        numbers = ids.drop_null().to_numpy()
-        known = numbers[(numbers >= 0) & (numbers < len(self._is_control))]
-        return known[~self._is_control[known]].tolist()
+    def _spell(self, ids: pa.ListArray) -> list[bytes]:
+        """Join the pieces of all rows at once; the library would make several strings per id."""
+        numbers = ids.flatten().fill_null(-1).to_numpy()
+        parts = self._spellings.take(pa.array(numbers, mask=~self._knows(numbers))).fill_null(b"")
+        bounds = np.append(0, np.cumsum(ids.value_lengths().fill_null(0)))
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, parts), b"").to_pylist()
+
+    def _to_text(self, spelled: bytes, ids: pa.ListScalar) -> str:
+        """Byte pieces that form no character are left to the library, which marks each of them."""
+        try:
+            return spelled.decode().removeprefix(self._prefix).replace(METASPACE, " ")
+        except UnicodeDecodeError:
+            numbers = ids.values.drop_null().to_numpy()
+            known = numbers[self._knows(numbers)]
+            visible = known[~self._is_control[known]].tolist()
+            return self._tokenizer.decode(visible, skip_special_tokens=False)
+
+    def _knows(self, numbers: np.ndarray) -> np.ndarray:
+        return (numbers >= 0) & (numbers < len(self._spellings))
 
     def _encode_rebuilt(self, texts: list[str]) -> pa.ListArray:
         for rewrite in self._rewrites:

@@ -167,6 +167,26 @@ def test_control_and_unknown_ids_decode_to_nothing(spark, codec, original):
     assert by_id(pieces.decode_texts(encoded, codec), "text") == ["", "word"]
 
 
+def test_whole_characters_are_decoded_without_a_call_to_the_tokenizer(codec, original, monkeypatch):
+    texts = [text.replace("▁", " ") for text in scrambled(500)]
+    ids = pa.array([[5], None, *original.encode(texts)], pa.list_(pa.int32()))
+    monkeypatch.setattr(codec, "_tokenizer", None)
+    monkeypatch.setattr(pieces, "_DECODED_IDS", 100)
+    assert codec.decode(ids[1:]) == ["", *texts]
+
+
+@pytest.mark.parametrize("prefix", [False, True])
+def test_any_ids_decode_as_in_the_tokenizer(prefix):
+    # Ids made up for the test: their bytes spell "é" or the space mark only by chance.
+    draws, control = random.Random(0), 1
+    choices = [0, control, *(2 + byte for byte in " é▁".encode()), *range(258, 266)]
+    ids = [draws.choices(choices, k=draws.randrange(7)) for _ in range(20_000)]
+    codec = pieces.Codec(handwritten_model(Algorithm.BPE, prefix=prefix))
+    visible = [[number for number in own if number != control] for own in ids]
+    expected = codec._tokenizer.decode_batch(visible, skip_special_tokens=False)
+    assert codec.decode(pa.array(ids)) == expected
+
+
 def test_the_sample_gets_the_ids_of_the_original(spark, sample_dir, original):
     found = queries.sentencepiece_tokens(spark, sample_dir)
     expected = [(ids, len(ids), True, True) for ids in original.encode(stored_texts(sample_dir))]
