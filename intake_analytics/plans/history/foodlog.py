@@ -25,6 +25,7 @@ from intake_analytics.schemas import (
     STRING,
     schema,
 )
+from intake_analytics.sources.partitions import partitions_of
 from intake_analytics.sources.store import Store, Table
 from intake_analytics.sources.tables import read_table
 
@@ -49,16 +50,39 @@ HISTORY = Table(
     partition_by="week_start",
 )
 HISTORY_KEY = ("user_id", "timestamp_text", "food_item")
+_WORD_BITS = 64
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:
+    """Each id's latest version, with the dates of all uploads that had the id.
+
+    Those are gathered as one bit per upload. To collect a set per id, Spark would hold each task's
+    rows in two sorts at once, which spill on a large log.
+    """
     sightings = versions.select(
         (-F.unix_date("upload_date")).alias("age"),
         *FOODLOG_UPLOADS.names,
         F.explode("upload_dates").alias("seen"),
     )
-    all_uploads = F.collect_set("seen").alias("upload_dates")
-    return keep_smallest(sightings, ["log_id"], ["age"], also=[all_uploads], mostly_unique=True)
+    days = sorted(partitions_of(sightings, "seen") - {None})
+    all_uploads = F.lit(days).cast("array<date>")
+    word, bit = _bit_of(F.array_position(all_uploads, F.col("seen")) - 1)
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    words = (F.bit_or(F.when(word == own, flag)) for own in range(len(days) // _WORD_BITS + 1))
+    marks = [F.array(*words).alias("words"), (F.min("seen") == F.max("seen")).alias("once")]
+
+    def is_marked(_day: Column, number: Column) -> Column:
+        word, bit = _bit_of(number)
+        return F.bit_get(F.col("words")[word], bit) == 1
+
+    seen_in = F.when(F.col("once"), F.array("seen")).otherwise(F.filter(all_uploads, is_marked))
+    latest = keep_smallest(sightings, ["log_id"], ["age"], also=marks, mostly_unique=True)
+    return latest.withColumn("upload_dates", seen_in)
+
+
+def _bit_of(number: Column) -> tuple[Column, Column]:
+    """The word, and the bit in it, that stand for a number from zero up."""
+    return F.floor(number / _WORD_BITS).cast("int"), (number % _WORD_BITS).cast("int")
 
 
 SUBMISSIONS = Table(

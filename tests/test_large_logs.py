@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from intake_analytics.jobs import find_jobs
 from intake_analytics.operators import dedup, spreading
 from intake_analytics.plans.foods import portions
-from intake_analytics.plans.history import erasure
+from intake_analytics.plans.history import erasure, foodlog
 from intake_analytics.plans.models.tastes import TasteModel
 from intake_analytics.plans.weekly.report import current_entries
 from intake_analytics.schemas import FOODLOG_UPLOADS
@@ -257,3 +257,25 @@ def test_a_log_that_fills_many_tasks_is_not_buffered(spark, monkeypatch, folder,
     monkeypatch.setattr(spark.sparkContext, "getConf", lambda: conf)
     result = JOBS[job_name](spark, folder)
     assert sized_shuffles(physical_plan(result), *(plan for plan, _ in writes)) == {10}
+
+
+def test_the_versions_of_submissions_are_merged_in_one_sort(spark, store):
+    weeks_sent = {"every": range(130), "once": [64], "edges": [0, 63, 64, 127, 128], "end": [63, 9]}
+    rows = [
+        (log_id, *LOG[0][1:-1], MONDAY + timedelta(weeks=week))
+        for log_id, weeks in weeks_sent.items()
+        for week in weeks
+    ]
+    foodlog.upsert_submissions(store, frame(spark, rows * 2, FOODLOG_UPLOADS).coalesce(1))
+    latest = foodlog.read_submissions(store)
+    plan = physical_plan(latest)
+    assert plan.count("Sort [") == 1 and "ObjectHashAggregate" not in plan
+    assert sorted(map(tuple, latest.collect())) == sorted(
+        (
+            log_id,
+            *LOG[0][1:-1],
+            *(MONDAY + timedelta(weeks=end(weeks)) for end in (max, min)),
+            len(weeks),
+        )
+        for log_id, weeks in weeks_sent.items()
+    )
